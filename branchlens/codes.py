@@ -63,11 +63,12 @@ KYC_TABLES = (
 EDITING_USER_FIELD = "USER_SYSID"
 DATE_FIELD_MARKERS = ("_DT", "DATE")
 
-# Audited contact details, the address that stands for "none", and where bank details are kept.
+# Audited contact details, the address that stands for "none", and where bank details and profiles are kept.
 CONTACT_FIELDS = ("ADDRESS", "PHONE", "BANK_ACCOUNT")
 PLACEHOLDER_CONTACT = "HOLD AT BRANCH"
 BANK_TABLE = "CET_EFT"
 BANK_FIELD = "BANK_ACCOUNT"
+PLAN_PROFILE_TABLE = "KYC_PLN"
 
 # Reserved values: a grant's rep for "every rep", a user's branch for head office, and an unknown birth date.
 ALL_REPS = 0

@@ -1,5 +1,5 @@
 -- uses: clean_branches, clean_investors, clean_reps, clean_fund_variants, client_kyc_profile, plan_kyc_profile
--- Priced trades in funds other than cash whose branch, client, rep, plan and codes are all known.
+-- Priced trades whose branch, client, rep, plan, fund type and codes are all known.
 SELECT
     t.*, c.* EXCLUDE (client_id), p.* EXCLUDE (plan_id),
     b.branch_code, b.branch_name, b.branch_status, b.manager_name AS branch_manager,
@@ -20,5 +20,5 @@ JOIN clean_code_labels kind ON kind.code_set = 'TRADE' AND kind.code = t.trade_c
 LEFT JOIN clean_code_labels risk ON risk.code_set = 'RISK' AND risk.code = v.risk_code::VARCHAR
 LEFT JOIN clean_code_labels asset ON asset.code_set = 'ASSET' AND asset.code = v.asset_class::VARCHAR
 WHERE t.net_amount IS NOT NULL
-    AND v.fund_type <> 'CMA'
+    AND v.fund_type IS NOT NULL
     AND p.plan_code IN (SELECT code FROM clean_code_labels WHERE code_set = 'PLAN')

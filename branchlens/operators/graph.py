@@ -6,13 +6,11 @@ are never written out, so a link shared by a million nodes costs a million rows.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import exprs
 from branchlens.operators.joins import join_lookup, join_summary, union_all
-from branchlens.sources.scratch import stage, stage_and_test
+from branchlens.sources.scratch import stage
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -26,8 +24,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     spokes = join_summary(memberships, hubs, ["link"]).where("lower < node")
     edges = stage(spokes.selectExpr("node", "lower").distinct(), "edges")
     while True:
-        lowest, unsettled = stage_and_test(_lowest_neighbours(edges), "lowest", "unsettled")
-        if not unsettled:
+        lowest = stage(_lowest_neighbours(edges), "lowest")
+        if lowest.where("unsettled").isEmpty():
             return lowest.selectExpr("node", "lowest AS component")
         edges = stage(_small_star(_large_star(edges, lowest)), "edges")
 
@@ -61,16 +59,13 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     The search is breadth-first. A neighbour of one level lies in the level before, the same or the next, so only
     two levels need to be checked for nodes already seen.
     """
-    frontier, found = stage_and_test(origins.selectExpr("node", "0 AS hops", "node AS origin"), "level")
-    levels = [frontier]
-    for hops in count(1):
-        if not found:
-            return union_all(*levels)
-        links = join_lookup(memberships, frontier, "node").groupBy("link").agg(*exprs("min(origin) AS origin"))
+    levels = [stage(origins.selectExpr("node", "0 AS hops", "node AS origin"), "level")]
+    while not levels[-1].isEmpty():
+        links = join_lookup(memberships, levels[-1], "node").groupBy("link").agg(*exprs("min(origin) AS origin"))
         unseen = join_lookup(memberships, union_all(*levels[-2:]), "node", "left_anti")
         reached = join_summary(unseen, links, ["link"]).groupBy("node")
-        frontier, found = stage_and_test(reached.agg(*exprs(f"{hops} AS hops", "min(origin) AS origin")), "level")
-        levels.append(frontier)
+        levels.append(stage(reached.agg(*exprs(f"{len(levels)} AS hops", "min(origin) AS origin")), "level"))
+    return union_all(*levels)
 
 
 def ancestor_chains(parents: DataFrame) -> DataFrame:
@@ -78,12 +73,11 @@ def ancestor_chains(parents: DataFrame) -> DataFrame:
 
     Every pass appends the chain of the next ancestor, which doubles the length covered.
     """
-    is_open = "parent IS NOT NULL AND NOT array_contains(chain, parent)"
-    chains, growing = parents.selectExpr("node", "array(node) AS chain", "parent"), True
-    while growing:
+    chains = parents.selectExpr("node", "array(node) AS chain", "parent")
+    while not chains.where("NOT array_contains(chain, parent)").isEmpty():
         above = chains.selectExpr("node AS parent", "chain AS chain_above", "parent AS parent_above")
         longer = chains.join(above, "parent", "left").selectExpr(
             "node", "coalesce(array_union(chain, chain_above), chain) AS chain", "parent_above AS parent"
         )
-        chains, growing = stage_and_test(longer, "chains", is_open)
+        chains = stage(longer, "chains")
     return chains.selectExpr("node", "chain", "parent IS NOT NULL AS looped")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import exprs, filled, literal
-from branchlens.functions.values import seconds_between
+from branchlens.functions.values import day_of, seconds_between
 from branchlens.operators.ranking import OrderedGroups, best_per_group
 
 FIELD_KEYS = ("client_id", "plan_id", "table_name", "field_name")
@@ -29,6 +29,26 @@ def validity_intervals(values: DataFrame) -> DataFrame:
     return dated.selectExpr(*FIELD_KEYS, "valid_from", "valid_to", "event_id", "field_value")
 
 
+def after_change(trades: DataFrame, changes: DataFrame, key: str, days: int) -> DataFrame:
+    """Keep the trades whose ``key`` had a change on their day or up to ``days`` before, and add the latest one.
+
+    Each change is spread over the days on which it is the latest, so a trade meets one row in an equi-join. The
+    window sees one change per key and day, which the calendar bounds.
+    """
+    dated = changes.selectExpr(key, "event_id", "changed_at", f"unix_date({day_of('changed_at')}) AS change_day")
+    superseded = f"lead(change_day) OVER (PARTITION BY {key} ORDER BY change_day)"
+    in_force = (
+        best_per_group(dated, [key, "change_day"], ["changed_at DESC", "event_id DESC"])
+        .selectExpr("*", f"least(change_day + {days}, {superseded} - 1) AS last_day")
+        .selectExpr("*", "explode(sequence(change_day, last_day, 1)) AS day")
+    )
+    return (
+        trades.selectExpr("*", f"unix_date({day_of('trade_date')}) AS day")
+        .join(in_force, [key, "day"])
+        .selectExpr(*trades.columns, "event_id", "changed_at", "day - change_day AS days_before")
+    )
+
+
 def edit_sessions(edits: DataFrame, gap: timedelta) -> DataFrame:
     """Group each client's edits into sessions that end at a pause longer than ``gap``.
 

@@ -8,16 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.sources.files import stored_bytes
+
 # Stored bytes up to which a table is sent to every executor.
 BROADCAST_LIMIT = 16 * 1024 * 1024
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """Total size of the tables that ``rows`` is computed from. Spark reports an unknown size as enormous."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join to a lookup that has no more rows than the tables it comes from.
 

@@ -11,12 +11,14 @@ from branchlens.functions import people
 from branchlens.functions.sql import all_of, exprs, first_that_applies, literal, one_of
 from branchlens.functions.values import day_of, has_text
 from branchlens.operators.joins import join_lookup
-from branchlens.operators.ranking import top_per_group
+from branchlens.operators.ranking import OrderedGroups, top_per_group
 from branchlens.period import Period
 from branchlens.policies import KycPolicy
+from branchlens.sources.scratch import stage
 
 # One logged event that touches two clients, plans or accounts counts as two.
 EVENT_KEYS = ("event_id", "client_id", "plan_id", "account_id")
+QUEUE_KEYS = ("group_code", "rep_id", "cohort")
 LATEST_FIRST = [f"{column} DESC" for column in ("event_time", *EVENT_KEYS)]
 
 # A client of unknown age is regular.
@@ -93,7 +95,23 @@ def pick_latest_events(events: DataFrame, policy: KycPolicy) -> DataFrame:
     heads = top_per_group(cohorts, ["branch_id", "rep_id", "cohort"], LATEST_FIRST, max(quota, policy.gate), "_head")
     admitted = heads.selectExpr("*", "count(*) OVER (PARTITION BY branch_id) AS _seen").where(f"_seen >= {policy.gate}")
     return (
-        top_per_group(admitted, ["group_code", "rep_id", "cohort"], LATEST_FIRST, quota, "sample_sequence")
-        .where(f"sample_sequence <= IF(cohort = 'SENIOR', {policy.senior_per_rep}, {policy.regular_per_rep})")
+        top_per_group(admitted, QUEUE_KEYS, LATEST_FIRST, quota, "sample_sequence")
+        .where(f"sample_sequence <= {_quota_of(policy)}")
         .drop("_head", "_seen")
     )
+
+
+def number_event_queues(events: DataFrame, policy: KycPolicy) -> DataFrame:
+    """Every event of a branch with enough of them, with its place in its queue and whether it is selected."""
+    events = stage(events, "kyc-events")
+    sampled = events.groupBy("branch_id").agg(*exprs("count(*) AS events")).where(f"events >= {policy.gate}")
+    admitted = join_lookup(events, stage(sampled, "sampled-branches"), "branch_id", "left_semi")
+    return (
+        OrderedGroups(admitted, QUEUE_KEYS, LATEST_FIRST)
+        .numbered("_place")
+        .selectExpr(*events.columns, "int(_place) AS sample_sequence", f"_place <= {_quota_of(policy)} AS selected")
+    )
+
+
+def _quota_of(policy: KycPolicy) -> str:
+    return f"IF(cohort = 'SENIOR', {policy.senior_per_rep}, {policy.regular_per_rep})"

@@ -6,16 +6,20 @@ The rules become conditions in one projection, so matching needs neither a join
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.functions.sql import first_that_applies, inline_table, mapped
+from branchlens.functions.sql import first_that_applies, inline_table, mapped, one_of
 from branchlens.policies import Rule, SamplingPolicy
 
 
 def rule_catalog(spark: SparkSession, policy: SamplingPolicy) -> DataFrame:
-    """The policy's rules as a table, for reports that must also show the rules that nothing met."""
-    return with_rule_columns(inline_table(spark, [[rule.id] for rule in policy.rules], "rule_id"), policy)
+    """The policy as a table: each rule with its rank, its condition, and the quota and gate of its type."""
+    rows = [
+        (rule.id, rule.description, rule.condition, *astuple(policy.quotas[rule.sample_type])) for rule in policy.rules
+    ]
+    return with_rule_columns(inline_table(spark, rows, "rule_id", "description", "condition", "quota", "gate"), policy)
 
 
 def first_rule_met(rules: Sequence[Rule]) -> str:
@@ -23,6 +27,15 @@ def first_rule_met(rules: Sequence[Rule]) -> str:
     return first_that_applies({rule.id: rule.condition for rule in rules})
 
 
+def meets_any(rules: Sequence[Rule]) -> str:
+    return " OR ".join(f"({rule.condition})" for rule in rules)
+
+
+def is_opening(policy: SamplingPolicy) -> str:
+    """SQL test for whether ``rule_id`` is a rule that picks the first trade of a new plan."""
+    return one_of("rule_id", [rule.id for rule in policy.rules if rule.opens_plan])
+
+
 def rule_attribute(policy: SamplingPolicy, attribute: str) -> str:
     """SQL for an attribute of the rule in ``rule_id``."""
     return mapped("rule_id", {rule.id: getattr(rule, attribute) for rule in policy.rules})

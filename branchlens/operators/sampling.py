@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from branchlens.functions.sql import literal, mapped, one_of
+from branchlens.functions.sql import literal, mapped
 from branchlens.operators.ranking import OrderedGroups, top_per_group
-from branchlens.operators.rules import best_matches
+from branchlens.operators.rules import best_matches, is_opening
 from branchlens.policies import SamplingPolicy
 
 GATE_KEYS = ("group_code", "sample_type")
@@ -42,7 +42,7 @@ def find_candidates(trades: DataFrame, policy: SamplingPolicy, heads_only: bool
     plan's other trades, where only the earliest survives. Any other match has no rival, unless ``heads_only``
     asks for just enough to draw the sample: then it competes within its queue and the tail is never shuffled.
     """
-    opening = one_of("rule_id", [rule.id for rule in policy.rules if rule.opens_plan])
+    opening = is_opening(policy)
     contest = f"IF({opening}, plan_id, {'rep_id' if heads_only else 'trade_id'})"
     order = [f"IF({opening}, trade_date, NULL)", f"IF({opening}, trade_id, NULL)", *QUEUE_ORDER]
     depth = _queue_depth(policy) if heads_only else 1

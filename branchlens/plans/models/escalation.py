@@ -43,13 +43,20 @@ def order_features(orders: DataFrame) -> DataFrame:
 def fit_escalation(history: DataFrame) -> PipelineModel:
     """Logistic regression on hashed features, which keeps the model's size fixed whatever order types turn up.
 
-    One featureless example of each outcome acts as a prior, so that a history with a single outcome, or none,
-    still gives usable probabilities.
+    Orders that differ only by a few percent in amount become one weighted example, so the optimiser's many passes
+    do not grow with the history. One featureless example of each outcome acts as a prior, so that a history with a
+    single outcome, or none, still gives usable probabilities.
     """
-    prior = inline_table(history.sparkSession, [[0.0], [1.0]], "label")
-    examples = union_all(history.selectExpr("CAST(escalated AS DOUBLE) AS label", *_FEATURES), prior)
+    prior = inline_table(history.sparkSession, [[False], [True]], "escalated")
+    banded = history.selectExpr("* EXCEPT (log_amount)", "rint(log_amount * 10) / 10 AS log_amount")
+    examples = stage(_weighted(union_all(banded, prior), *_FEATURES), "examples")
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1024)
-    return Pipeline(stages=[hasher, LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5)]).fit(examples)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, tol=1e-5)
+    return Pipeline(stages=[hasher, regression]).fit(examples)
+
+
+def _weighted(orders: DataFrame, *features: str) -> DataFrame:
+    return orders.groupBy(*exprs("CAST(escalated AS DOUBLE) AS label", *features)).agg(*exprs("count(*) AS weight"))
 
 
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -59,9 +66,9 @@ def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 def model_quality(scores: DataFrame) -> DataFrame:
     """One row on how well the scores rank (area under the ROC curve) and how well they are calibrated."""
-    labelled = scores.selectExpr("score", "CAST(escalated AS DOUBLE) AS label")
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
-    return labelled.selectExpr(
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="band", weightCol="weight", numBins=0)
+    area = evaluator.evaluate(_weighted(scores, "rint(score * 10000) AS band"))
+    return scores.selectExpr("score", "CAST(escalated AS DOUBLE) AS label").selectExpr(
         "count(*) AS orders",
         "avg(label) AS escalated_share",
         "avg(score) AS mean_score",

@@ -1,6 +1,6 @@
 """Checks of the source data for faults that would silently change a review."""
 
-from branchlens.plans.quality.approvals import approval_source, approver_coverage_gaps
+from branchlens.plans.quality.approvals import approval_exceptions, approval_source, approver_coverage_gaps
 from branchlens.plans.quality.integrity import branch_hierarchy_audit, duplicate_trades, source_integrity_audit
 from branchlens.plans.quality.orders import (
     order_key_audit,
@@ -11,6 +11,7 @@ from branchlens.plans.quality.orders import (
 from branchlens.plans.quality.trail import audit_trail_gaps
 
 __all__ = [
+    "approval_exceptions",
     "approval_source",
     "approver_coverage_gaps",
     "audit_trail_gaps",

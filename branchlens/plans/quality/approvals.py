@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchlens import codes
 from branchlens.functions.sql import exprs, first_that_applies
+from branchlens.functions.values import day_of
 from branchlens.operators import approvals
 from branchlens.operators.joins import join_lookup, join_summary
 from branchlens.operators.orders import standing_orders
@@ -16,6 +17,13 @@ from branchlens.operators.profiles import client_reps
 from branchlens.period import DEFAULT_AS_OF
 from branchlens.sources.tables import Source, open_tables
 
+_EXCEPTIONS = {
+    "REJECTED": "coalesce(nullif(tier2_action, ''), tier1_action) = 'REJECT'",
+    "SELF_REVIEWED": "entry_user_id = tier1_user_id AND entry_user_id <> 0",
+    "ONE_USER_BOTH_TIERS": "tier1_user_id = tier2_user_id",
+    "REVIEWED_AFTER_SETTLEMENT": f"{day_of('tier1_date')} > {day_of('settlement_date')}",
+}
+
 
 def approval_source(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Classify each reviewed trade of the year as approved by the branch, by head office or by nobody entitled."""
@@ -47,6 +55,32 @@ def approval_source(spark: SparkSession, source: Source, *, as_of: datetime = DE
     )
 
 
+def approval_exceptions(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """List trades whose order review was no real control. The samples ask only who reviewed, so they miss these.
+
+    A trade gets a row for each finding: its order was rejected last, by head office or else by the branch; the
+    user who keyed it in also reviewed it; one user acted as both tiers; or it was reviewed after it had settled.
+    """
+    tables = open_tables(spark, source)
+    orders = standing_orders(tables["order_reviews"]).selectExpr(
+        "order_id", "tier1_user_id", "tier1_action", "tier1_date", "tier2_user_id", "tier2_action"
+    )
+    findings = ", ".join(first_that_applies({finding: test}) for finding, test in _EXCEPTIONS.items())
+    return (
+        join_summary(trades_of_year(tables, as_of).where("order_id IS NOT NULL"), orders, ["order_id"])
+        .selectExpr(
+            "trade_id",
+            f"explode(array({findings})) AS finding",
+            "order_id",
+            "branch_id",
+            "trade_date",
+            "gross_amount",
+            "tier1_user_id",
+        )
+        .where("finding IS NOT NULL")
+    )
+
+
 def approver_coverage_gaps(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Find reps who trade at a branch where nobody may approve their orders, so that they are never sampled there."""
     tables = open_tables(spark, source)

@@ -11,6 +11,7 @@ from branchlens.operators.joins import join_summary, union_all
 from branchlens.operators.population import trades_of_year
 from branchlens.operators.scope import with_parent
 from branchlens.period import DEFAULT_AS_OF
+from branchlens.plans.parallel import run_side_by_side
 from branchlens.sources.saved import SavedTable
 from branchlens.sources.scratch import output_folder, stage
 from branchlens.sources.tables import DealerTables, Source, open_tables
@@ -41,13 +42,12 @@ def source_integrity_audit(spark: SparkSession, source: Source, *, output: str |
     Each table is first checked against its declared schema. The dangling values are saved with their row counts.
     """
     tables = open_tables(spark, source)
-    for table in sorted({*FOREIGN_KEYS, *(home.partition(".")[0] for home in _HOMES)}):
-        tables.check(table)
+    run_side_by_side(spark, tables.check, {*FOREIGN_KEYS, *(home.partition(".")[0] for home in _HOMES)})
 
     link = ["source_table", "source_column"]
     findings = stage(
         _value_counts(tables)
-        .join(_known_values(tables), ["home", "value"], "left")
+        .join(_known_values(tables), ["value", "home"], "left")
         .groupBy(*link, *exprs("value IS NULL AS missing", "IF(known, NULL, value) AS orphan_value"))
         .agg(*exprs("sum(row_count) AS row_count")),
         "findings",

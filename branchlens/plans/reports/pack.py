@@ -57,7 +57,9 @@ def review_pack_export(
         build, order = recipes[report]
         table = SavedTable(spark, f"{folder}/{report}", BY_GROUP, order)
         if table.notes.get("pack") != parameters:
-            table.replace(build(), pack=parameters)
+            rows = build()
+            grouped = rows if "group_code" in rows.columns else review.scope.restrict_by_code(rows)
+            table.replace(grouped, pack=parameters)
         files = table.read().selectExpr("group_code", f"{literal(report)} AS report", "input_file_name() AS file")
         return files.groupBy("group_code", "report").agg(*exprs("count(*) AS row_count", "min(file) AS file"))
 
@@ -79,13 +81,13 @@ def review_pack_export(
 
 
 def _recipes(review: TradeReview, kyc_policy: KycPolicy) -> dict[str, Recipe]:
-    """How to build each report with its ``group_code``, and the order of its rows."""
+    """How to build each report, and the order of its rows."""
     tables, scope, as_of = review.tables, review.scope, review.period.end
-    year, in_group = Period.year_to_date(as_of), scope.restrict_by_code
+    year = Period.year_to_date(as_of)
     return {
         "trade_sample": (lambda: trade_samples.build_trade_sample(review), trade_samples.ORDER),
         "kyc_change_sample": (lambda: kyc_samples.build_kyc_sample(tables, scope, year, kyc_policy), kyc_samples.ORDER),
-        "trade_blotter": (lambda: in_group(blotter.build_blotter(tables, scope, Period.rolling_year(as_of))), ()),
-        "leveraged_plans": (lambda: in_group(leverage.build_leveraged_plans(tables, scope, year)), ()),
-        "approver_directory": (lambda: in_group(approvers.build_approver_directory(tables)), approvers.ORDER),
+        "trade_blotter": (lambda: blotter.build_blotter(tables, scope, Period.rolling_year(as_of)), ()),
+        "leveraged_plans": (lambda: leverage.build_leveraged_plans(tables, scope, year), ()),
+        "approver_directory": (lambda: approvers.build_approver_directory(tables), approvers.ORDER),
     }

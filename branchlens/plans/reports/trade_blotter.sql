@@ -9,4 +9,5 @@ SELECT
 FROM described_trades
 LEFT JOIN staff_users u ON u.user_id = entry_user_id
 WHERE trade_date >= TIMESTAMP '2025-10-01' AND trade_date < TIMESTAMP '2026-10-01'
+    AND fund_type <> 'CMA'
     AND trade_code IN (2111, 2211, 2260, 4511, 4611, 6511, 6611, 7111, 7211, 7312, 7313, 7314, 7315)

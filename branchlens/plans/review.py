@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from os import PathLike
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,9 +43,33 @@ POPULATION_COLUMNS = (
     "new_plan",
 )
 
+# A pick without its report detail.
+PICK_COLUMNS = (
+    "group_code",
+    "sample_type",
+    "rep_code",
+    "sample_sequence",
+    "rule_id",
+    "trade_id",
+    "order_id",
+    "client_id",
+    "plan_id",
+    "trade_date",
+    "gross_amount",
+)
+
 _ORDER_VERSIONS = {"version_in_scope": top_versions_in_scope, "standing_version": standing_orders_in_scope}
 
 
+class Request(TypedDict, total=False):
+    """The options that choose a trade review. Left out, they give every group's review under the current policy."""
+
+    branches: Branches
+    override: str
+    as_of: datetime
+    policy: Policy
+
+
 @dataclass(frozen=True)
 class TradeReview:
     """One policy applied to one scope and period: population, approved trades, candidates, picks."""
@@ -68,16 +93,24 @@ class TradeReview:
         tables, policy = open_tables(spark, source), SamplingPolicy.load(policy)
         return cls(tables, resolve_scope(tables["branches"], branches, override), policy.period(as_of), policy)
 
+    def amended(self, **settings: Any) -> TradeReview:
+        """The same review with some settings of its policy changed."""
+        policy = replace(self.policy, **settings)
+        return replace(self, policy=policy, period=policy.period(self.period.end))
+
     def population(self) -> DataFrame:
         return review_population(self.tables, self.scope, self.period, self.policy)
 
+    def orders(self) -> DataFrame:
+        """The version of each order by which each group judges its trades."""
+        return _ORDER_VERSIONS[self.policy.approval](self.tables["order_reviews"], self.scope, self.period)
+
     def approved(self, population: DataFrame | None = None) -> DataFrame:
         """The population's trades that pass the policy's approval check, with the evidence."""
         trades = self.population() if population is None else population
         if self.policy.approval == "none":
             return trades
-        orders = _ORDER_VERSIONS[self.policy.approval](self.tables["order_reviews"], self.scope, self.period)
-        return branch_approved(trades, orders, approver_authority(self.tables))
+        return branch_approved(trades, self.orders(), approver_authority(self.tables))
 
     def staged_approved(self) -> DataFrame:
         """The approved trades computed once, for a job that samples them in several ways."""

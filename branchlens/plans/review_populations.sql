@@ -5,6 +5,7 @@ SELECT
 FROM described_trades t
 JOIN review_scopes s ON s.branch_id = t.branch_id
 WHERE t.trade_date >= s.period_from AND t.trade_date < s.period_to
+    AND t.fund_type <> 'CMA'
     AND NOT (t.advisor_owned AND s.policy = 'current')
     AND (
         new_plan

@@ -1,29 +1,89 @@
-"""The KYC change events from which the change sample is drawn."""
+"""Each step from the audit log to the queues from which the KYC change sample is drawn."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchlens.functions.sql import exprs
 from branchlens.operators import kyc
+from branchlens.operators.scope import Branches, resolve_scope
 from branchlens.period import DEFAULT_AS_OF, Period
-from branchlens.sources.tables import Source, open_tables
+from branchlens.policies import KycPolicy
+from branchlens.sources.schemas import TABLES
+from branchlens.sources.tables import DealerTables, Source, open_tables
+
+_CLIENT = ("branch_id", "rep_id", "rep_code", "rep_name", "client_name")
+
+
+def _changes_of_year(tables: DealerTables, as_of: datetime) -> DataFrame:
+    return kyc.eligible_changes(tables["audit_log"], Period.year_to_date(as_of))
+
+
+def kyc_field_changes(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every audit row of the year that counts as a KYC change, with the client, rep and branch it counts under."""
+    tables = open_tables(spark, source)
+    changes = _changes_of_year(tables, as_of).join(kyc.audited_clients(tables["investors"], as_of), "client_id")
+    return kyc.with_rep_by_id(changes, tables["reps"]).selectExpr(*TABLES["audit_log"], *_CLIENT, "age")
 
 
 def kyc_change_events(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Collapse the year's field-level audit rows into events: a new client, a new plan or a KYC update."""
     tables = open_tables(spark, source)
-    events = kyc.change_events(kyc.eligible_changes(tables["audit_log"], Period.year_to_date(as_of)))
+    events = kyc.change_events(_changes_of_year(tables, as_of))
     events = events.join(kyc.audited_clients(tables["investors"], as_of), "client_id")
-    return kyc.with_rep_by_id(kyc.with_change_type(events, tables["plans"]), tables["reps"]).selectExpr(
-        *kyc.EVENT_KEYS,
-        "branch_id",
-        "rep_id",
-        "rep_code",
-        "rep_name",
-        "client_name",
-        "event_time",
-        "age",
-        "change_type",
+    described = kyc.with_rep_by_id(kyc.with_change_type(events, tables["plans"]), tables["reps"])
+    return described.selectExpr(*kyc.EVENT_KEYS, *_CLIENT, "event_time", "age", "change_type")
+
+
+def kyc_gate_report(
+    spark: SparkSession,
+    source: Source,
+    *,
+    branches: Branches = None,
+    override: str = "N",
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: KycPolicy | str | PathLike = "kyc",
+) -> DataFrame:
+    """Show each covered branch's KYC events per cohort, and whether they are enough for it to be sampled."""
+    tables = open_tables(spark, source)
+    scope = resolve_scope(tables["branches"], branches, override)
+    clients = scope.restrict(kyc.audited_clients(tables["investors"], as_of))
+    counts = (
+        kyc.change_events(_changes_of_year(tables, as_of))
+        .groupBy("client_id")
+        .agg(*exprs("count(*) AS events"))
+        .join(clients, "client_id")
+        .groupBy("branch_id")
+        .agg(*exprs("sum(events) AS events", f"sum(IF({kyc.COHORT} = 'SENIOR', events, 0)) AS senior"))
     )
+    return scope.members.join(counts, "branch_id", "left").selectExpr(
+        "group_code",
+        "branch_code",
+        "coalesce(events - senior, 0) AS regular_events",
+        "coalesce(senior, 0) AS senior_events",
+        f"coalesce(events, 0) >= {KycPolicy.load(policy).gate} AS gate_open",
+    )
+
+
+def kyc_eligible_population(
+    spark: SparkSession,
+    source: Source,
+    *,
+    branches: Branches = None,
+    override: str = "N",
+    as_of: datetime = DEFAULT_AS_OF,
+    policy: KycPolicy | str | PathLike = "kyc",
+) -> DataFrame:
+    """Every KYC event at a branch that is sampled, with its place in the queue, so that a sample can be extended.
+
+    The events flagged ``selected`` are exactly those of the KYC change sample.
+    """
+    tables = open_tables(spark, source)
+    clients = kyc.audited_clients(tables["investors"], as_of)
+    clients = resolve_scope(tables["branches"], branches, override).restrict(clients)
+    events = kyc.change_events(_changes_of_year(tables, as_of)).join(clients, "client_id")
+    columns = ("group_code", "branch_id", "rep_id", f"{kyc.COHORT} AS cohort", *kyc.EVENT_KEYS, "event_time")
+    return kyc.number_event_queues(events.selectExpr(*columns), KycPolicy.load(policy))

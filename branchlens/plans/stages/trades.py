@@ -2,45 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.operators.rules import all_matches
+from branchlens.operators.rules import all_matches, best_matches, is_opening
 from branchlens.operators.sampling import number_queues
-from branchlens.operators.scope import Branches
-from branchlens.period import DEFAULT_AS_OF
 from branchlens.plans.reports import trade_samples
 from branchlens.plans.reports.issue import issue_report
-from branchlens.plans.review import POPULATION_COLUMNS, Policy, TradeReview
+from branchlens.plans.review import POPULATION_COLUMNS, Request, TradeReview
 from branchlens.sources.tables import Source
 
+_MATCH = ("trade_id", "rule_id", "group_code", "sample_type", "rule_rank", "rule_subrank")
 
-def trade_population(
-    spark: SparkSession,
-    source: Source,
-    *,
-    branches: Branches = None,
-    override: str = "N",
-    as_of: datetime = DEFAULT_AS_OF,
-    policy: Policy = "current",
-) -> DataFrame:
+
+def trade_population(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
     """The trades that a review covers, with the facts that the sampling rules test."""
-    review = TradeReview.open(spark, source, branches, override, as_of, policy)
+    review = TradeReview.open(spark, source, **request)
     return review.population().selectExpr(*POPULATION_COLUMNS)
 
 
-def approved_trades(
-    spark: SparkSession,
-    source: Source,
-    *,
-    branches: Branches = None,
-    override: str = "N",
-    as_of: datetime = DEFAULT_AS_OF,
-    policy: Policy = "current",
-) -> DataFrame:
+def approved_trades(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
     """The covered trades whose order was reviewed by an authorised branch approver, with the evidence."""
-    review = TradeReview.open(spark, source, branches, override, as_of, policy)
+    review = TradeReview.open(spark, source, **request)
     if review.policy.approval == "none":
         raise ValueError("This policy checks no approvals, so there is no evidence to list.")
     return review.approved().selectExpr(
@@ -69,36 +53,27 @@ def approved_trades(
     )
 
 
-def rule_matches(
-    spark: SparkSession,
-    source: Source,
-    *,
-    branches: Branches = None,
-    override: str = "N",
-    as_of: datetime = DEFAULT_AS_OF,
-    policy: Policy = "current",
-) -> DataFrame:
+def rule_matches(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
     """Every rule that each covered trade meets, not only its best one."""
-    review = TradeReview.open(spark, source, branches, override, as_of, policy)
-    matches = all_matches(review.population(), review.policy)
-    return matches.selectExpr("trade_id", "rule_id", "group_code", "sample_type", "rule_rank", "rule_subrank")
+    review = TradeReview.open(spark, source, **request)
+    return all_matches(review.population(), review.policy).selectExpr(*_MATCH)
+
+
+def best_rule_per_trade(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
+    """The rule under which each covered trade would queue in each sample type, approved or not."""
+    review = TradeReview.open(spark, source, **request)
+    matches = best_matches(review.population(), review.policy)
+    return matches.where(f"NOT {is_opening(review.policy)}").selectExpr(*_MATCH)
 
 
 def eligible_population(
-    spark: SparkSession,
-    source: Source,
-    *,
-    branches: Branches = None,
-    override: str = "N",
-    as_of: datetime = DEFAULT_AS_OF,
-    policy: Policy = "current",
-    output: str | None = None,
+    spark: SparkSession, source: Source, *, output: str | None = None, **request: Unpack[Request]
 ) -> DataFrame:
     """Every sample candidate with its place in the queue, so that a sample can be traced or extended.
 
     The rows flagged ``selected`` are exactly the trade sample. The queues are saved per branch group.
     """
-    review = TradeReview.open(spark, source, branches, override, as_of, policy)
+    review = TradeReview.open(spark, source, **request)
     candidates = review.candidates().selectExpr(
         "sample_type", "trade_id", "group_code", "rep_code", "rule_id", "rule_rank", "rule_subrank", "gross_amount"
     )

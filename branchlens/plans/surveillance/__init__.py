@@ -1,7 +1,12 @@
 """Patterns in trading that call for a look although no sampling rule catches them."""
 
 from branchlens.plans.surveillance.accounts import advisor_owned_trading, leverage_exposure, senior_account_drain
-from branchlens.plans.surveillance.sequences import bank_change_before_redemption, redeem_and_rebuy, split_purchases
+from branchlens.plans.surveillance.sequences import (
+    bank_change_before_redemption,
+    profile_change_before_purchase,
+    redeem_and_rebuy,
+    split_purchases,
+)
 from branchlens.plans.surveillance.suitability import large_trades, profile_at_trade_time, unsuitable_purchases
 
 __all__ = [
@@ -10,6 +15,7 @@ __all__ = [
     "large_trades",
     "leverage_exposure",
     "profile_at_trade_time",
+    "profile_change_before_purchase",
     "redeem_and_rebuy",
     "senior_account_drain",
     "split_purchases",

@@ -7,13 +7,16 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens import codes
-from branchlens.functions.sql import all_of, exprs, literal
+from branchlens.functions.sql import all_of, exprs, literal, one_of
 from branchlens.functions.trading import IS_PURCHASE, IS_REDEMPTION
-from branchlens.functions.values import day_of, has_text, in_cents, money_sum
+from branchlens.functions.values import day_of, in_cents, money_sum
+from branchlens.operators.history import after_change
+from branchlens.operators.joins import join_lookup
+from branchlens.operators.kyc import eligible_changes
 from branchlens.operators.population import trades_of_year
-from branchlens.operators.ranking import OrderedGroups, best_per_group
+from branchlens.operators.ranking import OrderedGroups
 from branchlens.period import DEFAULT_AS_OF, Period
-from branchlens.sources.tables import Source, open_tables
+from branchlens.sources.tables import DealerTables, Source, open_tables
 
 
 def split_purchases(
@@ -88,39 +91,40 @@ def bank_change_before_redemption(
     threshold: float = codes.SUPERVISED_AMOUNT,
     days: int = 30,
 ) -> DataFrame:
-    """Find large redemptions made on the day the client's bank details changed, or up to ``days`` later.
+    """Find large redemptions made on the day the client's bank details changed, or up to ``days`` later."""
+    tables = open_tables(spark, source)
+    redemptions = trades_of_year(tables, as_of).where(f"{IS_REDEMPTION} AND gross_amount >= {literal(threshold)}")
+    changes = _changes_within_reach(tables, as_of, days).where(
+        f"table_name = {literal(codes.BANK_TABLE)} AND field_name = {literal(codes.BANK_FIELD)}"
+    )
+    return after_change(redemptions, changes, "client_id", days).selectExpr(
+        "trade_id", "client_id", "trade_date", "gross_amount", "event_id", "changed_at", "days_before"
+    )
 
-    Each change is spread over the days on which it is the latest one, so a redemption finds it by an equi-join.
+
+def profile_change_before_purchase(
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, days: int = 14
+) -> DataFrame:
+    """Find higher-risk purchases made up to ``days`` after the plan's profile was changed, perhaps to fit them.
+
+    A profile entered on the day the plan was opened is no such change.
     """
-    tables, year = open_tables(spark, source), Period.year_to_date(as_of)
-    reach = Period(year.start - timedelta(days=days), datetime.combine(as_of.date(), time()) + timedelta(days=1))
-    changes = tables["audit_log"].where(
-        all_of(
-            f"table_name = {literal(codes.BANK_TABLE)} AND field_name = {literal(codes.BANK_FIELD)}",
-            has_text("new_value"),
-            reach.contains("changed_at"),
-        )
+    tables = open_tables(spark, source)
+    risky = tables["fund_variants"].where(one_of("risk_code", codes.HIGHER_RISK))
+    purchases = join_lookup(trades_of_year(tables, as_of).where(IS_PURCHASE), risky, "variant_id")
+    changes = (
+        _changes_within_reach(tables, as_of, days)
+        .where(f"table_name = {literal(codes.PLAN_PROFILE_TABLE)}")
+        .join(tables["plans"], "plan_id")
+        .where(f"NOT {day_of('changed_at')} <=> {day_of('plan_setup')}")
     )
-    daily = best_per_group(
-        changes.selectExpr("client_id", "event_id", "changed_at", f"{day_of('changed_at')} AS change_day"),
-        keys=["client_id", "change_day"],
-        order=["changed_at DESC", "event_id DESC"],
-    )
-    next_change = "lead(change_day) OVER (PARTITION BY client_id ORDER BY change_day)"
-    in_force = daily.selectExpr("*", f"least(date_add(change_day, {days}), date_sub({next_change}, 1)) AS last_day")
-    in_force = in_force.selectExpr("*", "explode(sequence(unix_date(change_day), unix_date(last_day))) AS day")
-    return (
-        trades_of_year(tables, as_of)
-        .where(f"{IS_REDEMPTION} AND gross_amount >= {literal(threshold)}")
-        .selectExpr("*", f"unix_date({day_of('trade_date')}) AS day")
-        .join(in_force, ["client_id", "day"])
-        .selectExpr(
-            "trade_id",
-            "client_id",
-            "trade_date",
-            "gross_amount",
-            "event_id",
-            "changed_at",
-            "day - unix_date(change_day) AS days_before",
-        )
+    return after_change(purchases, changes, "plan_id", days).selectExpr(
+        "trade_id", "plan_id", "trade_date", "gross_amount", "risk_code", "event_id", "changed_at", "days_before"
     )
+
+
+def _changes_within_reach(tables: DealerTables, as_of: datetime, days: int) -> DataFrame:
+    """KYC changes from ``days`` before the year began to the end of its last day of trading."""
+    end_of_day = datetime.combine(as_of.date(), time()) + timedelta(days=1)
+    reach = Period(Period.year_to_date(as_of).start - timedelta(days=days), end_of_day)
+    return eligible_changes(tables["audit_log"], reach)

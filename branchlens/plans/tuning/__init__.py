@@ -5,6 +5,9 @@ from branchlens.plans.tuning.alternatives import (
     kyc_sample_group_gate,
     new_account_first_trades,
     new_plan_cash_trades,
+    order_level_sample,
+    population_by_date_basis,
+    population_with_new_plan_cash,
     seeded_trade_sample,
 )
 from branchlens.plans.tuning.comparisons import sample_generation_diff, senior_cohort_mismatch, threshold_what_if
@@ -15,7 +18,10 @@ __all__ = [
     "kyc_sample_group_gate",
     "new_account_first_trades",
     "new_plan_cash_trades",
+    "order_level_sample",
+    "population_by_date_basis",
     "population_funnel",
+    "population_with_new_plan_cash",
     "rep_review_coverage",
     "rule_yield",
     "sample_gate_report",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from os import PathLike
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,13 @@ from branchlens.functions.sql import exprs, filled, literal
 from branchlens.operators import kyc
 from branchlens.operators.joins import join_lookup, join_summary
 from branchlens.operators.population import IS_CASH, booked_in_period, new_plans, opening_trades
-from branchlens.operators.sampling import draw_seeded_sample
+from branchlens.operators.ranking import best_per_group
+from branchlens.operators.sampling import GATE_KEYS, QUEUE_ORDER, draw_sample, draw_seeded_sample
 from branchlens.operators.scope import Branches, resolve_scope
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.plans.reports import trade_samples
 from branchlens.plans.reports.issue import issue_report
-from branchlens.plans.review import Policy, TradeReview
+from branchlens.plans.review import PICK_COLUMNS, POPULATION_COLUMNS, Request, TradeReview
 from branchlens.policies import KycPolicy
 from branchlens.sources.tables import Source, open_tables
 
@@ -24,21 +26,13 @@ _DATE_BASES = {"TRADE": "trade_date", "SETTLEMENT": "settlement_date", "ENTRY":
 
 
 def seeded_trade_sample(
-    spark: SparkSession,
-    source: Source,
-    *,
-    seed: int = 42,
-    branches: Branches = None,
-    override: str = "N",
-    as_of: datetime = DEFAULT_AS_OF,
-    policy: Policy = "current",
-    output: str | None = None,
+    spark: SparkSession, source: Source, *, seed: int = 42, output: str | None = None, **request: Unpack[Request]
 ) -> DataFrame:
     """Draw a reproducible random sample per rep, so that trades below the top ranks get looked at too.
 
     Candidates, gates and quotas are those of the trade sample. The seed is saved with every row.
     """
-    review = TradeReview.open(spark, source, branches, override, as_of, policy)
+    review = TradeReview.open(spark, source, **request)
     sample = draw_seeded_sample(review.candidates(), review.policy, seed).selectExpr(
         "sample_type",
         "trade_id",
@@ -53,6 +47,32 @@ def seeded_trade_sample(
     return saved.drop("seed")
 
 
+def order_level_sample(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
+    """Draw the sample over orders, so that the legs of one order cannot open a gate or fill a quota between them.
+
+    Each order is represented in each sample type by the trade that would queue first.
+    """
+    review = TradeReview.open(spark, source, **request)
+    # A trade without an order stands for itself.
+    order = ["order_id", "IF(order_id IS NULL, trade_id, NULL)"]
+    representatives = best_per_group(review.candidates(), [*GATE_KEYS, *order], QUEUE_ORDER)
+    return draw_sample(representatives, review.policy).selectExpr(*PICK_COLUMNS)
+
+
+def population_by_date_basis(
+    spark: SparkSession, source: Source, *, date_basis: str = "entry_date", **request: Unpack[Request]
+) -> DataFrame:
+    """The trades that a review would cover if its period applied to another of their dates."""
+    review = TradeReview.open(spark, source, **request).amended(date_basis=date_basis)
+    return review.population().selectExpr(*POPULATION_COLUMNS, f"{date_basis} AS basis_date")
+
+
+def population_with_new_plan_cash(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
+    """The trades that a review would cover if new plans brought their cash-account trades too."""
+    review = TradeReview.open(spark, source, **request).amended(admit_cash_in_new_plans=True)
+    return review.population().selectExpr(*POPULATION_COLUMNS, "cash")
+
+
 def kyc_sample_group_gate(
     spark: SparkSession,
     source: Source,

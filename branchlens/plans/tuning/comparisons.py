@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from itertools import product
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,9 @@ from branchlens.functions.sql import exprs, filled, literal, one_of
 from branchlens.operators.joins import union_all
 from branchlens.operators.population import trades_of_year
 from branchlens.operators.rules import best_matches
-from branchlens.operators.scope import Branches
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.plans.parallel import run_side_by_side
-from branchlens.plans.review import Policy, TradeReview
+from branchlens.plans.review import Request, TradeReview
 from branchlens.policies import PolicyError, SamplingPolicy
 from branchlens.sources.scratch import stage
 from branchlens.sources.tables import Source, open_tables
@@ -51,17 +51,14 @@ def threshold_what_if(
     *,
     percents: Sequence[int] | None = None,
     sample_type: str = "SUPERVISION",
-    branches: Branches = None,
-    override: str = "N",
-    as_of: datetime = DEFAULT_AS_OF,
-    policy: Policy = "current",
+    **request: Unpack[Request],
 ) -> DataFrame:
     """Scale a sample type's amount thresholds and count the trades each group's sample would gain and lose.
 
     ``percents`` defaults to the policy's ``what_if_percents``. The approved trades are computed once and all
     scenarios are drawn together.
     """
-    review = TradeReview.open(spark, source, branches, override, as_of, policy)
+    review = TradeReview.open(spark, source, **request)
     percents = sorted(set(percents or review.policy.what_if_percents))
     scenarios = replace(review, policy=_scenario_policy(review.policy, sample_type, {*percents, _UNCHANGED}))
     approved = review.staged_approved()

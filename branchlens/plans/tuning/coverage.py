@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime
 from itertools import pairwise
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.functions.sql import exprs, literal, one_of
+from branchlens.functions.sql import exprs, literal
 from branchlens.operators.joins import union_all
 from branchlens.operators.population import trades_of_year
 from branchlens.operators.profiles import advisor_owned_clients
-from branchlens.operators.rules import all_matches, rule_catalog
+from branchlens.operators.rules import all_matches, is_opening, rule_catalog
 from branchlens.operators.sampling import GATE_KEYS, QUEUE_KEYS, gate_of, quota_of
-from branchlens.operators.scope import Branches, resolve_scope
+from branchlens.operators.scope import resolve_scope
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.plans.reports.kyc_samples import build_kyc_sample
 from branchlens.plans.reports.leverage import build_leveraged_plans
-from branchlens.plans.review import POPULATION_COLUMNS, Policy, TradeReview
+from branchlens.plans.review import POPULATION_COLUMNS, Policy, Request, TradeReview
 from branchlens.policies import KycPolicy
 from branchlens.sources.scratch import stage
 from branchlens.sources.tables import Source
@@ -71,20 +72,12 @@ def _one_each(trades: DataFrame) -> DataFrame:
     return trades.selectExpr("branch_id", "1L AS trades")
 
 
-def sample_gate_report(
-    spark: SparkSession,
-    source: Source,
-    *,
-    branches: Branches = None,
-    override: str = "N",
-    as_of: datetime = DEFAULT_AS_OF,
-    policy: Policy = "current",
-) -> DataFrame:
+def sample_gate_report(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
     """Show per branch group and sample type whether the gate opened and how many trades were drawn.
 
     ``short_reps`` have candidates, but too few to fill their quota. All of it follows from the queue lengths.
     """
-    review = TradeReview.open(spark, source, branches, override, as_of, policy)
+    review = TradeReview.open(spark, source, **request)
     quota, gate = quota_of(review.policy), gate_of(review.policy)
     queues = review.candidates().groupBy(*QUEUE_KEYS).agg(*exprs("count(*) AS waiting"))
     sample_types = f"explode(array({', '.join(map(literal, review.policy.quotas))})) AS sample_type"
@@ -112,17 +105,9 @@ def sample_gate_report(
     )
 
 
-def rule_yield(
-    spark: SparkSession,
-    source: Source,
-    *,
-    branches: Branches = None,
-    override: str = "N",
-    as_of: datetime = DEFAULT_AS_OF,
-    policy: Policy = "current",
-) -> DataFrame:
+def rule_yield(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
     """Count how often each rule is met, is a trade's best rule and ends in the sample, to spot crowded-out rules."""
-    review = TradeReview.open(spark, source, branches, override, as_of, policy)
+    review = TradeReview.open(spark, source, **request)
     policy, approved = review.policy, review.staged_approved()
     steps = {
         "listed": rule_catalog(spark, policy),
@@ -131,13 +116,12 @@ def rule_yield(
         "selected": review.picks(approved),
     }
     tagged = (rows.selectExpr("rule_id", "sample_type", f"{literal(step)} AS step") for step, rows in steps.items())
-    opening = one_of("rule_id", [rule.id for rule in policy.rules if rule.opens_plan])
     return (
         union_all(*tagged)
         .groupBy("rule_id", "sample_type")
         .agg(
             *exprs(
-                f"count_if(step = IF({opening}, 'best', 'matched')) AS matched_count",
+                f"count_if(step = IF({is_opening(policy)}, 'best', 'matched')) AS matched_count",
                 "count_if(step = 'best') AS best_count",
                 "count_if(step = 'selected') AS selected_count",
             )

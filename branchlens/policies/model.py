@@ -5,7 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from importlib import resources
 from os import PathLike
@@ -115,6 +115,8 @@ class SamplingPolicy:
         for setting, choices in _CHOICES.items():
             if getattr(self, setting) not in choices:
                 raise PolicyError(f"{setting} must be one of {', '.join(choices)}, not {getattr(self, setting)!r}.")
+        if self.approval == "none" and self.layout != "flat":
+            raise PolicyError(f"Layout {self.layout} shows each trade's approval, which this policy does not check.")
         if not self.rules:
             raise PolicyError("A policy needs at least one rule.")
         ids = Counter(rule.id for rule in self.rules)
@@ -144,6 +146,12 @@ class SamplingPolicy:
     def period(self, as_of: datetime) -> Period:
         return _WINDOWS[self.window](as_of)
 
+    def only(self, sample_type: str) -> SamplingPolicy:
+        """This policy with one of its sample types. Types do not affect each other's picks."""
+        if not self.rules_of(sample_type):
+            raise PolicyError(f"The policy has no rule of type {sample_type}.")
+        return replace(self, rules=tuple(self.rules_of(sample_type)), quotas={sample_type: self.quotas[sample_type]})
+
     def rules_of(self, sample_type: str) -> list[Rule]:
         """A sample type's rules, best first."""
         return sorted((rule for rule in self.rules if rule.sample_type == sample_type), key=lambda r: r.priority)

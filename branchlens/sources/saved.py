@@ -23,9 +23,10 @@ from pyspark.sql.types import StructType
 
 from branchlens.functions.sql import sort_columns
 from branchlens.functions.values import month_of
-from branchlens.sources.files import FileSystem
+from branchlens.sources.files import FileSystem, stored_bytes
 
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_INPUT = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,14 @@ class Split:
     def part(self) -> str:
         return f"coalesce(CAST({self.expression} AS STRING), '')"
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Label the rows and shuffle them so that a small part becomes one file and a large one takes many tasks."""
+        labelled = rows.selectExpr("*", f"{self.part} AS `{self.label}`")
+        if stored_bytes(rows) <= _SMALL_INPUT:
+            # No part can be large here, and rebalancing would leave one task to create every file.
+            return labelled.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.label)
+        return labelled.hint("rebalance", self.label)
+
 
 BY_GROUP = Split("group", "group_code")
 BY_BRANCH = Split("branch", "branch_code")
@@ -143,8 +152,7 @@ class SavedTable:
         """Write to a new folder and return where each part went."""
         labels = [self.split.label] if self.split else []
         if self.split:
-            # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-            rows = rows.selectExpr("*", f"{self.split.part} AS `{self.split.label}`").hint("rebalance", *labels)
+            rows = self.split.gather(rows)
         if self.order:
             rows = rows.sortWithinPartitions(*labels, *sort_columns(self.order))
         rows.write.parquet(f"{self.location}/{folder}", partitionBy=labels)

@@ -14,10 +14,30 @@ class SchemaMismatch(ValueError):
     """A table or file does not have the declared columns."""
 
 
-def _list_of(**fields: str) -> str:
+def _list_of(fields: dict[str, str]) -> str:
     return f"array<struct<{','.join(f'{name}:{kind}' for name, kind in fields.items())}>>"
 
 
+# A plan's child records, each a list in no order.
+PLAN_LISTS = {
+    "profile_versions": {"profile_updated": TIME, "horizon_code": INT},
+    "risk_mix": {"code": TEXT, "percent": INT},
+    "goal_mix": {"code": TEXT, "percent": INT},
+    "loans": {
+        "loan_number": TEXT,
+        "loan_status": TEXT,
+        "lender_code": TEXT,
+        "contact": TEXT,
+        "collateral_code": TEXT,
+        "requested_amount": AMOUNT,
+        "loan_amount": AMOUNT,
+        "loan_start": TIME,
+        "loan_stop": TIME,
+        "loan_created": TIME,
+        "loan_updated": TIME,
+    },
+}
+
 TABLES: dict[str, dict[str, str]] = {
     "trades": {
         "trade_id": ID,
@@ -115,22 +135,7 @@ TABLES: dict[str, dict[str, str]] = {
         "plan_updated": TIME,
         "administrator": CODE,
         "administrator_account": TEXT,
-        "profile_versions": _list_of(profile_updated=TIME, horizon_code=INT),
-        "risk_mix": _list_of(code=TEXT, percent=INT),
-        "goal_mix": _list_of(code=TEXT, percent=INT),
-        "loans": _list_of(
-            loan_number=TEXT,
-            loan_status=TEXT,
-            lender_code=TEXT,
-            contact=TEXT,
-            collateral_code=TEXT,
-            requested_amount=AMOUNT,
-            loan_amount=AMOUNT,
-            loan_start=TIME,
-            loan_stop=TIME,
-            loan_created=TIME,
-            loan_updated=TIME,
-        ),
+        **{name: _list_of(fields) for name, fields in PLAN_LISTS.items()},
     },
     "branches": {
         "branch_id": ID,
@@ -181,6 +186,10 @@ def ddl(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in spark_types(table).items())
 
 
+def cast_to_declared(rows: DataFrame, table: str) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spark_types(table).items()))
+
+
 def normalize_codes(rows: DataFrame, table: str) -> DataFrame:
     """Spell every code column one way, so that later steps can use plain equality."""
     return rows.selectExpr(

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.sources.files import FileSystem
 
+# This application's own folder within each shared folder that it has used.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -23,14 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-@cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return FileSystem(spark, parent).make_temporary_folder(parent)
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
+    if key not in _own_folders:
+        _own_folders[key] = FileSystem(spark, parent).make_temporary_folder(parent)
+    return f"{_own_folders[key]}/{label}-{uuid4().hex[:12]}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -47,10 +47,3 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def stage_and_test(rows: DataFrame, label: str, condition: str = "TRUE") -> tuple[DataFrame, bool]:
-    """Stage ``rows`` and tell, without a second job, whether any of them meets the condition."""
-    seen = Observation()
-    staged = stage(rows.observe(seen, F.expr(f"count_if({condition}) AS hits")), label)
-    return staged, seen.get["hits"] > 0

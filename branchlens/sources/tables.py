@@ -38,9 +38,10 @@ class DealerTables:
 
     def check(self, table: str) -> None:
         """Compare the stored schema with the declared one, under which a lost column would read as nulls."""
-        schemas.check_schema(self._as_stored(table), table)
+        schemas.check_schema(self.as_stored(table), table)
 
-    def _as_stored(self, table: str) -> DataFrame:
+    def as_stored(self, table: str) -> DataFrame:
+        """A table with whatever columns it has."""
         return self.spark.read.load(self._path(table), self.file_format)
 
     def _raw_stream(self, table: str, options: dict[str, int]) -> DataFrame:
@@ -61,18 +62,14 @@ class CatalogTables(DealerTables):
         super().__init__(spark, database)
 
     def raw(self, table: str) -> DataFrame:
-        return self._cast(self._as_stored(table), table)
+        return schemas.cast_to_declared(self.as_stored(table), table)
 
-    def _as_stored(self, table: str) -> DataFrame:
+    def as_stored(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.location}.{table}")
 
     def _raw_stream(self, table: str, options: dict[str, int]) -> DataFrame:
-        return self._cast(self.spark.readStream.options(**options).table(f"{self.location}.{table}"), table)
-
-    @staticmethod
-    def _cast(rows: DataFrame, table: str) -> DataFrame:
-        types = schemas.spark_types(table)
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
+        rows = self.spark.readStream.options(**options).table(f"{self.location}.{table}")
+        return schemas.cast_to_declared(rows, table)
 
 
 Source = str | PathLike | DealerTables

@@ -41,20 +41,21 @@ def stream_order_state(
         if not has_batch(quarantine, batch_id):
             quarantine.append(reviews.where("order_id IS NULL"), batch_id=batch_id)
         if not has_batch(states, batch_id):
-            versions = reviews.where("order_id IS NOT NULL").selectExpr(
-                "order_id",
-                "archived",
-                "snapshot_id",
-                "review_id",
-                "branch_code",
-                "order_entry_date",
-                "tier1_user_id",
-                "tier2_user_id",
-                f"{_REVIEW_STATUS} AS review_status",
-            )
-            states.merge(versions, standing_orders, batch_id=batch_id)
-
-    run_batches(open_tables(spark, source).stream("order_reviews", files_per_batch), states.location, upsert, every)
+            states.merge(reviews.where("order_id IS NOT NULL"), standing_orders, batch_id=batch_id)
+
+    arriving = open_tables(spark, source).stream("order_reviews", files_per_batch)
+    versions = arriving.selectExpr(
+        "order_id",
+        "archived",
+        "snapshot_id",
+        "review_id",
+        "branch_code",
+        "order_entry_date",
+        "tier1_user_id",
+        "tier2_user_id",
+        f"{_REVIEW_STATUS} AS review_status",
+    )
+    run_batches(versions, states.location, upsert, every)
     return states.read()
 
 
