@@ -57,7 +57,7 @@ def first_that_applies(outcomes: Mapping[Scalar, str], otherwise: Scalar = None)
 def mapped(expression: str, values: Mapping[Scalar, Scalar], otherwise: str = "NULL") -> str:
     """Translate an expression's value through a short mapping."""
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in values.items())
-    return f"CASE {expression} {branches} ELSE {otherwise} END"
+    return f"CASE {expression} {branches} ELSE {otherwise} END" if values else otherwise
 
 
 def exprs(*expressions: str) -> list[Column]:

@@ -2,7 +2,7 @@
 
 A client's habits are the spread of their trade sizes and how often they show each trait. A trade is scored by
 how surprising it is, in nats, under the habits learned from the client's *other* trades, so that it cannot vouch
-for itself. The rep's whole book counts as a few extra trades of each client, which steadies short histories.
+for itself. Short histories lean on the habits of the rep's whole book.
 """
 
 from __future__ import annotations
@@ -64,11 +64,9 @@ def trade_anomaly_ranking(
         "*", *(f"{measure} AS this_{name}" for name, measure in _MEASURES.items())
     )
     clients = stage(_client_habits(trades, tables, as_of), "client-habits")
-    means = (f"sum(client_{name}) / sum(client_trades) AS rep_{name}" for name in _MEASURES)
-    reps = stage(clients.groupBy("rep_id").agg(*exprs(*means)), "rep-habits")
-
+    reps = stage(_rep_habits(clients), "rep-habits")
     unseen = _outside_the_rules(trades.join(clients, "client_id"), tables, policy, as_of)
-    scored = _with_surprise(join_summary(unseen, reps, ["rep_id"]))
+    scored = _with_surprise(join_lookup(unseen, reps, "book"))
     ranked = top_per_group(scored, ["rep_code"], ["anomaly_score DESC", "trade_id"], per_rep, "anomaly_rank")
     return ranked.selectExpr(
         "rep_code",
@@ -91,7 +89,15 @@ def _client_habits(trades: DataFrame, tables: DealerTables, as_of: datetime) ->
     sums = (f"sum(this_{name}) AS client_{name}" for name in _MEASURES)
     clients = tables["investors"].selectExpr("client_id", "rep_code", f"{calendar_age(as_of)} AS age")
     habits = trades.groupBy("client_id").agg(*exprs("count(*) AS client_trades", *sums)).join(clients, "client_id")
-    return with_rep(habits, tables["reps"], "left").drop("rep_name")
+    # Clients without a known rep form one book together.
+    return with_rep(habits, tables["reps"], "left").selectExpr(*habits.columns, "trade_watch", "nvl(rep_id, 0) AS book")
+
+
+def _rep_habits(clients: DataFrame) -> DataFrame:
+    """The mean of each measure over a rep's book, and how much trade sizes vary within its clients."""
+    means = (f"sum(client_{name}) / sum(client_trades) AS rep_{name}" for name in _MEASURES)
+    within = "sum(client_square - pow(client_size, 2) / client_trades) / greatest(sum(client_trades - 1), 1)"
+    return clients.groupBy("book").agg(*exprs(*means, f"{within} AS rep_within"))
 
 
 def _outside_the_rules(trades: DataFrame, tables: DealerTables, policy: SamplingPolicy, as_of: datetime) -> DataFrame:
@@ -107,19 +113,33 @@ def _outside_the_rules(trades: DataFrame, tables: DealerTables, policy: Sampling
 
 
 def _with_surprise(trades: DataFrame) -> DataFrame:
-    others = f"(client_trades - 1 + {_REP_WEIGHT})"
-    usual = (f"(client_{m} - this_{m} + {_REP_WEIGHT} * rep_{m}) / {others} AS usual_{m}" for m in _MEASURES)
-    variance = f"greatest(usual_square - pow(usual_size, 2), {literal(_LEAST_VARIANCE)})"
-    surprises = {
-        "amount": f"pow(this_size - usual_size, 2) / (2 * {variance})",
-        **{t: f"-ln(greatest(1 - abs(this_{t} - usual_{t}), {literal(_LEAST_CHANCE)}))" for t in _TRAITS},
-    }
+    surprises = {"amount": "pow(this_size - usual_size, 2) / (2 * size_variance)"}
+    for trait in _TRAITS:
+        usual = f"(client_{trait} - this_{trait} + {_REP_WEIGHT} * rep_{trait}) / (others + {_REP_WEIGHT})"
+        surprises[trait] = f"-ln(greatest(1 - abs(this_{trait} - {usual}), {literal(_LEAST_CHANCE)}))"
     parts = [f"surprise_{reason}" for reason in surprises]
     largest = {reason.upper(): f"surprise_{reason} = greatest({', '.join(parts)})" for reason in surprises}
     return (
-        trades.selectExpr("*", *usual)
+        _with_usual_size(trades.selectExpr("*", "client_trades - 1 AS others"))
         .selectExpr("*", *(f"{surprise} AS surprise_{reason}" for reason, surprise in surprises.items()))
         .selectExpr(
             "*", f"round({' + '.join(parts)}, 4) AS anomaly_score", f"{first_that_applies(largest)} AS main_reason"
         )
     )
+
+
+def _with_usual_size(trades: DataFrame) -> DataFrame:
+    """Predict a trade's log size from the client's other trades and the rep's book, each weighted by its precision."""
+    floor = literal(_LEAST_VARIANCE)
+    scatter = "client_square - this_square - pow(client_size - this_size, 2) / greatest(others, 1)"
+    pooled = f"({scatter} + {_REP_WEIGHT} * rep_within) / (greatest(others - 1, 0) + {_REP_WEIGHT})"
+    precision = "(1 / among_clients + others / within_client)"
+    return trades.selectExpr(
+        "*",
+        f"greatest({pooled}, {floor}) AS within_client",
+        f"greatest(rep_square - pow(rep_size, 2) - rep_within, {floor}) AS among_clients",
+    ).selectExpr(
+        "*",
+        f"(rep_size / among_clients + (client_size - this_size) / within_client) / {precision} AS usual_size",
+        f"within_client + 1 / {precision} AS size_variance",
+    )

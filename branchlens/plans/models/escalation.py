@@ -12,7 +12,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.functions.sql import inline_table, literal
+from branchlens.functions.sql import exprs, inline_table, literal
 from branchlens.operators.joins import union_all
 from branchlens.operators.orders import standing_orders
 from branchlens.period import DEFAULT_AS_OF, add_months

@@ -10,9 +10,9 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.functions.sql import exprs, literal
+from branchlens.functions.sql import exprs, literal, mapped
 from branchlens.operators.joins import union_all
-from branchlens.operators.scope import Branches
+from branchlens.operators.scope import Branches, Scope
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.plans.parallel import run_side_by_side
 from branchlens.plans.reports import approvers, blotter, kyc_samples, leverage, trade_samples
@@ -60,18 +60,10 @@ def review_pack_export(
             rows = build()
             grouped = rows if "group_code" in rows.columns else review.scope.restrict_by_code(rows)
             table.replace(grouped, pack=parameters)
-        files = table.read().selectExpr("group_code", f"{literal(report)} AS report", "input_file_name() AS file")
-        return files.groupBy("group_code", "report").agg(*exprs("count(*) AS row_count", "min(file) AS file"))
+        return _manifest_entries(report, table, review.scope)
 
-    found = union_all(*run_side_by_side(spark, export, recipes))
-    groups = review.scope.members.selectExpr("group_code").distinct()
-    expected = groups.selectExpr("group_code", f"explode(array({', '.join(map(literal, recipes))})) AS report")
-    manifest = expected.join(found, ["group_code", "report"], "left").selectExpr(
-        "group_code",
-        "report",
-        "coalesce(row_count, 0) AS row_count",
-        # A group without rows has no folder of its own, so the manifest points at the report.
-        f"coalesce(regexp_replace(file, '/[^/]*$', ''), concat({literal(folder)}, '/', report)) AS location",
+    manifest = union_all(*run_side_by_side(spark, export, recipes)).selectExpr(
+        "*",
         f"{literal(review.period.start)} AS period_from",
         f"{literal(review.period.end)} AS period_to",
         f"{literal(parameters)} AS parameters",
@@ -80,6 +72,17 @@ def review_pack_export(
     return saved.read().selectExpr("group_code", "report", "row_count", "location")
 
 
+def _manifest_entries(report: str, table: SavedTable, scope: Scope) -> DataFrame:
+    """Each group's rows in a saved report, as read back. A group without rows has no folder but the report's."""
+    lines = union_all(table.read().selectExpr("group_code", "1 AS line"), scope.members.selectExpr("group_code"))
+    folders = {group: table.folders([group])[0] for group in table.parts}
+    return (
+        lines.groupBy("group_code")
+        .agg(*exprs(f"{literal(report)} AS report", "count(line) AS row_count"))
+        .selectExpr("*", f"{mapped('group_code', folders, otherwise=literal(table.location))} AS location")
+    )
+
+
 def _recipes(review: TradeReview, kyc_policy: KycPolicy) -> dict[str, Recipe]:
     """How to build each report, and the order of its rows."""
     tables, scope, as_of = review.tables, review.scope, review.period.end

@@ -95,6 +95,10 @@ class SavedTable:
     def notes(self) -> dict[str, Any]:
         return self._state["notes"]
 
+    @property
+    def parts(self) -> list[str]:
+        return list(self._state["parts"])
+
     def folders(self, parts: Iterable[object] | None = None) -> list[str]:
         """The Parquet folders that hold the given parts, or the whole table."""
         saved = self._state["parts"]
