@@ -1,4 +1,4 @@
-"""The two join shapes that need more care than a plain ``join``."""
+"""The join shapes that need more care than a plain ``join``."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.sources.files import stored_bytes
+from branchlens.sources.tables import DealerTables
 
 # Stored bytes up to which a table is sent to every executor.
 BROADCAST_LIMIT = 16 * 1024 * 1024
@@ -23,6 +24,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(F.broadcast(lookup) if stored_bytes(lookup) <= BROADCAST_LIMIT else lookup, on, how)
 
 
+def narrowed_to(tables: DealerTables, selection: DataFrame, **keys: str) -> DealerTables:
+    """The tables with each ``table=key`` cut down to the rows that a staged selection points to.
+
+    A small selection sifts them while they are scanned, so giving it detail shuffles none of the large tables.
+    """
+    kept = {name: join_lookup(tables[name], selection, key, "left_semi") for name, key in keys.items()}
+    return tables.replacing(**kept)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that was just reduced to one row per key, in a way that lets Spark split a hot key.
 

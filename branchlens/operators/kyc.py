@@ -18,7 +18,7 @@ from branchlens.sources.scratch import stage
 
 # One logged event that touches two clients, plans or accounts counts as two.
 EVENT_KEYS = ("event_id", "client_id", "plan_id", "account_id")
-QUEUE_KEYS = ("group_code", "rep_id", "cohort")
+QUEUE_KEYS = ("rep_id", "group_code", "cohort")
 LATEST_FIRST = [f"{column} DESC" for column in ("event_time", *EVENT_KEYS)]
 
 # A client of unknown age is regular.
@@ -92,7 +92,7 @@ def pick_latest_events(events: DataFrame, policy: KycPolicy) -> DataFrame:
     """
     quota = max(policy.regular_per_rep, policy.senior_per_rep, 1)
     cohorts = events.selectExpr("*", f"{COHORT} AS cohort")
-    heads = top_per_group(cohorts, ["branch_id", "rep_id", "cohort"], LATEST_FIRST, max(quota, policy.gate), "_head")
+    heads = top_per_group(cohorts, ["rep_id", "branch_id", "cohort"], LATEST_FIRST, max(quota, policy.gate), "_head")
     admitted = heads.selectExpr("*", "count(*) OVER (PARTITION BY branch_id) AS _seen").where(f"_seen >= {policy.gate}")
     return (
         top_per_group(admitted, QUEUE_KEYS, LATEST_FIRST, quota, "sample_sequence")

@@ -130,16 +130,9 @@ def fund_profiles(variants: DataFrame, labels: DataFrame) -> DataFrame:
     return with_label(rated_funds(variants, labels), named, "ASSET")
 
 
-def describe_trades(trades: DataFrame, tables: DealerTables, as_of: datetime, few: bool = False) -> DataFrame:
-    """Add client, rep, plan, fund and trade-type detail, dropping trades for which any of them is unknown.
-
-    ``few`` says that ``trades`` is a staged selection. Its ids then sift the clients and plans while they are
-    scanned, so that only the profiles needed are built and shuffled.
-    """
+def describe_trades(trades: DataFrame, tables: DealerTables, as_of: datetime) -> DataFrame:
+    """Add client, rep, plan, fund and trade-type detail, dropping trades for which any of them is unknown."""
     investors, plans, labels = tables["investors"], tables["plans"], tables["code_labels"]
-    if few:
-        investors = join_lookup(investors, trades.selectExpr("client_id"), "client_id", "left_semi")
-        plans = join_lookup(plans, trades.selectExpr("plan_id"), "plan_id", "left_semi")
     clients = with_rep(client_profiles(investors, labels, as_of, "rep_code"), tables["reps"])
     described = (
         trades.selectExpr("*", f"{CHANNEL} AS channel")

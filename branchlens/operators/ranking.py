@@ -1,6 +1,7 @@
 """Order-dependent work within groups, any one of which may be too large for a task.
 
-Orders are lists of terms such as ``"trade_date"`` or ``"gross_amount DESC"``; nulls are always lowest.
+Orders are lists of terms such as ``"trade_date"`` or ``"gross_amount DESC"``; nulls are always lowest. Sorting
+is fastest when the key with the most distinct values comes first.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import exprs, sort_columns
+from branchlens.operators.joins import join_lookup
 from branchlens.sources.scratch import stage
 
 
@@ -49,7 +51,8 @@ class OrderedGroups:
         )
         self._keys = list(keys)
         self._columns = rows.columns
-        self._rows = stage(sliced, "slices").selectExpr("*", f"struct({fields}) AS _group")
+        self._group = f"struct({fields}) AS _group"
+        self._slices = stage(sliced, "slices")
 
     def numbered(self, place: str, counts: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
         """Add each row's ``place`` in its group, from 1.
@@ -57,21 +60,23 @@ class OrderedGroups:
         ``counts`` adds further columns, each with the number of rows that agree in the given subset of the keys.
         """
         counts = counts or {}
-        runs = self._rows.groupBy("_slice", "_group").agg(*exprs("count(*) AS _size", "max(_row) AS _last"))
+        rows = self._slices.selectExpr("*", self._group)
+        runs = rows.groupBy("_slice", "_group").agg(*exprs("count(*) AS _size", "max(_row) AS _last"))
         shifts = runs.selectExpr(
             "_slice",
             "_group",
             "sum(_size) OVER (PARTITION BY _group ORDER BY _slice) - _last AS _shift",
             *(f"sum(_size) OVER (PARTITION BY {self._fields(keys)}) AS {name}" for name, keys in counts.items()),
         )
-        placed = self._rows.join(shifts, ["_slice", "_group"])
+        placed = join_lookup(rows, stage(shifts, "shifts"), ["_slice", "_group"])
         return placed.selectExpr(*self._columns, f"_row + _shift AS {place}", *counts)
 
     def with_previous(self, value: str, name: str) -> DataFrame:
         """Add the last non-null ``value`` among the earlier rows of each row's group."""
-        rows = self._rows.selectExpr("*", f"{value} AS _value")
+        carried = ("*", self._group, f"{value} AS _value")
         # Only the group that opens a slice can have rows in earlier slices.
-        ends = rows.groupBy("_slice").agg(
+        slices = self._slices.selectExpr(*carried).groupBy("_slice")
+        ends = slices.agg(
             *exprs(
                 "min_by(_group, _row) AS head",
                 "max_by(struct(_group, _value), _row) FILTER (WHERE _value IS NOT NULL) AS tail",
@@ -83,15 +88,15 @@ class OrderedGroups:
             .selectExpr("_slice", "_group", "_end", f"{across} AS _inherited")
             .where("_end = 0")
         )
+        run = [*self._keys, "_slice"]
+        earlier = f"PARTITION BY {', '.join(run)} ORDER BY _row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         within = (
-            "last(_value, TRUE) OVER "
-            "(PARTITION BY _slice, _group ORDER BY _row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
-        return (
-            rows.selectExpr("*", f"{within} AS _earlier")
-            .join(inherited, ["_slice", "_group"], "left")
-            .selectExpr(*self._columns, f"coalesce(_earlier, _inherited) AS {name}")
+            self._slices.repartition(*exprs(*run))
+            .selectExpr(*carried)
+            .selectExpr("*", f"last(_value, TRUE) OVER ({earlier}) AS _earlier")
         )
+        joined = join_lookup(within, stage(inherited, "carries"), ["_slice", "_group"], "left")
+        return joined.selectExpr(*self._columns, f"coalesce(_earlier, _inherited) AS {name}")
 
     def _fields(self, keys: Sequence[str]) -> str:
         return ", ".join(f"_group.key{self._keys.index(key)}" for key in keys)

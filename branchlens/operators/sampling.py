@@ -16,7 +16,7 @@ from branchlens.operators.rules import best_matches, is_opening
 from branchlens.policies import SamplingPolicy
 
 GATE_KEYS = ("group_code", "sample_type")
-QUEUE_KEYS = (*GATE_KEYS, "rep_code")
+QUEUE_KEYS = ("rep_code", *GATE_KEYS)
 QUEUE_ORDER = ("rule_rank", "rule_subrank", "gross_amount DESC", "trade_id")
 
 
@@ -46,7 +46,7 @@ def find_candidates(trades: DataFrame, policy: SamplingPolicy, heads_only: bool
     contest = f"IF({opening}, plan_id, {'rep_id' if heads_only else 'trade_id'})"
     order = [f"IF({opening}, trade_date, NULL)", f"IF({opening}, trade_id, NULL)", *QUEUE_ORDER]
     depth = _queue_depth(policy) if heads_only else 1
-    placed = top_per_group(best_matches(trades, policy), [*GATE_KEYS, contest], order, depth, "_contest_place")
+    placed = top_per_group(best_matches(trades, policy), [contest, *GATE_KEYS], order, depth, "_contest_place")
     return placed.where(f"_contest_place = 1 OR NOT {opening}").drop("_contest_place")
 
 

@@ -16,22 +16,26 @@ from branchlens.sources.saved import SavedTable
 from branchlens.sources.scratch import output_folder, stage
 from branchlens.sources.tables import DealerTables, Source, open_tables
 
-# For each table, the columns that point to another table, with that table and its key.
-FOREIGN_KEYS = {
-    "trades": {
-        "order_id": "order_reviews.order_id",
-        "branch_id": "branches.branch_id",
-        "client_id": "investors.client_id",
-        "plan_id": "plans.plan_id",
-        "variant_id": "fund_variants.variant_id",
-    },
-    "order_reviews": {"branch_code": "branches.branch_code", "tier1_user_id": "staff_users.user_id"},
-    "audit_log": {"client_id": "investors.client_id", "plan_id": "plans.plan_id"},
-    "plan_balances": {"plan_id": "plans.plan_id", "branch_id": "branches.branch_id"},
-    "investors": {"rep_code": "reps.rep_code", "branch_id": "branches.branch_id"},
-    "approver_grants": {"branch_id": "branches.branch_id", "user_id": "staff_users.user_id"},
+Place = tuple[str, str]
+
+# Each key, as table and column, with the columns that point to it.
+FOREIGN_KEYS: dict[Place, list[Place]] = {
+    ("order_reviews", "order_id"): [("trades", "order_id")],
+    ("investors", "client_id"): [("trades", "client_id"), ("audit_log", "client_id")],
+    ("plans", "plan_id"): [("trades", "plan_id"), ("audit_log", "plan_id"), ("plan_balances", "plan_id")],
+    ("fund_variants", "variant_id"): [("trades", "variant_id")],
+    ("branches", "branch_id"): [
+        ("trades", "branch_id"),
+        ("plan_balances", "branch_id"),
+        ("investors", "branch_id"),
+        ("approver_grants", "branch_id"),
+    ],
+    ("branches", "branch_code"): [("order_reviews", "branch_code")],
+    ("reps", "rep_code"): [("investors", "rep_code")],
+    ("staff_users", "user_id"): [("order_reviews", "tier1_user_id"), ("approver_grants", "user_id")],
 }
-_HOMES = sorted({home for links in FOREIGN_KEYS.values() for home in links.values()})
+_LINKS = [link for links in FOREIGN_KEYS.values() for link in links]
+_LINK = ("source_table", "source_column")
 
 _BOOKING = ("plan_id", "variant_id", "trade_code", "trade_date", "gross_amount")
 
@@ -42,23 +46,15 @@ def source_integrity_audit(spark: SparkSession, source: Source, *, output: str |
     Each table is first checked against its declared schema. The dangling values are saved with their row counts.
     """
     tables = open_tables(spark, source)
-    run_side_by_side(spark, tables.check, {*FOREIGN_KEYS, *(home.partition(".")[0] for home in _HOMES)})
-
-    link = ["source_table", "source_column"]
-    findings = stage(
-        _value_counts(tables)
-        .join(_known_values(tables), ["value", "home"], "left")
-        .groupBy(*link, *exprs("value IS NULL AS missing", "IF(known, NULL, value) AS orphan_value"))
-        .agg(*exprs("sum(row_count) AS row_count")),
-        "findings",
-    )
+    run_side_by_side(spark, tables.check, {table for table, _ in [*FOREIGN_KEYS, *_LINKS]})
+    uses = union_all(*(_uses_of(tables, key) for key in FOREIGN_KEYS))
+    findings = uses.groupBy(*_LINK, "missing", "orphan_value").agg(*exprs("sum(row_count) AS row_count"))
+    findings = stage(findings, "findings")
     orphans = findings.where("orphan_value IS NOT NULL").drop("missing")
     SavedTable(spark, f"{output_folder(spark, output)}/orphan_values").replace(orphans)
-
-    checked = [(table, column) for table, links in FOREIGN_KEYS.items() for column in links]
     return (
-        union_all(findings, inline_table(spark, checked, *link))
-        .groupBy(*link)
+        union_all(findings, inline_table(spark, _LINKS, *_LINK))
+        .groupBy(*_LINK)
         .agg(
             *exprs(
                 "coalesce(sum(row_count), 0) AS row_count",
@@ -70,23 +66,20 @@ def source_integrity_audit(spark: SparkSession, source: Source, *, output: str |
     )
 
 
-def _value_counts(tables: DealerTables) -> DataFrame:
-    """The rows per value of every foreign key, from one scan of each table."""
-    values = []
-    for table, links in FOREIGN_KEYS.items():
-        cells = ", ".join(f"{literal(name)}, {literal(home)}, CAST({name} AS STRING)" for name, home in links.items())
-        stacked = f"stack({len(links)}, {cells}) AS (source_column, home, value)"
-        values.append(tables[table].selectExpr(f"{literal(table)} AS source_table", stacked))
-    by_value = union_all(*values).groupBy("source_table", "source_column", "home", "value")
-    return by_value.agg(*exprs("count(*) AS row_count"))
+def _uses_of(tables: DealerTables, key: Place) -> DataFrame:
+    """The rows per value of each column that points to a key.
 
-
-def _known_values(tables: DealerTables) -> DataFrame:
-    keys = []
-    for home in _HOMES:
-        table, key = home.split(".")
-        keys.append(tables[table].selectExpr(f"{literal(home)} AS home", f"CAST({key} AS STRING) AS value"))
-    return union_all(*keys).distinct().selectExpr("*", "TRUE AS known")
+    The key's own column is counted in the same aggregation, which takes the place of one join per column.
+    """
+    places = list(enumerate([key, *FOREIGN_KEYS[key]]))
+    values = (tables[table].selectExpr(f"{column} AS value", f"{n} AS place") for n, (table, column) in places)
+    counts = union_all(*values).groupBy("value").agg(*exprs(*(f"count_if(place = {n}) AS n{n}" for n, _ in places)))
+    links = ", ".join(f"{literal(table)}, {literal(column)}, n{n}" for n, (table, column) in places[1:])
+    return counts.selectExpr(
+        f"stack({len(places) - 1}, {links}) AS (source_table, source_column, row_count)",
+        "value IS NULL AS missing",
+        "IF(n0 = 0, string(value), NULL) AS orphan_value",
+    ).where("row_count > 0")
 
 
 def branch_hierarchy_audit(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -9,7 +9,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.operators import kyc
-from branchlens.operators.joins import join_lookup
+from branchlens.operators.joins import join_lookup, narrowed_to
 from branchlens.operators.scope import Branches, Scope, branch_heading, resolve_scope
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.plans.reports.issue import issue_report
@@ -20,23 +20,25 @@ from branchlens.sources.tables import DealerTables, Source, open_tables
 
 ORDER = ("rep_code", "sample_sequence", "event_id", "field_name")
 
+_DRAWN = ("group_code", *kyc.EVENT_KEYS, "event_time", "client_setup", "cohort", "sample_sequence")
+
+
+def _clients(tables: DealerTables, scope: Scope, period: Period) -> DataFrame:
+    return scope.restrict(kyc.audited_clients(tables["investors"], period.end))
+
 
 def build_kyc_sample(tables: DealerTables, scope: Scope, period: Period, policy: KycPolicy) -> DataFrame:
     """The picked events, each with every eligible row that its group logged under the same event id."""
     changes = kyc.eligible_changes(tables["audit_log"], period)
-    clients = scope.restrict(kyc.audited_clients(tables["investors"], period.end))
-    events = kyc.change_events(changes).join(clients, "client_id")
-    picks = kyc.with_change_type(kyc.pick_latest_events(events, policy), tables["plans"]).selectExpr(
-        "group_code AS picked_for",
-        "event_id",
-        "event_time",
-        "change_type",
-        f"{kyc.SAMPLE_TYPE} AS sample_type",
-        "sample_sequence",
+    events = kyc.change_events(changes).join(_clients(tables, scope, period), "client_id")
+    picks = stage(kyc.pick_latest_events(events, policy).selectExpr(*_DRAWN), "kyc-picks")
+    # The picks sift the log during its second scan, so its long values are never shuffled in bulk.
+    changes = stage(join_lookup(changes, picks, "event_id", "left_semi"), "picked-changes")
+    tables = narrowed_to(tables, changes, investors="client_id", plans="plan_id")
+    labelled = kyc.with_change_type(picks, tables["plans"]).selectExpr(
+        "event_id", "group_code", "event_time", "change_type", f"{kyc.SAMPLE_TYPE} AS sample_type", "sample_sequence"
     )
-    # The staged picks sift the log during its second scan, so its long values are never shuffled in bulk.
-    rows = join_lookup(changes, stage(picks, "kyc-picks"), "event_id")
-    rows = rows.join(clients, "client_id").where("group_code = picked_for")
+    rows = changes.join(_clients(tables, scope, period), "client_id").join(labelled, ["event_id", "group_code"])
     rows = kyc.with_rep_by_id(kyc.with_plan_setup(rows, tables["plans"]), tables["reps"])
     heading = branch_heading(tables["branches"])
     return join_lookup(rows, heading, "branch_code").selectExpr(

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import literal
-from branchlens.operators.joins import join_lookup
+from branchlens.operators.joins import join_lookup, narrowed_to
 from branchlens.operators.profiles import describe_trades
 from branchlens.operators.rules import rule_attribute
 from branchlens.operators.scope import Branches, branch_heading
@@ -32,7 +32,7 @@ def build_trade_sample(review: TradeReview) -> DataFrame:
     picks = review.picks()
     picks = stage(picks.selectExpr(*(column for column in picks.columns if column in carried)), "picks")
 
-    report = describe_trades(picks, tables, period.end, few=True)
+    report = describe_trades(picks, narrowed_to(tables, picks, investors="client_id", plans="plan_id"), period.end)
     for role in ("group", "branch"):
         report = join_lookup(report, branch_heading(tables["branches"], role), f"{role}_code")
     return layout.arrange(

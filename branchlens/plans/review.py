@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from branchlens.operators.approvals import approver_authority, branch_approved
 from branchlens.operators.orders import standing_orders_in_scope, top_versions_in_scope
 from branchlens.operators.population import review_population
+from branchlens.operators.rules import meets_any
 from branchlens.operators.sampling import draw_sample, find_candidates
 from branchlens.operators.scope import Branches, Scope, resolve_scope
 from branchlens.period import DEFAULT_AS_OF, Period
@@ -116,9 +117,12 @@ class TradeReview:
         """The approved trades computed once, for a job that samples them in several ways."""
         return stage(self.approved().selectExpr(*POPULATION_COLUMNS), "approved")
 
-    def candidates(self, approved: DataFrame | None = None) -> DataFrame:
-        return find_candidates(self.approved() if approved is None else approved, self.policy)
+    def candidates(self, approved: DataFrame | None = None, heads_only: bool = False) -> DataFrame:
+        """Each approved trade once per sample type for which it qualifies."""
+        if approved is None:
+            # A trade that meets no rule is spared the join to its order.
+            approved = self.approved(self.population().where(meets_any(self.policy.rules)))
+        return find_candidates(approved, self.policy, heads_only)
 
     def picks(self, approved: DataFrame | None = None) -> DataFrame:
-        trades = self.approved() if approved is None else approved
-        return draw_sample(find_candidates(trades, self.policy, heads_only=True), self.policy)
+        return draw_sample(self.candidates(approved, heads_only=True), self.policy)

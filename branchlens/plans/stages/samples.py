@@ -7,16 +7,13 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.operators.rules import meets_any
 from branchlens.plans.review import PICK_COLUMNS, Request, TradeReview
 from branchlens.sources.tables import Source
 
 
 def draw_one_type(review: TradeReview, sample_type: str) -> DataFrame:
-    """The trade sample's picks of one type. Trades that meet none of its rules never reach the approval join."""
-    review = replace(review, policy=review.policy.only(sample_type))
-    trades = review.population().where(meets_any(review.policy.rules))
-    return review.picks(review.approved(trades)).selectExpr(*PICK_COLUMNS)
+    """The trade sample's picks of one type."""
+    return replace(review, policy=review.policy.only(sample_type)).picks().selectExpr(*PICK_COLUMNS)
 
 
 def sample_supervision(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:

@@ -55,7 +55,7 @@ def order_level_sample(spark: SparkSession, source: Source, **request: Unpack[Re
     review = TradeReview.open(spark, source, **request)
     # A trade without an order stands for itself.
     order = ["order_id", "IF(order_id IS NULL, trade_id, NULL)"]
-    representatives = best_per_group(review.candidates(), [*GATE_KEYS, *order], QUEUE_ORDER)
+    representatives = best_per_group(review.candidates(), [*order, *GATE_KEYS], QUEUE_ORDER)
     return draw_sample(representatives, review.policy).selectExpr(*PICK_COLUMNS)
 
 

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The sketches are kept per branch and month; beyond this many groups Spark would sort the rows first.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One report alone generates more classes than Spark keeps by default, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

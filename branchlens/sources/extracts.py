@@ -21,14 +21,15 @@ _DIALECT = {
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _ENCODINGS = [("%", "%25"), ("\\", "%5C"), ("\n", "%0A"), ("\r", "%0D")]
 
 
 def write_extract(rows: DataFrame, table: str, folder: str) -> None:
     """Add files holding ``rows`` of a table to a folder of extracts."""
-    rows.selectExpr(*_replace_in_text(table, _ENCODINGS)).write.options(**_DIALECT).csv(folder, mode="append")
+    encoded = rows.selectExpr(*_replace_in_text(table, _ENCODINGS))
+    encoded.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(folder, mode="append")
 
 
 def follow_extracts(spark: SparkSession, table: str, folder: str) -> DataFrame:

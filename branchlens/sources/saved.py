@@ -6,7 +6,7 @@ change to a new folder, and one small version file then names the folders that m
     <location>/data/<write id>/<split>=<part>/*.parquet
     <location>/versions/00000001.json
 
-Nothing is deleted, so every issued report stays on record. A table has one writer at a time.
+Nothing is deleted here, so every issued report stays on record. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -105,6 +105,12 @@ class SavedTable:
         names = saved if parts is None else dict.fromkeys(map(str, parts))
         return [f"{self.location}/{folder}" for name in names for folder in saved.get(name, ())]
 
+    def superseded(self) -> list[str]:
+        """Folders of earlier or unfinished writes that this version does not use, for a retention job to clear."""
+        in_use = {folder.split("/")[1] for folders in self._state["parts"].values() for folder in folders}
+        earlier = (name for name in self._files.names(f"{self.location}/data") if int(name[:8]) < self.version)
+        return [f"{self.location}/data/{name}" for name in earlier if name not in in_use]
+
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The whole table, or only the given months, groups or buckets."""
         if not self.exists:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,12 @@ class DealerTables:
             self._opened[table] = schemas.normalize_codes(self.raw(table), table)
         return self._opened[table]
 
+    def replacing(self, **frames: DataFrame) -> DealerTables:
+        """These tables, with the given frames standing in for those of their names."""
+        tables = copy(self)
+        tables._opened = self._opened | frames
+        return tables
+
     def raw(self, table: str) -> DataFrame:
         """A table with every value exactly as stored."""
         return self.spark.read.load(self._path(table), self.file_format, schemas.ddl(table))

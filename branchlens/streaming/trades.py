@@ -23,6 +23,8 @@ from branchlens.sources.scratch import output_folder
 from branchlens.sources.streams import has_batch, merge_stream, run_batches, run_stream
 from branchlens.sources.tables import Source, open_tables
 
+_PICK = ("trade_id", "rule_id", "gross_amount")
+
 
 def stream_supervision_alerts(
     spark: SparkSession,
@@ -67,14 +69,12 @@ def stream_direct_sample(
     """
     tables, policy = open_tables(spark, source), SamplingPolicy.load()
     clients = tables["investors"].where("rep_code IS NOT NULL").selectExpr("client_id", "rep_code")
-    # The least of these structs is the best trade: best rule, then largest amount with nulls last, then lowest id.
-    pick = "struct(rule_id, isnull(gross_amount) AS unpriced, -gross_amount AS smallness, trade_id, gross_amount)"
     candidates = (
         booked_in_period(tables.stream("trades", files_per_batch), policy.period(as_of))
         .selectExpr("*", f"{CHANNEL} AS channel")
         .selectExpr("*", f"{first_rule_met(policy.rules_of('DIRECT'))} AS rule_id")
         .where(filled("branch_id", "rule_id"))
-        .selectExpr("branch_id", "client_id", "1L AS candidates", f"{pick} AS pick")
+        .selectExpr("branch_id", "client_id", "1L AS candidates", *_PICK)
     )
     picks = merge_stream(
         candidates,
@@ -83,18 +83,16 @@ def stream_direct_sample(
         prepare=lambda batch: _best_and_count(batch, "client_id").join(clients, "client_id").drop("client_id"),
         every=every,
     )
-    return picks.selectExpr(
-        "branch_id",
-        "rep_code",
-        "sum(candidates) OVER (PARTITION BY branch_id) AS branch_candidates",
-        "pick.trade_id",
-        "pick.rule_id",
-        "pick.gross_amount",
-    ).where(f"branch_candidates >= {policy.quotas['DIRECT'].gate}")
+    in_branch = "sum(candidates) OVER (PARTITION BY branch_id) AS branch_candidates"
+    counted = picks.selectExpr("branch_id", "rep_code", in_branch, *_PICK)
+    return counted.where(f"branch_candidates >= {policy.quotas['DIRECT'].gate}")
 
 
 def _best_and_count(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy("branch_id", key).agg(*exprs("sum(candidates) AS candidates", "min(pick) AS pick"))
+    """Per branch and key: the candidates, and the one with the best rule, the largest amount and the lowest id."""
+    best = f"min_by(struct({', '.join(_PICK)}), struct(rule_id, isnull(gross_amount), -gross_amount, trade_id))"
+    totals = rows.groupBy(key, "branch_id").agg(*exprs("sum(candidates) AS candidates", f"{best} AS pick"))
+    return totals.selectExpr("branch_id", key, "candidates", "pick.*")
 
 
 def stream_branch_daily_totals(

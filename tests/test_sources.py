@@ -110,6 +110,10 @@ def test_a_saved_table_changes_by_whole_versions(spark, output):
     table.replace(rows(("a/b=%2F", 7)), parts=["a/b=%2F", ""])
     assert (saved(), saved(version=1)) == ([4, 5, 7], [1, 2, 3, 4])
 
+    table.replace(rows(("kept", 8)), parts=["kept"])
+    assert [folder.rpartition("/")[2][:8] for folder in table.superseded()] == ["00000001", "00000002", "00000003"]
+    assert not any(used.startswith(old) for old in table.superseded() for used in table.folders())
+
 
 def test_the_second_of_two_writers_fails(spark, output):
     first, second = SavedTable(spark, output), SavedTable(spark, output)
