@@ -8,20 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.sources.files import stored_bytes
+from branchlens.sources.sizes import is_small
 from branchlens.sources.tables import DealerTables
 
-# Stored bytes up to which a table is sent to every executor.
-BROADCAST_LIMIT = 16 * 1024 * 1024
-
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join to a lookup that has no more rows than the tables it comes from.
 
-    The lookup is broadcast if those tables are small, and left to a shuffle join otherwise. Spark's own
+    The lookup is broadcast while those tables are small, and left to a shuffle join beyond that. Spark's own
     estimate multiplies the sizes of joined tables, and so would shuffle the trades to meet a few branches.
     """
-    return rows.join(F.broadcast(lookup) if stored_bytes(lookup) <= BROADCAST_LIMIT else lookup, on, how)
+    return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, on, how)
 
 
 def narrowed_to(tables: DealerTables, selection: DataFrame, **keys: str) -> DealerTables:

@@ -40,10 +40,10 @@ def booked_in_period(trades: DataFrame, period: Period, date_basis: str = "trade
     return trades.where(f"{period.contains(date_basis)} AND net_amount IS NOT NULL")
 
 
-def review_population(tables: DealerTables, scope: Scope, period: Period, policy: SamplingPolicy) -> DataFrame:
-    """The reportable trades of the scope and period whose client, rep, plan, fund and codes are all known.
+def reportable_trades(tables: DealerTables, scope: Scope, period: Period, policy: SamplingPolicy) -> DataFrame:
+    """The priced trades of the scope and period whose client, rep, plan, fund and codes are all known.
 
-    The lookups come first, so that the two shuffle joins move only the trades that can still qualify. Names
+    Plans and clients come last, since at scale they call for a shuffle of whatever trades are still there. Names
     and profiles are left for the few trades that end up in a sample.
     """
     labels, investors, reps = tables["code_labels"], tables["investors"], tables["reps"]
@@ -57,15 +57,14 @@ def review_population(tables: DealerTables, scope: Scope, period: Period, policy
         investors = without_advisor_owned(investors, reps)
     clients = with_rep(investors.selectExpr("client_id", "rep_code", f"{calendar_age(period.end)} AS age"), reps)
     plans = with_label(tables["plans"], labels, "PLAN", how="left_semi").selectExpr(
-        "plan_id",
-        "plan_code",
-        f"{NEWEST_PROFILE}.horizon_code AS horizon_code",
-        f"{period.contains('plan_setup')} IS TRUE AS new_plan",
+        "plan_id", "plan_code", "plan_setup", f"{NEWEST_PROFILE}.horizon_code AS horizon_code"
     )
+    trades = join_lookup(trades.selectExpr("*", f"{CHANNEL} AS channel"), plans, "plan_id")
+    return join_lookup(trades, clients, "client_id")
+
+
+def review_population(reportable: DataFrame, period: Period, policy: SamplingPolicy) -> DataFrame:
+    """The period's reportable trades that have a listed code or are in a ``new_plan``, one opened in the period."""
     ordinary = all_of(one_of("trade_code", policy.listed_codes), "NOT cash")
-    return (
-        trades.selectExpr("*", f"{CHANNEL} AS channel")
-        .join(plans, "plan_id")
-        .where(f"new_plan OR ({ordinary})")
-        .join(clients, "client_id")
-    )
+    flagged = reportable.selectExpr("*", f"{period.contains('plan_setup')} IS TRUE AS new_plan")
+    return flagged.where(all_of(period.contains(policy.date_basis), f"new_plan OR {ordinary}"))

@@ -134,10 +134,7 @@ def describe_trades(trades: DataFrame, tables: DealerTables, as_of: datetime) ->
     """Add client, rep, plan, fund and trade-type detail, dropping trades for which any of them is unknown."""
     investors, plans, labels = tables["investors"], tables["plans"], tables["code_labels"]
     clients = with_rep(client_profiles(investors, labels, as_of, "rep_code"), tables["reps"])
-    described = (
-        trades.selectExpr("*", f"{CHANNEL} AS channel")
-        .join(clients, "client_id")
-        .join(plan_profiles(plans, labels, known_types_only=True), "plan_id")
-    )
+    described = join_lookup(trades.selectExpr("*", f"{CHANNEL} AS channel"), clients, "client_id")
+    described = join_lookup(described, plan_profiles(plans, labels, known_types_only=True), "plan_id")
     described = join_lookup(described, fund_profiles(tables["fund_variants"], labels), "variant_id")
     return with_label(described, labels, "TRADE", how="inner")

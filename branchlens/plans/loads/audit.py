@@ -41,9 +41,9 @@ def merge_audit_delivery(history: SavedTable, audit_rows: DataFrame) -> SavedTab
     delivery = field_changes(audit_rows).selectExpr(
         *FIELD_KEYS, "changed_at AS valid_from", "event_id", "new_value AS field_value"
     )
-    if not history.exists:
-        return history.replace(validity_intervals(delivery))
     buckets = history.parts_of(delivery)
+    if not history.exists:
+        return history.replace(validity_intervals(delivery), buckets)
     saved, fields = history.read(buckets), delivery.selectExpr(*FIELD_KEYS).distinct()
     touched = join_summary(saved, fields, FIELD_KEYS, "left_semi").drop("valid_to")
     untouched = join_summary(saved, fields, FIELD_KEYS, "left_anti")

@@ -21,7 +21,7 @@ def latest_balance_upsert(spark: SparkSession, source: Source, *, output: str |
     table = SavedTable(spark, f"{output_folder(spark, output)}/latest_balances", Split.by_id("plan_id"))
     delivered = latest_date(balances)
     if not table.exists:
-        table.replace(latest_per_plan(balances.where(f"balance_date < {literal(delivered)}")))
+        table.merge(balances.where(f"balance_date < {literal(delivered)}"), latest_per_plan)
         balances = balances.where(f"balance_date = {literal(delivered)}")
     newest = max((str(day) for day in (delivered, table.notes.get("newest_date")) if day), default=None)
     table.merge(balances, latest_per_plan, newest_date=newest)

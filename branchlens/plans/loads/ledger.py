@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import literal
-from branchlens.period import DEFAULT_AS_OF
-from branchlens.plans.review import Policy, TradeReview
+from branchlens.operators.population import review_population
+from branchlens.operators.rules import meets_any
+from branchlens.period import DEFAULT_AS_OF, Period
+from branchlens.plans.review import POPULATION_COLUMNS, Policy, TradeReview
 from branchlens.sources.saved import SavedTable, Split
-from branchlens.sources.scratch import output_folder
+from branchlens.sources.scratch import output_folder, stage
 from branchlens.sources.tables import Source
 
+_ENTRY = ("sample_type", "trade_id", "group_code", "rep_code", "rule_id", "sample_sequence")
+
 
 def review_dates(as_of: datetime) -> list[datetime]:
     """The ends of the year's finished quarters, and then ``as_of`` itself."""
@@ -41,18 +45,23 @@ def quarterly_sample_ledger(
     cutoffs = {cutoff.date(): cutoff for cutoff in review_dates(as_of)}
     if unknown := set(rerun) - set(cutoffs):
         raise ValueError(f"No review falls on {', '.join(map(str, sorted(unknown)))}.")
-    for day, cutoff in cutoffs.items():
-        finished = set(ledger.notes.get("finished", ()))
-        if str(day) not in finished or day in rerun:
-            picks = replace(latest, period=latest.policy.period(cutoff)).picks()
-            entries = picks.selectExpr(
-                f"{literal(day)} AS as_of",
-                "sample_type",
-                "trade_id",
-                "group_code",
-                "rep_code",
-                "rule_id",
-                "sample_sequence",
-            )
-            ledger.replace(entries, [day], finished=sorted(finished | {str(day)}))
+    finished = set(ledger.notes.get("finished", ()))
+    due = [latest.policy.period(cutoff) for day, cutoff in cutoffs.items() if str(day) not in finished or day in rerun]
+    for day, picks in _samples(latest, due):
+        finished.add(str(day))
+        ledger.replace(picks.selectExpr(f"{literal(day)} AS as_of", *_ENTRY), [day], finished=sorted(finished))
     return ledger.read(cutoffs).selectExpr("*", "min(as_of) OVER (PARTITION BY trade_id) AS first_selected")
+
+
+def _samples(review: TradeReview, periods: Sequence[Period]) -> Iterator[tuple[date, DataFrame]]:
+    """Each period's review date and picks. The periods overlap, so trades meet their clients and plans only once."""
+    if not periods:
+        return
+    policy, span = review.policy, Period(periods[0].start, periods[-1].end)
+    # A trade that meets a rule in one of the periods also meets it in their span.
+    contenders = replace(review, period=span).population().where(meets_any(policy.rules))
+    columns = dict.fromkeys([*POPULATION_COLUMNS, policy.date_basis, "plan_setup", "cash"])
+    contenders = stage(contenders.selectExpr(*columns).drop("new_plan"), "contenders")
+    for period in periods:
+        quarter = replace(review, period=period)
+        yield period.end.date(), quarter.picks(quarter.approved(review_population(contenders, period, policy)))

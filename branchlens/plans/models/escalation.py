@@ -49,7 +49,8 @@ def fit_escalation(history: DataFrame) -> PipelineModel:
     """
     prior = inline_table(history.sparkSession, [[False], [True]], "escalated")
     banded = history.selectExpr("* EXCEPT (log_amount)", "rint(log_amount * 10) / 10 AS log_amount")
-    examples = stage(_weighted(union_all(banded, prior), *_FEATURES), "examples")
+    # In a fixed order, the same examples give the same model to the last digit.
+    examples = stage(_weighted(union_all(banded, prior), *_FEATURES).orderBy("label", *_FEATURES), "examples")
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1024)
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, tol=1e-5)
     return Pipeline(stages=[hasher, regression]).fit(examples)

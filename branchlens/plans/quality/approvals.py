@@ -35,7 +35,7 @@ def approval_source(spark: SparkSession, source: Source, *, as_of: datetime = DE
         .selectExpr("order_id", "branch_code AS approver_branch_code", "tier1_user_id", "tier1_primary")
     )
     homes = tables["staff_users"].selectExpr("user_id AS tier1_user_id", "branch_id AS home_branch_id")
-    rows = join_summary(trades, orders, ["order_id"]).join(client_reps(tables), "client_id", "left")
+    rows = join_lookup(join_summary(trades, orders, ["order_id"]), client_reps(tables), "client_id", "left")
     rows = join_lookup(rows, homes, "tier1_user_id", "left")
     rows = join_lookup(rows, approvals.approver_authority(tables), ["approver_branch_code", "tier1_user_id"], "left")
     label = first_that_applies(

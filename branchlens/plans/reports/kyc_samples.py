@@ -30,7 +30,7 @@ def _clients(tables: DealerTables, scope: Scope, period: Period) -> DataFrame:
 def build_kyc_sample(tables: DealerTables, scope: Scope, period: Period, policy: KycPolicy) -> DataFrame:
     """The picked events, each with every eligible row that its group logged under the same event id."""
     changes = kyc.eligible_changes(tables["audit_log"], period)
-    events = kyc.change_events(changes).join(_clients(tables, scope, period), "client_id")
+    events = join_lookup(kyc.change_events(changes), _clients(tables, scope, period), "client_id")
     picks = stage(kyc.pick_latest_events(events, policy).selectExpr(*_DRAWN), "kyc-picks")
     # The picks sift the log during its second scan, so its long values are never shuffled in bulk.
     changes = stage(join_lookup(changes, picks, "event_id", "left_semi"), "picked-changes")
@@ -38,7 +38,8 @@ def build_kyc_sample(tables: DealerTables, scope: Scope, period: Period, policy:
     labelled = kyc.with_change_type(picks, tables["plans"]).selectExpr(
         "event_id", "group_code", "event_time", "change_type", f"{kyc.SAMPLE_TYPE} AS sample_type", "sample_sequence"
     )
-    rows = changes.join(_clients(tables, scope, period), "client_id").join(labelled, ["event_id", "group_code"])
+    rows = join_lookup(changes, _clients(tables, scope, period), "client_id")
+    rows = join_lookup(rows, labelled, ["event_id", "group_code"])
     rows = kyc.with_rep_by_id(kyc.with_plan_setup(rows, tables["plans"]), tables["reps"])
     heading = branch_heading(tables["branches"])
     return join_lookup(rows, heading, "branch_code").selectExpr(

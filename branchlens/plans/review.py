@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.operators.approvals import approver_authority, branch_approved
 from branchlens.operators.orders import standing_orders_in_scope, top_versions_in_scope
-from branchlens.operators.population import review_population
+from branchlens.operators.population import reportable_trades, review_population
 from branchlens.operators.rules import meets_any
 from branchlens.operators.sampling import draw_sample, find_candidates
 from branchlens.operators.scope import Branches, Scope, resolve_scope
@@ -100,7 +100,8 @@ class TradeReview:
         return replace(self, policy=policy, period=policy.period(self.period.end))
 
     def population(self) -> DataFrame:
-        return review_population(self.tables, self.scope, self.period, self.policy)
+        reportable = reportable_trades(self.tables, self.scope, self.period, self.policy)
+        return review_population(reportable, self.period, self.policy)
 
     def orders(self) -> DataFrame:
         """The version of each order by which each group judges its trades."""

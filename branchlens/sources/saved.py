@@ -23,10 +23,13 @@ from pyspark.sql.types import StructType
 
 from branchlens.functions.sql import sort_columns
 from branchlens.functions.values import month_of
-from branchlens.sources.files import FileSystem, stored_bytes
+from branchlens.sources.files import FileSystem
+from branchlens.sources.sizes import is_small
 
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_INPUT = 8 * 1024 * 1024
+
+# Up to this many parts, every task writes a file into each, which saves a shuffle.
+_FEW_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class Split:
         return cls("month", month_of(column))
 
     @classmethod
-    def by_id(cls, column: str, block: int = 1 << 16, buckets: int = 1024) -> Split:
+    def by_id(cls, column: str, block: int = 1 << 22, buckets: int = 1024) -> Split:
         """Blocks of neighbouring ids dealt over a fixed number of buckets, so that recent ids touch few."""
         return cls("bucket", f"pmod({column} DIV {block}, {buckets})")
 
@@ -49,14 +52,6 @@ class Split:
     def part(self) -> str:
         return f"coalesce(CAST({self.expression} AS STRING), '')"
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Label the rows and shuffle them so that a small part becomes one file and a large one takes many tasks."""
-        labelled = rows.selectExpr("*", f"{self.part} AS `{self.label}`")
-        if stored_bytes(rows) <= _SMALL_INPUT:
-            # No part can be large here, and rebalancing would leave one task to create every file.
-            return labelled.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.label)
-        return labelled.hint("rebalance", self.label)
-
 
 BY_GROUP = Split("group", "group_code")
 BY_BRANCH = Split("branch", "branch_code")
@@ -130,22 +125,23 @@ class SavedTable:
         """Make ``rows`` the whole table, or the whole of the given parts, even of those that get no row."""
         replaced = set(self._state["parts"] if parts is None else map(str, parts))
         kept = {part: folders for part, folders in self._state["parts"].items() if part not in replaced}
-        return self._publish(rows, kept, notes)
+        return self._publish(rows, kept, notes, few_parts=parts is not None and len(replaced) <= _FEW_PARTS)
 
     def append(self, rows: DataFrame, **notes: Any) -> SavedTable:
         return self._publish(rows, self._state["parts"], notes)
 
     def merge(self, delivery: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> SavedTable:
         """Rewrite only the parts that a delivery touches, as ``combine`` of their rows and the delivery's."""
-        if not self.exists:
-            return self.replace(combine(delivery), **notes)
         parts = self.parts_of(delivery)
-        return self.replace(combine(self.read(parts).unionByName(delivery)), parts, **notes)
+        rows = self.read(parts).unionByName(delivery) if self.exists else delivery
+        return self.replace(combine(rows), parts, **notes)
 
-    def _publish(self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any]) -> SavedTable:
+    def _publish(
+        self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any], few_parts: bool = False
+    ) -> SavedTable:
         folder = f"data/{self.version + 1:08d}-{uuid4().hex[:8]}"
         parts = dict(kept)
-        for part, written in self._write(rows, folder).items():
+        for part, written in self._write(rows, folder, few_parts).items():
             parts[part] = [*parts.get(part, ()), written]
         state = {
             "schema": rows.schema.jsonValue(),
@@ -158,11 +154,13 @@ class SavedTable:
         self.version, self._state = self.version + 1, json.loads(text)
         return self
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str, few_parts: bool) -> dict[str, str]:
         """Write to a new folder and return where each part went."""
         labels = [self.split.label] if self.split else []
         if self.split:
-            rows = self.split.gather(rows)
+            rows = rows.selectExpr("*", f"{self.split.part} AS `{self.split.label}`")
+            if self.order or not few_parts:
+                rows = _gather(rows, self.split.label)
         if self.order:
             rows = rows.sortWithinPartitions(*labels, *sort_columns(self.order))
         rows.write.parquet(f"{self.location}/{folder}", partitionBy=labels)
@@ -177,3 +175,11 @@ class SavedTable:
 
     def _version_file(self, version: int) -> str:
         return f"{self.location}/versions/{version:08d}.json"
+
+
+def _gather(rows: DataFrame, label: str) -> DataFrame:
+    """Shuffle so that a small part becomes one file and a large one is written by many tasks."""
+    if is_small(rows):
+        # No part can be large here, and rebalancing would leave one task to create every file.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, label)
+    return rows.hint("rebalance", label)

@@ -202,7 +202,7 @@ def _plan(dice, key):
 def _trade(dice, key):
     return {
         "trade_id": key,
-        "order_id": dice.pick(range(-100, 200_000, 60)),
+        "order_id": dice.pick(range(-100, 20_000_000, 6000)),
         "branch_id": dice.pick([1, 1, 1, *range(1, 15)]),
         "client_id": dice.pick([*[3] * 40, *range(-2, 92)]),
         "plan_id": dice.pick([*[3] * 20, *range(122)]),

@@ -93,9 +93,9 @@ def test_balance_deliveries_may_be_replayed_in_any_order(spark, tmp_path, output
         table = loads.latest_balance_upsert(spark, tmp_path / str(month), output=output)
         return sorted(bag(table.select("plan_id", "market_value", "stale")).elements())
 
-    assert upsert(8, {1: 10.0, 900_000: 20.0}) == [(1, 10, False), (900_000, 20, False)]
-    assert upsert(9, {1: 11.0}) == [(1, 11, False), (900_000, 20, True)]
-    assert upsert(8, {1: 10.0, 900_000: 20.0}) == [(1, 11, False), (900_000, 20, True)]
+    assert upsert(8, {1: 10.0, 9_000_000: 20.0}) == [(1, 10, False), (9_000_000, 20, False)]
+    assert upsert(9, {1: 11.0}) == [(1, 11, False), (9_000_000, 20, True)]
+    assert upsert(8, {1: 10.0, 9_000_000: 20.0}) == [(1, 11, False), (9_000_000, 20, True)]
 
 
 def test_a_late_entry_rewrites_only_its_month_and_counts_once(spark, tmp_path, output):
