@@ -8,6 +8,8 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 from branchlens.catalog import JOBS
 from branchlens.operators.scope import RequestError
 from branchlens.plans.review import Request
@@ -15,6 +17,7 @@ from branchlens.policies import PolicyError
 from branchlens.session import build_session
 from branchlens.sources.exports import FORMATS, export_result
 from branchlens.sources.normalized import NormalizedTables
+from branchlens.sources.saved import SavedTable
 from branchlens.sources.schemas import SchemaMismatch
 from branchlens.sources.tables import CatalogTables, DealerTables
 
@@ -28,29 +31,29 @@ _JOB_OPTIONS = {
     "as_of": {"type": _moment, "help": "end of the review period, excluded: an ISO time or 'now'"},
     "branches": {"nargs": "+", "metavar": "CODE", "help": "branch codes; all branches if left out"},
     "date_basis": {"help": "trade_date, settlement_date or entry_date"},
-    "days": {"type": int},
+    "days": {"type": int, "help": "length of the window in days"},
     "every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
     "excluded_jurisdictions": {"nargs": "*", "metavar": "CODE"},
     "extracts": {"help": "folder in which the CSV extracts arrive"},
-    "files_per_batch": {"type": int},
-    "gate": {"type": int},
-    "groups": {"type": int},
-    "hours": {"type": int},
+    "files_per_batch": {"type": int, "help": "the most files that one batch takes"},
+    "gate": {"type": int, "help": "candidates that a branch needs"},
+    "groups": {"type": int, "help": "number of peer groups"},
+    "hours": {"type": int, "help": "time allowed for a branch review"},
     "kyc_policy": {"help": "path of a TOML file"},
-    "min_trades": {"type": int},
-    "minutes": {"type": int},
-    "months": {"type": int},
+    "min_trades": {"type": int, "help": "trades that a rep needs to be grouped"},
+    "minutes": {"type": int, "help": "the longest pause within a session"},
+    "months": {"type": int, "help": "recent months to score instead of learning from"},
     "output": {"help": "folder for the job's saved tables; without it they last only for this run"},
     "override": {"help": "N to review whole groups, Y to review each branch alone"},
-    "per_rep": {"type": int},
-    "percents": {"type": int, "nargs": "+"},
+    "per_rep": {"type": int, "help": "trades to list for each rep"},
+    "percents": {"type": int, "nargs": "+", "help": "thresholds as percentages of the policy's"},
     "policy": {"help": "name of a built-in policy or path of a TOML file"},
     "requests": {"help": "CSV files with the columns branch_code and override_flag"},
     "rerun": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE"},
-    "sample_type": {},
-    "seed": {"type": int},
-    "share": {"type": float},
-    "threshold": {"type": float},
+    "sample_type": {"help": "the sample type whose thresholds are scaled"},
+    "seed": {"type": int, "help": "seed of the draw"},
+    "share": {"type": float, "help": "the fraction from which a client is listed"},
+    "threshold": {"type": float, "help": "the amount from which trades are listed"},
 }
 
 
@@ -65,35 +68,53 @@ def _keywords(job: Callable) -> dict[str, bool]:
     return keywords
 
 
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.source_format == "catalog":
+        tables = CatalogTables(spark, arguments.source)
+    else:
+        tables = DealerTables(spark, arguments.source, arguments.source_format)
+    options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
+    return JOBS[arguments.job](spark, NormalizedTables(tables) if arguments.normalized else tables, **options)
+
+
+def _read_saved(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show or export a table that a job has saved, with all its columns."""
+    return SavedTable(spark, arguments.table, version=arguments.version).read(arguments.parts)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="branchlens", description="Branch compliance reviews on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+
+    def add_command(name: str, about: str, run: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+        command.set_defaults(run=run)
+        command.add_argument("--cores", type=int, help="run locally on this many threads")
+        command.add_argument("--export", metavar="FOLDER", help="write the result here instead of showing its top")
+        command.add_argument("--export-format", choices=FORMATS, default="csv")
+        return command
+
+    for name, job in JOBS.items():
+        command = add_command(name, inspect.getdoc(job), _run_job)
         command.add_argument("--source", required=True, help="folder of the tables, or a catalog database")
         command.add_argument("--source-format", default="parquet", help="a file format, or 'catalog'")
         command.add_argument("--normalized", action="store_true", help="the tables have the operational layout")
         for keyword, required in _keywords(job).items():
             flag = f"--{keyword.replace('_', '-')}"
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_JOB_OPTIONS[keyword])
-        command.add_argument("--export", metavar="FOLDER", help="write the result here instead of showing its top")
-        command.add_argument("--export-format", choices=FORMATS, default="csv")
-        command.add_argument("--cores", type=int, help="run locally on this many threads")
+
+    command = add_command("read", inspect.getdoc(_read_saved), _read_saved)
+    command.add_argument("table", help="the table's folder, such as OUTPUT/trade_sample")
+    command.add_argument("--parts", nargs="+", help="only these groups, branches or months")
+    command.add_argument("--version", type=int, help="an earlier version instead of the newest")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
-    spark = build_session(arguments.cores)
-    if arguments.source_format == "catalog":
-        tables = CatalogTables(spark, arguments.source)
-    else:
-        tables = DealerTables(spark, arguments.source, arguments.source_format)
-    options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
     try:
-        result = JOBS[arguments.job](spark, NormalizedTables(tables) if arguments.normalized else tables, **options)
-    except (RequestError, PolicyError, SchemaMismatch) as error:
+        result = arguments.run(build_session(arguments.cores), arguments)
+    except (RequestError, PolicyError, SchemaMismatch, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     if arguments.export:

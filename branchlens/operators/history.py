@@ -29,19 +29,21 @@ def validity_intervals(values: DataFrame) -> DataFrame:
     return dated.selectExpr(*FIELD_KEYS, "valid_from", "valid_to", "event_id", "field_value")
 
 
-def after_change(trades: DataFrame, changes: DataFrame, key: str, days: int) -> DataFrame:
+def latest_per_day(changes: DataFrame, key: str) -> DataFrame:
+    """The last change of each key and calendar day. However busy a key is, the calendar bounds its rows."""
+    dated = changes.selectExpr(key, "event_id", "changed_at", f"unix_date({day_of('changed_at')}) AS change_day")
+    return best_per_group(dated, [key, "change_day"], ["changed_at DESC", "event_id DESC"])
+
+
+def after_change(trades: DataFrame, daily_changes: DataFrame, key: str, days: int) -> DataFrame:
     """Keep the trades whose ``key`` had a change on their day or up to ``days`` before, and add the latest one.
 
-    Each change is spread over the days on which it is the latest, so a trade meets one row in an equi-join. The
-    window sees one change per key and day, which the calendar bounds.
+    Each row of ``latest_per_day`` is spread over the days on which it is the latest change, so a trade meets one
+    row in an equi-join.
     """
-    dated = changes.selectExpr(key, "event_id", "changed_at", f"unix_date({day_of('changed_at')}) AS change_day")
     superseded = f"lead(change_day) OVER (PARTITION BY {key} ORDER BY change_day)"
-    in_force = (
-        best_per_group(dated, [key, "change_day"], ["changed_at DESC", "event_id DESC"])
-        .selectExpr("*", f"least(change_day + {days}, {superseded} - 1) AS last_day")
-        .selectExpr("*", "explode(sequence(change_day, last_day, 1)) AS day")
-    )
+    spans = daily_changes.selectExpr("*", f"least(change_day + {days}, {superseded} - 1) AS last_day")
+    in_force = spans.selectExpr("*", "explode(sequence(change_day, last_day, 1)) AS day")
     return (
         trades.selectExpr("*", f"unix_date({day_of('trade_date')}) AS day")
         .join(in_force, [key, "day"])

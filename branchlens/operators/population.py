@@ -40,6 +40,16 @@ def booked_in_period(trades: DataFrame, period: Period, date_basis: str = "trade
     return trades.where(f"{period.contains(date_basis)} AND net_amount IS NOT NULL")
 
 
+def client_facts(investors: DataFrame, as_of: datetime) -> DataFrame:
+    """What sampling needs to know of a client."""
+    return investors.selectExpr("client_id", "rep_code", f"{calendar_age(as_of)} AS age")
+
+
+def plan_facts(plans: DataFrame) -> DataFrame:
+    """What sampling needs to know of a plan. The horizon is today's, whenever the trade was made."""
+    return plans.selectExpr("plan_id", "plan_code", "plan_setup", f"{NEWEST_PROFILE}.horizon_code AS horizon_code")
+
+
 def reportable_trades(tables: DealerTables, scope: Scope, period: Period, policy: SamplingPolicy) -> DataFrame:
     """The priced trades of the scope and period whose client, rep, plan, fund and codes are all known.
 
@@ -55,10 +65,8 @@ def reportable_trades(tables: DealerTables, scope: Scope, period: Period, policy
 
     if policy.exclude_advisor_owned:
         investors = without_advisor_owned(investors, reps)
-    clients = with_rep(investors.selectExpr("client_id", "rep_code", f"{calendar_age(period.end)} AS age"), reps)
-    plans = with_label(tables["plans"], labels, "PLAN", how="left_semi").selectExpr(
-        "plan_id", "plan_code", "plan_setup", f"{NEWEST_PROFILE}.horizon_code AS horizon_code"
-    )
+    clients = with_rep(client_facts(investors, period.end), reps)
+    plans = plan_facts(with_label(tables["plans"], labels, "PLAN", how="left_semi"))
     trades = join_lookup(trades.selectExpr("*", f"{CHANNEL} AS channel"), plans, "plan_id")
     return join_lookup(trades, clients, "client_id")
 

@@ -12,11 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens import codes
-from branchlens.functions.people import calendar_age
 from branchlens.functions.sql import exprs, filled, first_that_applies, literal, one_of
-from branchlens.functions.trading import CHANNEL, IS_DIRECT, IS_REDEMPTION, IS_SWITCH, NEWEST_PROFILE
+from branchlens.functions.trading import CHANNEL, IS_DIRECT, IS_REDEMPTION, IS_SWITCH
 from branchlens.operators.joins import join_lookup, join_summary
-from branchlens.operators.population import new_plans, opening_trades
+from branchlens.operators.population import client_facts, new_plans, opening_trades, plan_facts
 from branchlens.operators.profiles import with_rep
 from branchlens.operators.ranking import top_per_group
 from branchlens.operators.rules import first_rule_met
@@ -87,7 +86,7 @@ def trade_anomaly_ranking(
 def _client_habits(trades: DataFrame, tables: DealerTables, as_of: datetime) -> DataFrame:
     """The sum of each measure over every known client's trades, with the client's rep and age."""
     sums = (f"sum(this_{name}) AS client_{name}" for name in _MEASURES)
-    clients = tables["investors"].selectExpr("client_id", "rep_code", f"{calendar_age(as_of)} AS age")
+    clients = client_facts(tables["investors"], as_of)
     habits = trades.groupBy("client_id").agg(*exprs("count(*) AS client_trades", *sums)).join(clients, "client_id")
     # Clients without a known rep form one book together.
     return with_rep(habits, tables["reps"], "left").selectExpr(*habits.columns, "trade_watch", "nvl(rep_id, 0) AS book")
@@ -104,7 +103,7 @@ def _outside_the_rules(trades: DataFrame, tables: DealerTables, policy: Sampling
     """The period's trades that meet no rule and do not open a new plan."""
     period = policy.period(as_of)
     in_period = period.contains("trade_date")
-    plans = tables["plans"].selectExpr("plan_id", "plan_code", f"{NEWEST_PROFILE}.horizon_code AS horizon_code")
+    plans = plan_facts(tables["plans"])
     openers = opening_trades(tables["trades"].where(in_period)).join(new_plans(tables["plans"], period), "plan_id")
     plans = plans.join(openers.selectExpr("plan_id", "trade_id AS opening_trade_id"), "plan_id", "left")
     tested = join_summary(trades.where(in_period).selectExpr("*", f"{CHANNEL} AS channel"), plans, ["plan_id"], "left")

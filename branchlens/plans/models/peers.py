@@ -58,7 +58,7 @@ def assign_peer_groups(styles: DataFrame, groups: int) -> DataFrame:
 def _fit_without_empty_group(points: DataFrame, groups: int) -> KMeansModel:
     laid_out = points.repartition(_TRAINING_PARTITIONS, "rep_code").sortWithinPartitions("rep_code")
     for seed in _SEEDS:
-        model = KMeans(k=groups, seed=seed, maxIter=200).fit(laid_out)
+        model = KMeans(k=groups, seed=seed, maxIter=200, tol=1e-9).fit(laid_out)
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"K-means left a group empty from each of {len(_SEEDS)} starts; ask for fewer groups.")

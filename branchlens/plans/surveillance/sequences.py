@@ -10,7 +10,7 @@ from branchlens import codes
 from branchlens.functions.sql import all_of, exprs, literal, one_of
 from branchlens.functions.trading import IS_PURCHASE, IS_REDEMPTION
 from branchlens.functions.values import day_of, in_cents, money_sum
-from branchlens.operators.history import after_change
+from branchlens.operators.history import after_change, latest_per_day
 from branchlens.operators.joins import join_lookup
 from branchlens.operators.kyc import eligible_changes
 from branchlens.operators.population import trades_of_year
@@ -97,7 +97,7 @@ def bank_change_before_redemption(
     changes = _changes_within_reach(tables, as_of, days).where(
         f"table_name = {literal(codes.BANK_TABLE)} AND field_name = {literal(codes.BANK_FIELD)}"
     )
-    return after_change(redemptions, changes, "client_id", days).selectExpr(
+    return after_change(redemptions, latest_per_day(changes, "client_id"), "client_id", days).selectExpr(
         "trade_id", "client_id", "trade_date", "gross_amount", "event_id", "changed_at", "days_before"
     )
 
@@ -112,9 +112,9 @@ def profile_change_before_purchase(
     tables = open_tables(spark, source)
     risky = tables["fund_variants"].where(one_of("risk_code", codes.HIGHER_RISK))
     purchases = join_lookup(trades_of_year(tables, as_of).where(IS_PURCHASE), risky, "variant_id")
+    edits = _changes_within_reach(tables, as_of, days).where(f"table_name = {literal(codes.PLAN_PROFILE_TABLE)}")
     changes = (
-        _changes_within_reach(tables, as_of, days)
-        .where(f"table_name = {literal(codes.PLAN_PROFILE_TABLE)}")
+        latest_per_day(edits, "plan_id")
         .join(tables["plans"], "plan_id")
         .where(f"NOT {day_of('changed_at')} <=> {day_of('plan_setup')}")
     )

@@ -6,12 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.functions.people import calendar_age
-from branchlens.functions.sql import exprs, filled
-from branchlens.functions.trading import CHANNEL, IS_DIRECT, NEWEST_PROFILE
+from branchlens.functions.sql import exprs, filled, one_of
+from branchlens.functions.trading import CHANNEL, IS_DIRECT
 from branchlens.functions.values import day_of, money_total
 from branchlens.operators.joins import join_lookup
-from branchlens.operators.population import booked_in_period
+from branchlens.operators.population import booked_in_period, client_facts, plan_facts
 from branchlens.operators.profiles import with_rep
 from branchlens.operators.ranking import best_per_group
 from branchlens.operators.rules import first_rule_met
@@ -41,12 +40,16 @@ def stream_supervision_alerts(
     No period, scope or approval applies. An unknown client, plan or fund fails only the rules that test it.
     """
     tables, folder = open_tables(spark, source), f"{output_folder(spark, output)}/supervision_alerts"
-    clients = tables["investors"].selectExpr("client_id", "rep_code", f"{calendar_age(as_of)} AS age")
-    plans = tables["plans"].selectExpr("plan_id", "plan_code", f"{NEWEST_PROFILE}.horizon_code AS horizon_code")
+    rules = SamplingPolicy.load(policy).only("SUPERVISION").rules
+    clients = client_facts(tables["investors"], as_of)
+    # A plan that no rule singles out is as good as an unknown one, so most plans stay out of the join.
+    plan_codes = one_of("plan_code", [code for rule in rules for code in rule.plan_codes])
+    horizons = one_of("horizon_code", [rule.horizon_code for rule in rules if rule.horizon_code is not None])
+    plans = plan_facts(tables["plans"]).where(f"{plan_codes} OR {horizons}")
     trades = tables.stream("trades", files_per_batch).selectExpr("*", f"{CHANNEL} AS channel")
     trades = with_rep(trades.join(plans, "plan_id", "left").join(clients, "client_id", "left"), tables["reps"], "left")
     trades = join_lookup(trades, tables["fund_variants"].selectExpr("variant_id", "risk_code"), "variant_id", "left")
-    rule = first_rule_met(SamplingPolicy.load(policy).rules_of("SUPERVISION"))
+    rule = first_rule_met(rules)
     alerts = trades.selectExpr(
         "trade_id", f"{rule} AS rule_id", "branch_id", "client_id", "rep_code", "trade_date", "gross_amount"
     ).where("rule_id IS NOT NULL")

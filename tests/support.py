@@ -42,7 +42,9 @@ def deliver(folder, table, records):
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({column: _arrow_type(column, kind) for column, kind in types.items()})
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{len(list(target.iterdir())):03d}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / "_arriving")
+    (target / "_arriving").rename(target / f"{len(list(target.iterdir())):03d}.parquet")
 
 
 def write_tables(folder, tables):

@@ -1,7 +1,11 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from branchlens import cli
 from branchlens.catalog import JOBS
+from tests.support import at
 
 
 def test_every_job_is_listed_with_a_summary(capsys):
@@ -11,9 +15,14 @@ def test_every_job_is_listed_with_a_summary(capsys):
     assert all(name in listing for name in JOBS)
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_a_job_runs_with_its_options_and_exports(spark, dealer, tmp_path):
     client = dealer.client(dealer.branch(), jurisdiction="QC")
-    wanted = dealer.trade(client, trade_date=dealer.plan()["plan_setup"])
+    wanted = dealer.trade(client, trade_date=at("2020-01-01"))
     dealer.trade(client)
     dealer.tables["code_labels"][0]["mnemonic"] = "PUR"
     options = ["--as-of", "2020-06-30", "--threshold", "50", "--excluded-jurisdictions", "ON"]
@@ -27,3 +36,14 @@ def test_a_job_runs_with_its_options_and_exports(spark, dealer, tmp_path):
 def test_a_bad_request_ends_with_its_message(spark, dealer, capsys):
     assert cli.main(["trade_population", "--source", dealer.write(), "--branches", "NONESUCH"]) == 1
     assert "Error 50001 for 'NONESUCH'" in capsys.readouterr().err
+
+
+def test_a_saved_report_can_be_read_with_all_its_columns(spark, dealer, output, capsys):
+    for code in ("NORTH", "SOUTH"):
+        dealer.trade(dealer.client(dealer.branch(code)))
+    assert cli.main(["trade_blotter", "--source", dealer.write(), "--output", output]) == 0
+    assert "net_worth" not in capsys.readouterr().out
+
+    assert cli.main(["read", f"{output}/trade_blotter", "--parts", "NORTH"]) == 0
+    shown = capsys.readouterr().out
+    assert "net_worth" in shown and "NORTH" in shown and "SOUTH" not in shown

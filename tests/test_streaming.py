@@ -1,5 +1,7 @@
 """Streams fed in pieces, out of order and with a stop in between end at the result of one batch over everything."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -77,3 +79,26 @@ def test_rows_without_an_order_are_quarantined_once(spark, dealer, output):
         streaming.stream_order_state(spark, source, output=output)
     assert streaming.stream_order_state(spark, source, output=output).count() == 1
     assert SavedTable(spark, f"{output}/order_states_quarantine").read().count() == 1
+
+
+def test_a_running_stream_picks_up_new_files(spark, dealer, output):
+    def states_after(batches):
+        deadline = time.monotonic() + 120
+        while (table := SavedTable(spark, f"{output}/order_states")).version < batches:
+            assert time.monotonic() < deadline and not run.done()
+            time.sleep(0.2)
+        return set(bag(table.read().select("order_id", "review_status")))
+
+    dealer.order(1)
+    source = dealer.write()
+    with ThreadPoolExecutor(1) as thread:
+        run = thread.submit(streaming.stream_order_state, spark, source, output=output, every="200 milliseconds")
+        try:
+            assert states_after(1) == {(1, "PENDING")}
+            deliver(source, "order_reviews", [dealer.order(1, snapshot_id=2, tier1_user_id=7)])
+            assert states_after(2) == {(1, "BRANCH")}
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert run.result().count() == 1
