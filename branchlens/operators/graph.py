@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import exprs
-from branchlens.operators.joins import join_lookup, join_summary, union_all
+from branchlens.operators.joins import join_lookup, join_measured, join_summary, union_all
 from branchlens.sources.scratch import stage
 
 
@@ -63,7 +63,7 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     while not levels[-1].isEmpty():
         links = join_lookup(memberships, levels[-1], "node").groupBy("link").agg(*exprs("min(origin) AS origin"))
         unseen = join_lookup(memberships, union_all(*levels[-2:]), "node", "left_anti")
-        reached = join_summary(unseen, links, ["link"]).groupBy("node")
+        reached = join_measured(unseen, links, "link").groupBy("node")
         levels.append(stage(reached.agg(*exprs(f"{len(levels)} AS hops", "min(origin) AS origin")), "level"))
     return union_all(*levels)
 

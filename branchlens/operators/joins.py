@@ -8,26 +8,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.sources.scratch import stage
 from branchlens.sources.sizes import is_small
 from branchlens.sources.tables import DealerTables
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join to a lookup that has no more rows than the tables it comes from.
+def _broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Broadcast a side while the tables it comes from are small, and leave it to a shuffle join beyond that.
 
-    The lookup is broadcast while those tables are small, and left to a shuffle join beyond that. Spark's own
-    estimate multiplies the sizes of joined tables, and so would shuffle the trades to meet a few branches.
+    Spark's own estimate multiplies the sizes of joined tables, and so would shuffle all trades to meet a few branches.
     """
-    return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, on, how)
+    return F.broadcast(side) if is_small(side) else side
 
 
-def narrowed_to(tables: DealerTables, selection: DataFrame, **keys: str) -> DealerTables:
-    """The tables with each ``table=key`` cut down to the rows that a staged selection points to.
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join to a lookup that has no more rows than the tables it comes from."""
+    return rows.join(_broadcast_if_small(lookup), on, how)
 
-    A small selection sifts them while they are scanned, so giving it detail shuffles none of the large tables.
-    """
-    kept = {name: join_lookup(tables[name], selection, key, "left_semi") for name, key in keys.items()}
-    return tables.replacing(**kept)
+
+def join_measured(rows: DataFrame, digest: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join to a digest of large tables that is probably small. Staging it shows whether it can be broadcast."""
+    return join_lookup(rows, digest if is_small(digest) else stage(digest, "digest"), on, how)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,8 +39,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     shuffle of the summary and also makes null keys match each other.
     """
     aliases = {key: f"_summary_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(summary.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(_broadcast_if_small(summary.withColumnsRenamed(aliases)), condition, how).drop(*aliases.values())
+
+
+def narrowed_to(tables: DealerTables, selection: DataFrame, **keys: str) -> DealerTables:
+    """The tables with each ``table=key`` cut down to the rows that a staged selection points to.
+
+    A small selection sifts them while they are scanned, so giving it detail shuffles none of the large tables.
+    """
+    kept = {name: join_lookup(tables[name], selection, key, "left_semi") for name, key in keys.items()}
+    return tables.replacing(**kept)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

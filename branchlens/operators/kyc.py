@@ -10,7 +10,7 @@ from branchlens import codes
 from branchlens.functions import people
 from branchlens.functions.sql import all_of, exprs, first_that_applies, literal, one_of
 from branchlens.functions.values import day_of, has_text
-from branchlens.operators.joins import join_lookup
+from branchlens.operators.joins import join_lookup, join_measured
 from branchlens.operators.ranking import OrderedGroups, top_per_group
 from branchlens.period import Period
 from branchlens.policies import KycPolicy
@@ -105,7 +105,7 @@ def number_event_queues(events: DataFrame, policy: KycPolicy) -> DataFrame:
     """Every event of a branch with enough of them, with its place in its queue and whether it is selected."""
     events = stage(events, "kyc-events")
     sampled = events.groupBy("branch_id").agg(*exprs("count(*) AS events")).where(f"events >= {policy.gate}")
-    admitted = join_lookup(events, stage(sampled, "sampled-branches"), "branch_id", "left_semi")
+    admitted = join_measured(events, sampled, "branch_id", "left_semi")
     return (
         OrderedGroups(admitted, QUEUE_KEYS, LATEST_FIRST)
         .numbered("_place")

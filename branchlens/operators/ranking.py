@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import exprs, sort_columns
-from branchlens.operators.joins import join_lookup
+from branchlens.operators.joins import join_measured
 from branchlens.sources.scratch import stage
 
 
@@ -68,7 +68,7 @@ class OrderedGroups:
             "sum(_size) OVER (PARTITION BY _group ORDER BY _slice) - _last AS _shift",
             *(f"sum(_size) OVER (PARTITION BY {self._fields(keys)}) AS {name}" for name, keys in counts.items()),
         )
-        placed = join_lookup(rows, stage(shifts, "shifts"), ["_slice", "_group"])
+        placed = join_measured(rows, shifts, ["_slice", "_group"])
         return placed.selectExpr(*self._columns, f"_row + _shift AS {place}", *counts)
 
     def with_previous(self, value: str, name: str) -> DataFrame:
@@ -95,7 +95,7 @@ class OrderedGroups:
             .selectExpr(*carried)
             .selectExpr("*", f"last(_value, TRUE) OVER ({earlier}) AS _earlier")
         )
-        joined = join_lookup(within, stage(inherited, "carries"), ["_slice", "_group"], "left")
+        joined = join_measured(within, inherited, ["_slice", "_group"], "left")
         return joined.selectExpr(*self._columns, f"coalesce(_earlier, _inherited) AS {name}")
 
     def _fields(self, keys: Sequence[str]) -> str:

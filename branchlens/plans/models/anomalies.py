@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from branchlens import codes
 from branchlens.functions.sql import exprs, filled, first_that_applies, literal, one_of
 from branchlens.functions.trading import CHANNEL, IS_DIRECT, IS_REDEMPTION, IS_SWITCH
-from branchlens.operators.joins import join_lookup, join_summary
+from branchlens.operators.joins import join_lookup, join_measured, join_summary
 from branchlens.operators.population import client_facts, new_plans, opening_trades, plan_facts
 from branchlens.operators.profiles import with_rep
 from branchlens.operators.ranking import top_per_group
@@ -63,9 +63,8 @@ def trade_anomaly_ranking(
         "*", *(f"{measure} AS this_{name}" for name, measure in _MEASURES.items())
     )
     clients = stage(_client_habits(trades, tables, as_of), "client-habits")
-    reps = stage(_rep_habits(clients), "rep-habits")
     unseen = _outside_the_rules(trades.join(clients, "client_id"), tables, policy, as_of)
-    scored = _with_surprise(join_lookup(unseen, reps, "book"))
+    scored = _with_surprise(join_measured(unseen, _rep_habits(clients), "book"))
     ranked = top_per_group(scored, ["rep_code"], ["anomaly_score DESC", "trade_id"], per_rep, "anomaly_rank")
     return ranked.selectExpr(
         "rep_code",

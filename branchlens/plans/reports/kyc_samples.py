@@ -39,10 +39,10 @@ def build_kyc_sample(tables: DealerTables, scope: Scope, period: Period, policy:
         "event_id", "group_code", "event_time", "change_type", f"{kyc.SAMPLE_TYPE} AS sample_type", "sample_sequence"
     )
     rows = join_lookup(changes, _clients(tables, scope, period), "client_id")
-    rows = join_lookup(rows, labelled, ["event_id", "group_code"])
     rows = kyc.with_rep_by_id(kyc.with_plan_setup(rows, tables["plans"]), tables["reps"])
     heading = branch_heading(tables["branches"])
-    return join_lookup(rows, heading, "branch_code").selectExpr(
+    rows = join_lookup(rows, heading, "branch_code")
+    return join_lookup(rows, labelled, ["event_id", "group_code"]).selectExpr(
         "group_code",
         *heading.columns,
         "rep_code",

@@ -42,9 +42,10 @@ def review_pack_export(
     parameters and output folder skips the finished reports.
     """
     review, kyc_policy = TradeReview.open(spark, source, branches, override, as_of, policy), KycPolicy.load(kyc_policy)
-    folder, recipes = output_folder(spark, output), _recipes(review, kyc_policy)
+    folder, recipes = f"{output_folder(spark, output)}/review_pack", _recipes(review, kyc_policy)
     parameters = json.dumps(
         {
+            "source": review.tables.location,
             "as_of": as_of.isoformat(),
             "groups": review.scope.groups,
             "override": review.scope.override,

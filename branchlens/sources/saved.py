@@ -78,7 +78,7 @@ class SavedTable:
         self.order = tuple(order)
         self._files = FileSystem(spark, self.location)
         self.version = version or self._newest_version()
-        self._state = {"schema": None, "parts": {}, "notes": {}}
+        self._state = {"parts": {}, "notes": {}}
         if self.exists:
             self._state = json.loads(self._files.read_text(self._version_file(self.version)))
 
@@ -139,12 +139,16 @@ class SavedTable:
     def _publish(
         self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any], few_parts: bool = False
     ) -> SavedTable:
+        split = self.split and self.split.expression
+        if kept and split != self._state["split"]:
+            raise ValueError(f"{self.location} is split by {self._state['split']}; replace it whole to change that.")
         folder = f"data/{self.version + 1:08d}-{uuid4().hex[:8]}"
         parts = dict(kept)
         for part, written in self._write(rows, folder, few_parts).items():
             parts[part] = [*parts.get(part, ()), written]
         state = {
             "schema": rows.schema.jsonValue(),
+            "split": split,
             "parts": parts,
             "only_write": None if kept else folder,
             "notes": notes,

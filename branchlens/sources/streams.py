@@ -36,7 +36,9 @@ def run_batches(
 
 def has_batch(table: SavedTable, batch_id: int) -> bool:
     """Whether a table already holds a batch. Spark replays the last one if it stopped before recording it."""
-    return table.exists and table.notes["batch_id"] >= batch_id
+    if table.exists and table.notes["batch_id"] > batch_id:
+        raise RuntimeError(f"{table.location} is ahead of its stream's checkpoint; start again in a new output folder.")
+    return table.exists and table.notes["batch_id"] == batch_id
 
 
 def merge_stream(

@@ -1,7 +1,7 @@
 """Jobs that follow the source tables as new files arrive.
 
 A run takes what has arrived since the last one and returns the job's saved table; give it the same ``output``
-folder to resume. With ``every``, such as ``"1 minute"``, it keeps running instead.
+folder and options to resume. With ``every``, such as ``"1 minute"``, it keeps running instead.
 
 Trades are booked up to months late and every one counts, so no job sets a watermark. State that is bounded by
 branches and days lives in Spark's state store. State per order or client lives in a bucketed saved table.

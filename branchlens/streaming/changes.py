@@ -62,20 +62,20 @@ def stream_kyc_edit_sessions(
     A late row can join two sessions, and distinct counts cannot be added up. So a slim copy of the edits is kept,
     and each batch works out afresh the sessions of the clients that it names.
     """
-    folder = output_folder(spark, output)
+    folder, gap = output_folder(spark, output), timedelta(minutes=minutes)
     edits = SavedTable(spark, f"{folder}/kyc_edits", _BY_CLIENT)
     sessions = SavedTable(spark, f"{folder}/kyc_edit_sessions", _BY_CLIENT)
 
     def regroup(arrivals: DataFrame, batch_id: int) -> None:
         if not has_batch(edits, batch_id):
             edits.merge(arrivals, lambda rows: rows.distinct(), batch_id=batch_id)
-        if not has_batch(sessions, batch_id):
+        if not sessions.exists:
+            sessions.replace(edit_sessions(edits.read(), gap), edits.parts, batch_id=batch_id)
+        elif not has_batch(sessions, batch_id):
             buckets, clients = sessions.parts_of(arrivals), arrivals.selectExpr("client_id").distinct()
-            theirs = join_summary(edits.read(buckets), clients, ["client_id"], "left_semi")
-            rows = edit_sessions(theirs, timedelta(minutes=minutes))
-            if sessions.exists:
-                rows = rows.unionByName(join_summary(sessions.read(buckets), clients, ["client_id"], "left_anti"))
-            sessions.replace(rows, buckets, batch_id=batch_id)
+            regrouped = edit_sessions(join_summary(edits.read(buckets), clients, ["client_id"], "left_semi"), gap)
+            others = join_summary(sessions.read(buckets), clients, ["client_id"], "left_anti")
+            sessions.replace(regrouped.unionByName(others), buckets, batch_id=batch_id)
 
     log = open_tables(spark, source).stream("audit_log", files_per_batch).where(filled("client_id", "changed_at"))
     run_batches(log.selectExpr("client_id", "changed_at", "event_id", "table_name"), sessions.location, regroup, every)

@@ -21,6 +21,7 @@ def fine_grained(spark):
     """A session that keeps many small partitions, so that groups straddle them as they would on a cluster."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
 

@@ -27,14 +27,14 @@ GROUP BY ALL
 def test_a_stopped_pack_is_finished_by_a_restart(spark, messy, output):
     with stopped_before_publishing("leveraged_plans"):
         review_pack_export(spark, messy, output=output)
-    assert not SavedTable(spark, f"{output}/leveraged_plans").exists
-    assert not SavedTable(spark, f"{output}/manifest").exists
+    assert not SavedTable(spark, f"{output}/review_pack/leveraged_plans").exists
+    assert not SavedTable(spark, f"{output}/review_pack/manifest").exists
 
     manifest = review_pack_export(spark, messy, output=output)
     assert_same(manifest.drop("location"), duck(messy).sql(EXPECTED_COUNTS))
     for entry in records(manifest):
-        assert SavedTable(spark, f"{output}/{entry['report']}").version == 1
+        assert SavedTable(spark, f"{output}/review_pack/{entry['report']}").version == 1
         if entry["row_count"]:
             assert pq.read_table(entry["location"], partitioning=None).num_rows == entry["row_count"]
-    saved = SavedTable(spark, f"{output}/manifest").read().first()
+    saved = SavedTable(spark, f"{output}/review_pack/manifest").read().first()
     assert saved.period_to == datetime(2026, 10, 1) and '"override": "N"' in saved.parameters

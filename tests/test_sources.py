@@ -13,6 +13,7 @@ from branchlens.sources.exports import FORMATS, export_result
 from branchlens.sources.normalized import NormalizedTables
 from branchlens.sources.saved import Split
 from branchlens.sources.schemas import PLAN_LISTS, SchemaMismatch
+from branchlens.sources.streams import has_batch
 from branchlens.sources.tables import CatalogTables
 from tests.support import assert_same, bag, duck, stopped_before_publishing
 
@@ -115,6 +116,19 @@ def test_a_saved_table_changes_by_whole_versions(spark, output):
     assert not any(used.startswith(old) for old in table.superseded() for used in table.folders())
 
 
+def test_parts_of_two_different_splits_are_never_mixed(spark, output):
+    SavedTable(spark, output, Split.by_id("id", block=2)).replace(spark.range(6))
+    with pytest.raises(ValueError, match="replace it whole"):
+        SavedTable(spark, output, Split.by_id("id", block=3)).merge(spark.range(1), lambda rows: rows.distinct())
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, output):
+    table = SavedTable(spark, output).replace(spark.range(1), batch_id=3)
+    assert has_batch(table, 3) and not has_batch(table, 4)
+    with pytest.raises(RuntimeError, match="ahead"):
+        has_batch(table, 0)
+
+
 def test_the_second_of_two_writers_fails(spark, output):
     first, second = SavedTable(spark, output), SavedTable(spark, output)
     first.replace(spark.range(1))

@@ -17,9 +17,14 @@ def tables(request):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, tables):
+def runs(request, spark, tables, messy):
+    session = spark.newSession()
+    if tables == messy:
+        # Only the fixed tables now count as small, so the jobs take the paths that they would on a cluster.
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+
     def run(name):
-        result = JOBS[name](spark, tables)
+        result = JOBS[name](session, tables)
         return result.dtypes, bag(result)
 
     selected = {item.callspec.params["name"]: None for item in request.session.items if item.module is request.module}
