@@ -83,6 +83,7 @@ def _read_saved(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with the options that the job's signature names."""
     parser = argparse.ArgumentParser(prog="branchlens", description="Branch compliance reviews on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
@@ -111,6 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     arguments = build_parser().parse_args(argv)
     try:
         result = arguments.run(build_session(arguments.cores), arguments)

@@ -16,6 +16,7 @@ _NEWEST_FIRST = [
 
 
 def latest_date(balances: DataFrame) -> date | None:
+    """The newest balance date, or None without balances."""
     return balances.selectExpr("max(balance_date)").first()[0]
 
 

@@ -70,6 +70,7 @@ def audited_clients(investors: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def with_rep_by_id(rows: DataFrame, reps: DataFrame) -> DataFrame:
+    """Add the rep's code and name where known. KYC reports go by the client's ``rep_id``, trade reports by code."""
     return join_lookup(rows, reps.selectExpr("rep_id", "rep_code", f"{people.REP_NAME} AS rep_name"), "rep_id", "left")
 
 

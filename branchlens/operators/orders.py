@@ -19,6 +19,7 @@ def standing_orders(reviews: DataFrame, *per: str) -> DataFrame:
 
 
 def entered_in(reviews: DataFrame, period: Period) -> DataFrame:
+    """The order versions entered in the period."""
     return reviews.where(period.contains("order_entry_date"))
 
 

@@ -27,6 +27,7 @@ def trades_of_year(tables: DealerTables, as_of: datetime) -> DataFrame:
 
 
 def new_plans(plans: DataFrame, period: Period) -> DataFrame:
+    """The plans opened in the period."""
     return plans.where(period.contains("plan_setup")).selectExpr("plan_id", "plan_setup")
 
 

@@ -46,6 +46,7 @@ def advisor_owned_clients(investors: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def without_advisor_owned(investors: DataFrame, reps: DataFrame) -> DataFrame:
+    """The other investors, whose trades are open to sampling."""
     return join_lookup(investors, rep_tax_ids(reps), "tax_id", "left_anti")
 
 

@@ -28,6 +28,7 @@ def first_rule_met(rules: Sequence[Rule]) -> str:
 
 
 def meets_any(rules: Sequence[Rule]) -> str:
+    """SQL test for whether a trade meets at least one of the rules."""
     return " OR ".join(f"({rule.condition})" for rule in rules)
 
 
@@ -42,6 +43,7 @@ def rule_attribute(policy: SamplingPolicy, attribute: str) -> str:
 
 
 def with_rule_columns(matches: DataFrame, policy: SamplingPolicy) -> DataFrame:
+    """Add the sample type, rank and subrank of the rule in ``rule_id``."""
     return matches.selectExpr(
         "*",
         f"{rule_attribute(policy, 'sample_type')} AS sample_type",

@@ -33,10 +33,12 @@ class Period:
 
     @classmethod
     def year_to_date(cls, as_of: datetime) -> Period:
+        """From 1 January of the year of ``as_of``."""
         return cls(datetime(as_of.year, 1, 1), as_of)
 
     @classmethod
     def rolling_year(cls, as_of: datetime) -> Period:
+        """The twelve months that end at ``as_of``."""
         return cls(add_months(as_of, -12), as_of)
 
     def contains(self, column: str) -> str:

@@ -14,7 +14,7 @@ from branchlens.sources.extracts import UNREADABLE_LINE, follow_extracts
 from branchlens.sources.saved import SavedTable, Split
 from branchlens.sources.schemas import TABLES
 from branchlens.sources.scratch import output_folder, stage
-from branchlens.sources.streams import has_batch, run_batches
+from branchlens.sources.streams import run_batches
 from branchlens.sources.tables import DealerTables, Source, open_tables
 
 # Why a trade is rejected when the row that it points to is missing, in the order of checking.
@@ -34,6 +34,7 @@ def with_reject_reason(lines: DataFrame, tables: DealerTables) -> DataFrame:
     reason = first_that_applies(
         {
             "UNREADABLE": f"{UNREADABLE_LINE} IS NOT NULL",
+            "NO_TRADE_ID": "trade_id IS NULL",
             "NO_TRADE_DATE": "trade_date IS NULL",
             "NO_NET_AMOUNT": "net_amount IS NULL",
             **{reason: f"in_{table} IS NULL" for reason, (table, _) in _REQUIRED_ROWS.items()},
@@ -45,8 +46,10 @@ def with_reject_reason(lines: DataFrame, tables: DealerTables) -> DataFrame:
 def load_trade_extracts(spark: SparkSession, source: Source, *, extracts: str, output: str | None = None) -> DataFrame:
     """Load new CSV trade extracts into a table split by trade month, and quarantine what cannot be loaded.
 
-    A checkpoint remembers which files in the ``extracts`` folder were taken, so a rerun loads only new ones.
-    Returns the loaded and quarantined rows together, the latter with their ``reject_reason``.
+    A checkpoint remembers which files in the ``extracts`` folder were taken, so a rerun reads only new ones. A
+    trade that its month already holds is skipped, so a file sent again under another name adds nothing either. A
+    wrong header stops the load until that file is corrected. Returns the loaded and quarantined rows together, the
+    latter with their ``reject_reason``.
     """
     tables, folder = open_tables(spark, source), f"{output_folder(spark, output)}/trade_load"
     loaded = SavedTable(spark, f"{folder}/trades", Split.by_month("trade_date"))
@@ -54,10 +57,12 @@ def load_trade_extracts(spark: SparkSession, source: Source, *, extracts: str, o
 
     def load(lines: DataFrame, batch_id: int) -> None:
         checked = stage(with_reject_reason(lines, tables), "extract")
-        if not has_batch(loaded, batch_id):
-            loaded.append(checked.where("reject_reason IS NULL").selectExpr(*TABLES["trades"]), batch_id=batch_id)
-        if not has_batch(quarantine, batch_id):
-            quarantine.append(checked.where("reject_reason IS NOT NULL"), batch_id=batch_id)
+        good = checked.where("reject_reason IS NULL").selectExpr(*TABLES["trades"])
+        if loaded.exists:
+            good = good.join(loaded.read(loaded.parts_of(good)), "trade_id", "left_anti")
+        loaded.append(good, batch_id=batch_id)
+        rejected = checked.where("reject_reason IS NOT NULL")
+        quarantine.append(rejected.exceptAll(quarantine.read()) if quarantine.exists else rejected, batch_id=batch_id)
 
     run_batches(follow_extracts(spark, "trades", extracts), folder, load)
     everything = loaded.read().unionByName(quarantine.read(), allowMissingColumns=True)
@@ -71,7 +76,8 @@ def trade_month_refresh(
 
     A new table first takes what was entered over a month before ``as_of``. Each increment then rewrites only the
     trade months that it touches, late bookings included, and counts in ``added_count``. The entry time reached is
-    saved in the same step as the totals, so a restart cannot count an increment twice.
+    saved in the same step as the totals, so a restart cannot count an increment twice. This relies on trades
+    reaching the source in order of entry.
     """
     trades = open_tables(spark, source)["trades"].where(filled("trade_date", "branch_id"))
     table = SavedTable(spark, f"{output_folder(spark, output)}/trade_month_totals", Split("month", "trade_month"))

@@ -32,6 +32,7 @@ _FEATURES = {
 
 
 def order_features(orders: DataFrame) -> DataFrame:
+    """Each order's outcome and the inputs of the model."""
     return orders.selectExpr(
         "order_id",
         "order_entry_date",
@@ -61,6 +62,7 @@ def _weighted(orders: DataFrame, *features: str) -> DataFrame:
 
 
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
+    """Each order's estimated probability of being taken up by head office."""
     scored = model.transform(orders).withColumn("probability", vector_to_array("probability"))
     return scored.selectExpr("order_id", "escalated", "probability[1] AS score")
 

@@ -49,9 +49,11 @@ class Layout:
     shown_as: dict[str, str] = field(default_factory=dict)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
+        """The report as it is written."""
         return rows.selectExpr(*(f"{self.shown_as.get(name, name)} AS {name}" for name in self.written.split()))
 
     def abridge(self, report: DataFrame) -> DataFrame:
+        """The digest of a written report."""
         return report.selectExpr(*self.digest.split())
 
 

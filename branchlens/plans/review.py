@@ -100,6 +100,7 @@ class TradeReview:
         return replace(self, policy=policy, period=policy.period(self.period.end))
 
     def population(self) -> DataFrame:
+        """The trades that the review covers."""
         reportable = reportable_trades(self.tables, self.scope, self.period, self.policy)
         return review_population(reportable, self.period, self.policy)
 
@@ -126,4 +127,5 @@ class TradeReview:
         return find_candidates(approved, self.policy, heads_only)
 
     def picks(self, approved: DataFrame | None = None) -> DataFrame:
+        """The sample, without report detail."""
         return draw_sample(self.candidates(approved, heads_only=True), self.policy)

@@ -66,6 +66,7 @@ class Rule:
 
     @property
     def tests(self) -> list[str]:
+        """The SQL tests that a trade must all pass."""
         lists = {"trade_code": self.trade_codes, "risk_code": self.risk_codes, "plan_code": self.plan_codes}
         bounds = {
             "channel =": self.channel,
@@ -130,6 +131,7 @@ class SamplingPolicy:
 
     @classmethod
     def load(cls, policy: SamplingPolicy | str | PathLike = "current") -> SamplingPolicy:
+        """A built-in policy by name, or one from a TOML file; raises ``PolicyError`` if it is faulty."""
         if isinstance(policy, cls):
             return policy
         settings = _read(policy)
@@ -170,6 +172,7 @@ class KycPolicy:
 
     @classmethod
     def load(cls, policy: KycPolicy | str | PathLike = "kyc") -> KycPolicy:
+        """The built-in policy, or one from a TOML file; raises ``PolicyError`` if it is faulty."""
         if isinstance(policy, cls):
             return policy
         try:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import literal
 from branchlens.sources import schemas
+from branchlens.sources.streams import file_stream
 
 UNREADABLE_LINE = "unreadable_line"
 
@@ -38,7 +39,8 @@ def follow_extracts(spark: SparkSession, table: str, folder: str) -> DataFrame:
     A line that does not fit the declared schema is kept whole in ``unreadable_line``. A header that does not fit
     fails the stream, since every line under it could be misread.
     """
-    lines = spark.readStream.options(**_DIALECT).csv(
+    reader = file_stream(spark).options(**_DIALECT)
+    lines = reader.csv(
         folder,
         f"{schemas.ddl(table)}, {UNREADABLE_LINE} string",
         enforceSchema=False,

@@ -50,6 +50,7 @@ class Split:
 
     @property
     def part(self) -> str:
+        """SQL for the name of a row's part. Null and empty text share one."""
         return f"coalesce(CAST({self.expression} AS STRING), '')"
 
 
@@ -88,10 +89,12 @@ class SavedTable:
 
     @property
     def notes(self) -> dict[str, Any]:
+        """What the writer of this version recorded with it."""
         return self._state["notes"]
 
     @property
     def parts(self) -> list[str]:
+        """The names of the parts that hold rows."""
         return list(self._state["parts"])
 
     def folders(self, parts: Iterable[object] | None = None) -> list[str]:
@@ -128,6 +131,7 @@ class SavedTable:
         return self._publish(rows, kept, notes, few_parts=parts is not None and len(replaced) <= _FEW_PARTS)
 
     def append(self, rows: DataFrame, **notes: Any) -> SavedTable:
+        """Add ``rows`` without rewriting any that are saved."""
         return self._publish(rows, self._state["parts"], notes)
 
     def merge(self, delivery: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> SavedTable:

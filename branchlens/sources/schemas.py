@@ -187,6 +187,7 @@ def ddl(table: str) -> str:
 
 
 def cast_to_declared(rows: DataFrame, table: str) -> DataFrame:
+    """The declared columns in their declared order and types."""
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spark_types(table).items()))
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from branchlens.sources.files import FileSystem
 from branchlens.sources.saved import SavedTable
@@ -14,6 +14,12 @@ from branchlens.sources.saved import SavedTable
 _BEFORE_FIRST_BATCH = -1
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated a week before the newest it has seen."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
     """Run until all waiting files are taken or, with an interval, until stopped. Progress is kept in ``folder``."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -31,7 +37,7 @@ def run_batches(
     run_stream(stream.writeStream.outputMode("update").foreachBatch(apply), folder, every)
     spark = stream.sparkSession
     if not FileSystem(spark, folder).names(f"{folder}/checkpoint/commits"):
-        apply(spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+        apply(spark.createDataFrame([], stream.schema).limit(0), _BEFORE_FIRST_BATCH)
 
 
 def has_batch(table: SavedTable, batch_id: int) -> bool:

@@ -6,9 +6,11 @@ from copy import copy
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from branchlens.sources import schemas
 from branchlens.sources.files import FileSystem
+from branchlens.sources.streams import file_stream
 
 
 class DealerTables:
@@ -40,8 +42,7 @@ class DealerTables:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return schemas.normalize_codes(self._raw_stream(table, options), table)
+        return schemas.normalize_codes(self._raw_stream(table, file_stream(self.spark, files_per_batch)), table)
 
     def check(self, table: str) -> None:
         """Compare the stored schema with the declared one, under which a lost column would read as nulls."""
@@ -51,12 +52,12 @@ class DealerTables:
         """A table with whatever columns it has."""
         return self.spark.read.load(self._path(table), self.file_format)
 
-    def _raw_stream(self, table: str, options: dict[str, int]) -> DataFrame:
+    def _raw_stream(self, table: str, reader: DataStreamReader) -> DataFrame:
         path = self._path(table)
         if FileSystem(self.spark, path).is_file(path):
             # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self.location}/{{{table}}}.{self.file_format}"
-        return self.spark.readStream.load(path, self.file_format, schemas.ddl(table), **options)
+        return reader.load(path, self.file_format, schemas.ddl(table))
 
     def _path(self, table: str) -> str:
         return f"{self.location}/{table}.{self.file_format}"
@@ -74,9 +75,8 @@ class CatalogTables(DealerTables):
     def as_stored(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.location}.{table}")
 
-    def _raw_stream(self, table: str, options: dict[str, int]) -> DataFrame:
-        rows = self.spark.readStream.options(**options).table(f"{self.location}.{table}")
-        return schemas.cast_to_declared(rows, table)
+    def _raw_stream(self, table: str, reader: DataStreamReader) -> DataFrame:
+        return schemas.cast_to_declared(reader.table(f"{self.location}.{table}"), table)
 
 
 Source = str | PathLike | DealerTables

@@ -24,7 +24,9 @@ def test_extracts_load_without_loss_and_only_once(spark, messy, tmp_path, output
     write_extract(trades, "trades", extracts)
     with stopped_before_publishing("quarantine"):
         loads.load_trade_extracts(spark, messy, extracts=extracts, output=output)
-    for _ in range(2):
+    for sent_again in (False, False, True):
+        if sent_again:
+            write_extract(trades, "trades", extracts)
         loaded = loads.load_trade_extracts(spark, messy, extracts=extracts, output=output)
         assert_same(loaded.drop("reject_reason"), trades)
     march = SavedTable(spark, f"{output}/trade_load/trades").read([date(2026, 3, 1)])

@@ -7,28 +7,9 @@ import pytest
 from branchlens import SavedTable
 from branchlens.plans import models
 from branchlens.plans.models.peers import SHARES, assign_peer_groups
-from branchlens.statements import with_dependencies
+from branchlens.statements import statement
 from tests.support import assert_same, at, bag, by, duck, records
 
-RECENT_ORDERS = with_dependencies("""\
--- uses: standing_orders
-SELECT *, tier2_user_id IS NOT NULL AS truth FROM standing_orders WHERE order_entry_date >= TIMESTAMP '2026-07-01'
-""")
-TRADING_STYLES = with_dependencies("""\
--- uses: trades_of_year, clean_investors, clean_reps
-SELECT
-    rep_code, count(*) AS trade_count,
-    count(*) FILTER (wire_number IS NULL) / trade_count AS direct_share,
-    count(*) FILTER (trade_code IN (7111, 7211, 7312, 7313, 7314, 7315)) / trade_count AS redemption_share,
-    count(*) FILTER (trade_code IN (2260, 4511, 4611, 6511, 6611)) / trade_count AS switch_share,
-    count(*) FILTER (gross_amount >= 10000) / trade_count AS large_share
-FROM trades_of_year
-JOIN clean_investors USING (client_id)
-JOIN clean_reps USING (rep_code)
-GROUP BY rep_code
-HAVING trade_count >= 10
-""")
-
 
 def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     positives, negatives = labels.sum(), (~labels).sum()
@@ -37,7 +18,8 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_escalation_scores_beat_the_amount_on_later_orders(spark, sample_tables, output):
     scores = models.escalation_model(spark, sample_tables, output=output).toArrow().to_pandas()
-    orders = duck(sample_tables).sql(RECENT_ORDERS).df().merge(scores, how="outer", validate="one_to_one")
+    held_out = duck(sample_tables).sql(statement("orders_to_score")).df()
+    orders = held_out.merge(scores, how="outer", validate="one_to_one")
 
     assert (orders.escalated == orders.truth).all() and orders.score.between(0, 1).all()
     area = area_under_roc(orders.score, orders.truth)
@@ -65,7 +47,7 @@ def test_escalation_copes_with_a_one_sided_history_and_ignores_later_labels(spar
 
 def test_each_rep_is_nearest_to_their_own_peer_group(spark, sample_tables, output):
     peers = models.rep_peer_groups(spark, sample_tables, output=output)
-    assert_same(peers.drop("peer_group"), duck(sample_tables).sql(TRADING_STYLES))
+    assert_same(peers.drop("peer_group"), duck(sample_tables).sql(statement("trading_styles")))
 
     reps = peers.toArrow().to_pandas()
     means = reps.groupby("peer_group")[list(SHARES)].mean()

@@ -4,25 +4,9 @@ import pyarrow.parquet as pq
 
 from branchlens import SavedTable
 from branchlens.plans.reports import review_pack_export
-from branchlens.statements import with_dependencies
+from branchlens.statements import statement
 from tests.support import assert_same, duck, records, stopped_before_publishing
 
-EXPECTED_COUNTS = with_dependencies("""\
--- uses: trade_sample, kyc_change_sample, trade_blotter, leveraged_plans, approver_directory
-WITH lines (branch_code, report) AS (
-    SELECT branch_code, 'trade_sample' FROM trade_sample
-    UNION ALL SELECT branch_code, 'kyc_change_sample' FROM kyc_change_sample
-    UNION ALL SELECT branch_code, 'trade_blotter' FROM trade_blotter
-    UNION ALL SELECT branch_code, 'leveraged_plans' FROM leveraged_plans
-    UNION ALL SELECT branch_code, 'approver_directory' FROM approver_directory
-)
-SELECT group_code, report, count(lines.branch_code) AS row_count
-FROM (SELECT *, unnest((SELECT list(DISTINCT report) FROM lines)) AS report FROM branch_scope)
-LEFT JOIN lines USING (branch_code, report)
-WHERE group_code IS NOT NULL
-GROUP BY ALL
-""")
-
 
 def test_a_stopped_pack_is_finished_by_a_restart(spark, messy, output):
     with stopped_before_publishing("leveraged_plans"):
@@ -31,7 +15,7 @@ def test_a_stopped_pack_is_finished_by_a_restart(spark, messy, output):
     assert not SavedTable(spark, f"{output}/review_pack/manifest").exists
 
     manifest = review_pack_export(spark, messy, output=output)
-    assert_same(manifest.drop("location"), duck(messy).sql(EXPECTED_COUNTS))
+    assert_same(manifest.drop("location"), duck(messy).sql(statement("review_pack_counts")))
     for entry in records(manifest):
         assert SavedTable(spark, f"{output}/review_pack/{entry['report']}").version == 1
         if entry["row_count"]:

@@ -1,5 +1,6 @@
 """Streams fed in pieces, out of order and with a stop in between end at the result of one batch over everything."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -81,6 +82,16 @@ def test_rows_without_an_order_are_quarantined_once(spark, dealer, output):
     assert SavedTable(spark, f"{output}/order_states_quarantine").read().count() == 1
 
 
+def test_a_file_that_arrives_with_an_old_date_is_taken(spark, dealer, output):
+    dealer.order(1)
+    source = dealer.write()
+    streaming.stream_order_state(spark, source, output=output)
+    deliver(source, "order_reviews", [dealer.order(2)])
+    last_year = time.time() - 365 * 86_400
+    os.utime(f"{source}/order_reviews.parquet/001.parquet", (last_year, last_year))
+    assert streaming.stream_order_state(spark, source, output=output).count() == 2
+
+
 def test_a_running_stream_picks_up_new_files(spark, dealer, output):
     def states_after(batches):
         deadline = time.monotonic() + 120
