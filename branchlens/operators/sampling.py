@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from branchlens.functions.sql import literal, mapped
-from branchlens.operators.ranking import OrderedGroups, top_per_group
+from branchlens.functions.sql import exprs, literal, mapped
+from branchlens.operators.ranking import OrderedGroups, best_per_group, top_per_group
 from branchlens.operators.rules import best_matches, is_opening
 from branchlens.policies import SamplingPolicy
 
@@ -19,6 +19,8 @@ GATE_KEYS = ("group_code", "sample_type")
 QUEUE_KEYS = ("rep_code", *GATE_KEYS)
 QUEUE_ORDER = ("rule_rank", "rule_subrank", "gross_amount DESC", "trade_id")
 
+_EARLIEST_FIRST = ("trade_date", "trade_id")
+
 
 def quota_of(policy: SamplingPolicy) -> str:
     """SQL for the picks per rep of a row's sample type."""
@@ -35,21 +37,46 @@ def _queue_depth(policy: SamplingPolicy) -> int:
     return max(1, *(max(quota.per_rep, quota.gate) for quota in policy.quotas.values()))
 
 
-def find_candidates(trades: DataFrame, policy: SamplingPolicy, heads_only: bool = False) -> DataFrame:
+def _contest(policy: SamplingPolicy) -> str:
+    """SQL for whom a match competes with: its plan's trades to be the opening one, or else its rep's trades."""
+    return f"IF({is_opening(policy)}, plan_id, rep_id)"
+
+
+def find_candidates(trades: DataFrame, policy: SamplingPolicy) -> DataFrame:
     """Each trade once per sample type under its best rule, and each new plan's earliest trade within the group.
 
-    Both kinds come from one pass over ``trades``. Every trade of a new plan is put forward and competes with the
-    plan's other trades, where only the earliest survives. Any other match has no rival, unless ``heads_only``
-    asks for just enough to draw the sample: then it competes within its queue and the tail is never shuffled.
+    This reads ``trades`` twice, so stage them first. ``queue_heads`` and ``queue_lengths`` need one pass.
     """
     opening = is_opening(policy)
-    contest = f"IF({opening}, plan_id, {'rep_id' if heads_only else 'trade_id'})"
-    order = [f"IF({opening}, trade_date, NULL)", f"IF({opening}, trade_id, NULL)", *QUEUE_ORDER]
-    depth = _queue_depth(policy) if heads_only else 1
-    placed = top_per_group(best_matches(trades, policy), [contest, *GATE_KEYS], order, depth, "_contest_place")
+    in_new_plans = best_matches(trades.where("new_plan"), policy).where(opening)
+    openers = best_per_group(in_new_plans, ["plan_id", *GATE_KEYS], _EARLIEST_FIRST)
+    return best_matches(trades, policy).where(f"NOT {opening}").unionByName(openers)
+
+
+def queue_heads(trades: DataFrame, policy: SamplingPolicy, order: Sequence[str] = QUEUE_ORDER) -> DataFrame:
+    """Enough of the candidates to draw the sample in the given order. The tails of the queues are never shuffled.
+
+    One ranking settles both kinds of contest: a plan keeps its earliest trade, and a rep their leading ones.
+    """
+    opening = is_opening(policy)
+    order = [*(f"IF({opening}, {column}, NULL)" for column in _EARLIEST_FIRST), *order]
+    keys = [_contest(policy), *GATE_KEYS]
+    placed = top_per_group(best_matches(trades, policy), keys, order, _queue_depth(policy), "_contest_place")
     return placed.where(f"_contest_place = 1 OR NOT {opening}").drop("_contest_place")
 
 
+def queue_lengths(trades: DataFrame, policy: SamplingPolicy) -> DataFrame:
+    """The number of candidates ``waiting`` in each queue. A new plan counts once, for the rep of its earliest trade."""
+    contests = best_matches(trades, policy).groupBy(*exprs(_contest(policy)), *GATE_KEYS)
+    entrants = contests.agg(
+        *exprs(
+            f"min_by(rep_code, struct({', '.join(_EARLIEST_FIRST)})) AS rep_code",
+            f"IF(bool_or({is_opening(policy)}), 1, count(*)) AS waiting",
+        )
+    )
+    return entrants.groupBy(*QUEUE_KEYS).agg(*exprs("sum(waiting) AS waiting"))
+
+
 def draw_sample(candidates: DataFrame, policy: SamplingPolicy, order: Sequence[str] = QUEUE_ORDER) -> DataFrame:
     """The head of every queue behind an open gate, numbered in ``sample_sequence``.
 
@@ -64,10 +91,11 @@ def draw_sample(candidates: DataFrame, policy: SamplingPolicy, order: Sequence[s
     )
 
 
-def draw_seeded_sample(candidates: DataFrame, policy: SamplingPolicy, seed: int) -> DataFrame:
+def draw_seeded_sample(trades: DataFrame, policy: SamplingPolicy, seed: int) -> DataFrame:
     """A random sample of the same size. Each ``draw`` hashes the seed and trade id, so retries cannot change it."""
-    drawn = candidates.selectExpr("*", f"md5(concat({literal(f'{seed}:')}, trade_id)) AS draw")
-    return draw_sample(drawn, policy, ["draw", "trade_id"])
+    drawn = trades.selectExpr("*", f"md5(concat({literal(f'{seed}:')}, trade_id)) AS draw")
+    order = ["draw", "trade_id"]
+    return draw_sample(queue_heads(drawn, policy, order), policy, order)
 
 
 def number_queues(candidates: DataFrame, policy: SamplingPolicy) -> DataFrame:

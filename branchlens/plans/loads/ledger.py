@@ -12,9 +12,9 @@ from branchlens.functions.sql import literal
 from branchlens.operators.population import review_population
 from branchlens.operators.rules import meets_any
 from branchlens.period import DEFAULT_AS_OF, Period
-from branchlens.plans.review import POPULATION_COLUMNS, Policy, TradeReview
+from branchlens.plans.review import Policy, TradeReview, stage_trades
 from branchlens.sources.saved import SavedTable, Split
-from branchlens.sources.scratch import output_folder, stage
+from branchlens.sources.scratch import output_folder
 from branchlens.sources.tables import Source
 
 _ENTRY = ("sample_type", "trade_id", "group_code", "rep_code", "rule_id", "sample_sequence")
@@ -60,8 +60,7 @@ def _samples(review: TradeReview, periods: Sequence[Period]) -> Iterator[tuple[d
     policy, span = review.policy, Period(periods[0].start, periods[-1].end)
     # A trade that meets a rule in one of the periods also meets it in their span.
     contenders = replace(review, period=span).population().where(meets_any(policy.rules))
-    columns = dict.fromkeys([*POPULATION_COLUMNS, policy.date_basis, "plan_setup", "cash"])
-    contenders = stage(contenders.selectExpr(*columns).drop("new_plan"), "contenders")
+    contenders = stage_trades(contenders, policy.date_basis, "plan_setup", "cash").drop("new_plan")
     for period in periods:
         quarter = replace(review, period=period)
         yield period.end.date(), quarter.picks(quarter.approved(review_population(contenders, period, policy)))

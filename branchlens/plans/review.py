@@ -13,7 +13,7 @@ from branchlens.operators.approvals import approver_authority, branch_approved
 from branchlens.operators.orders import standing_orders_in_scope, top_versions_in_scope
 from branchlens.operators.population import reportable_trades, review_population
 from branchlens.operators.rules import meets_any
-from branchlens.operators.sampling import draw_sample, find_candidates
+from branchlens.operators.sampling import draw_sample, find_candidates, queue_heads
 from branchlens.operators.scope import Branches, Scope, resolve_scope
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.policies import SamplingPolicy
@@ -115,17 +115,20 @@ class TradeReview:
             return trades
         return branch_approved(trades, self.orders(), approver_authority(self.tables))
 
-    def staged_approved(self) -> DataFrame:
-        """The approved trades computed once, for a job that samples them in several ways."""
-        return stage(self.approved().selectExpr(*POPULATION_COLUMNS), "approved")
+    def contenders(self) -> DataFrame:
+        """The approved trades that meet some rule. The others are spared the join to their order."""
+        return self.approved(self.population().where(meets_any(self.policy.rules)))
 
-    def candidates(self, approved: DataFrame | None = None, heads_only: bool = False) -> DataFrame:
+    def candidates(self) -> DataFrame:
         """Each approved trade once per sample type for which it qualifies."""
-        if approved is None:
-            # A trade that meets no rule is spared the join to its order.
-            approved = self.approved(self.population().where(meets_any(self.policy.rules)))
-        return find_candidates(approved, self.policy, heads_only)
+        return find_candidates(stage_trades(self.contenders()), self.policy)
 
     def picks(self, approved: DataFrame | None = None) -> DataFrame:
         """The sample, without report detail."""
-        return draw_sample(self.candidates(approved, heads_only=True), self.policy)
+        trades = self.contenders() if approved is None else approved
+        return draw_sample(queue_heads(trades, self.policy), self.policy)
+
+
+def stage_trades(trades: DataFrame, *extra: str) -> DataFrame:
+    """Compute a review's trades once, with what sampling needs and any ``extra`` columns, to use them several times."""
+    return stage(trades.selectExpr(*dict.fromkeys([*POPULATION_COLUMNS, *extra])), "review-trades")

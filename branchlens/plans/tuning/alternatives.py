@@ -33,7 +33,7 @@ def seeded_trade_sample(
     Candidates, gates and quotas are those of the trade sample. The seed is saved with every row.
     """
     review = TradeReview.open(spark, source, **request)
-    sample = draw_seeded_sample(review.candidates(), review.policy, seed).selectExpr(
+    sample = draw_seeded_sample(review.contenders(), review.policy, seed).selectExpr(
         "sample_type",
         "trade_id",
         "group_code",

@@ -18,7 +18,7 @@ from branchlens.operators.population import trades_of_year
 from branchlens.operators.rules import best_matches
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.plans.parallel import run_side_by_side
-from branchlens.plans.review import Request, TradeReview
+from branchlens.plans.review import Request, TradeReview, stage_trades
 from branchlens.policies import PolicyError, SamplingPolicy
 from branchlens.sources.scratch import stage
 from branchlens.sources.tables import Source, open_tables
@@ -61,7 +61,7 @@ def threshold_what_if(
     review = TradeReview.open(spark, source, **request)
     percents = sorted(set(percents or review.policy.what_if_percents))
     scenarios = replace(review, policy=_scenario_policy(review.policy, sample_type, {*percents, _UNCHANGED}))
-    approved = review.staged_approved()
+    approved = stage_trades(review.approved())
     each_scenario = f"explode(array({', '.join(map(literal, percents))})) AS threshold_pct"
 
     groups = approved.selectExpr("group_code").distinct().selectExpr("group_code", each_scenario)

@@ -13,12 +13,12 @@ from branchlens.operators.joins import union_all
 from branchlens.operators.population import trades_of_year
 from branchlens.operators.profiles import advisor_owned_clients
 from branchlens.operators.rules import all_matches, is_opening, rule_catalog
-from branchlens.operators.sampling import GATE_KEYS, QUEUE_KEYS, gate_of, quota_of
+from branchlens.operators.sampling import GATE_KEYS, find_candidates, gate_of, queue_lengths, quota_of
 from branchlens.operators.scope import resolve_scope
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.plans.reports.kyc_samples import build_kyc_sample
 from branchlens.plans.reports.leverage import build_leveraged_plans
-from branchlens.plans.review import POPULATION_COLUMNS, Policy, Request, TradeReview
+from branchlens.plans.review import Policy, Request, TradeReview, stage_trades
 from branchlens.policies import KycPolicy
 from branchlens.sources.scratch import stage
 from branchlens.sources.tables import Source
@@ -38,15 +38,16 @@ def population_funnel(
     has to be matched up between stages.
     """
     review = TradeReview.open(spark, source, None, override, as_of, policy)
-    tables, columns = review.tables, ("branch_id", *POPULATION_COLUMNS)
+    tables = review.tables
     booked = tables["trades"].where(review.period.contains(review.policy.date_basis))
     by_client = booked.groupBy("branch_id", "client_id").agg(*exprs("count(*) AS trades"))
     by_client = stage(by_client, "trades-per-client")
     in_scope = arms_length = review.scope.restrict(by_client)
     if review.policy.exclude_advisor_owned:
         arms_length = in_scope.join(advisor_owned_clients(tables["investors"], tables["reps"]), "client_id", "anti")
-    population = stage(review.population().selectExpr(*columns), "population")
-    approved = stage(review.approved(population).selectExpr(*columns), "approved")
+    population = stage_trades(review.population(), "branch_id")
+    approved = stage_trades(review.approved(population), "branch_id")
+    candidates = find_candidates(approved, review.policy)
 
     # The trades that get as far as each stage.
     reaching = {
@@ -55,7 +56,7 @@ def population_funnel(
         "NOT_REPORTABLE": arms_length,
         "NOT_APPROVED": _one_each(population),
         "NO_RULE": _one_each(approved),
-        "NOT_SELECTED": _one_each(review.candidates(approved).selectExpr("branch_id", "trade_id").distinct()),
+        "NOT_SELECTED": _one_each(candidates.selectExpr("branch_id", "trade_id").distinct()),
         "SELECTED": _one_each(review.picks(approved).selectExpr("branch_id", "trade_id").distinct()),
     }
     moves = [
@@ -79,7 +80,7 @@ def sample_gate_report(spark: SparkSession, source: Source, **request: Unpack[Re
     """
     review = TradeReview.open(spark, source, **request)
     quota, gate = quota_of(review.policy), gate_of(review.policy)
-    queues = review.candidates().groupBy(*QUEUE_KEYS).agg(*exprs("count(*) AS waiting"))
+    queues = queue_lengths(review.contenders(), review.policy)
     sample_types = f"explode(array({', '.join(map(literal, review.policy.quotas))})) AS sample_type"
     empty_queues = review.scope.members.selectExpr("group_code", sample_types, "0L AS waiting")
     totals = (
@@ -108,11 +109,11 @@ def sample_gate_report(spark: SparkSession, source: Source, **request: Unpack[Re
 def rule_yield(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
     """Count how often each rule is met, is a trade's best rule and ends in the sample, to spot crowded-out rules."""
     review = TradeReview.open(spark, source, **request)
-    policy, approved = review.policy, review.staged_approved()
+    policy, approved = review.policy, stage_trades(review.contenders())
     steps = {
         "listed": rule_catalog(spark, policy),
         "matched": all_matches(approved, policy),
-        "best": review.candidates(approved),
+        "best": find_candidates(approved, policy),
         "selected": review.picks(approved),
     }
     tagged = (rows.selectExpr("rule_id", "sample_type", f"{literal(step)} AS step") for step, rows in steps.items())

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from branchlens.operators.kyc import pick_latest_events
-from branchlens.operators.sampling import GATE_KEYS, draw_sample, find_candidates
+from branchlens.operators.sampling import GATE_KEYS, draw_sample, find_candidates, queue_heads, queue_lengths
 from branchlens.policies import KycPolicy, Quota, Rule, SamplingPolicy
 from tests.support import at, bag
 
@@ -65,9 +65,12 @@ def test_the_trade_draw_equals_a_full_count(spark, per_rep, gate):
             queues[group, "OPENING", rep].append((-amount, trade["trade_id"]))
 
     policy = SamplingPolicy(RULES, dict.fromkeys(["SIZE", "OPENING"], Quota(per_rep, gate)), listed_codes=())
-    candidates = find_candidates(spark.createDataFrame(pa.Table.from_pylist(trades)), policy, heads_only=True)
-    drawn = draw_sample(candidates, policy).select(*GATE_KEYS, "rep_code", "trade_id", "sample_sequence")
-    assert bag(drawn) == head_of_queues(queues, lambda key, _: key[:2], gate, lambda _: per_rep)
+    rows = spark.createDataFrame(pa.Table.from_pylist(trades))
+    for candidates in (queue_heads(rows, policy), find_candidates(rows, policy)):
+        drawn = draw_sample(candidates, policy).select(*GATE_KEYS, "rep_code", "trade_id", "sample_sequence")
+        assert bag(drawn) == head_of_queues(queues, lambda key, _: key[:2], gate, lambda _: per_rep)
+    lengths = queue_lengths(rows, policy).select(*GATE_KEYS, "rep_code", "waiting")
+    assert bag(lengths) == Counter((*key, len(queue)) for key, queue in queues.items())
 
 
 @pytest.mark.parametrize("policy", [KycPolicy(1, 3, 20), KycPolicy(25, 0, 12)])
