@@ -55,6 +55,14 @@ def rows_for(docs: DataFrame, choices: DataFrame) -> DataFrame:
     return choices.join(best_per_group(keyed, ["row_key"], ["row_key"]), "row_key")
 
 
+def with_text(rows: DataFrame, text: Column, where: Column) -> DataFrame:
+    """The columns of the struct ``row``, with ``text`` as the text ``where`` it applies. Any ``n_chars`` follows it."""
+    changed, fields = F.col("row").withField("text", text), rows.schema["row"].dataType
+    if "n_chars" in fields.names:
+        changed = changed.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
+    return rows.select(F.when(where, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+
+
 def text_runs(batches: Iterable[pa.RecordBatch], run_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows in runs of about ``run_bytes`` of ``column``, to bound a task's working arrays. No value is cut."""
     for batch in batches:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.functions.sql import exprs, literal
-from branchlens.llm.documents import TEXT, WORD, read_documents, row_key, rows_for
+from branchlens.llm.documents import TEXT, WORD, read_documents, row_key, rows_for, with_text
 from branchlens.operators.joins import join_summary
 from branchlens.sources.scratch import stage
 
@@ -20,6 +20,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 DEFAULT_WEIGHTS = (5, 2, 1)
 
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = rf"[\x20\x09-\x0D]*+(?:{WORD})?"
+
 
 def plan_mix(
     docs: DataFrame, weights: Weights = DEFAULT_WEIGHTS, share: float = 1.0, max_epochs: int = 3, seed: int = 0
@@ -95,12 +98,8 @@ def mix_sources(
     """
     plan = plan_mix(docs, weights, share, max_epochs, seed).where("taken > 0").select("row_key", "size", "taken")
     uses = rows_for(docs, plan).selectExpr("row", "size", "explode(sequence(taken, 1L, -size)) AS wanted")
-    words = f"regexp_extract_all(row.text, {literal(r'[\x20\x09-\x0D]*+' + WORD + '|(?s).+')}, 0)"
-    head = F.expr(f"array_join(slice({words}, 1, int(wanted)), '')")
-    cut = F.col("row").withField("text", head)
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length(head).cast(docs.schema["n_chars"].dataType))
-    return uses.select(F.when(F.expr("wanted < size"), cut).otherwise(F.col("row")).alias("row")).select("row.*")
+    words = f"regexp_extract_all(row.text, {literal(_SPACED_WORD)}, 0)"
+    return with_text(uses, F.expr(f"array_join(slice({words}, 1, int(wanted)), '')"), where=F.expr("wanted < size"))
 
 
 def mix_report(spark: SparkSession, source: str) -> DataFrame:
