@@ -22,12 +22,13 @@ def spill(rows: DataFrame, label: str) -> DataFrame:
     until its next garbage collection, and a job of several passes would need disk for all passes at once.
     """
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
+    folder, was_off = scratch_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES) == "false"
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
