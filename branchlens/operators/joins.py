@@ -43,6 +43,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(_broadcast_if_small(summary.withColumnsRenamed(aliases)), condition, how).drop(*aliases.values())
 
 
+def sifted(rows: DataFrame, subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that agree in ``keys`` with some subject. While the subjects are few, no row is shuffled for this."""
+    wanted = subjects.selectExpr(*keys)
+    return join_summary(rows, wanted if is_small(wanted) else stage(wanted.distinct(), "subjects"), keys, "left_semi")
+
+
 def narrowed_to(tables: DealerTables, selection: DataFrame, **keys: str) -> DealerTables:
     """The tables with each ``table=key`` cut down to the rows that a staged selection points to.
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from branchlens.functions.sql import literal
 from branchlens.functions.values import month_of
 from branchlens.operators.history import FIELD_KEYS, field_changes, validity_intervals
-from branchlens.operators.joins import join_summary
 from branchlens.period import DEFAULT_AS_OF, Period, add_months
+from branchlens.sources.revisions import fold_in
 from branchlens.sources.saved import SavedTable, Split
 from branchlens.sources.scratch import output_folder
 from branchlens.sources.tables import Source, open_tables
@@ -24,7 +24,6 @@ def audit_lake_load(
     Rows without a change time go to a quarantine. A rerun replaces both tables.
     """
     tables, period, folder = open_tables(spark, source), Period.year_to_date(as_of), output_folder(spark, output)
-    tables.check("audit_log")
     log = tables.raw("audit_log")
     dated = log.where("changed_at IS NOT NULL").selectExpr("*", f"{month_of('changed_at')} AS change_month")
     SavedTable(spark, f"{folder}/audit_lake_quarantine").replace(log.where("changed_at IS NULL"))
@@ -36,18 +35,12 @@ def merge_audit_delivery(history: SavedTable, audit_rows: DataFrame) -> SavedTab
     """Merge audit rows into a saved field history, in any order and any number of times.
 
     The timelines of the delivered fields are laid out afresh, which is how a late row splits the interval it
-    falls in. Other fields in the same buckets are copied as they are, and other buckets are not read.
+    falls in. Only the intervals that this changes are written.
     """
     delivery = field_changes(audit_rows).selectExpr(
         *FIELD_KEYS, "changed_at AS valid_from", "event_id", "new_value AS field_value"
     )
-    buckets = history.parts_of(delivery)
-    if not history.exists:
-        return history.replace(validity_intervals(delivery), buckets)
-    saved, fields = history.read(buckets), delivery.selectExpr(*FIELD_KEYS).distinct()
-    touched = join_summary(saved, fields, FIELD_KEYS, "left_semi").drop("valid_to")
-    untouched = join_summary(saved, fields, FIELD_KEYS, "left_anti")
-    return history.replace(untouched.unionByName(validity_intervals(touched.unionByName(delivery))), buckets)
+    return fold_in(history, delivery, FIELD_KEYS, validity_intervals)
 
 
 def kyc_field_history(

@@ -33,11 +33,13 @@ def _definitive_versions(versions: DataFrame) -> DataFrame:
 def order_archive_merge(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Save the current orders and merge the archive into them, leaving one definitive review row per order.
 
-    An archived row replaces even a newer current one. Rows without an order id go to a quarantine.
+    An archived row replaces even a newer current one. Rows without an order id are added to a quarantine, unless
+    it holds them already.
     """
     reviews, folder = open_tables(spark, source)["order_reviews"], output_folder(spark, output)
     orders = SavedTable(spark, f"{folder}/orders", Split.by_id("order_id"))
-    SavedTable(spark, f"{folder}/orders_quarantine").replace(reviews.where("order_id IS NULL"))
+    quarantine, keyless = SavedTable(spark, f"{folder}/orders_quarantine"), reviews.where("order_id IS NULL")
+    quarantine.append(keyless.exceptAll(quarantine.read()) if quarantine.exists else keyless)
     merge_order_versions(orders, reviews.where("NOT archived"))
     merge_order_versions(orders, reviews.where("archived"))
     return orders.read().selectExpr(

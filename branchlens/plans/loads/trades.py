@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import exprs, filled, first_that_applies, literal
 from branchlens.functions.values import in_cents, money_sum, month_of
-from branchlens.operators.joins import join_lookup
+from branchlens.operators.joins import join_lookup, union_all
+from branchlens.operators.ranking import best_per_group
 from branchlens.period import DEFAULT_AS_OF, add_months
 from branchlens.sources.extracts import UNREADABLE_LINE, follow_extracts
 from branchlens.sources.saved import SavedTable, Split
 from branchlens.sources.schemas import TABLES
 from branchlens.sources.scratch import output_folder, stage
-from branchlens.sources.streams import run_batches
+from branchlens.sources.streams import BEFORE_FIRST_BATCH, has_batch, run_batches
 from branchlens.sources.tables import DealerTables, Source, open_tables
 
 # Why a trade is rejected when the row that it points to is missing, in the order of checking.
@@ -43,13 +44,14 @@ def with_reject_reason(lines: DataFrame, tables: DealerTables) -> DataFrame:
     return checked.selectExpr(*lines.columns, f"{reason} AS reject_reason")
 
 
-def load_trade_extracts(spark: SparkSession, source: Source, *, extracts: str, output: str | None = None) -> DataFrame:
+def load_trade_extracts(
+    spark: SparkSession, source: Source, *, extracts: str, percent_encoded: bool = False, output: str | None = None
+) -> DataFrame:
     """Load new CSV trade extracts into a table split by trade month, and quarantine what cannot be loaded.
 
-    A checkpoint remembers which files in the ``extracts`` folder were taken, so a rerun reads only new ones. A
-    trade that its month already holds is skipped, so a file sent again under another name adds nothing either. A
-    wrong header stops the load until that file is corrected. Returns the loaded and quarantined rows together, the
-    latter with their ``reject_reason``.
+    A checkpoint remembers which files in the ``extracts`` folder were taken, so a rerun reads only new ones. A trade
+    is loaded once, so a file sent again under another name adds nothing either. A wrong header stops the load until
+    that file is corrected. Returns one row per trade: as loaded, or else as last rejected, with its ``reject_reason``.
     """
     tables, folder = open_tables(spark, source), f"{output_folder(spark, output)}/trade_load"
     loaded = SavedTable(spark, f"{folder}/trades", Split.by_month("trade_date"))
@@ -59,45 +61,53 @@ def load_trade_extracts(spark: SparkSession, source: Source, *, extracts: str, o
         checked = stage(with_reject_reason(lines, tables), "extract")
         good = checked.where("reject_reason IS NULL").selectExpr(*TABLES["trades"])
         if loaded.exists:
-            good = good.join(loaded.read(loaded.parts_of(good)), "trade_id", "left_anti")
-        loaded.append(good, batch_id=batch_id)
+            # Ids rise with time, so their range lets the scan skip nearly all that was loaded before.
+            low, high = map(literal, good.selectExpr("min(trade_id)", "max(trade_id)").first())
+            good = good.join(loaded.read().where(f"trade_id BETWEEN {low} AND {high}"), "trade_id", "left_anti")
+        loaded.append(best_per_group(good, ["trade_id"], list(TABLES["trades"])), batch_id=batch_id)
         rejected = checked.where("reject_reason IS NOT NULL")
-        quarantine.append(rejected.exceptAll(quarantine.read()) if quarantine.exists else rejected, batch_id=batch_id)
+        rejected = rejected.subtract(quarantine.read().drop("batch_id")) if quarantine.exists else rejected.distinct()
+        quarantine.append(rejected.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
 
-    run_batches(follow_extracts(spark, "trades", extracts), folder, load)
-    everything = loaded.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    run_batches(follow_extracts(spark, "trades", extracts, percent_encoded), folder, load)
+    unmended = quarantine.read().where("trade_id IS NOT NULL").join(loaded.read(), "trade_id", "left_anti")
+    last_rejected = best_per_group(unmended, ["trade_id"], ["batch_id DESC", *TABLES["trades"], "reject_reason"])
+    everything = union_all(loaded.read(), last_rejected, quarantine.read().where("trade_id IS NULL"))
     return everything.selectExpr(*TABLES["trades"], "reject_reason")
 
 
 def trade_month_refresh(
     spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Refresh the saved monthly trade totals per branch with the trades entered since the last run.
+    """Refresh the saved monthly trade totals per branch with the trade files delivered since the last run.
 
     A new table first takes what was entered over a month before ``as_of``. Each increment then rewrites only the
-    trade months that it touches, late bookings included, and counts in ``added_count``. The entry time reached is
-    saved in the same step as the totals, so a restart cannot count an increment twice. This relies on trades
-    reaching the source in order of entry.
+    trade months that it touches, late bookings included, and counts in ``added_count``. A checkpoint tells which files
+    are new, so entry times may be tied, null or out of order. The delivery reached is saved in the same step as the
+    totals, so a restart cannot count it twice.
     """
-    trades = open_tables(spark, source)["trades"].where(filled("trade_date", "branch_id"))
     table = SavedTable(spark, f"{output_folder(spark, output)}/trade_month_totals", Split("month", "trade_month"))
-    if not table.exists:
-        cutoff = add_months(as_of, -1)
-        history = trades.where(f"entry_date IS NULL OR entry_date < {literal(cutoff)}")
-        table.replace(_month_totals(history, "0L AS added_count"), entered_before=cutoff)
-
-    entered = trades.where(f"entry_date >= {literal(datetime.fromisoformat(table.notes['entered_before']))}")
-    increment = stage(_month_totals(entered, "count(*) AS added_count", "max(entry_date) AS last_entry"), "increment")
-    if last_entry := increment.selectExpr("max(last_entry)").first()[0]:
-        table.merge(increment.drop("last_entry"), _add_totals, entered_before=last_entry + timedelta(microseconds=1))
+    is_recent = f"(entry_date >= {literal(add_months(as_of, -1))}) IS TRUE"
+
+    def add(trades: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            return
+        if batch_id <= 0:
+            history, trades = trades.where(f"NOT {is_recent}"), trades.where(is_recent)
+            table.replace(_month_totals(history, "0L AS added_count"), batch_id=BEFORE_FIRST_BATCH)
+        increment = stage(_month_totals(trades, "count(*) AS added_count"), "increment")
+        table.merge(increment, _add_totals, batch_id=batch_id)
+
+    arriving = open_tables(spark, source).stream("trades").where(filled("trade_date", "branch_id"))
+    run_batches(arriving.selectExpr("trade_date", "branch_id", "entry_date", "gross_amount"), table.location, add)
     return table.read().selectExpr(
         "trade_month", "branch_id", "trade_count", "added_count", f"coalesce({in_cents('gross')}, 0D) AS gross_total"
     )
 
 
-def _month_totals(trades: DataFrame, *extra: str) -> DataFrame:
+def _month_totals(trades: DataFrame, added_count: str) -> DataFrame:
     by_month = trades.groupBy(*exprs(f"{month_of('trade_date')} AS trade_month", "branch_id"))
-    return by_month.agg(*exprs("count(*) AS trade_count", f"{money_sum('gross_amount')} AS gross", *extra))
+    return by_month.agg(*exprs("count(*) AS trade_count", f"{money_sum('gross_amount')} AS gross", added_count))
 
 
 def _add_totals(totals: DataFrame) -> DataFrame:

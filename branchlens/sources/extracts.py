@@ -1,7 +1,8 @@
 """Comma-separated extracts of a back-office table.
 
 An extract has a header and one record per line, so that large files can be read in pieces. ``\\N`` is null, which
-keeps it apart from empty text. Within text, the characters that would break either rule are percent-encoded.
+keeps it apart from empty text. Writer and reader may agree to percent-encode the characters of a text that would break
+either rule; otherwise a percent sign is just that.
 """
 
 from __future__ import annotations
@@ -27,13 +28,13 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _ENCODINGS = [("%", "%25"), ("\\", "%5C"), ("\n", "%0A"), ("\r", "%0D")]
 
 
-def write_extract(rows: DataFrame, table: str, folder: str) -> None:
+def write_extract(rows: DataFrame, table: str, folder: str, percent_encoded: bool = False) -> None:
     """Add files holding ``rows`` of a table to a folder of extracts."""
-    encoded = rows.selectExpr(*_replace_in_text(table, _ENCODINGS))
+    encoded = rows.selectExpr(*_replace_in_text(table, _ENCODINGS if percent_encoded else []))
     encoded.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(folder, mode="append")
 
 
-def follow_extracts(spark: SparkSession, table: str, folder: str) -> DataFrame:
+def follow_extracts(spark: SparkSession, table: str, folder: str, percent_encoded: bool = False) -> DataFrame:
     """The extracts that arrive in a folder, as a stream.
 
     A line that does not fit the declared schema is kept whole in ``unreadable_line``. A header that does not fit
@@ -47,7 +48,7 @@ def follow_extracts(spark: SparkSession, table: str, folder: str) -> DataFrame:
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=UNREADABLE_LINE,
     )
-    decodings = [(encoded, plain) for plain, encoded in reversed(_ENCODINGS)]
+    decodings = [(encoded, plain) for plain, encoded in reversed(_ENCODINGS) if percent_encoded]
     return lines.selectExpr(*_replace_in_text(table, decodings), UNREADABLE_LINE)
 
 

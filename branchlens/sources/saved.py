@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from branchlens.functions.sql import sort_columns
+from branchlens.functions.sql import exprs, sort_columns
 from branchlens.functions.values import month_of
 from branchlens.sources.files import FileSystem
 from branchlens.sources.sizes import is_small
@@ -31,6 +31,9 @@ _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 # Up to this many parts, every task writes a file into each, which saves a shuffle.
 _FEW_PARTS = 4
 
+# In a table that is kept by revisions, this column is 1 where a row is entered and -1 where it is withdrawn.
+WEIGHT = "_weight"
+
 
 @dataclass(frozen=True)
 class Split:
@@ -61,8 +64,9 @@ BY_BRANCH = Split("branch", "branch_code")
 class SavedTable:
     """A result table at ``location``, as of its newest version unless ``version`` names an earlier one.
 
-    Writers give the ``split`` and the ``order`` of rows within files; readers need neither. Every write takes
-    keyword ``notes``, such as parameters or a high-water mark, that become visible together with the rows.
+    Writers give the ``split`` and the ``order`` of a part's rows, which holds across its files when these are taken
+    by name; readers need neither. Every write takes keyword ``notes``, such as parameters or a high-water mark, that
+    become visible together with the rows.
     """
 
     def __init__(
@@ -89,9 +93,14 @@ class SavedTable:
 
     @property
     def notes(self) -> dict[str, Any]:
-        """What the writer of this version recorded with it."""
+        """What the writer of this version recorded with it. Parts that it left alone have their own ``notes_of``."""
         return self._state["notes"]
 
+    def notes_of(self, part: object) -> dict[str, Any]:
+        """What was recorded with the write that last changed one part, such as the period of a group's report."""
+        version = int(self._state["parts"][str(part)][-1].removeprefix("data/")[:8])
+        return SavedTable(self.spark, self.location, version=version).notes
+
     @property
     def parts(self) -> list[str]:
         """The names of the parts that hold rows."""
@@ -111,6 +120,20 @@ class SavedTable:
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The whole table, or only the given months, groups or buckets."""
+        return self.standing(self.entries(parts))
+
+    def read_in_order(self, parts: Iterable[object] | None = None) -> DataFrame:
+        """The same rows part by part, in their writer's order. A plain read takes the files as Spark finds best."""
+        terms = [term for term in (self._state.get("split"), *self._state.get("order", ())) if term]
+        return self.read(parts).orderBy(*sort_columns(terms)) if self._state.get("order") else self.read(parts)
+
+    def standing(self, entries: DataFrame) -> DataFrame:
+        """Those of this table's ``entries`` that no revision has withdrawn."""
+        revised = WEIGHT in entries.columns and not self._state["only_write"]
+        return (net_entries(entries) if revised else entries).drop(WEIGHT)
+
+    def entries(self, parts: Iterable[object] | None = None) -> DataFrame:
+        """The rows as they lie in the files."""
         if not self.exists:
             raise FileNotFoundError(f"No finished table at {self.location}")
         reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]))
@@ -153,6 +176,7 @@ class SavedTable:
         state = {
             "schema": rows.schema.jsonValue(),
             "split": split,
+            "order": self.order,
             "parts": parts,
             "only_write": None if kept else folder,
             "notes": notes,
@@ -167,10 +191,10 @@ class SavedTable:
         labels = [self.split.label] if self.split else []
         if self.split:
             rows = rows.selectExpr("*", f"{self.split.part} AS `{self.split.label}`")
-            if self.order or not few_parts:
-                rows = _gather(rows, self.split.label)
         if self.order:
-            rows = rows.sortWithinPartitions(*labels, *sort_columns(self.order))
+            rows = _sort(rows, [*(f"`{label}`" for label in labels), *self.order])
+        elif self.split and not few_parts:
+            rows = _gather(rows, self.split.label)
         rows.write.parquet(f"{self.location}/{folder}", partitionBy=labels)
         if not self.split:
             return {"": folder}
@@ -185,6 +209,18 @@ class SavedTable:
         return f"{self.location}/versions/{version:08d}.json"
 
 
+def net_entries(entries: DataFrame) -> DataFrame:
+    """Cancel each withdrawal against the entry of the same row."""
+    rows = entries.groupBy(*entries.drop(WEIGHT).columns)
+    return rows.agg(*exprs(f"int(sum({WEIGHT})) AS {WEIGHT}")).where(f"{WEIGHT} <> 0")
+
+
+def _sort(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort across all tasks, so that a part of any size is in order. Few rows still get every core to create files."""
+    tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
+    return rows.repartitionByRange(*tasks, *sort_columns(order)).sortWithinPartitions(*sort_columns(order))
+
+
 def _gather(rows: DataFrame, label: str) -> DataFrame:
     """Shuffle so that a small part becomes one file and a large one is written by many tasks."""
     if is_small(rows):

@@ -187,7 +187,9 @@ def ddl(table: str) -> str:
 
 
 def cast_to_declared(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns in their declared order and types."""
+    """The declared columns in their declared order and types; raises ``SchemaMismatch`` if one is missing."""
+    if missing := sorted(TABLES[table].keys() - map(str.lower, rows.columns)):
+        raise SchemaMismatch(f"Table {table} does not fit its declared schema: it lacks {', '.join(missing)}")
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spark_types(table).items()))
 
 

@@ -11,7 +11,7 @@ from branchlens.sources.files import FileSystem
 from branchlens.sources.saved import SavedTable
 
 # The id of the empty batch that creates a job's tables when nothing has arrived yet.
-_BEFORE_FIRST_BATCH = -1
+BEFORE_FIRST_BATCH = -1
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -37,7 +37,7 @@ def run_batches(
     run_stream(stream.writeStream.outputMode("update").foreachBatch(apply), folder, every)
     spark = stream.sparkSession
     if not FileSystem(spark, folder).names(f"{folder}/checkpoint/commits"):
-        apply(spark.createDataFrame([], stream.schema).limit(0), _BEFORE_FIRST_BATCH)
+        apply(spark.createDataFrame([], stream.schema).limit(0), BEFORE_FIRST_BATCH)
 
 
 def has_batch(table: SavedTable, batch_id: int) -> bool:

@@ -10,13 +10,21 @@ from pyspark.sql.streaming import DataStreamReader
 
 from branchlens.sources import schemas
 from branchlens.sources.files import FileSystem
+from branchlens.sources.sizes import stored_bytes
 from branchlens.sources.streams import file_stream
 
+# Formats whose files declare no types that could be checked.
+_TEXT_FORMATS = ("csv", "json")
+
+# The paths of the tables that were found in order, each with its size at the time.
+_checked_sizes: dict[str, int] = {}
+
 
 class DealerTables:
     """The tables in one folder, each a file or folder named ``<table>.<file_format>``.
 
-    ``tables["trades"]`` reads a table with its declared schema and with its codes in one spelling.
+    ``tables["trades"]`` reads a table with its declared schema and with its codes in one spelling. Opening one that
+    lacks a column or has it in another type raises ``SchemaMismatch``, since that column would read as nulls.
     """
 
     def __init__(self, spark: SparkSession, location: str | PathLike, file_format: str = "parquet") -> None:
@@ -38,7 +46,13 @@ class DealerTables:
 
     def raw(self, table: str) -> DataFrame:
         """A table with every value exactly as stored."""
-        return self.spark.read.load(self._path(table), self.file_format, schemas.ddl(table))
+        path = self._path(table)
+        rows = self.spark.read.load(path, self.file_format, schemas.ddl(table))
+        size = stored_bytes(rows)
+        if size and size != _checked_sizes.get(path) and self.file_format not in _TEXT_FORMATS:
+            self.check(table)
+            _checked_sizes[path] = size
+        return rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -53,11 +67,11 @@ class DealerTables:
         return self.spark.read.load(self._path(table), self.file_format)
 
     def _raw_stream(self, table: str, reader: DataStreamReader) -> DataFrame:
-        path = self._path(table)
+        path, schema = self._path(table), self.raw(table).schema
         if FileSystem(self.spark, path).is_file(path):
             # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self.location}/{{{table}}}.{self.file_format}"
-        return reader.load(path, self.file_format, schemas.ddl(table))
+        return reader.load(path, self.file_format, schema)
 
     def _path(self, table: str) -> str:
         return f"{self.location}/{table}.{self.file_format}"

@@ -6,18 +6,19 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.functions.sql import filled
+from branchlens.functions.sql import exprs, filled
+from branchlens.functions.values import month_of
 from branchlens.operators import kyc
 from branchlens.operators.history import edit_sessions
-from branchlens.operators.joins import join_summary
+from branchlens.operators.joins import join_lookup
 from branchlens.operators.ranking import best_per_group
 from branchlens.period import DEFAULT_AS_OF, Period
+from branchlens.sources.revisions import revise
 from branchlens.sources.saved import SavedTable, Split
-from branchlens.sources.scratch import output_folder
+from branchlens.sources.scratch import output_folder, stage
 from branchlens.sources.streams import has_batch, merge_stream, run_batches
 from branchlens.sources.tables import Source, open_tables
 
-_BY_CLIENT = Split.by_id("client_id")
 _LATEST_FIRST = ("changed_at DESC", "event_id DESC", "client_id DESC")
 
 
@@ -59,24 +60,33 @@ def stream_kyc_edit_sessions(
 ) -> DataFrame:
     """Group each client's audit rows into editing sessions, which end at a pause of more than ``minutes``.
 
-    A late row can join two sessions, and distinct counts cannot be added up. So a slim copy of the edits is kept,
-    and each batch works out afresh the sessions of the clients that it names.
+    A late row can join two sessions, and distinct counts cannot be added up. So a slim copy of the edits is appended
+    to, and each batch regroups its clients' edits from the first session that it can touch. Both tables are split by
+    month, so earlier months are not read, and only the sessions that change are written.
     """
     folder, gap = output_folder(spark, output), timedelta(minutes=minutes)
-    edits = SavedTable(spark, f"{folder}/kyc_edits", _BY_CLIENT)
-    sessions = SavedTable(spark, f"{folder}/kyc_edit_sessions", _BY_CLIENT)
+    edits = SavedTable(spark, f"{folder}/kyc_edits", Split.by_month("changed_at"))
+    sessions = SavedTable(spark, f"{folder}/kyc_edit_sessions", Split.by_month("session_end"))
 
     def regroup(arrivals: DataFrame, batch_id: int) -> None:
         if not has_batch(edits, batch_id):
-            edits.merge(arrivals, lambda rows: rows.distinct(), batch_id=batch_id)
+            edits.append(arrivals.distinct(), batch_id=batch_id)
         if not sessions.exists:
-            sessions.replace(edit_sessions(edits.read(), gap), edits.parts, batch_id=batch_id)
+            revise(sessions, None, edit_sessions(edits.read(), gap), batch_id=batch_id)
         elif not has_batch(sessions, batch_id):
-            buckets, clients = sessions.parts_of(arrivals), arrivals.selectExpr("client_id").distinct()
-            regrouped = edit_sessions(join_summary(edits.read(buckets), clients, ["client_id"], "left_semi"), gap)
-            others = join_summary(sessions.read(buckets), clients, ["client_id"], "left_anti")
-            sessions.replace(regrouped.unionByName(others), buckets, batch_id=batch_id)
+            reach = arrivals.selectExpr("client_id", f"changed_at - INTERVAL {minutes} MINUTES AS since")
+            touched = stage(_from_then_on(sessions, "session_end", reach), "touched-sessions")
+            reach = reach.union(touched.selectExpr("client_id", "session_start"))
+            revise(sessions, touched, edit_sessions(_from_then_on(edits, "changed_at", reach), gap), batch_id=batch_id)
 
     log = open_tables(spark, source).stream("audit_log", files_per_batch).where(filled("client_id", "changed_at"))
     run_batches(log.selectExpr("client_id", "changed_at", "event_id", "table_name"), sessions.location, regroup, every)
     return sessions.read()
+
+
+def _from_then_on(table: SavedTable, time: str, reach: DataFrame) -> DataFrame:
+    """The rows of each client in ``reach`` from their earliest ``since`` on, out of a table split by ``time``."""
+    starts = stage(reach.groupBy("client_id").agg(*exprs("min(since) AS since")), "reach")
+    (first_month,) = starts.selectExpr(f"string({month_of('min(since)')})").first()
+    entries = table.entries(month for month in table.parts if first_month and month >= first_month)
+    return table.standing(join_lookup(entries, starts, "client_id").where(f"{time} >= since").drop("since"))

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import exprs, filled, first_that_applies, literal
-from branchlens.operators.joins import union_all
+from branchlens.operators.joins import join_summary, union_all
 from branchlens.operators.orders import standing_orders
 from branchlens.period import DEFAULT_AS_OF
+from branchlens.sources.revisions import fold_in, rows_about
 from branchlens.sources.saved import SavedTable, Split
 from branchlens.sources.scratch import output_folder
 from branchlens.sources.streams import has_batch, run_batches
@@ -31,7 +32,8 @@ def stream_order_state(
 ) -> DataFrame:
     """Keep one review status per order as its current and archived versions arrive, in any order.
 
-    A version replaces the saved one only if it ranks higher. Rows without an order id go to a quarantine.
+    A version replaces the saved one only if it ranks higher, and a batch writes only the orders that it changes. Rows
+    without an order id go to a quarantine.
     """
     folder = output_folder(spark, output)
     states = SavedTable(spark, f"{folder}/order_states", _BY_ORDER)
@@ -41,7 +43,7 @@ def stream_order_state(
         if not has_batch(quarantine, batch_id):
             quarantine.append(reviews.where("order_id IS NULL"), batch_id=batch_id)
         if not has_batch(states, batch_id):
-            states.merge(reviews.where("order_id IS NOT NULL"), standing_orders, batch_id=batch_id)
+            fold_in(states, reviews.where("order_id IS NOT NULL"), ["order_id"], standing_orders, batch_id=batch_id)
 
     arriving = open_tables(spark, source).stream("order_reviews", files_per_batch)
     versions = arriving.selectExpr(
@@ -90,17 +92,16 @@ def stream_overdue_reviews(
     )
 
     def reconcile(arrivals: DataFrame, batch_id: int) -> None:
+        def still_overdue(rows: DataFrame) -> DataFrame:
+            waiting = rows.where("trade_id IS NOT NULL").drop("first_review")
+            judged = join_summary(waiting, rows_about(first_reviews, arrivals, ["order_id"]), ["order_id"], "left")
+            return judged.where("(first_review <= due_at) IS NOT TRUE")
+
         if not has_batch(first_reviews, batch_id):
             reviewed = arrivals.where("first_review IS NOT NULL").selectExpr(*reviews.columns)
-            first_reviews.merge(reviewed, _earliest_reviews, batch_id=batch_id)
+            fold_in(first_reviews, reviewed, ["order_id"], _earliest_reviews, batch_id=batch_id)
         if not has_batch(overdue, batch_id):
-            buckets = overdue.parts_of(arrivals)
-            waiting = arrivals.where("trade_id IS NOT NULL")
-            if overdue.exists:
-                waiting = waiting.unionByName(overdue.read(buckets))
-            judged = waiting.drop("first_review").join(first_reviews.read(buckets), "order_id", "left")
-            late = judged.where("(first_review <= due_at) IS NOT TRUE").selectExpr(*arrivals.columns)
-            overdue.replace(late, buckets, batch_id=batch_id)
+            fold_in(overdue, arrivals, ["order_id"], still_overdue, batch_id=batch_id)
 
     run_batches(union_all(trades, reviews), overdue.location, reconcile, every)
     return overdue.read().where(f"due_at < {literal(as_of)}")

@@ -21,13 +21,13 @@ def extract_line(**values):
 
 def test_extracts_load_without_loss_and_only_once(spark, messy, tmp_path, output):
     trades, extracts = DealerTables(spark, messy).raw("trades"), str(tmp_path / "extracts")
-    write_extract(trades, "trades", extracts)
+    write_extract(trades, "trades", extracts, percent_encoded=True)
     with stopped_before_publishing("quarantine"):
-        loads.load_trade_extracts(spark, messy, extracts=extracts, output=output)
+        loads.load_trade_extracts(spark, messy, extracts=extracts, percent_encoded=True, output=output)
     for sent_again in (False, False, True):
         if sent_again:
-            write_extract(trades, "trades", extracts)
-        loaded = loads.load_trade_extracts(spark, messy, extracts=extracts, output=output)
+            write_extract(trades, "trades", extracts, percent_encoded=True)
+        loaded = loads.load_trade_extracts(spark, messy, extracts=extracts, percent_encoded=True, output=output)
         assert_same(loaded.drop("reject_reason"), trades)
     march = SavedTable(spark, f"{output}/trade_load/trades").read([date(2026, 3, 1)])
     assert set(bag(march.selectExpr("month(trade_date)"))) == {(3,)}
@@ -56,6 +56,27 @@ def test_bad_extract_lines_are_quarantined_with_their_first_reason(spark, dealer
     assert by("trade_id", SavedTable(spark, f"{output}/trade_load/quarantine").read())[99]["unreadable_line"] == "99,1"
 
 
+def test_twin_files_and_resent_rejects_give_one_row_per_trade(spark, dealer, tmp_path, output):
+    branch = dealer.branch()
+    good = dealer.trade(dealer.client(branch), wire_number="A%25B")
+    early, faulty = (good | {"trade_id": key, "client_id": 999} for key in (101, 102))
+    source, extracts = dealer.write(), tmp_path / "extracts"
+    extracts.mkdir()
+
+    def load(*trades):
+        for _ in range(2):
+            lines = [HEADER, *(extract_line(**trade) for trade in trades)]
+            (extracts / f"{len(list(extracts.iterdir()))}.csv").write_text("\n".join(lines))
+        rows = by("trade_id", loads.load_trade_extracts(spark, source, extracts=str(extracts), output=output))
+        assert {row["wire_number"] for row in rows.values()} == {"A%25B"}
+        return {key: row["reject_reason"] for key, row in rows.items()}
+
+    assert load(good, early, faulty) == {good["trade_id"]: None, 101: "NO_CLIENT", 102: "NO_CLIENT"}
+    deliver(source, "investors", [dealer.client(branch, client_id=999)])
+    resent = load(good | {"trade_date": at("2026-08-08")}, early, faulty | {"plan_id": -1})
+    assert resent == {good["trade_id"]: None, 101: None, 102: "NO_PLAN"}
+
+
 def test_a_wrong_header_stops_the_load(spark, dealer, tmp_path, output):
     (tmp_path / "extracts").mkdir()
     swapped = HEADER.replace("gross_amount,net_amount", "net_amount,gross_amount")
@@ -87,6 +108,22 @@ def test_an_archive_merge_can_be_stopped_and_repeated(spark, messy, output):
     assert_same(SavedTable(spark, f"{output}/orders_quarantine").read().select("review_id"), keyless)
 
 
+def test_the_order_quarantine_keeps_the_rows_of_every_delivery_once(spark, dealer, tmp_path, output):
+    for review_id in (1, 2):
+        deliver(tmp_path / str(review_id), "order_reviews", [dealer.order(None, review_id=review_id)])
+    for delivery in "122":
+        loads.order_archive_merge(spark, tmp_path / delivery, output=output)
+    assert bag(SavedTable(spark, f"{output}/orders_quarantine").read().select("review_id")) == {(1,): 1, (2,): 1}
+
+
+def test_tied_null_and_earlier_entry_times_all_reach_the_month_totals(spark, tmp_path, output):
+    for entered in (["2026-09-02"], ["2026-09-02", None, "2026-09-01", "2026-07-06"]):
+        trade = {"branch_id": 1, "gross_amount": 1.0, "trade_date": at("2026-07-05")}
+        deliver(tmp_path, "trades", [trade | {"entry_date": time and at(time)} for time in entered])
+        totals = loads.trade_month_refresh(spark, tmp_path, output=output)
+    assert bag(totals) == {(date(2026, 7, 1), 1, 5, 5, 5.0): 1}
+
+
 def test_balance_deliveries_may_be_replayed_in_any_order(spark, tmp_path, output):
     def upsert(month, values):
         day = date(2026, month, 28)

@@ -1,5 +1,6 @@
 """Reading tables in each supported form, and saving results."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from branchlens import DealerTables, SavedTable
+from branchlens.plans import reports
 from branchlens.plans.quality import source_integrity_audit
 from branchlens.sources import scratch
 from branchlens.sources.exports import FORMATS, export_result
@@ -80,6 +82,27 @@ def test_a_changed_schema_is_reported_by_column(spark, tmp_path):
         DealerTables(spark, tmp_path).check("staff_users")
 
 
+@pytest.mark.parametrize("retyped", [False, True])
+@pytest.mark.parametrize(
+    ("report", "table", "column"),
+    [
+        (reports.trade_sample, "trades", "wire_number"),
+        (reports.trade_blotter, "investors", "tax_id"),
+        (reports.kyc_change_sample, "audit_log", "field_name"),
+        (reports.leveraged_plans, "plans", "plan_status"),
+        (reports.approver_directory, "staff_users", "user_name"),
+    ],
+)
+def test_a_lost_or_retyped_column_stops_a_report_before_it_writes(spark, dealer, output, report, table, column, retyped):
+    dealer.trade(dealer.client(dealer.branch()))
+    file = f"{dealer.write()}/{table}.parquet/000.parquet"
+    rows = pq.read_table(file).drop_columns(column)
+    pq.write_table(rows.append_column(column, pa.nulls(len(rows), pa.int64())) if retyped else rows, file)
+    with pytest.raises(SchemaMismatch, match=column):
+        report(spark, dealer.folder, output=output)
+    assert not Path(output).exists()
+
+
 def test_dangling_values_are_saved_with_their_row_counts(spark, dealer, output):
     client = dealer.client(dealer.branch(), rep_code="gone ")
     for plan_id in (-7, -7, None):
