@@ -6,11 +6,13 @@ are never written out, so a link shared by a million nodes costs a million rows.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import exprs
-from branchlens.operators.joins import join_lookup, join_measured, join_summary, union_all
-from branchlens.sources.scratch import stage
+from branchlens.operators.joins import join_lookup, join_summary, sifted
+from branchlens.sources.scratch import scratch_folder, stage
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -56,16 +58,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """``(node, hops, origin)`` for every node reachable from ``origins``, with the lowest origin at that distance.
 
-    The search is breadth-first. A neighbour of one level lies in the level before, the same or the next, so only
-    two levels need to be checked for nodes already seen.
+    The search is breadth-first within the components that hold an origin. Each hop drops the nodes and links that
+    it has spent, so it reads only what is still to be reached. The levels gather in one table.
     """
-    levels = [stage(origins.selectExpr("node", "0 AS hops", "node AS origin"), "level")]
-    while not levels[-1].isEmpty():
-        links = join_lookup(memberships, levels[-1], "node").groupBy("link").agg(*exprs("min(origin) AS origin"))
-        unseen = join_lookup(memberships, union_all(*levels[-2:]), "node", "left_anti")
-        reached = join_measured(unseen, links, "link").groupBy("node")
-        levels.append(stage(reached.agg(*exprs(f"{len(levels)} AS hops", "min(origin) AS origin")), "level"))
-    return union_all(*levels)
+    spark, levels = memberships.sparkSession, scratch_folder(memberships.sparkSession, "levels")
+    remaining = stage(_within_reach(memberships, origins), "reachable")
+    level = origins.selectExpr("node", "0 AS hops", "node AS origin")
+    reader = spark.read.schema(level.schema).option("recursiveFileLookup", True)
+    for hops in count(1):
+        level.write.parquet(f"{levels}/{hops}")
+        level = reader.parquet(f"{levels}/{hops}")
+        if remaining.isEmpty():
+            return reader.parquet(levels)
+        links = join_lookup(remaining, level, "node").groupBy("link").agg(*exprs("min(origin) AS origin"))
+        unseen = stage(join_summary(join_lookup(remaining, level, "node", "left_anti"), links, ["link"], "left"), "hop")
+        remaining, reached = unseen.where("origin IS NULL").drop("origin"), unseen.where("origin IS NOT NULL")
+        level = reached.groupBy("node").agg(*exprs(f"{hops} AS hops", "min(origin) AS origin"))
+
+
+def _within_reach(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+    """The memberships of the components that hold an origin."""
+    components = connected_components(memberships)
+
+    def with_component(rows: DataFrame) -> DataFrame:
+        placed = join_lookup(rows, components, "node", "left")
+        return placed.selectExpr(*rows.columns, "coalesce(component, node) AS component")
+
+    return sifted(with_component(memberships), with_component(origins), ["component"]).drop("component")
 
 
 def ancestor_chains(parents: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens import codes
@@ -18,7 +20,8 @@ from branchlens.sources.tables import DealerTables, Source, open_tables
 def client_details(tables: DealerTables) -> DataFrame:
     """``(node, link)``: each known client with a digest of each identifying detail they ever gave.
 
-    The digest is all that later steps see, so the details themselves reach neither results nor scratch tables.
+    The digest is all that later steps and scratch tables see. Tax ids and phone numbers are few enough to try them all,
+    so it takes in a random value that is new with each call and is in no table.
     """
     investors = tables["investors"]
     tax_ids = investors.where(IS_PERSON).selectExpr("client_id", "'TAX_ID' AS kind", "tax_id AS detail")
@@ -30,7 +33,7 @@ def client_details(tables: DealerTables) -> DataFrame:
         .distinct()
         .join(investors.selectExpr("client_id"), "client_id")
     )
-    digest = "unhex(sha2(concat(kind, ':', detail), 256))"
+    digest = f"unhex(sha2(concat('{token_hex(16)}', kind, ':', detail), 256))"
     return tax_ids.unionByName(contacts).selectExpr("client_id AS node", f"{digest} AS link")
 
 

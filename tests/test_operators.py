@@ -3,10 +3,12 @@
 from collections import Counter, defaultdict
 from itertools import groupby
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
+from branchlens.operators import graph
 from branchlens.operators.graph import ancestor_chains, connected_components, distances
 from branchlens.operators.ranking import OrderedGroups
 from tests.support import bag, by
@@ -101,6 +103,16 @@ def test_distances_take_the_lowest_of_the_nearest_origins(spark):
     assert bag(found) == Counter((node, *best) for node, best in search(memberships, origins).items())
 
 
+def test_each_hop_reads_only_what_is_left_of_the_chain(spark):
+    chain = [(node + end, node) for node in range(8) for end in (0, 1)]
+    unrelated = [(node, node // 2) for node in range(1000, 3000)]
+    with patch.object(graph, "stage", wraps=graph.stage) as staged:
+        found = distances(frame(spark, "node link", chain + unrelated), frame(spark, "node", [(0,)]))
+    assert bag(found) == Counter((node, *best) for node, best in search(chain + unrelated, [0]).items())
+    left = [rows.count() for (rows, label), _ in staged.call_args_list if label in ("reachable", "hop")]
+    assert left == [16, *range(15, 0, -2)]
+
+
 def test_ancestor_chains_end_at_a_top_or_once_through_a_loop(spark):
     line = [(node, node + 1 if node < 20 else None) for node in range(21)]
     lasso = [(100, 101), (101, 102), (102, 103), (103, 101)]
