@@ -47,10 +47,14 @@ def find_candidates(trades: DataFrame, policy: SamplingPolicy) -> DataFrame:
 
     This reads ``trades`` twice, so stage them first. ``queue_heads`` and ``queue_lengths`` need one pass.
     """
-    opening = is_opening(policy)
-    in_new_plans = best_matches(trades.where("new_plan"), policy).where(opening)
-    openers = best_per_group(in_new_plans, ["plan_id", *GATE_KEYS], _EARLIEST_FIRST)
-    return best_matches(trades, policy).where(f"NOT {opening}").unionByName(openers)
+    matches = best_matches(trades, policy).where(f"NOT {is_opening(policy)}")
+    return matches.unionByName(opening_candidates(trades, policy))
+
+
+def opening_candidates(trades: DataFrame, policy: SamplingPolicy) -> DataFrame:
+    """Each new plan's earliest trade within each group, under the rule that picks such trades."""
+    in_new_plans = best_matches(trades.where("new_plan"), policy).where(is_opening(policy))
+    return best_per_group(in_new_plans, ["plan_id", *GATE_KEYS], _EARLIEST_FIRST)
 
 
 def queue_heads(trades: DataFrame, policy: SamplingPolicy, order: Sequence[str] = QUEUE_ORDER) -> DataFrame:

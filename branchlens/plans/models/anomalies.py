@@ -2,7 +2,7 @@
 
 A client's habits are the spread of their trade sizes and how often they show each trait. A trade is scored by
 how surprising it is, in nats, under the habits learned from the client's *other* trades, so that it cannot vouch
-for itself. Short histories lean on the habits of the rep's whole book.
+for itself. Its size weighs as much as all traits together. Short histories lean on the habits of the rep's whole book.
 """
 
 from __future__ import annotations
@@ -12,18 +12,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens import codes
-from branchlens.functions.sql import exprs, filled, first_that_applies, literal, one_of
-from branchlens.functions.trading import CHANNEL, IS_DIRECT, IS_REDEMPTION, IS_SWITCH
+from branchlens.functions.sql import exprs, first_that_applies, literal, one_of
+from branchlens.functions.trading import IS_DIRECT, IS_REDEMPTION, IS_SWITCH
 from branchlens.operators.joins import join_lookup, join_measured, join_summary
-from branchlens.operators.population import client_facts, new_plans, opening_trades, plan_facts
-from branchlens.operators.profiles import with_rep
-from branchlens.operators.ranking import top_per_group
-from branchlens.operators.rules import first_rule_met
+from branchlens.operators.ranking import OrderedGroups
+from branchlens.operators.rules import first_rule_met, meets_any
+from branchlens.operators.sampling import opening_candidates
 from branchlens.period import DEFAULT_AS_OF, Period
-from branchlens.plans.review import Policy
-from branchlens.policies import SamplingPolicy
+from branchlens.plans.review import Policy, TradeReview, stage_trades
 from branchlens.sources.scratch import stage
-from branchlens.sources.tables import DealerTables, Source, open_tables
+from branchlens.sources.tables import DealerTables, Source
 
 _TRAITS = {
     "channel": IS_DIRECT,
@@ -32,8 +30,9 @@ _TRAITS = {
     "fund_risk": one_of("risk_code", codes.HIGHER_RISK),
 }
 _MEASURES = {
-    "size": "log1p(abs(gross_amount))",
-    "square": "pow(log1p(abs(gross_amount)), 2)",
+    "sized": "int(gross_amount IS NOT NULL)",
+    "size": "coalesce(log1p(abs(gross_amount)), 0)",
+    "square": "coalesce(pow(log1p(abs(gross_amount)), 2), 0)",
     **{trait: f"IF({test}, 1D, 0D)" for trait, test in _TRAITS.items()},
 }
 
@@ -49,79 +48,71 @@ def trade_anomaly_ranking(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     policy: Policy = "current",
-    per_rep: int = 5,
+    reasons: bool = False,
 ) -> DataFrame:
-    """Rank each rep's most unusual trades among those of the period that no sampling rule would catch.
+    """Rank, per rep, every trade of the period that neither meets a sampling rule nor queues for the sample.
 
-    Habits are learned from twelve months of trades. ``usual_amount`` is the client's typical trade size, and
-    ``main_reason`` names what contributes most to ``anomaly_score``.
+    That includes the trades which no review covers. Habits are learned from twelve months of trades. With ``reasons``,
+    ``usual_amount`` is the client's typical trade size and ``main_reason`` names what adds most to the ``score``.
     """
-    tables, policy = open_tables(spark, source), SamplingPolicy.load(policy)
-    recent = tables["trades"].where(Period.rolling_year(as_of).contains("trade_date"))
-    funds = tables["fund_variants"].selectExpr("variant_id", "risk_code")
-    trades = join_lookup(recent.where(filled("client_id", "gross_amount")), funds, "variant_id", "left").selectExpr(
+    review = TradeReview.open(spark, source, as_of=as_of, policy=policy)
+    recent = review.tables["trades"].where(Period.rolling_year(as_of).contains("trade_date"))
+    funds = review.tables["fund_variants"].selectExpr("variant_id", "risk_code")
+    trades = join_lookup(recent, funds, "variant_id", "left").selectExpr(
         "*", *(f"{measure} AS this_{name}" for name, measure in _MEASURES.items())
     )
-    clients = stage(_client_habits(trades, tables, as_of), "client-habits")
-    unseen = _outside_the_rules(trades.join(clients, "client_id"), tables, policy, as_of)
-    scored = _with_surprise(join_measured(unseen, _rep_habits(clients), "book"))
-    ranked = top_per_group(scored, ["rep_code"], ["anomaly_score DESC", "trade_id"], per_rep, "anomaly_rank")
-    return ranked.selectExpr(
-        "rep_code",
-        "anomaly_rank",
-        "trade_id",
-        "branch_id",
-        "client_id",
-        "plan_id",
-        "trade_date",
-        "trade_code",
-        "gross_amount",
-        "round(expm1(usual_size), 2) AS usual_amount",
-        "anomaly_score",
-        "main_reason",
-    )
-
-
-def _client_habits(trades: DataFrame, tables: DealerTables, as_of: datetime) -> DataFrame:
-    """The sum of each measure over every known client's trades, with the client's rep and age."""
+    clients = stage(_client_habits(trades, review.tables), "client-habits")
+    unseen = trades.where(review.period.contains("trade_date")).join(_caught(review), "trade_id", "left_anti")
+    habits = join_measured(join_summary(unseen, clients, ["client_id"]), _rep_habits(clients), "book")
+    columns = ("trade_id", "client_id", "rep_code", "trade_code", "trade_date", "gross_amount", "score")
+    details = ("usual_amount", "main_reason") if reasons else ()
+    scored = stage(_with_surprise(habits).selectExpr(*columns, *details), "anomaly-scores")
+    return OrderedGroups(scored, ["rep_code"], ["score DESC", "trade_id"]).numbered("anomaly_rank")
+
+
+def _caught(review: TradeReview) -> DataFrame:
+    """The ids of the covered trades that meet a rule, approved or not, and of the sample's own opening trades."""
+    rules = review.policy.rules
+    contenders = stage_trades(review.population().where(meets_any(rules)))
+    openers = opening_candidates(review.approved(contenders.where("new_plan")), review.policy)
+    matched = contenders.where(f"{first_rule_met([rule for rule in rules if not rule.opens_plan])} IS NOT NULL")
+    return matched.selectExpr("trade_id").union(openers.selectExpr("trade_id"))
+
+
+def _client_habits(trades: DataFrame, tables: DealerTables) -> DataFrame:
+    """The sum of each measure over every client's trades, with their rep. Trades without a client count as one's."""
     sums = (f"sum(this_{name}) AS client_{name}" for name in _MEASURES)
-    clients = client_facts(tables["investors"], as_of)
-    habits = trades.groupBy("client_id").agg(*exprs("count(*) AS client_trades", *sums)).join(clients, "client_id")
-    # Clients without a known rep form one book together.
-    return with_rep(habits, tables["reps"], "left").selectExpr(*habits.columns, "trade_watch", "nvl(rep_id, 0) AS book")
+    habits = trades.groupBy("client_id").agg(*exprs("count(*) AS client_trades", *sums))
+    clients = habits.join(tables["investors"].selectExpr("client_id", "rep_code"), "client_id", "left")
+    # Clients without a rep form one book together.
+    return clients.selectExpr("*", "coalesce(rep_code, '') AS book")
 
 
 def _rep_habits(clients: DataFrame) -> DataFrame:
     """The mean of each measure over a rep's book, and how much trade sizes vary within its clients."""
-    means = (f"sum(client_{name}) / sum(client_trades) AS rep_{name}" for name in _MEASURES)
-    within = "sum(client_square - pow(client_size, 2) / client_trades) / greatest(sum(client_trades - 1), 1)"
-    return clients.groupBy("book").agg(*exprs(*means, f"{within} AS rep_within"))
-
-
-def _outside_the_rules(trades: DataFrame, tables: DealerTables, policy: SamplingPolicy, as_of: datetime) -> DataFrame:
-    """The period's trades that meet no rule and do not open a new plan."""
-    period = policy.period(as_of)
-    in_period = period.contains("trade_date")
-    plans = plan_facts(tables["plans"])
-    openers = opening_trades(tables["trades"].where(in_period)).join(new_plans(tables["plans"], period), "plan_id")
-    plans = plans.join(openers.selectExpr("plan_id", "trade_id AS opening_trade_id"), "plan_id", "left")
-    tested = join_summary(trades.where(in_period).selectExpr("*", f"{CHANNEL} AS channel"), plans, ["plan_id"], "left")
-    rule = first_rule_met([rule for rule in policy.rules if not rule.opens_plan])
-    return tested.where(f"{rule} IS NULL AND NOT trade_id <=> opening_trade_id")
+    traits = (f"sum(client_{name}) / sum(client_trades) AS rep_{name}" for name in _TRAITS)
+    sizes = (f"sum(client_{name}) / greatest(sum(client_sized), 1) AS rep_{name}" for name in ("size", "square"))
+    scatter = "sum(client_square - pow(client_size, 2) / greatest(client_sized, 1))"
+    within = f"{scatter} / greatest(sum(greatest(client_sized - 1, 0)), 1)"
+    return clients.groupBy("book").agg(*exprs(*traits, *sizes, f"{within} AS rep_within"))
 
 
 def _with_surprise(trades: DataFrame) -> DataFrame:
-    surprises = {"amount": "pow(this_size - usual_size, 2) / (2 * size_variance)"}
+    surprises = {"amount": "this_sized * pow(this_size - usual_size, 2) / (2 * size_variance)"}
     for trait in _TRAITS:
-        usual = f"(client_{trait} - this_{trait} + {_REP_WEIGHT} * rep_{trait}) / (others + {_REP_WEIGHT})"
-        surprises[trait] = f"-ln(greatest(1 - abs(this_{trait} - {usual}), {literal(_LEAST_CHANCE)}))"
+        usual = f"(client_{trait} - this_{trait} + {_REP_WEIGHT} * rep_{trait}) / (client_trades - 1 + {_REP_WEIGHT})"
+        chance = f"greatest(1 - abs(this_{trait} - {usual}), {literal(_LEAST_CHANCE)})"
+        surprises[trait] = f"-ln({chance}) / {len(_TRAITS)}"
     parts = [f"surprise_{reason}" for reason in surprises]
     largest = {reason.upper(): f"surprise_{reason} = greatest({', '.join(parts)})" for reason in surprises}
     return (
-        _with_usual_size(trades.selectExpr("*", "client_trades - 1 AS others"))
+        _with_usual_size(trades.selectExpr("*", "client_sized - this_sized AS others"))
         .selectExpr("*", *(f"{surprise} AS surprise_{reason}" for reason, surprise in surprises.items()))
         .selectExpr(
-            "*", f"round({' + '.join(parts)}, 4) AS anomaly_score", f"{first_that_applies(largest)} AS main_reason"
+            "*",
+            f"round({' + '.join(parts)}, 4) AS score",
+            "round(expm1(usual_size), 2) AS usual_amount",
+            f"{first_that_applies(largest)} AS main_reason",
         )
     )
 

@@ -73,14 +73,32 @@ def test_planted_oddities_rank_first_unless_a_rule_catches_them(spark, dealer):
         dealer.trade(wealthy, plan, gross_amount=9000.0 + step)
     splurge = dealer.trade(saver, plan, gross_amount=9000.0)
     withdrawal = dealer.trade(wealthy, plan, gross_amount=9000.0, trade_code=7111)
-    dealer.trade(saver, plan, gross_amount=10000.0)
-    dealer.trade(wealthy, dealer.plan(plan_setup=at("2026-03-03")), gross_amount=1.0)
+    caught = dealer.trade(saver, plan, gross_amount=10000.0)
+    new_plan = dealer.plan(plan_setup=at("2026-03-03"))
+    dealer.trade(wealthy, new_plan, versions=(), gross_amount=9000.0)
+    first_approved = dealer.trade(wealthy, new_plan, gross_amount=9000.0)
     dealer.trade(saver, plan, gross_amount=None)
-    stray = dealer.trade(dealer.client(branch, rep_code=None), plan_id=None, variant_id=None, gross_amount=-0.0)
-
-    ranked = records(models.trade_anomaly_ranking(spark, dealer.write(), per_rep=2))
-    assert {(row["rep_code"], row["anomaly_rank"], row["trade_id"], row["main_reason"]) for row in ranked} == {
-        (rep["rep_code"], 1, splurge["trade_id"], "AMOUNT"),
-        (rep["rep_code"], 2, withdrawal["trade_id"], "REDEMPTION"),
-        (None, 1, stray["trade_id"], "AMOUNT"),
-    }
+    dealer.trade(saver, plan, client_id=None, gross_amount=None)
+    dealer.trade(dealer.client(branch, rep_code=None), plan_id=None, variant_id=None, gross_amount=50_000.0)
+
+    ranked = by("trade_id", models.trade_anomaly_ranking(spark, dealer.write(), reasons=True))
+    assert ranked.keys() == {row["trade_id"] for row in dealer.tables["trades"] if row not in (caught, first_approved)}
+    places = {(row["rep_code"], row["anomaly_rank"]): (key, row["main_reason"]) for key, row in ranked.items()}
+    assert places[rep["rep_code"], 1] == (splurge["trade_id"], "AMOUNT")
+    assert places[rep["rep_code"], 2] == (withdrawal["trade_id"], "REDEMPTION")
+    assert places.keys() == {(None, 1), (None, 2), *((rep["rep_code"], rank) for rank in range(1, 85))}
+    assert np.isfinite([row["score"] for row in ranked.values()]).all()
+
+
+def test_every_uncaught_trade_is_ranked_and_outsized_ones_score_higher(spark, sample_tables):
+    ranked, tables = models.trade_anomaly_ranking(spark, sample_tables).toArrow().to_pandas(), duck(sample_tables)
+    caught = " UNION ".join(f"SELECT trade_id FROM ({statement(job)})" for job in ("rule_matches", "eligible_population"))
+    uncaught = tables.sql(f"SELECT trade_id FROM ({statement('trades_of_year')}) EXCEPT ({caught})").df()
+    assert sorted(ranked.trade_id) == sorted(uncaught.trade_id)
+
+    usual = tables.sql("""
+        SELECT client_id, median(abs(gross_amount)) AS usual FROM trades WHERE trade_date < '2026-10-01'
+        GROUP BY client_id HAVING count(gross_amount) >= 10 AND usual > 0 AND client_id IS NOT NULL""").df()
+    sized = ranked.merge(usual).assign(times=lambda rows: rows.gross_amount.abs() / rows.usual)
+    compared = sized[(sized.times >= 10) | sized.times.between(0.5, 2)]
+    assert area_under_roc(compared.score, compared.times >= 10) >= 0.85
