@@ -45,9 +45,11 @@ _JOB_OPTIONS = {
     "months": {"type": int, "help": "recent months to score instead of learning from"},
     "output": {"help": "folder for the job's saved tables; without it they last only for this run"},
     "override": {"help": "N to review whole groups, Y to review each branch alone"},
-    "per_rep": {"type": int, "help": "trades to list for each rep"},
+    "percent_encoded": {"action": "store_true", "help": "text in the extracts has %%25, %%5C, %%0A and %%0D"},
     "percents": {"type": int, "nargs": "+", "help": "thresholds as percentages of the policy's"},
     "policy": {"help": "name of a built-in policy or path of a TOML file"},
+    "policy_tables": {"help": "folder of the tables of rules, code lists, quotas and settings"},
+    "reasons": {"action": "store_true", "help": "add each trade's usual amount and main reason"},
     "requests": {"help": "CSV files with the columns branch_code and override_flag"},
     "rerun": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE"},
     "sample_type": {"help": "the sample type whose thresholds are scaled"},
@@ -65,7 +67,8 @@ def _keywords(job: Callable) -> dict[str, bool]:
             keywords[name] = parameter.default is parameter.empty
         elif parameter.kind is parameter.VAR_KEYWORD:
             keywords |= dict.fromkeys(Request.__annotations__, False)
-    return keywords
+    # Left out, the as-of time would silently be that of a past review cycle.
+    return {name: required or name == "as_of" for name, required in keywords.items()}
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -78,8 +81,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _read_saved(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Show or export a table that a job has saved, with all its columns."""
-    return SavedTable(spark, arguments.table, version=arguments.version).read(arguments.parts)
+    """Show or export a table that a job has saved, with all its columns and in its order."""
+    return SavedTable(spark, arguments.table, version=arguments.version).read_in_order(arguments.parts)
 
 
 def build_parser() -> argparse.ArgumentParser:

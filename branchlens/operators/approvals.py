@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from branchlens import codes
-from branchlens.functions.sql import exprs
+from branchlens.functions.sql import exprs, first_that_applies
 from branchlens.functions.trading import order_source
 from branchlens.operators.joins import join_lookup, join_summary
 from branchlens.sources.tables import DealerTables
@@ -15,6 +15,8 @@ BRANCH_MANAGER, HEAD_OFFICE, NO_MATCH = "BRANCH_MANAGER", "HEAD_OFFICE", "NO_MAT
 GRANTED_REPS = f"collect_set(coalesce(rep_id, {codes.ALL_REPS})) AS granted_reps"
 _NAMES_REP = "array_contains(granted_reps, rep_id)"
 COVERS_REP = f"({_NAMES_REP} OR array_contains(granted_reps, {codes.ALL_REPS}))"
+_GRANTED_REP = f"IF({_NAMES_REP}, rep_id, {codes.ALL_REPS})"
+_APPROVER = ["approver_branch_code", "tier1_user_id"]
 
 
 def usable_grants(grants: DataFrame, users: DataFrame) -> DataFrame:
@@ -34,13 +36,28 @@ def approver_authority(tables: DealerTables) -> DataFrame:
     return approvers.agg(*exprs(GRANTED_REPS))
 
 
-def branch_approved(trades: DataFrame, orders: DataFrame, authority: DataFrame) -> DataFrame:
+def branch_approved(trades: DataFrame, orders: DataFrame, authority: DataFrame, rep_specific: bool = True) -> DataFrame:
     """Keep the trades whose order, as their group sees it, had a first-tier review by someone with authority.
 
-    The grant must be at the order's own branch and cover the trade's rep. The decision is not tested: a
-    rejected order that was traded all the same is as much worth a look as an accepted one.
+    The grant must be at the order's own branch and, if grants are ``rep_specific``, cover the trade's rep. The decision
+    is not tested: a rejected order that was traded all the same is as much worth a look as an accepted one.
     """
-    reviewed = orders.where("tier1_primary = 1 AND tier1_user_id IS NOT NULL").selectExpr(
+    return (
+        join_lookup(reviewed_trades(trades, orders.where("tier1_primary = 1")), authority, _APPROVER)
+        .where(_entitled(rep_specific))
+        .selectExpr(
+            "*",
+            "approver_name AS reviewer_name",
+            "tier1_user_id AS approver_user_id",
+            f"{_GRANTED_REP} AS approver_rep_id",
+            f"'{BRANCH_MANAGER}' AS approval_label",
+        )
+    )
+
+
+def reviewed_trades(trades: DataFrame, orders: DataFrame) -> DataFrame:
+    """Keep the trades whose order, as their group sees it, had a first-tier review by anyone, and add that review."""
+    reviewed = orders.where("tier1_user_id IS NOT NULL").selectExpr(
         "order_id",
         "group_code",
         f"{order_source()} AS order_source",
@@ -52,20 +69,36 @@ def branch_approved(trades: DataFrame, orders: DataFrame, authority: DataFrame)
         "order_entry_date",
         "branch_code AS approver_branch_code",
         "tier1_user_id",
+        "tier1_primary",
         "tier1_action",
         "tier1_date",
         "tier2_action",
         "tier2_date",
     )
-    ordered = join_summary(trades.where("order_id IS NOT NULL"), reviewed, ["order_id", "group_code"])
-    return (
-        join_lookup(ordered, authority, ["approver_branch_code", "tier1_user_id"])
-        .where(COVERS_REP)
-        .selectExpr(
-            "*",
-            "approver_name AS reviewer_name",
-            "tier1_user_id AS approver_user_id",
-            f"IF({_NAMES_REP}, rep_id, {codes.ALL_REPS}) AS approver_rep_id",
-            f"'{BRANCH_MANAGER}' AS approval_label",
-        )
+    return join_summary(trades.where("order_id IS NOT NULL"), reviewed, ["order_id", "group_code"])
+
+
+def with_approval_labels(reviewed: DataFrame, tables: DealerTables, rep_specific: bool = True) -> DataFrame:
+    """Add who reviewed each trade: the branch, head office or nobody entitled.
+
+    ``any_rep_label`` is what ``approval_label`` would be if every grant covered all reps.
+    """
+
+    def label(entitled: str) -> str:
+        outcomes = {BRANCH_MANAGER: entitled, HEAD_OFFICE: f"home_branch_id = {codes.HEAD_OFFICE}"}
+        return first_that_applies(outcomes, otherwise=NO_MATCH)
+
+    reviewers = tables["staff_users"].selectExpr(
+        "user_id AS tier1_user_id", "user_name AS reviewer_name", "branch_id AS home_branch_id"
     )
+    rows = join_lookup(reviewed, reviewers, "tier1_user_id", "left")
+    return join_lookup(rows, approver_authority(tables), _APPROVER, "left").selectExpr(
+        "*",
+        f"IF({_entitled(rep_specific)}, {_GRANTED_REP}, NULL) AS approver_rep_id",
+        f"{label(_entitled(rep_specific))} AS approval_label",
+        f"{label(_entitled(rep_specific=False))} AS any_rep_label",
+    )
+
+
+def _entitled(rep_specific: bool) -> str:
+    return f"tier1_primary = 1 AND {COVERS_REP if rep_specific else 'granted_reps IS NOT NULL'}"

@@ -12,9 +12,11 @@ from branchlens.functions.sql import all_of, exprs, first_that_applies, literal,
 from branchlens.functions.values import day_of, has_text
 from branchlens.operators.joins import join_lookup, join_measured
 from branchlens.operators.ranking import OrderedGroups, top_per_group
+from branchlens.operators.scope import Scope
 from branchlens.period import Period
 from branchlens.policies import KycPolicy
 from branchlens.sources.scratch import stage
+from branchlens.sources.tables import DealerTables
 
 # One logged event that touches two clients, plans or accounts counts as two.
 EVENT_KEYS = ("event_id", "client_id", "plan_id", "account_id")
@@ -69,6 +71,13 @@ def audited_clients(investors: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def events_and_clients(tables: DealerTables, scope: Scope, period: Period) -> tuple[DataFrame, DataFrame]:
+    """The period's events and the scope's clients, to be joined. Audit rows are narrowed before they are grouped."""
+    clients = scope.restrict(audited_clients(tables["investors"], period.end))
+    log = scope.narrow(tables, clients, audit_log="client_id")["audit_log"]
+    return change_events(eligible_changes(log, period)), clients
+
+
 def with_rep_by_id(rows: DataFrame, reps: DataFrame) -> DataFrame:
     """Add the rep's code and name where known. KYC reports go by the client's ``rep_id``, trade reports by code."""
     return join_lookup(rows, reps.selectExpr("rep_id", "rep_code", f"{people.REP_NAME} AS rep_name"), "rep_id", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from branchlens.operators.joins import sifted
 from branchlens.operators.ranking import best_per_group
 from branchlens.operators.scope import Scope
 from branchlens.period import Period
@@ -24,8 +25,12 @@ def entered_in(reviews: DataFrame, period: Period) -> DataFrame:
 
 
 def standing_orders_in_scope(reviews: DataFrame, scope: Scope, period: Period) -> DataFrame:
-    """Pick first, filter afterwards: an order whose top version lies outside the review is left out."""
-    return scope.restrict_by_code(entered_in(standing_orders(reviews), period))
+    """Pick first, filter afterwards: an order whose top version lies outside the review is left out.
+
+    Only an order with some version inside the review can be kept, so the history of the others is never ranked.
+    """
+    relevant = sifted(reviews, scope.restrict_by_code(entered_in(reviews, period)), ["order_id"])
+    return scope.restrict_by_code(entered_in(standing_orders(relevant), period))
 
 
 def top_versions_in_scope(reviews: DataFrame, scope: Scope, period: Period) -> DataFrame:

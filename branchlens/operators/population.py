@@ -57,10 +57,11 @@ def reportable_trades(tables: DealerTables, scope: Scope, period: Period, policy
     Plans and clients come last, since at scale they call for a shuffle of whatever trades are still there. Names
     and profiles are left for the few trades that end up in a sample.
     """
+    trades = scope.restrict(booked_in_period(tables["trades"], period, policy.date_basis))
+    tables = scope.narrow(tables, trades, investors="client_id", plans="plan_id")
     labels, investors, reps = tables["code_labels"], tables["investors"], tables["reps"]
     admitted_funds = "fund_type IS NOT NULL" if policy.admit_cash_in_new_plans else f"NOT {IS_CASH}"
     funds = rated_funds(tables["fund_variants"].where(admitted_funds), labels)
-    trades = scope.restrict(booked_in_period(tables["trades"], period, policy.date_basis))
     trades = with_label(trades, labels, "TRADE", how="left_semi")
     trades = join_lookup(trades, funds.selectExpr("variant_id", "risk_code", f"{IS_CASH} AS cash"), "variant_id")
 

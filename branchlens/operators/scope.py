@@ -7,14 +7,15 @@ branch group or every one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import exprs, first_that_applies, inline_table, mapped, one_of
 from branchlens.functions.values import as_code, blank_as_null
-from branchlens.operators.joins import join_lookup
+from branchlens.operators.joins import join_lookup, sifted
+from branchlens.sources.tables import DealerTables
 
 Branches = str | Sequence[str] | None
 
@@ -114,13 +115,17 @@ def validate_requests(requests: DataFrame, branches: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scope:
-    """The branches of one review. The groups and their members are also listed when only some were requested."""
+    """The branches of one review.
+
+    When only some were ``requested``, it maps each code to its group, and the groups and their members are listed.
+    """
 
     members: DataFrame
     override: str
     groups: tuple[str, ...] | None = None
     branch_ids: tuple[int, ...] | None = None
     branch_codes: tuple[str, ...] | None = None
+    requested: Mapping[str, str] | None = None
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``branch_id`` is covered, and add ``group_code`` and ``branch_code``."""
@@ -131,8 +136,19 @@ class Scope:
 
     def restrict_by_code(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``branch_code`` is covered, and add ``group_code``."""
+        if self.branch_codes is not None:
+            rows = rows.where(one_of("branch_code", self.branch_codes))
         return join_lookup(rows, self.members.selectExpr("branch_code", "group_code"), "branch_code")
 
+    def narrow(self, tables: DealerTables, covered: DataFrame, **keys: str) -> DealerTables:
+        """The tables with each ``table=key`` cut down to what the ``covered`` rows point to, before any shuffle.
+
+        That makes a review of one branch cost one branch. A review of all of them has nothing to gain from it.
+        """
+        if self.groups is None:
+            return tables
+        return tables.replacing(**{name: sifted(tables[name], covered, [key]) for name, key in keys.items()})
+
 
 def resolve_scope(branches: DataFrame, requested: Branches = None, override: str = "N") -> Scope:
     """The scope of the requested branch codes, or of all branches; raises ``RequestError`` on a bad request.
@@ -142,9 +158,8 @@ def resolve_scope(branches: DataFrame, requested: Branches = None, override: str
     flag = str(override).strip(" ").upper()
     if flag not in ("Y", "N"):
         raise RequestError(BAD_OVERRIDE, override)
-    members = individual_scope(branches) if flag == "Y" else group_scope(branches)
     if requested is None:
-        return Scope(members, flag)
+        return Scope(individual_scope(branches) if flag == "Y" else group_scope(branches), flag)
 
     rows = [(code, flag) for code in ([requested] if isinstance(requested, str) else requested)]
     if not rows:
@@ -154,7 +169,12 @@ def resolve_scope(branches: DataFrame, requested: Branches = None, override: str
     for verdict in verdicts:
         if verdict.error_code:
             raise RequestError(verdict.error_code, verdict.branch_code)
-    groups = tuple(sorted({verdict.root_code for verdict in verdicts}))
-    members = members.where(one_of("group_code", groups))
-    branch_ids, branch_codes = zip(*sorted(members.selectExpr("branch_id", "branch_code").collect()), strict=True)
-    return Scope(members, flag, groups, branch_ids, branch_codes)
+    return scope_of_valid(branches, {verdict.branch_code: verdict.root_code for verdict in verdicts}, flag)
+
+
+def scope_of_valid(branches: DataFrame, roots: Mapping[str, str], override: str) -> Scope:
+    """The scope of requests that have been validated, given the root of each requested code."""
+    groups = tuple(sorted(set(roots.values())))
+    members = resolve_scope(branches, None, override).members.where(one_of("group_code", groups))
+    codes_by_id = dict(sorted(members.selectExpr("branch_id", "branch_code").collect()))
+    return Scope(members, override, groups, tuple(codes_by_id), tuple(codes_by_id.values()), roots)

@@ -1,6 +1,11 @@
 """Checks of the source data for faults that would silently change a review."""
 
-from branchlens.plans.quality.approvals import approval_exceptions, approval_source, approver_coverage_gaps
+from branchlens.plans.quality.approvals import (
+    approval_exceptions,
+    approval_source,
+    approver_coverage_gaps,
+    kyc_change_authority,
+)
 from branchlens.plans.quality.integrity import branch_hierarchy_audit, duplicate_trades, source_integrity_audit
 from branchlens.plans.quality.orders import (
     order_key_audit,
@@ -17,6 +22,7 @@ __all__ = [
     "audit_trail_gaps",
     "branch_hierarchy_audit",
     "duplicate_trades",
+    "kyc_change_authority",
     "order_key_audit",
     "order_trade_reconciliation",
     "order_type_agreement",

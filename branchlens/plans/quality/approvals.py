@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from branchlens import codes
 from branchlens.functions.sql import exprs, first_that_applies
 from branchlens.functions.values import day_of
-from branchlens.operators import approvals
+from branchlens.operators import approvals, kyc
 from branchlens.operators.joins import join_lookup, join_summary
 from branchlens.operators.orders import standing_orders
 from branchlens.operators.population import trades_of_year
 from branchlens.operators.profiles import client_reps
-from branchlens.period import DEFAULT_AS_OF
+from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.sources.tables import Source, open_tables
 
 _EXCEPTIONS = {
@@ -34,24 +34,46 @@ def approval_source(spark: SparkSession, source: Source, *, as_of: datetime = DE
         .where("tier1_user_id IS NOT NULL")
         .selectExpr("order_id", "branch_code AS approver_branch_code", "tier1_user_id", "tier1_primary")
     )
-    homes = tables["staff_users"].selectExpr("user_id AS tier1_user_id", "branch_id AS home_branch_id")
     rows = join_lookup(join_summary(trades, orders, ["order_id"]), client_reps(tables), "client_id", "left")
-    rows = join_lookup(rows, homes, "tier1_user_id", "left")
-    rows = join_lookup(rows, approvals.approver_authority(tables), ["approver_branch_code", "tier1_user_id"], "left")
-    label = first_that_applies(
+    return approvals.with_approval_labels(rows, tables).selectExpr(
+        "trade_id", "order_id", "approver_branch_code AS order_branch_code", "rep_id", "tier1_user_id", "approval_label"
+    )
+
+
+def kyc_change_authority(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Show for each user behind each KYC change of the year whether they had authority over the client's rep.
+
+    The rule is that for orders: a first-tier grant at the client's own branch, for their rep or for all reps.
+    """
+    tables = open_tables(spark, source)
+    edits = (
+        kyc.eligible_changes(tables["audit_log"], Period.year_to_date(as_of))
+        .groupBy(*kyc.EVENT_KEYS, "user_id")
+        .agg(*exprs("min(changed_at) AS edited_at"))
+        .selectExpr("*", f"min(edited_at) OVER (PARTITION BY {', '.join(kyc.EVENT_KEYS)}) AS event_time")
+    )
+    rows = join_lookup(edits, kyc.audited_clients(tables["investors"], as_of), "client_id")
+    users = tables["staff_users"].selectExpr("user_id", "user_name", "branch_id AS home_branch_id")
+    rows = join_lookup(kyc.with_change_type(rows, tables["plans"]), users, "user_id", "left")
+    grants = approvals.usable_grants(tables["approver_grants"], tables["staff_users"]).groupBy("branch_id", "user_id")
+    authority = first_that_applies(
         {
+            "NO_USER": "user_id IS NULL",
             approvals.HEAD_OFFICE: f"home_branch_id = {codes.HEAD_OFFICE}",
-            approvals.BRANCH_MANAGER: f"tier1_primary = 1 AND {approvals.COVERS_REP}",
+            approvals.BRANCH_MANAGER: approvals.COVERS_REP,
         },
         otherwise=approvals.NO_MATCH,
     )
-    return rows.selectExpr(
-        "trade_id",
-        "order_id",
-        "approver_branch_code AS order_branch_code",
+    return join_lookup(rows, grants.agg(*exprs(approvals.GRANTED_REPS)), ["branch_id", "user_id"], "left").selectExpr(
+        *kyc.EVENT_KEYS,
+        "user_id",
+        "user_name",
+        "branch_id",
         "rep_id",
-        "tier1_user_id",
-        f"{label} AS approval_label",
+        "event_time",
+        "change_type",
+        f"{authority} AS authority",
+        "(home_branch_id = branch_id) IS TRUE AS own_branch",
     )
 
 

@@ -26,6 +26,7 @@ def build_blotter(tables: DealerTables, scope: Scope, period: Period) -> DataFra
     listed = booked_in_period(tables["trades"], period).where(one_of("trade_code", LISTED_CODES))
     funds = tables["fund_variants"].where(f"NOT {IS_CASH}")
     trades = join_lookup(scope.restrict(listed), funds, "variant_id", "left_semi")
+    tables = scope.narrow(tables, trades, investors="client_id", plans="plan_id")
     users = tables["staff_users"].selectExpr("user_id AS entry_user_id", "user_name")
     report = join_lookup(describe_trades(trades, tables, period.end), users, "entry_user_id", "left")
     return BLOTTER.arrange(report.selectExpr("*", f"{ENTRY_USER} AS entry_user"))

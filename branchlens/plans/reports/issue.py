@@ -24,13 +24,12 @@ def issue_report(
 ) -> DataFrame:
     """Write ``<output>/<name>`` with one folder per group or branch, and read the scope's rows back from it.
 
-    A rerun replaces what was saved for the requested groups and leaves the other groups' reports alone.
+    A rerun replaces what was saved for the requested groups and leaves the other groups' reports alone, each with
+    the period, policy and requested codes that ``SavedTable.notes_of`` gives for it.
     """
     spark = report.sparkSession
     split = BY_GROUP if "group_code" in report.columns else BY_BRANCH
     parts = scope.groups if split is BY_GROUP else scope.branch_codes
     table = SavedTable(spark, f"{output_folder(spark, output)}/{name}", split, order)
-    table.replace(
-        report, parts, period_from=period.start, period_to=period.end, override=scope.override, requested=parts, **notes
-    )
-    return table.read(parts)
+    notes |= {"period_from": period.start, "period_to": period.end}
+    return table.replace(report, parts, override=scope.override, requested=scope.requested, **notes).read(parts)

@@ -39,7 +39,7 @@ def review_pack_export(
     """Save all five reports with a folder per branch group, and return the manifest of what was read back.
 
     A report becomes visible only when it is whole, and the manifest only after all five. A restart with the same
-    parameters and output folder skips the finished reports.
+    parameters and output folder skips the finished reports of an unfinished pack. A finished pack is made afresh.
     """
     review, kyc_policy = TradeReview.open(spark, source, branches, override, as_of, policy), KycPolicy.load(kyc_policy)
     folder, recipes = f"{output_folder(spark, output)}/review_pack", _recipes(review, kyc_policy)
@@ -54,13 +54,16 @@ def review_pack_export(
         }
     )
 
+    manifests = SavedTable(spark, f"{folder}/manifest")
+    edition = {"pack": parameters, "edition": manifests.version + 1}
+
     def export(report: str) -> DataFrame:
         build, order = recipes[report]
         table = SavedTable(spark, f"{folder}/{report}", BY_GROUP, order)
-        if table.notes.get("pack") != parameters:
+        if table.notes != edition:
             rows = build()
             grouped = rows if "group_code" in rows.columns else review.scope.restrict_by_code(rows)
-            table.replace(grouped, pack=parameters)
+            table.replace(grouped, **edition)
         return _manifest_entries(report, table, review.scope)
 
     manifest = union_all(*run_side_by_side(spark, export, recipes)).selectExpr(
@@ -69,8 +72,7 @@ def review_pack_export(
         f"{literal(review.period.end)} AS period_to",
         f"{literal(parameters)} AS parameters",
     )
-    saved = SavedTable(spark, f"{folder}/manifest").replace(manifest, pack=parameters)
-    return saved.read().selectExpr("group_code", "report", "row_count", "location")
+    return manifests.replace(manifest, **edition).read().selectExpr("group_code", "report", "row_count", "location")
 
 
 def _manifest_entries(report: str, table: SavedTable, scope: Scope) -> DataFrame:

@@ -1,16 +1,26 @@
-"""Screening of a batch of review requests."""
+"""Screening and serving a batch of review requests."""
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.operators.scope import validate_requests
+from branchlens.functions.sql import literal
+from branchlens.operators.joins import join_lookup, union_all
+from branchlens.operators.scope import branch_heading, scope_of_valid, validate_requests
+from branchlens.plans.parallel import run_side_by_side
+from branchlens.plans.reports.trade_samples import ORDER, build_trade_sample
+from branchlens.plans.review import Policy, TradeReview
+from branchlens.policies import SamplingPolicy
 from branchlens.sources.saved import SavedTable, Split
-from branchlens.sources.scratch import output_folder
+from branchlens.sources.scratch import output_folder, stage
 from branchlens.sources.tables import Source, open_tables
 
 _REQUEST_SCHEMA = "branch_code string, override_flag string"
 _BY_VERDICT = Split("verdict", "IF(error_code IS NULL, 'accepted', 'rejected')")
+_BY_REQUEST = Split("request", "concat(requested_code, '-', override)")
 
 
 def check_review_requests(
@@ -21,7 +31,66 @@ def check_review_requests(
     ``requests`` has the columns ``branch_code`` and ``override_flag``, or is the path of CSV files with that
     header. One bad request does not hold up the others. Accepted and rejected ones are saved apart.
     """
-    if isinstance(requests, str):
-        requests = spark.read.csv(requests, _REQUEST_SCHEMA, header=True, enforceSchema=False)
-    verdicts = validate_requests(requests, open_tables(spark, source)["branches"])
+    verdicts = validate_requests(_as_table(spark, requests), open_tables(spark, source)["branches"])
     return SavedTable(spark, f"{output_folder(spark, output)}/review_requests", _BY_VERDICT).replace(verdicts).read()
+
+
+def serve_review_requests(
+    spark: SparkSession,
+    source: Source,
+    *,
+    requests: DataFrame | str,
+    as_of: datetime,
+    policy: Policy = "current",
+    output: str | None = None,
+) -> DataFrame:
+    """Give each valid review request its own trade sample, under the branch that it asked for.
+
+    ``requests`` is as for ``check_review_requests``. However much they overlap, one draw serves all groups and one all
+    single branches. The full report is saved per request, as part ``<code>-<N or Y>``, and a rerun replaces only its
+    own requests. One that is rejected or draws nothing is returned as one row without a trade.
+    """
+    tables, policy = open_tables(spark, source), SamplingPolicy.load(policy)
+    period, branches = policy.period(as_of), tables["branches"]
+    verdicts = validate_requests(_as_table(spark, requests), branches).selectExpr(
+        "branch_code AS requested_code",
+        "override_flag",
+        "error_code",
+        "root_code AS group_code",
+        "upper(trim(override_flag)) AS override",
+    )
+    heading = branch_heading(branches, "requested")
+    verdicts = stage(join_lookup(verdicts.distinct(), heading, "requested_code", "left"), "requests")
+    valid = verdicts.where("error_code IS NULL").drop("override_flag", "error_code").distinct()
+    # A branch can be validly requested in two ways, which bounds this list.
+    served = valid.selectExpr("requested_code", "override", "group_code").collect()
+
+    def sample(override: str) -> DataFrame:
+        scope = scope_of_valid(branches, {code: root for code, flag, root in served if flag == override}, override)
+        rows = build_trade_sample(TradeReview(tables, scope, period, policy))
+        grouped = rows if "group_code" in rows.columns else scope.restrict_by_code(rows)
+        return grouped.selectExpr("*", f"{literal(override)} AS override")
+
+    reports = join_lookup(union_all(*run_side_by_side(spark, sample, ("N", "Y"))), valid, ["group_code", "override"])
+    table = SavedTable(spark, f"{output_folder(spark, output)}/requested_samples", _BY_REQUEST, ORDER)
+    parts = [f"{code}-{override}" for code, override, _ in served]
+    table.replace(reports, parts, period_from=period.start, period_to=period.end, policy=asdict(policy))
+
+    pick = ("branch_code", "sample_type", "trade_id", "rep_code", "rule_id", "sample_sequence")
+    picks = table.read(parts).selectExpr("requested_code", "override", *pick)
+    return verdicts.join(picks, ["requested_code", "override"], "left").selectExpr(
+        "requested_code",
+        "override_flag",
+        "error_code",
+        *heading.columns[1:],
+        "group_code",
+        f"{literal(period.start)} AS period_from",
+        f"{literal(period.end)} AS period_to",
+        *pick,
+    )
+
+
+def _as_table(spark: SparkSession, requests: DataFrame | str) -> DataFrame:
+    if isinstance(requests, str):
+        return spark.read.csv(requests, _REQUEST_SCHEMA, header=True, enforceSchema=False)
+    return requests

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import datetime
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import literal
+from branchlens.operators.approvals import reviewed_trades, with_approval_labels
 from branchlens.operators.joins import join_lookup, narrowed_to
 from branchlens.operators.profiles import describe_trades
-from branchlens.operators.rules import rule_attribute
+from branchlens.operators.rules import meets_any, rule_attribute
 from branchlens.operators.scope import Branches, branch_heading
 from branchlens.period import DEFAULT_AS_OF
 from branchlens.plans.reports import layouts
 from branchlens.plans.reports.issue import issue_report
-from branchlens.plans.review import Policy, TradeReview
+from branchlens.plans.review import Policy, Request, TradeReview
 from branchlens.sources.schemas import TABLES
 from branchlens.sources.scratch import stage
 from branchlens.sources.tables import Source
@@ -61,15 +63,7 @@ def trade_sample(
     trades. The full report is saved per branch group and its main columns are returned.
     """
     review = TradeReview.open(spark, source, branches, override, as_of, policy)
-    saved = issue_report(
-        build_trade_sample(review),
-        _report_name(review),
-        output,
-        review.scope,
-        review.period,
-        ORDER,
-        policy=asdict(review.policy),
-    )
+    saved = issue_sample(build_trade_sample(review), "trade_sample", output, review)
     return layouts.SAMPLES[review.policy.layout].abridge(saved)
 
 
@@ -113,8 +107,43 @@ def trade_sample_flat(
     return trade_sample(spark, source, branches=branches, override="Y", as_of=as_of, policy=policy, output=output)
 
 
-def _report_name(review: TradeReview) -> str:
-    """Each layout and kind of scope has a table of its own, so that one never replaces another."""
-    layout = review.policy.layout
-    name = "trade_sample" if layout == "current" else f"trade_sample_{layout}"
-    return f"{name}_individual" if review.scope.override == "Y" and layout != "flat" else name
+def approval_source_sample(
+    spark: SparkSession, source: Source, *, output: str | None = None, **request: Unpack[Request]
+) -> DataFrame:
+    """Sample from all reviewed trades, showing whether the branch, head office or nobody entitled approved each pick.
+
+    All trades share the gates and quotas whoever reviewed them, so only the picks need labels.
+    """
+    review = TradeReview.open(spark, source, **request)
+    reviewed = reviewed_trades(review.population().where(meets_any(review.policy.rules)), review.orders())
+    sample = with_approval_labels(review.picks(reviewed), review.tables, review.policy.rep_specific_grants).selectExpr(
+        "group_code",
+        "branch_code",
+        "sample_type",
+        "trade_id",
+        "order_id",
+        "client_id",
+        "rep_code",
+        "gross_amount",
+        "rule_id",
+        "sample_sequence",
+        "approver_branch_code AS order_branch_code",
+        "tier1_user_id",
+        "reviewer_name",
+        "approver_rep_id",
+        "approval_label",
+        "any_rep_label",
+    )
+    return issue_sample(sample, "approval_source_sample", output, review)
+
+
+def issue_sample(rows: DataFrame, name: str, output: str | None, review: TradeReview) -> DataFrame:
+    """Save a review's picks or queues in order, with its policy, and read them back.
+
+    Each layout and kind of scope has a table of its own, so that they never mix. The usual ones go without a suffix.
+    """
+    layout, override = review.policy.layout, review.scope.override
+    name += "" if layout == "current" else f"_{layout}"
+    if override != ("Y" if layout == "flat" else "N"):
+        name += "_individual" if override == "Y" else "_group"
+    return issue_report(rows, name, output, review.scope, review.period, ORDER, policy=asdict(review.policy))

@@ -113,7 +113,7 @@ class TradeReview:
         trades = self.population() if population is None else population
         if self.policy.approval == "none":
             return trades
-        return branch_approved(trades, self.orders(), approver_authority(self.tables))
+        return branch_approved(trades, self.orders(), approver_authority(self.tables), self.policy.rep_specific_grants)
 
     def contenders(self) -> DataFrame:
         """The approved trades that meet some rule. The others are spared the join to their order."""

@@ -1,18 +1,4 @@
--- uses: review_populations, standing_orders, usable_grants
-WITH versions AS (
-    SELECT 'current' AS policy, * FROM clean_order_reviews
-    UNION ALL
-    SELECT 'approved', * FROM standing_orders
-), picked AS (
-    SELECT s.run, s.group_code, s.branch_id, v.*
-    FROM versions v
-    JOIN review_scopes s ON s.policy = v.policy AND s.branch_code = v.branch_code
-    WHERE v.order_entry_date >= s.period_from AND v.order_entry_date < s.period_to
-    QUALIFY row_number() OVER (
-        PARTITION BY s.run, s.group_code, v.order_id
-        ORDER BY v.archived DESC, v.snapshot_id DESC, v.order_entry_date DESC, v.review_id DESC
-    ) = 1
-)
+-- uses: review_populations, review_orders, usable_grants
 SELECT
     t.run, t.trade_id, t.group_code, t.rep_code, if(o.archived, 'ARCHIVE', 'SNAPSHOT') AS order_source,
     o.review_id, o.order_id, o.order_trade_date, o.order_amount, o.snapshot_id, o.order_type, o.order_entry_date,
@@ -21,7 +7,7 @@ SELECT
     coalesce(max(g.rep_id) FILTER (g.rep_id = t.rep_id), 0) AS approver_rep_id, 'BRANCH_MANAGER' AS approval_label,
     o.tier1_action, o.tier1_date, o.tier2_action, o.tier2_date
 FROM review_populations t
-JOIN picked o ON o.run = t.run AND o.group_code = t.group_code AND o.order_id = t.order_id
+JOIN review_orders o ON o.run = t.run AND o.group_code = t.group_code AND o.order_id = t.order_id
 JOIN usable_grants g ON g.branch_id = o.branch_id AND g.user_id = o.tier1_user_id
 WHERE o.tier1_primary = 1 AND coalesce(g.rep_id, 0) IN (0, t.rep_id)
 GROUP BY ALL

@@ -50,10 +50,9 @@ def kyc_gate_report(
     """Show each covered branch's KYC events per cohort, and whether they are enough for it to be sampled."""
     tables = open_tables(spark, source)
     scope = resolve_scope(tables["branches"], branches, override)
-    clients = scope.restrict(kyc.audited_clients(tables["investors"], as_of))
+    events, clients = kyc.events_and_clients(tables, scope, Period.year_to_date(as_of))
     counts = (
-        kyc.change_events(_changes_of_year(tables, as_of))
-        .groupBy("client_id")
+        events.groupBy("client_id")
         .agg(*exprs("count(*) AS events"))
         .join(clients, "client_id")
         .groupBy("branch_id")
@@ -82,8 +81,8 @@ def kyc_eligible_population(
     The events flagged ``selected`` are exactly those of the KYC change sample.
     """
     tables = open_tables(spark, source)
-    clients = kyc.audited_clients(tables["investors"], as_of)
-    clients = resolve_scope(tables["branches"], branches, override).restrict(clients)
-    events = kyc.change_events(_changes_of_year(tables, as_of)).join(clients, "client_id")
+    scope = resolve_scope(tables["branches"], branches, override)
+    events, clients = kyc.events_and_clients(tables, scope, Period.year_to_date(as_of))
+    events = events.join(clients, "client_id")
     columns = ("group_code", "branch_id", "rep_id", f"{kyc.COHORT} AS cohort", *kyc.EVENT_KEYS, "event_time")
     return kyc.number_event_queues(events.selectExpr(*columns), KycPolicy.load(policy))

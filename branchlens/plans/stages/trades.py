@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.operators.rules import all_matches, best_matches, is_opening
 from branchlens.operators.sampling import number_queues
-from branchlens.plans.reports import trade_samples
-from branchlens.plans.reports.issue import issue_report
+from branchlens.plans.reports.trade_samples import issue_sample
 from branchlens.plans.review import POPULATION_COLUMNS, Request, TradeReview
 from branchlens.sources.tables import Source
 
@@ -78,4 +77,4 @@ def eligible_population(
         "sample_type", "trade_id", "group_code", "rep_code", "rule_id", "rule_rank", "rule_subrank", "gross_amount"
     )
     queues = number_queues(candidates, review.policy)
-    return issue_report(queues, "eligible_population", output, review.scope, review.period, trade_samples.ORDER)
+    return issue_sample(queues, "eligible_population", output, review)

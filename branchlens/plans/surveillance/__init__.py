@@ -1,6 +1,7 @@
 """Patterns in trading that call for a look although no sampling rule catches them."""
 
 from branchlens.plans.surveillance.accounts import advisor_owned_trading, leverage_exposure, senior_account_drain
+from branchlens.plans.surveillance.cases import surveillance_case_queue
 from branchlens.plans.surveillance.sequences import (
     bank_change_before_redemption,
     profile_change_before_purchase,
@@ -19,5 +20,6 @@ __all__ = [
     "redeem_and_rebuy",
     "senior_account_drain",
     "split_purchases",
+    "surveillance_case_queue",
     "unsuitable_purchases",
 ]

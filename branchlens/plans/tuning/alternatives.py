@@ -16,8 +16,7 @@ from branchlens.operators.ranking import best_per_group
 from branchlens.operators.sampling import GATE_KEYS, QUEUE_ORDER, draw_sample, draw_seeded_sample
 from branchlens.operators.scope import Branches, resolve_scope
 from branchlens.period import DEFAULT_AS_OF, Period
-from branchlens.plans.reports import trade_samples
-from branchlens.plans.reports.issue import issue_report
+from branchlens.plans.reports.trade_samples import issue_sample
 from branchlens.plans.review import PICK_COLUMNS, POPULATION_COLUMNS, Request, TradeReview
 from branchlens.policies import KycPolicy
 from branchlens.sources.tables import Source, open_tables
@@ -43,8 +42,7 @@ def seeded_trade_sample(
         "sample_sequence",
         f"CAST({literal(seed)} AS BIGINT) AS seed",
     )
-    saved = issue_report(sample, "seeded_trade_sample", output, review.scope, review.period, trade_samples.ORDER)
-    return saved.drop("seed")
+    return issue_sample(sample, "seeded_trade_sample", output, review).drop("seed")
 
 
 def order_level_sample(spark: SparkSession, source: Source, **request: Unpack[Request]) -> DataFrame:
@@ -83,8 +81,8 @@ def kyc_sample_group_gate(
 ) -> DataFrame:
     """Pick each rep's latest KYC change, with no age cohorts and the gate counted over the whole branch group."""
     tables = open_tables(spark, source)
-    clients = resolve_scope(tables["branches"], branches).restrict(kyc.audited_clients(tables["investors"], as_of))
-    events = kyc.change_events(kyc.eligible_changes(tables["audit_log"], Period.year_to_date(as_of)))
+    scope = resolve_scope(tables["branches"], branches)
+    events, clients = kyc.events_and_clients(tables, scope, Period.year_to_date(as_of))
     event = f"struct(event_time, {', '.join(kyc.EVENT_KEYS)}, branch_id, client_setup)"
     latest = (
         events.join(clients, "client_id")

@@ -107,6 +107,7 @@ class SamplingPolicy:
     window: str = "year_to_date"
     date_basis: str = "trade_date"
     approval: str = "version_in_scope"
+    rep_specific_grants: bool = True
     exclude_advisor_owned: bool = True
     admit_cash_in_new_plans: bool = False
     layout: str = "current"
@@ -134,7 +135,12 @@ class SamplingPolicy:
         """A built-in policy by name, or one from a TOML file; raises ``PolicyError`` if it is faulty."""
         if isinstance(policy, cls):
             return policy
-        settings = _read(policy)
+        return cls.from_settings(str(policy), _read(policy))
+
+    @classmethod
+    def from_settings(cls, policy: str, settings: Mapping[str, Any]) -> SamplingPolicy:
+        """The named policy from settings in the shape of a policy file."""
+        settings = dict(settings)
         try:
             return cls(
                 rules=tuple(_rule(entry) for entry in settings.pop("rules")),

@@ -34,14 +34,21 @@ def test_a_job_runs_with_its_options_and_exports(spark, dealer, tmp_path):
 
 
 def test_a_bad_request_ends_with_its_message(spark, dealer, capsys):
-    assert cli.main(["trade_population", "--source", dealer.write(), "--branches", "NONESUCH"]) == 1
+    assert cli.main(["trade_population", "--source", dealer.write(), "--branches", "NONESUCH", "--as-of", "now"]) == 1
     assert "Error 50001 for 'NONESUCH'" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("job", ["trade_sample", "trade_population"])
+def test_the_as_of_time_must_be_given(job, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([job, "--source", "anywhere"])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_a_saved_report_can_be_read_with_all_its_columns(spark, dealer, output, capsys):
     for code in ("NORTH", "SOUTH"):
         dealer.trade(dealer.client(dealer.branch(code)))
-    assert cli.main(["trade_blotter", "--source", dealer.write(), "--output", output]) == 0
+    assert cli.main(["trade_blotter", "--source", dealer.write(), "--output", output, "--as-of", "2026-10-01"]) == 0
     assert "net_worth" not in capsys.readouterr().out
 
     assert cli.main(["read", f"{output}/trade_blotter", "--parts", "NORTH"]) == 0

@@ -18,7 +18,9 @@ NAMES = [
     "rep_peer_groups",
     "review_pack_export",
     "reviewer_workload",
+    "sampled_client_files",
     "senior_account_drain",
+    "surveillance_case_queue",
     "trade_anomaly_ranking",
     "trade_month_refresh",
     *(name for name in JOBS if name.startswith("stream_")),

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from branchlens import SavedTable
 from branchlens.plans.reports import review_pack_export
 from branchlens.statements import statement
-from tests.support import assert_same, duck, records, stopped_before_publishing
+from tests.support import assert_same, by, deliver, duck, records, stopped_before_publishing
 
 
 def test_a_stopped_pack_is_finished_by_a_restart(spark, messy, output):
@@ -22,3 +22,11 @@ def test_a_stopped_pack_is_finished_by_a_restart(spark, messy, output):
             assert pq.read_table(entry["location"], partitioning=None).num_rows == entry["row_count"]
     saved = SavedTable(spark, f"{output}/review_pack/manifest").read().first()
     assert saved.period_to == datetime(2026, 10, 1) and '"override": "N"' in saved.parameters
+
+
+def test_a_finished_pack_is_made_afresh(spark, dealer, output):
+    client = dealer.client(dealer.branch())
+    trade, source = dealer.trade(client), dealer.write()
+    review_pack_export(spark, source, output=output)
+    deliver(source, "trades", [trade | {"trade_id": 999}])
+    assert by("report", review_pack_export(spark, source, output=output))["trade_blotter"]["row_count"] == 2

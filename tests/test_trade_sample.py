@@ -8,8 +8,10 @@ import pytest
 from branchlens import SamplingPolicy, SavedTable
 from branchlens.plans.reports import layouts, trade_sample
 from branchlens.plans.review import PICK_COLUMNS, TradeReview
+from branchlens.plans.stages import eligible_population
+from branchlens.plans.tuning import seeded_trade_sample
 from branchlens.policies import Quota
-from tests.support import Dealer, at, bag, records
+from tests.support import Dealer, at, bag, by, records
 
 
 def build_groups(d):
@@ -112,6 +114,25 @@ def test_a_rerun_replaces_only_the_requested_groups(spark, source, sample, folde
     assert [len(picks(saved, group, "trade_id")) for group in ("SPLIT", "EVERY", "TEN")] == [0, 3, 3]
 
 
+def test_each_group_keeps_the_parameters_of_its_own_run(spark, source, output):
+    trade_sample(spark, source, branches="sub", output=output)
+    trade_sample(spark, source, branches="TEN", as_of=at("2026-07-01"), output=output)
+    split, ten = map(SavedTable(spark, f"{output}/trade_sample").notes_of, ("SPLIT", "TEN"))
+    assert (split["requested"], split["period_to"]) == ({"SUB": "SPLIT"}, "2026-10-01 00:00:00")
+    assert (ten["requested"], ten["period_to"]) == ({"TEN": "TEN"}, "2026-07-01 00:00:00")
+    assert ten["policy"]["quotas"]["SUPERVISION"] == {"per_rep": 3, "gate": 10}
+
+
+@pytest.mark.parametrize("job", [eligible_population, seeded_trade_sample])
+def test_a_branch_reviewed_alone_is_saved_apart_from_its_group(spark, source, output, job):
+    policy = SamplingPolicy.load()
+    ungated = replace(policy, quotas=dict.fromkeys(policy.quotas, Quota(per_rep=1, gate=0)))
+    for override in "NY":
+        job(spark, source, branches="SUB", override=override, policy=ungated, output=output)
+    saved = (SavedTable(spark, f"{output}/{job.__name__}{suffix}").read() for suffix in ("", "_individual"))
+    assert [len(by("trade_id", rows)) for rows in saved] == [10, 5]
+
+
 def test_report_widths():
     widths = {name: len(layout.written.split()) for name, layout in layouts.SAMPLES.items()}
     assert widths == {"current": 91, "approved": 69, "flat": 63}
