@@ -43,8 +43,8 @@ def read_ranks(path: str | None = None) -> Ranks:
 class PerfectHash:
     """Maps n distinct keys one-to-one onto 0 to n - 1, by hash and displace. Other keys land on some slot too.
 
-    Keys fall into buckets. Largest first, each bucket gets the first seed that sends its keys to free slots. A bucket of
-    one needs no search: it stores a free slot directly, as a negative number.
+    Keys fall into buckets. Largest first, each bucket gets the first seed that sends its keys to free slots. A bucket
+    of one needs no search: it stores a free slot directly, as a negative number.
     """
 
     def __init__(self, keys: Sequence[bytes]) -> None:
@@ -159,7 +159,8 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     encoder = Encoder(ranks, pattern)
 
     def ids(texts: pa.Array) -> list[pa.Array]:
-        return [encoder.encode([(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])]
+        encoded = texts.cast(pa.binary()).to_pylist()
+        return [encoder.encode([(text or b"").decode(errors="replace") for text in encoded])]
 
     return with_computed(docs, "text", ids, "ids array<int>", _RUN_BYTES)
 

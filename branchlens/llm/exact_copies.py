@@ -93,8 +93,8 @@ def group_exact_copies(docs: DataFrame, table_bytes: int = 32 << 20) -> DataFram
     """Each row's group of texts that are identical once every run of ASCII white space is a single space.
 
     Columns: ``row_key``, ``doc_id``, ``keep_id`` (the group's smallest id; null only if all are), ``group_size``,
-    ``kept`` and ``text_sha256``, the digest of the normalised text. Null and empty texts form one group. Exactly one row
-    of each group is kept, even if rows or ids repeat. ``table_bytes`` bounds what a task holds, beside its longest
+    ``kept`` and ``text_sha256``, the digest of the normalised text. Null and empty texts form one group. Exactly one
+    row of each group is kept, even if rows or ids repeat. ``table_bytes`` bounds what a task holds, beside its longest
     text, and has no effect on the result.
     """
     if table_bytes < 16 * _RECORD_BYTES:

@@ -1,8 +1,8 @@
 """Document fingerprints by context-triggered piecewise hashing.
 
 The method is that of Kornblum, "Identifying almost identical files using context triggered piecewise hashing" (2006).
-A hash rolls over the last few characters, and a piece ends wherever it takes a certain value modulo the block size. Each
-piece becomes one letter of a signature, so an edit changes only the letters of the pieces that it touches.
+A hash rolls over the last few characters, and a piece ends wherever it takes a certain value modulo the block size.
+Each piece becomes one letter of a signature, so an edit changes only the letters of the pieces that it touches.
 
 A fingerprint reads ``block size:signature:signature at twice the block size``.
 """

@@ -29,8 +29,8 @@ def plan_mix(
 ) -> DataFrame:
     """How many words the mix takes from each row of ``docs``, which also needs a column ``source``.
 
-    ``weights`` maps sources to weights, with 0 for those left out, or is a cycle of weights that is dealt to the sources
-    in code point order, null last. The sources divide ``share`` times all words among them. None gets more than
+    ``weights`` maps sources to weights, with 0 for those left out, or is a cycle of weights that is dealt to the
+    sources in code point order, null last. They divide ``share`` times all words among them. None gets more than
     ``max_epochs`` times its size; what it cannot take goes to the others by weight, or lapses if none can.
 
     Columns: ``row_key``, ``doc_id``, ``source``, ``size`` (words; 0 for a null or blank text), the source's

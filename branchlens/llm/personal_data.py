@@ -6,8 +6,8 @@ is not enough if a word beside it, such as a rare surname, points to it as surel
     disclosure(term, entity) = PMI(term; entity) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
 This is the share of the entity's information that the term gives away, 1 if it never occurs without it. Probabilities
-are shares of documents, and a term occurs *with* an entity if it stands within a few words of it. A term at or above the
-threshold is replaced by a broader one, or removed if that still discloses too much.
+are shares of documents, and a term occurs *with* an entity if it stands within a few words of it. A term at or above
+the threshold is replaced by a broader one, or removed if that still discloses too much.
 """
 
 from __future__ import annotations
@@ -151,10 +151,10 @@ def _disclosing(found: DataFrame, contexts: DataFrame, forms: DataFrame, policy:
 def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
     """``row_key``, ``doc_id`` and ``spans`` of each row: ``kind``, ``start``, ``end`` and ``replacement``.
 
-    Spans are sorted by start, then as in ``KINDS``; those of different kinds may overlap. A term that discloses an entity
-    beside it gets a span wherever it stands in that text. A text that mentions no entity has nothing to disclose and
-    gets no spans, like a null or empty one. An entity that every document mentions holds no information, so only its
-    mentions get spans. Repeated rows each count as a document.
+    Spans are sorted by start, then as in ``KINDS``; those of different kinds may overlap. A term that discloses an
+    entity beside it gets a span wherever it stands in that text. A text that mentions no entity has nothing to disclose
+    and gets no spans, like a null or empty one. An entity that every document mentions holds no information, so only
+    its mentions get spans. Repeated rows each count as a document.
     """
     texts = docs.select(row_key(docs), "doc_id", F.expr(f"make_valid_utf8({TEXT})").alias("text"))
     # Staged tables know an entity only by a keyed hash, and the key ends with this call.

@@ -129,7 +129,8 @@ def _matches(pattern: str) -> str:
     strides = "transform(hits, (hit, at) -> length(gaps[at]) + length(hit))"
     ends = _running_sums(_given("gaps", f"split({TEXT}, {literal(pattern)})", strides), "size(hits)")
     located = f"zip_with(hits, {ends}, (hit, stop) -> named_struct('value', hit, 'end', stop))"
-    return _given("hits", f"regexp_extract_all({TEXT}, {literal(pattern)}, 0)", f"IF(size(hits) > 0, {located}, array())")
+    hits = f"regexp_extract_all({TEXT}, {literal(pattern)}, 0)"
+    return _given("hits", hits, f"IF(size(hits) > 0, {located}, array())")
 
 
 def _running_sums(values: str, count: str) -> str:

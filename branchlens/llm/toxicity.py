@@ -86,12 +86,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the texts that ``labels`` (``doc_id``, ``toxic``) marks with 1 or 0.
 
-    It learns from the labels of at most ``per_class`` ids of each class, chosen by hash, and the classes weigh the same.
+    It learns from at most ``per_class`` labelled ids of each class, chosen by hash, and the classes weigh the same.
     That bound lets the labels be broadcast, so no text is shuffled. Null ids and labels are ignored, and an id with
     conflicting labels is toxic. Of the n-grams that are significantly tied to the label, the ``max_features`` strongest
     are used. If there are none, as when a class has no example, every text scores 0.5.
     """
-    marked = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(*exprs("max(toxic) AS toxic"))
     drawn = [marked.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1)]
     labelled = docs.select(*id_and_text()).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     examples = stage(labelled.selectExpr("make_valid_utf8(text) AS text", "int(toxic) AS toxic"), "examples")

@@ -12,6 +12,7 @@ from tests.llm.corpus import texts_in
 from tests.support import by
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+TEXTS = st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("a's 1\n\t\x1c\x85\xa0é!")
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,7 @@ def test_a_whole_pre_token_is_found_even_if_no_merge_leads_to_it():
     assert Encoder(BYTES | {b"abc": 256}).encode(["abc abc"]).to_pylist() == [[256, 32, 97, 98, 99]]
 
 
-@given(st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("a's 1\n\t\x1c\x85\xa0é!"), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 @settings(max_examples=300, deadline=None, database=None)
 def test_ids_equal_those_of_tiktoken(encoder, expected_ids, texts):
     assert encoder.encode(texts).to_pylist() == list(map(expected_ids, texts))

@@ -39,7 +39,8 @@ def test_oversized_buckets_and_a_flood_of_copies_are_partitioned_again(as_if_lar
 
 
 def test_only_runs_of_ascii_white_space_are_evened_out(spark):
-    texts = ["a b", "a \t\r\n\x0b\x0c b", "a\nb", "a  b", "a\xa0b", "A b", " a b", "\n\na b", "a b ", None, "", " ", "\t"]
+    texts = ["a b", "a \t\r\n\x0b\x0c b", "a\nb", "a  b", "a\xa0b", "A b", " a b", "\n\na b", "a b "]
+    texts += [None, "", " ", "\t"]
     rows = by("doc_id", group_exact_copies(frame(spark, texts)))
     assert [rows[key]["keep_id"] for key in range(len(texts))] == [0, 0, 0, 0, 4, 5, 6, 6, 8, 9, 9, 11, 11]
     for key, text in enumerate(texts):
@@ -48,4 +49,5 @@ def test_only_runs_of_ascii_white_space_are_evened_out(spark):
 
 def test_one_row_stays_of_each_text_whatever_the_ids(spark):
     docs = frame(spark, ["a", "a", "b", "c", "c", "d", "d"], ids=[1, 1, 1, None, 9, None, None])
-    assert bag(drop_exact_copies(docs).select("doc_id", "text")) == {(1, "a"): 1, (1, "b"): 1, (9, "c"): 1, (None, "d"): 1}
+    kept = drop_exact_copies(docs).select("doc_id", "text")
+    assert bag(kept) == {(1, "a"): 1, (1, "b"): 1, (9, "c"): 1, (None, "d"): 1}

@@ -76,4 +76,5 @@ def test_identical_rows_count_separately(as_if_large):
 def test_the_report_meets_every_target_to_the_word(spark, sample_tables):
     totals = mix_report(spark, sample_tables).groupBy("source", "target").agg(F.sum("size"), F.sum("taken")).collect()
     targets = reshared_targets({name: size for name, _, size, _ in totals})
-    assert all(target == pytest.approx(targets[name]) and abs(taken - target) <= 0.5 for name, target, _, taken in totals)
+    for name, target, _, taken in totals:
+        assert target == pytest.approx(targets[name]) and abs(taken - target) <= 0.5

@@ -39,7 +39,8 @@ def drifting():
 
 @pytest.mark.parametrize("width", [1, 3])
 def test_fingerprints_equal_the_plain_vote(spark, width):
-    texts = [None, "", "\t", "One", "one  TWO", "a b c", "a b c d", "É\xa0é İ\x1cx y z", "a a a a a b", prose(3, 33_000)]
+    texts = [None, "", "\t", "One", "one  TWO", "a b c", "a b c d", "É\xa0é İ\x1cx y z", "a a a a a b"]
+    texts.append(prose(3, 33_000))
     rows = frame(spark, texts)
     got = [value % 2**64 for (value,) in rows.select(simhash(rows.text, width)).collect()]
     assert got == [plain_simhash(text, width) for text in texts]

@@ -6,8 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from branchlens.llm import byte_pairs, exact_copies, fingerprints, language_model, mixing, near_copies, personal_data
-from branchlens.llm import secret_scan, sharding, toxicity
+from branchlens.llm import (
+    byte_pairs,
+    exact_copies,
+    fingerprints,
+    language_model,
+    mixing,
+    near_copies,
+    personal_data,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from branchlens.sources.scratch import scratch_folder
 from tests.llm.corpus import frame, prose, words_of
 from tests.support import records, started
@@ -28,8 +38,8 @@ ROWS = [
 EVERY_ID = Counter(key for key, _, _ in ROWS)
 
 # Names that the operators use for their own columns, and two that need quoting.
-CLASHING = """row row_key size taken fingerprint component content record bucket shard slot spans score ids decoded count
-    hit hits span walk slice block toxic _salt _best _metadata dotted.name back`tick""".split()
+CLASHING = """row row_key size taken fingerprint component content record bucket shard slot spans score ids decoded
+    count hit hits span walk slice block toxic _salt _best _metadata dotted.name back`tick""".split()
 
 
 def coded(spark, docs, folder):

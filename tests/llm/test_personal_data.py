@@ -42,7 +42,8 @@ def plain_mentions(text):
     return [(kind, *m.span()) for kind, (form, valid) in PLAIN.items() for m in re.finditer(form, text) if valid(m[0])]
 
 
-PARTS = ["a", "_", "@", ".", "b.c", "+", " ", "-", "(", "0", "1", "255", "256", "1.2.", "4111 1111 1111 1111", "5551", "é"]
+PARTS = ["a", "_", "@", ".", "b.c", "+", " ", "-", "(", "0", "1", "255", "256", "1.2.", "5551", "é"]
+PARTS.append("4111 1111 1111 1111")
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))

@@ -36,7 +36,8 @@ def scan(spark, texts, **options):
 
 
 def test_base_spans_equal_the_plain_patterns(spark):
-    parts = ["token", "SECRET", "Api_Key", "apikey", "=", ": ", '"', " ", "AKIA", "Q7ZR4L", "0a1b2c3d4e5f6789", "🙂", "é\n"]
+    parts = ["token", "SECRET", "Api_Key", "apikey", "=", ": ", '"', " "]
+    parts += ["AKIA", "Q7ZR4L", "0a1b2c3d4e5f6789", "🙂", "é\n"]
     draw = random.Random(5)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(400)]
     texts += ["token=secret: abcdefghij", "toKen=abcdefghij", "🙂 token=12345678 " * 3000]

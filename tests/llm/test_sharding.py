@@ -50,5 +50,6 @@ def test_the_report_describes_every_document(spark, sample_tables):
     expected = {key: (len(text.encode()) + 8, crc32(text.encode()), "key") for key, text in texts.items()}
     assert {key: (row["size"], row["text_crc32"], row["law"]) for key, row in rows.items()} == expected
     sizes = Counter(row["shard"] for row in rows.values())
-    assert {(row["shard"], row["slot"]) for row in rows.values()} == {(s, n) for s in range(24) for n in range(sizes[s])}
+    gapless = {(shard, slot) for shard in range(24) for slot in range(sizes[shard])}
+    assert {(row["shard"], row["slot"]) for row in rows.values()} == gapless
     assert {row["grown_shard"] for row in rows.values() if row["grown_shard"] != row["shard"]} == {24}

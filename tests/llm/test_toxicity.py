@@ -1,5 +1,4 @@
 import random
-from pathlib import Path
 from zlib import crc32
 
 import pytest
@@ -67,8 +66,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert flipped == {key: pytest.approx(row) for key, row in true.items()}
 
 
-def test_held_out_accuracy(spark, sample_tables):
-    folder = str(Path(sample_tables).with_name("sf0.1"))
+def test_held_out_accuracy(spark, data_folder):
+    folder = str(data_folder / "sf0.1")
     held_out = toxicity_report(spark, folder).where("held_out").join(read_labels(spark, folder), "doc_id")
     outcomes = bag(held_out.select("toxic", "predicted"))
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) >= 0.9
