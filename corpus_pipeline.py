@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop toxic texts, exact copies and near copies, mix the sources, encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the last
-return the columns that they were given, extra ones included. A null text counts as empty, ids may be null or repeated,
-and no rows in give no rows out.
+Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the
+last return the columns that they were given, extra ones included. A null text counts as empty, ids may be null or
+repeated, and no rows in give no rows out.
 """
 
 from __future__ import annotations
