@@ -92,7 +92,8 @@ def test_planted_oddities_rank_first_unless_a_rule_catches_them(spark, dealer):
 
 def test_every_uncaught_trade_is_ranked_and_outsized_ones_score_higher(spark, sample_tables):
     ranked, tables = models.trade_anomaly_ranking(spark, sample_tables).toArrow().to_pandas(), duck(sample_tables)
-    caught = " UNION ".join(f"SELECT trade_id FROM ({statement(job)})" for job in ("rule_matches", "eligible_population"))
+    catching = map(statement, ("rule_matches", "eligible_population"))
+    caught = " UNION ".join(f"SELECT trade_id FROM ({sql})" for sql in catching)
     uncaught = tables.sql(f"SELECT trade_id FROM ({statement('trades_of_year')}) EXCEPT ({caught})").df()
     assert sorted(ranked.trade_id) == sorted(uncaught.trade_id)
 

@@ -14,7 +14,8 @@ from tests.support import assert_same, at, bag, by, duck
 
 def test_the_flat_sample_ranks_redemptions_first_and_knows_no_switch_2260(spark, dealer):
     client = dealer.client(dealer.branch())
-    for amount, code, risk in [(2500, 2111, 35), (5000, 2111, 30), (20000, 2111, 10), (10000, 7111, 10), (2499, 2111, 35)]:
+    trades = [(2499, 2111, 35), (2500, 2111, 35), (5000, 2111, 30), (20000, 2111, 10), (10000, 7111, 10)]
+    for amount, code, risk in trades:
         dealer.trade(client, fund=dealer.fund(risk_code=risk), versions=(), gross_amount=amount, trade_code=code)
     dealer.trade(client, gross_amount=50_000.0, trade_code=4711)
     dealer.trade(client, gross_amount=2.0, trade_code=2260, wire_number=None)
@@ -38,7 +39,8 @@ def test_the_blotter_tells_missing_values_from_missing_rows(spark, dealer):
     nameless = dealer.client(branch, dealer.rep(first_name=None), birth_date=None)
     dealer.add("code_labels", code_set="ASSET", code="2", label=None)
     dealer.trade(client, trade_id=101, entry_user_id=branch["branch_id"], wire_number="")
-    dealer.trade(nameless, fund=dealer.fund(asset_class=2, risk_code=99), trade_id=102, entry_user_id=0, wire_number=None)
+    unrated = dealer.fund(asset_class=2, risk_code=99)
+    dealer.trade(nameless, fund=unrated, trade_id=102, entry_user_id=0, wire_number=None)
     dealer.trade(client, fund=dealer.fund(asset_class=3), trade_id=103, entry_user_id=999)
     for fund_type in (None, "cma "):
         dealer.trade(client, fund=dealer.fund(fund_type=fund_type))

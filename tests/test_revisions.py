@@ -25,8 +25,9 @@ def second_deliveries(spark, sample_tables, tmp_path_factory):
     names = ("audit_log", "order_reviews", "trades")
     history = {name: pq.read_table(f"{sample_tables}/{name}.parquet").to_pylist() for name in names}
     edits, reviews, trades = (rows[:: len(rows) // 8] for rows in history.values())
+    dated = [row for row in edits if row["changed_at"]]
     late = {
-        "audit_log": [row | {"changed_at": row["changed_at"] - timedelta(minutes=9)} for row in edits if row["changed_at"]],
+        "audit_log": [row | {"changed_at": row["changed_at"] - timedelta(minutes=9)} for row in dated],
         "order_reviews": [row | {"snapshot_id": 10**9, "tier1_date": row["order_trade_date"]} for row in reviews],
         "trades": [row | {"trade_id": -row["trade_id"], "order_id": -row["trade_id"]} for row in trades],
     }

@@ -93,7 +93,7 @@ def test_a_changed_schema_is_reported_by_column(spark, tmp_path):
         (reports.approver_directory, "staff_users", "user_name"),
     ],
 )
-def test_a_lost_or_retyped_column_stops_a_report_before_it_writes(spark, dealer, output, report, table, column, retyped):
+def test_a_changed_column_stops_a_report_before_it_writes(spark, dealer, output, report, table, column, retyped):
     dealer.trade(dealer.client(dealer.branch()))
     file = f"{dealer.write()}/{table}.parquet/000.parquet"
     rows = pq.read_table(file).drop_columns(column)
