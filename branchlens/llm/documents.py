@@ -80,9 +80,11 @@ def with_computed(
     """``rows`` with the columns ``added``, which ``compute`` makes from one run of ``column`` at a time."""
     fields = StructType.fromDDL(added)
     rows = rows.select(*columns_except(rows, *fields.names))
+    # Columns go through Arrow by number, since it cannot be handed every name.
+    place, numbered = rows.columns.index(column), rows.toDF(*map(str, range(len(rows.columns))))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text_runs(batches, run_bytes, column):
-            yield pa.record_batch([*run.columns, *compute(run[column])], [*run.schema.names, *fields.names])
+        for run in text_runs(batches, run_bytes, str(place)):
+            yield pa.record_batch([*run.columns, *compute(run[place])], [*run.schema.names, *fields.names])
 
-    return rows.mapInArrow(extend, StructType([*rows.schema, *fields]))
+    return numbered.mapInArrow(extend, StructType([*numbered.schema, *fields])).toDF(*rows.columns, *fields.names)
