@@ -144,6 +144,25 @@ class Encoder:
         return packed
 
 
+class Decoder:
+    """The tokens of one vocabulary by id."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        token_of = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        parts = self._tokens.take(ids.flatten())
+        if parts.null_count:
+            raise ValueError("An id is not in the vocabulary.")
+        offsets, content = _joined(parts, np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()]))
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), content])
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+
+
 def _joined(parts: pa.BinaryArray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Buffer]:
     """Offsets and bytes of the parts joined between ``bounds``. They lie side by side already, so nothing is copied."""
     _, offsets, content = parts.buffers()
@@ -157,12 +176,7 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     taken one by one, whatever their other columns hold.
     """
     encoder = Encoder(ranks, pattern)
-
-    def ids(texts: pa.Array) -> list[pa.Array]:
-        encoded = texts.cast(pa.binary()).to_pylist()
-        return [encoder.encode([(text or b"").decode(errors="replace") for text in encoded])]
-
-    return with_computed(docs, "text", ids, "ids array<int>", _RUN_BYTES)
+    return with_computed(docs, "text", lambda texts: [encoder.encode(_strings(texts))], "ids array<int>", _RUN_BYTES)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -170,17 +184,19 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     A null or empty list spells no bytes. An id that is null or not in the vocabulary fails the job.
     """
-    token_of = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
+    decoder = Decoder(ranks)
+    return with_computed(encoded, "ids", lambda ids: [decoder.decode(ids)], "decoded binary", _RUN_BYTES)
 
-    def decoded(ids: pa.ListArray) -> list[pa.Array]:
-        parts = tokens.take(ids.flatten())
-        if parts.null_count:
-            raise ValueError("An id is not in the vocabulary.")
-        offsets, content = _joined(parts, np.cumsum([0, *ids.value_lengths().fill_null(0).to_numpy()]))
-        return [pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), content])]
 
-    return with_computed(encoded, "ids", decoded, "decoded binary", _RUN_BYTES)
+def encode_and_decode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The same as ``decode`` of ``encode``, with one Python worker per task instead of two."""
+    encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
+
+    def round_trip(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder.encode(_strings(texts))
+        return [ids, decoder.decode(ids)]
+
+    return with_computed(docs, "text", round_trip, "ids array<int>, decoded binary", _RUN_BYTES)
 
 
 def token_report(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
