@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.llm.byte_pairs import decode, encode, read_ranks
+from branchlens.llm.byte_pairs import encode_and_decode, read_ranks
 from branchlens.llm.documents import TEXT, read_documents
 from branchlens.llm.exact_copies import drop_exact_copies
 from branchlens.llm.mixing import mix_sources
@@ -40,11 +40,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``source``, token ``ids`` and ``n_tokens``, and whether they decode to its text."""
-    ranks = read_ranks()
-    encoded = encode(docs.select("doc_id", "source", "text"), ranks)
-    decoded = decode(encoded.selectExpr("doc_id", "source", "ids", f"sha2({TEXT}, 256) AS text_sha256"), ranks)
-    checks = "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) = text_sha256 AS round_trip"
-    return decoded.selectExpr("doc_id", "source", "ids", *checks)
+    coded = encode_and_decode(docs.select("doc_id", "source", "text"), read_ranks())
+    checks = "bigint(size(ids)) AS n_tokens", f"decoded = binary({TEXT}) AS round_trip"
+    return coded.selectExpr("doc_id", "source", "ids", *checks)
 
 
 STAGES = [
