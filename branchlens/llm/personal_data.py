@@ -13,13 +13,13 @@ the threshold is replaced by a broader one, or removed if that still discloses t
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from secrets import token_bytes
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,20 +96,21 @@ def _passes_luhn(number: str) -> bool:
 
 def _findings(text: str, policy: PrivacyPolicy, secret: bytes) -> tuple[list, list, list]:
     """A text's mentions of entities, the terms around each entity, and where else in the text those terms stand."""
-    found = list(base_mentions(text))
-    words = list(_TERM.finditer(text)) if found or policy.protected else []
-    terms = [word[0].lower() for word in words]
-    found += [("protected", word, term) for word, term in zip(words, terms, strict=True) if term in policy.protected]
-    mentions, contexts, masked = [], set(), set()
-    for kind, match, value in found:
+    found = [(kind, *match.span(), value) for kind, match, value in base_mentions(text)]
+    terms = list(map(str.lower, _TERM.findall(text))) if found or policy.protected else []
+    if not found and policy.protected.isdisjoint(terms):
+        return [], [], []
+    starts, ends = np.fromiter(map(re.Match.span, _TERM.finditer(text)), np.dtype((int, 2))).T.copy()
+    found += [("protected", starts[at], ends[at], term) for at, term in enumerate(terms) if term in policy.protected]
+    mentions, contexts, masked = [], set(), np.zeros(len(terms), bool)
+    for kind, start, end, value in found:
         entity = blake2b(f"{kind}:{value}".encode(), digest_size=12, key=secret).digest()
-        start, end = match.span()
         mentions.append((start, KINDS.index(kind), end, entity))
-        first, last = bisect_right(words, start, key=re.Match.end), bisect_left(words, end, key=re.Match.start)
+        first, last = ends.searchsorted(start, "right"), starts.searchsorted(end)
         contexts.update((entity, term) for term in terms[max(first - policy.window, 0) : last + policy.window])
-        masked.update(at for at in range(first, last) if start <= words[at].start() and words[at].end() <= end)
+        masked[starts.searchsorted(start) : ends.searchsorted(end, "right")] = True
     near = {term for _, term in contexts}
-    places = [(term, *words[at].span()) for at, term in enumerate(terms) if term in near and at not in masked]
+    places = [(term, starts[at], ends[at]) for at, term in enumerate(terms) if term in near and not masked[at]]
     return mentions, [(entity, term, policy.broader(term)) for entity, term in contexts], places
 
 

@@ -32,7 +32,7 @@ NGRAM_SIZES = range(3, 7)
 # The G statistic from which an n-gram's tie to the label is taken as real: p < 0.001.
 _SIGNIFICANT = 10.83
 
-_RUN_BYTES = 1 << 17
+_RUN_BYTES, _STRETCH = 1 << 17, 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 20
 
@@ -41,17 +41,26 @@ _IS_SEPARATOR = np.array([not chr(point).isalnum() for point in range(128)] + [F
 
 
 def _ngrams(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the hashes of the lower-case n-grams of all texts and the index of each one's text."""
+    """Hashes of the texts' lower-case n-grams and the index of each one's text, by size and a stretch at a time."""
     padded = [f" {(text or '').lower()} " for text in texts]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    points = np.where(_IS_SEPARATOR.take(points, mode="clip"), ord(" "), points).astype(np.uint64)
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in padded])
-    hashes = np.zeros(len(points) + 1, np.uint64)
-    for size in range(1, NGRAM_SIZES.stop):
-        hashes = (hashes[:-1] + points[size - 1 :]) * _MULTIPLIER
-        if size in NGRAM_SIZES:
-            inside = owners[: len(hashes)] == owners[size - 1 :]
-            yield hashes[inside].view(np.int64), owners[size - 1 :][inside]
+    joined, ends = "".join(padded), np.cumsum([len(text) for text in padded])
+    for start in range(0, len(joined), _STRETCH):
+        points = np.frombuffer(joined[start : start + _STRETCH + NGRAM_SIZES[-1]].encode("utf-32-le"), np.uint32)
+        points = np.where(_IS_SEPARATOR.take(points, mode="clip"), ord(" "), points).astype(np.uint64)
+        owners = np.arange(len(texts), dtype=np.int32).repeat(np.diff((ends - start).clip(0, len(points)), prepend=0))
+        hashes = np.zeros(len(points) + 1, np.uint64)
+        for size in range(1, NGRAM_SIZES.stop):
+            hashes = (hashes[:-1] + points[size - 1 :]) * _MULTIPLIER
+            if size in NGRAM_SIZES:
+                # An n-gram lies in one text, and belongs to the stretch in which it starts.
+                wanted = owners[: len(hashes)] == owners[size - 1 :]
+                wanted[_STRETCH:] = False
+                yield hashes[wanted].view(np.int64), owners[size - 1 :][wanted]
+
+
+def _distinct_ngrams(text: str) -> np.ndarray:
+    by_stretch = [np.unique_counts(hashes).values for hashes, _ in _ngrams([text])]
+    return np.unique_counts(np.concatenate(by_stretch)).values
 
 
 def _held(texts: Sequence[str | None], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +133,7 @@ def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int) ->
         for run in text_runs(batches, 16 * _RUN_BYTES):
             held = {0: [], 1: []}
             for text, label in zip(*run.to_pydict().values(), strict=True):
-                held[label].append(np.unique_counts(np.concatenate([hashes for hashes, _ in _ngrams([text])])).values)
+                held[label].append(_distinct_ngrams(text))
             for label in filter(held.get, held):
                 hashes, texts = np.unique(np.concatenate(held[label]), return_counts=True)
                 yield pa.record_batch([hashes, texts * (1 - label), texts * label], ["hash", "clean", "toxic"])

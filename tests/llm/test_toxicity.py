@@ -3,6 +3,7 @@ from zlib import crc32
 
 import pytest
 
+from branchlens.llm import toxicity
 from branchlens.llm.documents import read_labels
 from branchlens.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, toxicity_report
 from tests.llm.corpus import frame, prose
@@ -48,6 +49,12 @@ def test_a_score_does_not_depend_on_neighbouring_texts(model):
     assert list(model.scores(texts)) == [model.scores([text])[0] for text in texts]
 
 
+def test_a_score_does_not_depend_on_where_a_long_text_is_cut_into_stretches(model, monkeypatch):
+    whole = model.scores(TEXTS[:9])
+    monkeypatch.setattr(toxicity, "_STRETCH", 7)
+    assert list(model.scores(TEXTS[:9])) == list(whole)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0), (2, 0)], [(0, 1)]])
 def test_without_both_classes_nothing_is_rejected(spark, rows):
     assert set(fit_toxicity(frame(spark, TEXTS[:5]), labels(spark, rows)).scores(TEXTS[:5])) == {0.5}
