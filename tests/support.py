@@ -44,7 +44,7 @@ def deliver(folder, table, records):
     schema = pa.schema({column: _arrow_type(column, kind) for column, kind in types.items()})
     # A running stream must not see the file before it is whole.
     pq.write_table(pa.Table.from_pylist(records, schema), target / "_arriving")
-    (target / "_arriving").rename(target / f"{len(list(target.iterdir())):03d}.parquet")
+    (target / "_arriving").rename(target / f"{len(list(target.glob('*.parquet'))):03d}.parquet")
 
 
 def write_tables(folder, tables):
