@@ -13,7 +13,7 @@ An n-gram therefore travels once per block, however frequent it is. N-grams are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import log10
 
 import numpy as np
@@ -61,14 +61,24 @@ class Block:
         return np.bincount(self.owners, values, len(self.lengths))
 
 
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary value for each stretch of ``values`` between two ``bounds``."""
-    offsets = (np.asarray(bounds) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+def _packed(values: np.ndarray, bounds: Sequence[int]) -> pa.Array:
+    """One binary value for each stretch of ``values`` between two ``bounds``.
+
+    It holds all their first bytes, then all second bytes and so on, so that small or sorted numbers compress well.
+    """
+    offsets = pa.py_buffer(np.asarray(bounds, np.int32))
+    planes = (pa.py_buffer(plane.copy()) for plane in values.view(np.uint8).reshape(-1, values.itemsize).T)
+    columns = (pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, plane]) for plane in planes)
+    return pc.binary_join_element_wise(*columns, b"")
 
 
 def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)
+    """The numbers of all packed values, one after the other."""
+    content, width = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.uint8), np.dtype(dtype).itemsize
+    sizes = pc.binary_length(column).to_numpy().astype(np.int64) // width
+    strides = np.repeat(sizes, sizes)
+    places = np.arange(len(strides)) + np.repeat((sizes.cumsum() - sizes) * (width - 1), sizes)
+    return np.column_stack([content[places + plane * strides] for plane in range(width)]).view(dtype).ravel()
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
@@ -85,8 +95,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(run)], run["doc_id"]),
                     "lengths": [lengths],
-                    "vocabulary": [vocabulary.tobytes()],
-                    "words": [words.indices.to_numpy().tobytes()],
+                    "vocabulary": _packed(vocabulary, [0, len(vocabulary)]),
+                    "words": _packed(words.indices.to_numpy(), [0, len(words)]),
                     "n_words": [len(words)],
                 }
             )
@@ -119,13 +129,13 @@ def _cells(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
 
 def _count_and_join(cells: pa.Table) -> pa.Table:
     """Sum one partition of the count table from the cells with ``counts``, and join it to those with a ``block``."""
-    counted, asking = (cells.filter(cells[column].is_valid()) for column in ("counts", "block"))
-    partial = pa.table({"ngram": _unpacked(counted["ngrams"], np.uint64), "n": _unpacked(counted["counts"], np.int32)})
+    ngrams, sizes = _unpacked(cells["ngrams"], np.uint64), pc.binary_length(cells["ngrams"]).to_numpy() // 8
+    counted, asking = (cells[column].is_valid().to_numpy() for column in ("counts", "block"))
+    partial = pa.table({"ngram": ngrams[counted.repeat(sizes)], "n": _unpacked(cells["counts"].drop_null(), np.int32)})
     table = partial.group_by("ngram", use_threads=False).aggregate([("n", "sum")])
-    rows = pc.index_in(_unpacked(asking["ngrams"], np.uint64), table["ngram"])
-    totals = table["n_sum"].take(rows).fill_null(0).to_numpy()
-    bounds = np.cumsum(np.append(0, pc.binary_length(asking["ngrams"]).to_numpy())) // 8
-    return asking.select(["partition", "block"]).append_column("totals", _packed(totals, bounds))
+    totals = table["n_sum"].take(pc.index_in(ngrams[asking.repeat(sizes)], table["ngram"])).fill_null(0).to_numpy()
+    packed = _packed(totals, np.append(0, sizes[asking].cumsum()))
+    return cells.select(["partition", "block"]).filter(asking).append_column("totals", packed)
 
 
 def _score_block(block: Block, found: pa.Table, order: int, backoff: float, words: int, leave_out: bool) -> pa.Table:
