@@ -103,13 +103,13 @@ def group_exact_copies(docs: DataFrame, table_bytes: int = 32 << 20) -> DataFram
     number = F.monotonically_increasing_id().alias("record")
     rows = docs.select(F.col("doc_id").cast("long"), row_key(docs), content, number)
     records = rows.selectExpr("*", "doc_id AS keep_id", "record AS keeper", "1L AS copies")
-    groups = _resolve(records, _ORIGIN, 4 * shuffle_partitions(docs), table_bytes, depth=0)
+    groups = _resolve(records, _ORIGIN, table_bytes, depth=0)
     return groups.selectExpr(
         "row_key", "doc_id", "keep_id", "copies AS group_size", "record = keeper AS kept", "text_sha256"
     )
 
 
-def _resolve(records: DataFrame, carried: list[tuple], buckets: int, table_bytes: int, depth: int) -> DataFrame:
+def _resolve(records: DataFrame, carried: list[tuple], table_bytes: int, depth: int) -> DataFrame:
     """Give each record the totals and digest of its content. ``carried`` names further columns to pass along."""
     names = [name for name, _ in carried]
     folded = pa.schema([*_TOTALS, ("content", pa.binary()), ("leader", pa.int64()), *carried])
@@ -119,15 +119,18 @@ def _resolve(records: DataFrame, carried: list[tuple], buckets: int, table_bytes
         .selectExpr("*", f"xxhash64({depth}, content) AS hash", "length(content) AS bytes"),
         "records",
     )
-    leaders = spilled.where("record = leader").selectExpr("*", f"pmod(hash, {buckets}) AS bucket")
+    leaders = spilled.where("record = leader")
+    # Enough buckets to fill the average one by half, and to even out the tasks that they are dealt to.
+    total = leaders.agg(*exprs(f"sum(bytes + {_RECORD_BYTES})")).first()[0] or 0
+    buckets = max(2 * total // table_bytes, 16 * shuffle_partitions(records))
+    leaders = leaders.selectExpr("*", f"pmod(hash, {buckets}) AS bucket")
     oversized = stage(_bucket_loads(leaders).where(f"load > {table_bytes}"), "oversized")
 
     fitting = join_lookup(leaders, oversized, "bucket", "left_anti").select("bucket", *_RECORD)
     totals = fitting.groupBy("bucket").applyInArrow(_settle, from_arrow_schema(_SETTLED))
     if load := oversized.agg(F.sum("load")).first()[0]:
-        tasks = 2 * load // table_bytes
-        rest = join_lookup(leaders, oversized, "bucket", "left_semi").repartition(tasks, "record")
-        totals = totals.unionByName(_resolve(rest, [], 4 * tasks, table_bytes, depth + 1))
+        rest = join_lookup(leaders, oversized, "bucket", "left_semi").repartition(2 * load // table_bytes, "record")
+        totals = totals.unionByName(_resolve(rest, [], table_bytes, depth + 1))
     # A leader stands for one table's worth of records at most, so this join has no hot key.
     of_leader = totals.withColumnRenamed("record", "leader")
     return spilled.select("record", "leader", *names).join(of_leader, "leader").drop("leader")
