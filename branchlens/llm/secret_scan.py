@@ -40,8 +40,8 @@ class CharacterClass:
     min_entropy: float
 
     def __post_init__(self) -> None:
-        if self.window < 2 or len(set(self.alphabet)) != len(self.alphabet) or not self.alphabet:
-            raise ValueError(f"Class {self.name} needs a window of two or more and an alphabet without repeats.")
+        if not 2 <= self.window <= 127 or len(set(self.alphabet)) != len(self.alphabet) or not self.alphabet:
+            raise ValueError(f"Class {self.name} needs a window of 2 to 127 and an alphabet without repeats.")
 
     @property
     def candidates(self) -> str:
@@ -95,28 +95,24 @@ def peak_entropy(candidate: str, group: CharacterClass) -> str:
     """SQL for the highest Shannon entropy, in bits per character, of any window of ``candidate``.
 
     A window of w characters has the entropy log2(w) - mass / w, where mass is the sum of n * log2(n) over its counts.
-    Each step changes only the counts of the entering and the leaving character, and the mass by their two terms.
+    As the window slides, each *event* adds one character or takes one out, which changes one count and one term of the
+    mass. The counts are the code points of a string, where one can be replaced far faster than in an array.
     """
-    window, size = group.window, len(group.alphabet)
-    terms = [count * log2(max(count, 1)) for count in range(window + 2)]
-    gains = f"array({', '.join(literal(more - less) for less, more in zip(terms, terms[1:]))})"
-    # Symbol 0 stands for the blanks with which the window starts out.
-    symbols = f"transform(regexp_extract_all({candidate}, '(?s).', 0), c -> instr({literal(group.alphabet)}, c))"
-    steps = f"""transform(symbols, (symbol, at) -> named_struct(
-        'entering', symbol, 'leaving', coalesce(get(symbols, at - {window}), 0), 'was_full', at >= {window}))"""
+    window = group.window
+    terms = f"array({', '.join(literal(count * log2(max(count, 1))) for count in range(window + 1))})"
+    # An event is a character's place in the alphabet, negative if it leaves. Only a full window loses one.
+    places = f"transform(regexp_extract_all({candidate}, '(?s).', 0), c -> instr({literal(group.alphabet)}, c))"
+    step = f"IF(at < {window}, array(entering), array(-places[at - {window}], entering))"
+    count = "ascii(substr(seen.counts, abs(event), 1))"
+    changed = f"{count} + IF(event < 0, -1, 1)"
     least_mass = f"""
         aggregate(
-            {_given('symbols', symbols, steps)},
-            named_struct(
-                'counts', array({window}{', 0' * size}),
-                'mass', {literal(terms[window])},
-                'lowest', {literal(terms[window])}),
-            (seen, step) -> named_struct(
-                'counts', transform(seen.counts, (n, of) -> n + int(of = step.entering) - int(of = step.leaving)),
-                'mass', seen.mass
-                    - {gains}[seen.counts[step.leaving] - 1]
-                    + {gains}[seen.counts[step.entering] - int(step.entering = step.leaving)],
-                'lowest', IF(step.was_full, least(seen.lowest, seen.mass), seen.lowest)),
+            {_given("places", places, f"flatten(transform(places, (entering, at) -> {step}))")},
+            named_struct('counts', repeat(char(0), {len(group.alphabet)}), 'mass', 0D, 'lowest', double('inf')),
+            (seen, event) -> named_struct(
+                'counts', overlay(seen.counts, char({changed}), abs(event)),
+                'mass', seen.mass + {terms}[{changed}] - {terms}[{count}],
+                'lowest', IF(event < 0, least(seen.lowest, seen.mass), seen.lowest)),
             seen -> least(seen.lowest, seen.mass))"""
     return f"round({literal(log2(window))} - {least_mass} / {window}, 6)"
 

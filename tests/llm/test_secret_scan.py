@@ -73,7 +73,7 @@ def test_the_allow_list_suppresses_entropy_findings_but_no_base_ones(spark):
         "3f2a9c41-7be0-4d58-a6c3-19e8f07b52d4",
         "QuickBrownFoxJumpsOverTheLazyDog",
         "src/main/java/org/quickly/JumboWidgetFactory",
-        "31415926535897932384626433827950",
+        "314159265358979323846264338327",
         f"sha256-{RANDOM_KEY}",
         f"{RANDOM_KEY}EXAMPLE",
         "Aa_" * 50_000,
