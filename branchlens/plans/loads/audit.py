@@ -6,13 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.functions.sql import literal
+from branchlens.functions.sql import exprs, literal
 from branchlens.functions.values import month_of
 from branchlens.operators.history import FIELD_KEYS, field_changes, validity_intervals
+from branchlens.operators.joins import join_summary, union_all
 from branchlens.period import DEFAULT_AS_OF, Period, add_months
-from branchlens.sources.revisions import fold_in
+from branchlens.sources.revisions import revise
 from branchlens.sources.saved import SavedTable, Split
-from branchlens.sources.scratch import output_folder
+from branchlens.sources.scratch import output_folder, stage
 from branchlens.sources.tables import Source, open_tables
 
 
@@ -34,13 +35,18 @@ def audit_lake_load(
 def merge_audit_delivery(history: SavedTable, audit_rows: DataFrame) -> SavedTable:
     """Merge audit rows into a saved field history, in any order and any number of times.
 
-    The timelines of the delivered fields are laid out afresh, which is how a late row splits the interval it
-    falls in. Only the intervals that this changes are written.
+    Each delivered field's timeline is laid out afresh from the first interval that the delivery falls in, which is how
+    a late row splits it. Only the intervals that this changes are written.
     """
     delivery = field_changes(audit_rows).selectExpr(
         *FIELD_KEYS, "changed_at AS valid_from", "event_id", "new_value AS field_value"
     )
-    return fold_in(history, delivery, FIELD_KEYS, validity_intervals)
+    if not history.exists:
+        return revise(history, None, validity_intervals(delivery))
+    reach = stage(delivery.groupBy(*FIELD_KEYS).agg(*exprs("min(valid_from) AS since")), "reach")
+    entries = join_summary(history.entries(history.parts_of(reach)), reach, FIELD_KEYS)
+    touched = stage(history.standing(entries.where("(valid_to <= since) IS NOT TRUE").drop("since")), "touched")
+    return revise(history, touched, validity_intervals(union_all(touched, delivery)))
 
 
 def kyc_field_history(

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import exprs, filled, first_that_applies, literal
-from branchlens.operators.joins import join_summary, union_all
+from branchlens.operators.joins import join_lookup, union_all
 from branchlens.operators.orders import standing_orders
 from branchlens.period import DEFAULT_AS_OF
 from branchlens.sources.revisions import fold_in, rows_about
 from branchlens.sources.saved import SavedTable, Split
-from branchlens.sources.scratch import output_folder
+from branchlens.sources.scratch import output_folder, stage
 from branchlens.sources.streams import has_batch, run_batches
 from branchlens.sources.tables import Source, open_tables
 
@@ -94,8 +94,9 @@ def stream_overdue_reviews(
     def reconcile(arrivals: DataFrame, batch_id: int) -> None:
         def still_overdue(rows: DataFrame) -> DataFrame:
             waiting = rows.where("trade_id IS NOT NULL").drop("first_review")
-            judged = join_summary(waiting, rows_about(first_reviews, arrivals, ["order_id"]), ["order_id"], "left")
-            return judged.where("(first_review <= due_at) IS NOT TRUE")
+            known = stage(rows_about(first_reviews, arrivals, ["order_id"]), "first-reviews")
+            judged = join_lookup(waiting, known, "order_id", "left")
+            return judged.where("(first_review <= due_at) IS NOT TRUE").selectExpr(*arrivals.columns)
 
         if not has_batch(first_reviews, batch_id):
             reviewed = arrivals.where("first_review IS NOT NULL").selectExpr(*reviews.columns)
