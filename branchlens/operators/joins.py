@@ -45,8 +45,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 def sifted(rows: DataFrame, subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that agree in ``keys`` with some subject. While the subjects are few, no row is shuffled for this."""
-    wanted = subjects.selectExpr(*keys)
-    return join_summary(rows, wanted if is_small(wanted) else stage(wanted.distinct(), "subjects"), keys, "left_semi")
+    wanted = subjects.selectExpr(*keys).dropna()
+    if is_small(wanted):
+        return join_lookup(rows, wanted, list(keys), "left_semi").selectExpr(*rows.columns)
+    return join_summary(rows, stage(wanted.distinct(), "subjects"), keys, "left_semi")
 
 
 def narrowed_to(tables: DealerTables, selection: DataFrame, **keys: str) -> DealerTables:
