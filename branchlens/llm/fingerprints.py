@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 WINDOW = 7
 MIN_BLOCK = 3
 
-# The block size is chosen for between half this many pieces and this many.
+# The block size is chosen for between half this many triggers and this many.
 PIECES = 64
 
+# A repetitive stretch can trigger at every period, so a trigger ends a piece only if the one before it lies at least
+# the block size divided by this far back. That bounds a signature, and leaves room in it for the rest of the text.
+_DENSEST = 8
+
 _LETTERS = np.frombuffer(f"{ascii_letters}{digits}+/".encode(), np.uint8)
 
 # Windows and pieces are hashed as polynomials in this base, modulo 2**32.
@@ -40,8 +44,7 @@ def piecewise_hash(text: str) -> str:
 
     def signature(block: int) -> str:
         triggers = np.flatnonzero(rolling[:-1] % block == block - 1) + WINDOW
-        # A repetitive text can trigger at every period. Its last piece then takes all that is left.
-        cuts = np.concatenate(([0], triggers[: 4 * PIECES - 1], [len(points)]))
+        cuts = np.concatenate(([0], triggers[np.diff(triggers, prepend=0) >= block // _DENSEST], [len(points)]))
         pieces = _scrambled((prefix[cuts[1:]] - prefix[cuts[:-1]]) * powers[cuts[1:]])
         return _LETTERS[pieces % len(_LETTERS)].tobytes().decode() if text else ""
 
@@ -49,9 +52,8 @@ def piecewise_hash(text: str) -> str:
     while block * PIECES < len(points):
         block *= 2
     fine, coarse = signature(block), signature(2 * block)
-    while block > MIN_BLOCK and len(fine) < PIECES // 4:
-        block //= 2
-        fine, coarse = signature(block), fine
+    while block > MIN_BLOCK and len(fine) < PIECES // 4 and len(finer := signature(block // 2)) <= _DENSEST * PIECES:
+        block, fine, coarse = block // 2, finer, fine
     return f"{block}:{fine}:{coarse}"
 
 

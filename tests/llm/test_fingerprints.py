@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from branchlens.llm.fingerprints import PIECES, fingerprint, likeness, piecewise_hash
+from branchlens.llm.fingerprints import fingerprint, likeness, piecewise_hash
 from tests.llm.corpus import prose
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
@@ -21,7 +21,7 @@ def plain_hash(text):
 
 def plain_signature(text, block):
     ends = [end for end in range(7, len(text)) if plain_hash(text[end - 7 : end]) % block == block - 1]
-    cuts = [0, *ends[: 4 * PIECES - 1], len(text)]
+    cuts = [0, *(end for before, end in zip([0, *ends], ends) if end - before >= block // 8), len(text)]
     return "".join(LETTERS[plain_hash(text[start:end]) % 64] for start, end in zip(cuts, cuts[1:]) if end > start)
 
 
@@ -44,6 +44,13 @@ def test_a_long_repetitive_text_has_a_short_fingerprint_that_sees_its_end(unit):
     assert len(prints) > 1 and all(re.fullmatch(r"\d+:.{1,256}:.{1,256}", value) for value in prints)
 
 
+def test_an_opening_that_triggers_at_every_period_does_not_hide_the_rest(spark):
+    unit = next(unit for unit in map("{:06} ".format, range(10**6)) if plain_hash(unit) % 3072 == 3071)
+    text, other = unit * 300 + prose(1, 2000), unit * 300 + prose(2, 2000)
+    other_body, other_opening = likenesses(spark, [(text, other), (text, prose(1, 2000))])
+    assert other_body < 0.2 and other_opening > 0.9
+
+
 def test_likeness_falls_with_the_share_that_is_edited(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     half = len(text) // 2
