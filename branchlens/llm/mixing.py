@@ -7,6 +7,7 @@ them, and the remainder is cut from the head of that order by a distributed pref
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import fsum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from branchlens.functions.sql import exprs, literal
 from branchlens.llm.documents import TEXT, WORD, read_documents, row_key, rows_for, with_text
 from branchlens.operators.joins import join_summary
+from branchlens.operators.ranking import OrderedGroups
 from branchlens.sources.scratch import stage
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -65,27 +67,32 @@ def plan_mix(
 def source_targets(sources: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
     """Add the ``target`` to a table with one row per ``source`` and its ``source_size``.
 
-    Sources reach their caps in the order of cap per weight. Supposing that just the first few are capped gives a number
-    of words per weight for the rest, and the true number is the highest of these, so no iteration is needed.
+    Each pass shares what the capped sources leave among the others, until the words per weight rise no further. Only
+    totals per distinct weight are collected, so there may be as many sources as documents.
     """
-    weighted = sources.selectExpr("*", f"{_weight(weights)} AS weight", f"{max_epochs} * source_size AS cap")
-    by_cap = "ORDER BY try_divide(cap, weight) NULLS LAST, source ROWS BETWEEN"
-    capped = f"coalesce(sum(cap) OVER ({by_cap} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    open_weight = f"sum(weight) OVER () - sum(weight) OVER ({by_cap} UNBOUNDED PRECEDING AND CURRENT ROW) + weight"
-    left = f"{literal(float(share))} * sum(source_size) OVER () - {capped}"
-    levels = weighted.selectExpr("*", f"IF(weight > 0, try_divide({left}, {open_weight}), 0) AS level")
-    return levels.selectExpr("source", "source_size", "least(double(cap), weight * max(level) OVER ()) AS target")
-
-
-def _weight(weights: Weights) -> str:
+    weighted = stage(_with_weights(sources, weights).selectExpr("*", f"{max_epochs} * source_size AS cap"), "sources")
+    by_weight, level = weighted.groupBy("weight"), 0.0
+    while True:
+        due = f"weight * {literal(level)}"
+        sums = "sum(source_size) AS size", f"sum(IF(cap > {due}, 0, cap)) AS capped", f"count_if(cap > {due}) AS open"
+        totals = by_weight.agg(*exprs(*sums)).collect()
+        left = share * sum(row.size for row in totals) - sum(row.capped for row in totals)
+        open_weight = fsum(row.weight * row.open for row in totals)
+        if not open_weight or left / open_weight <= level:
+            return weighted.selectExpr("source", "source_size", f"least(double(cap), {due}) AS target")
+        level = left / open_weight
+
+
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:
         raise ValueError("Give at least one weight, and no negative one.")
     if isinstance(weights, Mapping):
         cases = (f"WHEN source <=> {literal(name)} THEN {literal(value)}" for name, value in zip(weights, values))
-        return f"CASE {' '.join(cases)} ELSE 0D END"
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(values)}"
-    return f"array({', '.join(map(literal, values))})[{turn}]"
+        return sources.selectExpr("*", f"CASE {' '.join(cases)} ELSE 0D END AS weight")
+    in_order = OrderedGroups(sources.selectExpr("*", "0 AS corpus"), ["corpus"], ["isnull(source)", "source"])
+    weight = f"array({', '.join(map(literal, values))})[int((turn - 1) % {len(values)})] AS weight"
+    return in_order.numbered("turn").selectExpr(*sources.columns, weight)
 
 
 def mix_sources(

@@ -62,6 +62,16 @@ def test_named_weights_and_budgets_that_cannot_be_met(spark, weights, share, exp
     assert [targets[name] for name in ("a", "b", None)] == expected
 
 
+def test_many_sources_are_weighed_and_capped_without_meeting_in_one_task(as_if_large, capsys):
+    draw = random.Random(3)
+    sizes = {name: int(draw.paretovariate(0.8)) - 1 for name in [None, *(f"site{key}" for key in range(3000))]}
+    sources = as_if_large.createDataFrame(list(sizes.items()), "source string, source_size long")
+    targets = source_targets(sources, (5, 2, 1), share=1, max_epochs=3)
+    targets.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+    assert {row.source: row.target for row in targets.collect()} == pytest.approx(reshared_targets(sizes))
+
+
 def test_the_mix_repeats_documents_and_cuts_the_last_use_after_a_word(spark):
     docs = frame(spark, [" one\ttwo  three\n", "1 2 3 4 5 6 7", None], sources=["a", "b", "b"])
     mixed = mix_sources(docs, {"a": 4, "b": 1})
