@@ -1,13 +1,13 @@
 """Sanitising personal data by what terms disclose, after Sánchez and Batet, "C-sanitized" (2016).
 
 The protected entities are the e-mail addresses, IP addresses, card numbers and phone numbers in the texts. Masking one
-is not enough if a word beside it, such as a rare surname, points to it as surely. The corpus tells which words do:
+is not enough if another word, such as a rare surname, points to it as surely. The corpus tells which words do:
 
     disclosure(term, entity) = PMI(term; entity) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
 This is the share of the entity's information that the term gives away, 1 if it never occurs without it. Probabilities
-are shares of documents, and a term occurs *with* an entity if it stands within a few words of it. A term at or above
-the threshold is replaced by a broader one, or removed if that still discloses too much.
+are shares of documents, and a term occurs *with* an entity if one text holds both, however far apart. A term at or
+above the threshold is replaced by a broader one, or removed if that still discloses too much.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ _TERMS_IN_MEMORY = 1 << 19
 
 _FINDINGS = """
     mentions array<struct<start: int, kind: int, end: int, entity: binary>>,
-    contexts array<struct<entity: binary, term: string, broader: string>>,
+    candidates array<struct<term: string, broader: string>>,
     places array<struct<term: string, start: int, end: int>>"""
 
 
@@ -57,13 +57,12 @@ _FINDINGS = """
 class PrivacyPolicy:
     """What to protect, and how strictly.
 
-    A term is sanitised from a disclosure of ``threshold``, if it stands within ``window`` words of the entity in
+    A term is sanitised from a disclosure of ``threshold``, if it occurs with the entity in at least
     ``min_documents`` documents. ``protected`` holds lower-case words, such as diagnoses, that are entities too.
     ``taxonomy`` maps lower-case terms to broader ones; that of any other term is its first three letters and a star.
     """
 
     threshold: float = 0.95
-    window: int = 10
     min_documents: int = 1
     protected: frozenset[str] = frozenset()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -95,23 +94,20 @@ def _passes_luhn(number: str) -> bool:
 
 
 def _findings(text: str, policy: PrivacyPolicy, secret: bytes) -> tuple[list, list, list]:
-    """A text's mentions of entities, the terms around each entity, and where else in the text those terms stand."""
+    """A text's mentions of entities, its distinct terms, and where those stand outside the mentions."""
     found = [(kind, *match.span(), value) for kind, match, value in base_mentions(text)]
     terms = list(map(str.lower, _TERM.findall(text))) if found or policy.protected else []
     if not found and policy.protected.isdisjoint(terms):
         return [], [], []
     starts, ends = np.fromiter(map(re.Match.span, _TERM.finditer(text)), np.dtype((int, 2))).T.copy()
     found += [("protected", starts[at], ends[at], term) for at, term in enumerate(terms) if term in policy.protected]
-    mentions, contexts, masked = [], set(), np.zeros(len(terms), bool)
+    mentions, masked = [], np.zeros(len(terms), bool)
     for kind, start, end, value in found:
         entity = blake2b(f"{kind}:{value}".encode(), digest_size=12, key=secret).digest()
         mentions.append((start, KINDS.index(kind), end, entity))
-        first, last = ends.searchsorted(start, "right"), starts.searchsorted(end)
-        contexts.update((entity, term) for term in terms[max(first - policy.window, 0) : last + policy.window])
         masked[starts.searchsorted(start) : ends.searchsorted(end, "right")] = True
-    near = {term for _, term in contexts}
-    places = [(term, starts[at], ends[at]) for at, term in enumerate(terms) if term in near and not masked[at]]
-    return mentions, [(entity, term, policy.broader(term)) for entity, term in contexts], places
+    places = [(term, starts[at], ends[at]) for at, term in enumerate(terms) if not masked[at]]
+    return mentions, [(term, policy.broader(term)) for term in set(terms)], places
 
 
 def _documents_per_form(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
@@ -137,23 +133,39 @@ def _documents_per_form(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     return counted.groupBy("form").agg(*exprs("sum(count) AS with_form"))
 
 
-def _disclosing(found: DataFrame, contexts: DataFrame, forms: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """Each ``pair`` of an entity and a form that discloses it."""
-    entities = found.selectExpr("explode(array_distinct(mentions.entity)) AS entity").groupBy("entity")
-    together = contexts.groupBy("pair").agg(*exprs("count(DISTINCT row) AS together"))
-    pairs = stage(together.where(f"together >= {policy.min_documents}").select("*", "pair.*"), "pairs")
-    pairs = spill(join_salted(pairs, forms, "form", salt_by="entity"), "pairs")
-    pairs = join_salted(pairs, entities.agg(*exprs("count(*) AS with_entity")), "entity", salt_by="form")
-    information = f"ln({found.count()}D / with_entity)"
-    disclosure = f"try_divide(ln(together / with_form) + {information}, {information})"
-    return pairs.where(f"{disclosure} >= {literal(float(policy.threshold))}").select("pair")
+def _entity_groups(contents: DataFrame) -> DataFrame:
+    """Each ``row`` with each ``entity_group`` that it mentions, and the number of documents that do.
+
+    Entities that the very same documents mention score alike with every term, so they are scored once, as a group.
+    A long list of addresses thus costs no more than a single one.
+    """
+    mentioned = contents.selectExpr("row", "explode(entities) AS entity")
+    digest = "struct(bit_xor(xxhash64(0, row)) AS high, bit_xor(xxhash64(1, row)) AS low)"
+    groups = mentioned.groupBy("entity").agg(*exprs("count(*) AS with_entity", f"{digest} AS entity_group"))
+    return join_salted(mentioned, groups, "entity", salt_by="row").drop("entity").distinct()
+
+
+def _disclosing(contents: DataFrame, forms: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """Each ``form`` that discloses some entity, given the distinct ``entities`` and ``forms`` of each ``row``."""
+    information = f"ln({contents.count()}D / with_entity)"
+
+    def discloses(together: str) -> str:
+        disclosure = f"try_divide(ln({together} / with_form) + {information}, {information})"
+        return f"{together} >= {policy.min_documents} AND {disclosure} >= {literal(float(policy.threshold))}"
+
+    held = join_salted(contents.selectExpr("row", "explode(forms) AS form"), forms, "form", salt_by="row")
+    pairs = spill(held, "held").join(_entity_groups(contents), "row")
+    # A pair shares at most the documents of its rarer half. If even that would not disclose, it needs no counting.
+    pairs = pairs.where(discloses("least(with_entity, with_form)"))
+    pairs = pairs.groupBy("entity_group", "with_entity", "form", "with_form").agg(*exprs("count(*) AS together"))
+    return pairs.where(discloses("together")).select("form").distinct()
 
 
 def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
     """``row_key``, ``doc_id`` and ``spans`` of each row: ``kind``, ``start``, ``end`` and ``replacement``.
 
     Spans are sorted by start, then as in ``KINDS``; those of different kinds may overlap. A term that discloses an
-    entity beside it gets a span wherever it stands in that text. A text that mentions no entity has nothing to disclose
+    entity gets a span wherever it stands in a text that mentions any. A text that mentions none has nothing to disclose
     and gets no spans, like a null or empty one. An entity that every document mentions holds no information, so only
     its mentions get spans. Repeated rows each count as a document.
     """
@@ -166,11 +178,12 @@ def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy())
 
     scanned = with_computed(texts, "text", scan, _FINDINGS, _RUN_BYTES).drop("text")
     found = stage(scanned.withColumn("row", F.monotonically_increasing_id()), "findings")
-    contexts = found.selectExpr("row", "inline(contexts)").selectExpr("*", "explode(array(term, broader)) AS form")
-    contexts = contexts.withColumn("pair", F.struct("entity", "form"))
-    disclosing = stage(_disclosing(found, contexts, _documents_per_form(texts, policy), policy), "disclosing")
+    held = "array_distinct(mentions.entity) AS entities", "array_union(candidates.term, candidates.broader) AS forms"
+    forms = spill(_documents_per_form(texts, policy), "forms")
+    disclosing = spill(_disclosing(found.selectExpr("row", *held), forms, policy), "disclosing")
 
-    verdicts = join_salted(contexts, disclosing, "pair", salt_by="row").groupBy("row", "term", "broader")
+    candidates = found.selectExpr("row", "inline(candidates)").selectExpr("*", "explode(array(term, broader)) AS form")
+    verdicts = join_salted(candidates, disclosing, "form", salt_by="row").groupBy("row", "term", "broader")
     verdicts = verdicts.agg(*exprs("any(form = term) AS sanitise", "any(form = broader) AS remove")).where("sanitise")
     span = f"struct(start, {KINDS.index('term')} AS kind, end, IF(remove, '', broader) AS replacement)"
     places = found.selectExpr("row", "inline(places)").join(verdicts, ["row", "term"])

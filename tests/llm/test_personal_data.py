@@ -80,24 +80,39 @@ def test_terms_are_those_whose_disclosure_reaches_the_threshold(as_if_large):
     draw, protected = random.Random(3), {"asthma", "gout"}
     words = [f"w{number}" for number in range(40)] + sorted(protected)
     corpus = [draw.choices(words, k=draw.randint(1, 8)) for _ in range(150)]
-    policy = PrivacyPolicy(threshold=0.1, window=2, min_documents=2, protected=frozenset(protected))
-
-    def near(doc, entity):
-        return {term for at, word in enumerate(doc) if word == entity for term in doc[max(at - 2, 0) : at + 3]}
+    policy = PrivacyPolicy(threshold=0.1, min_documents=2, protected=frozenset(protected))
 
     def discloses(term, entity):
-        together = sum(term in near(doc, entity) for doc in corpus)
+        together = sum(term in doc and entity in doc for doc in corpus)
         chance, with_term = sum(entity in doc for doc in corpus) / len(corpus), sum(term in doc for doc in corpus)
         return together >= 2 and log(together / with_term / chance) / -log(chance) >= 0.1
 
     rows = by("doc_id", find_personal_data(frame(as_if_large, [" ".join(doc) for doc in corpus]), policy))
     assert any(span["kind"] == "term" for row in rows.values() for span in row["spans"])
     for key, doc in enumerate(corpus):
-        telling = {term for entity in protected for term in near(doc, entity) if discloses(term, entity)}
+        telling = {term for entity in protected for term in doc if protected & set(doc) and discloses(term, entity)}
         expected = [("protected" if word in protected else "term", word) for word in doc if word in protected | telling]
         assert found(" ".join(doc), rows[key]["spans"]) == expected
 
 
+def terms_found(spark, texts):
+    rows = by("doc_id", find_personal_data(frame(spark, texts)))
+    spans = [found(text, rows[key]["spans"]) for key, text in enumerate(texts)]
+    return [[word for kind, word in listed if kind == "term"] for listed in spans]
+
+
+def test_a_term_counts_with_an_entity_however_far_apart_they_stand(as_if_large):
+    body = "thank you for the letter " * 20
+    letters = [f"Quillon Ybarra {body} qy@example.org", f"Quillon {body} Ybarra qy@example.org"] * 5
+    assert terms_found(as_if_large, letters + [body] * 40) == [["Quillon", "Ybarra"]] * 10 + [[]] * 40
+
+
+def test_every_name_in_a_long_list_of_addresses_is_found(as_if_large):
+    names = [f"name{number}" for number in range(10_000)]
+    listing = " ".join(names + [f"box{number}@example.org" for number in range(10_000)])
+    assert terms_found(as_if_large, [listing, listing, "another text"]) == [names, names, []]
+
+
 def test_the_report_keeps_the_base_spans_and_leaves_clean_documents_alone(spark, sample_tables):
     rows = by("doc_id", personal_data_report(spark, sample_tables))
     for key, text in texts_in(sample_tables).items():
