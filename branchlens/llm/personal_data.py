@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from hashlib import blake2b
+from itertools import compress
 from secrets import token_bytes
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from branchlens.functions.sql import exprs, literal
 from branchlens.llm.documents import TEXT, read_documents, row_key, rows_for, text_runs, with_computed, with_text
@@ -47,8 +49,15 @@ _STEM_LETTERS = 3
 _RUN_BYTES = 1 << 20
 _TERMS_IN_MEMORY = 1 << 19
 
+# A Bloom filter of 64-bit cells: the low 24 bits of a form's hash choose four bits, and the others choose the cell.
+_FILTER_SHIFTS = (0, 6, 12, 18)
+_CELL_SHIFT = 24
+_MOST_CELLS = 1 << 22
+_SPARK_HASH_SEED = 42
+
+_CONTENTS = "entities array<binary>, forms array<string>"
 _FINDINGS = """
-    mentions array<struct<start: int, kind: int, end: int, entity: binary>>,
+    mentions array<struct<start: int, kind: int, end: int>>,
     candidates array<struct<term: string, broader: string>>,
     places array<struct<term: string, start: int, end: int>>"""
 
@@ -93,21 +102,52 @@ def _passes_luhn(number: str) -> bool:
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(number))) % 10 == 0
 
 
-def _findings(text: str, policy: PrivacyPolicy, secret: bytes) -> tuple[list, list, list]:
-    """A text's mentions of entities, its distinct terms, and where those stand outside the mentions."""
-    found = [(kind, *match.span(), value) for kind, match, value in base_mentions(text)]
-    terms = list(map(str.lower, _TERM.findall(text))) if found or policy.protected else []
-    if not found and policy.protected.isdisjoint(terms):
-        return [], [], []
-    starts, ends = np.fromiter(map(re.Match.span, _TERM.finditer(text)), np.dtype((int, 2))).T.copy()
-    found += [("protected", starts[at], ends[at], term) for at, term in enumerate(terms) if term in policy.protected]
-    mentions, masked = [], np.zeros(len(terms), bool)
-    for kind, start, end, value in found:
-        entity = blake2b(f"{kind}:{value}".encode(), digest_size=12, key=secret).digest()
-        mentions.append((start, KINDS.index(kind), end, entity))
-        masked[starts.searchsorted(start) : ends.searchsorted(end, "right")] = True
-    places = [(term, starts[at], ends[at]) for at, term in enumerate(terms) if not masked[at]]
-    return mentions, [(term, policy.broader(term)) for term in set(terms)], places
+def _terms(text: str) -> set[str]:
+    return set(map(str.lower, _TERM.findall(text)))
+
+
+def _forms(text: str, policy: PrivacyPolicy) -> set[str]:
+    terms = _terms(text)
+    return terms.union(map(policy.broader, terms))
+
+
+def _mentions(text: str, policy: PrivacyPolicy) -> Iterator[tuple[str, re.Match, str]]:
+    yield from base_mentions(text)
+    if policy.protected:
+        for match in _TERM.finditer(text):
+            if (term := match[0].lower()) in policy.protected:
+                yield "protected", match, term
+
+
+def _contents(text: str, policy: PrivacyPolicy, secret: bytes) -> tuple[list, list]:
+    """A text's distinct entities and, if it has any, its distinct forms."""
+    values = {f"{kind}:{value}" for kind, _, value in _mentions(text, policy)}
+    entities = [blake2b(value.encode(), digest_size=12, key=secret).digest() for value in values]
+    return entities, list(_forms(text, policy)) if entities else []
+
+
+def _findings(text: str, suspects: set[str], policy: PrivacyPolicy) -> tuple[list, list, list]:
+    """A text's mentions of entities, its ``suspects`` with their broader terms, and where those stand unmasked."""
+    mentions = [(match.start(), KINDS.index(kind), match.end()) for kind, match, _ in _mentions(text, policy)]
+    if not suspects:
+        return mentions, [], []
+    places = [(term, *match.span()) for match in _TERM.finditer(text) if (term := match[0].lower()) in suspects]
+    starts, ends = np.array([place[1:] for place in places]).T.copy()
+    unmasked = np.ones(len(places), bool)
+    for start, _, end in mentions:
+        unmasked[starts.searchsorted(start) : ends.searchsorted(end, "right")] = False
+    return mentions, [(term, policy.broader(term)) for term in suspects], list(compress(places, unmasked))
+
+
+def _scanned(texts: DataFrame, scan: Callable[[list[str]], list[tuple]], columns: str) -> DataFrame:
+    """``texts`` with a number for each ``row`` and, in place of the text, the ``columns`` that ``scan`` finds in it."""
+    layout = to_arrow_type(StructType.fromDDL(columns))
+
+    def compute(run: pa.Array) -> list[pa.Array]:
+        return pa.array(scan(run.to_pylist()), layout).flatten()
+
+    scanned = with_computed(texts, "text", compute, columns, _RUN_BYTES).drop("text")
+    return scanned.withColumn("row", F.monotonically_increasing_id())
 
 
 def _documents_per_form(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
@@ -123,8 +163,7 @@ def _documents_per_form(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
 
         for run in text_runs(batches, _RUN_BYTES):
             for text in run["text"].to_pylist():
-                terms = set(map(str.lower, _TERM.findall(text)))
-                counts.update(terms.union(map(policy.broader, terms)))
+                counts.update(_forms(text, policy))
             if len(counts) > _TERMS_IN_MEMORY:
                 yield drain()
         yield drain()
@@ -161,27 +200,46 @@ def _disclosing(contents: DataFrame, forms: DataFrame, policy: PrivacyPolicy) ->
     return pairs.where(discloses("together")).select("form").distinct()
 
 
+def _bloom_filter(forms: DataFrame) -> np.ndarray:
+    """A filter that every ``form`` passes. The fuller it is, the more other terms pass too, which costs only time."""
+    cells = np.zeros(min(forms.count() // 2 + 1, _MOST_CELLS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(form), {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    cell = f"shiftrightunsigned(xxhash64(form), {_CELL_SHIFT}) % {len(cells)} AS cell"
+    filled = forms.groupBy(F.expr(cell)).agg(*exprs(f"bit_or({bits}) AS bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells.view(np.uint64)
+
+
+def _passing(terms: set[str], cells: np.ndarray) -> set[str]:
+    """Those of ``terms`` that pass the filter ``cells``."""
+    hashes = np.fromiter((xxh64_intdigest(term.encode(), _SPARK_HASH_SEED) for term in terms), np.uint64, len(terms))
+    bits = np.bitwise_or.reduce([np.uint64(1) << (hashes >> shift & 63) for shift in _FILTER_SHIFTS])
+    return set(compress(terms, cells[(hashes >> _CELL_SHIFT) % len(cells)] & bits == bits))
+
+
 def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
     """``row_key``, ``doc_id`` and ``spans`` of each row: ``kind``, ``start``, ``end`` and ``replacement``.
 
     Spans are sorted by start, then as in ``KINDS``; those of different kinds may overlap. A term that discloses an
-    entity gets a span wherever it stands in a text that mentions any. A text that mentions none has nothing to disclose
-    and gets no spans, like a null or empty one. An entity that every document mentions holds no information, so only
-    its mentions get spans. Repeated rows each count as a document.
+    entity gets a span wherever it stands, also in texts that do not mention the entity. A null or empty text gets no
+    spans. An entity that every document mentions holds no information, so only its mentions get spans. Repeated rows
+    each count as a document.
     """
     texts = docs.select(row_key(docs), "doc_id", F.expr(f"make_valid_utf8({TEXT})").alias("text"))
     # Staged tables know an entity only by a keyed hash, and the key ends with this call.
-    secret, layout = token_bytes(16), to_arrow_type(StructType.fromDDL(_FINDINGS))
-
-    def scan(run: pa.Array) -> list[pa.Array]:
-        return pa.array([_findings(text, policy, secret) for text in run.to_pylist()], layout).flatten()
-
-    scanned = with_computed(texts, "text", scan, _FINDINGS, _RUN_BYTES).drop("text")
-    found = stage(scanned.withColumn("row", F.monotonically_increasing_id()), "findings")
-    held = "array_distinct(mentions.entity) AS entities", "array_union(candidates.term, candidates.broader) AS forms"
+    secret = token_bytes(16)
+    contents = _scanned(texts.select("text"), lambda run: [_contents(text, policy, secret) for text in run], _CONTENTS)
     forms = spill(_documents_per_form(texts, policy), "forms")
-    disclosing = spill(_disclosing(found.selectExpr("row", *held), forms, policy), "disclosing")
+    disclosing = spill(_disclosing(spill(contents, "contents"), forms, policy), "disclosing")
+    # The filter only keeps harmless terms out of the shuffle; the join below decides on those that pass.
+    cells = _bloom_filter(disclosing)
+
+    def locate(run: list[str]) -> list[tuple]:
+        terms = list(map(_terms, run))
+        suspects = _passing(set().union(*terms), cells)
+        return [_findings(text, own & suspects, policy) for text, own in zip(run, terms, strict=True)]
 
+    found = stage(_scanned(texts, locate, _FINDINGS), "findings")
     candidates = found.selectExpr("row", "inline(candidates)").selectExpr("*", "explode(array(term, broader)) AS form")
     verdicts = join_salted(candidates, disclosing, "form", salt_by="row").groupBy("row", "term", "broader")
     verdicts = verdicts.agg(*exprs("any(form = term) AS sanitise", "any(form = broader) AS remove")).where("sanitise")

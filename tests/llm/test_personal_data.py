@@ -3,6 +3,7 @@ import re
 from hashlib import sha256
 from math import log
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -90,7 +91,7 @@ def test_terms_are_those_whose_disclosure_reaches_the_threshold(as_if_large):
     rows = by("doc_id", find_personal_data(frame(as_if_large, [" ".join(doc) for doc in corpus]), policy))
     assert any(span["kind"] == "term" for row in rows.values() for span in row["spans"])
     for key, doc in enumerate(corpus):
-        telling = {term for entity in protected for term in doc if protected & set(doc) and discloses(term, entity)}
+        telling = {term for entity in protected for term in doc if discloses(term, entity)}
         expected = [("protected" if word in protected else "term", word) for word in doc if word in protected | telling]
         assert found(" ".join(doc), rows[key]["spans"]) == expected
 
@@ -107,6 +108,15 @@ def test_a_term_counts_with_an_entity_however_far_apart_they_stand(as_if_large):
     assert terms_found(as_if_large, letters + [body] * 40) == [["Quillon", "Ybarra"]] * 10 + [[]] * 40
 
 
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_a_disclosing_term_is_found_in_every_text_that_holds_it(as_if_large, monkeypatch, filter_is_full):
+    if filter_is_full:
+        monkeypatch.setattr("branchlens.llm.personal_data._bloom_filter", lambda forms: ~np.zeros(1, np.uint64))
+    body = "thank you for the letter " * 5
+    texts = ["Quillón qy@example.org"] * 40 + [f"Quillón {body} qy@example.org", "Quillón 10.0.0.1", f"{body} Quillón"]
+    assert terms_found(as_if_large, texts + [body] * 400) == [["Quillón"]] * 43 + [[]] * 400
+
+
 def test_every_name_in_a_long_list_of_addresses_is_found(as_if_large):
     names = [f"name{number}" for number in range(10_000)]
     listing = " ".join(names + [f"box{number}@example.org" for number in range(10_000)])
