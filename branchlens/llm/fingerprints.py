@@ -9,6 +9,7 @@ A fingerprint reads ``block size:signature:signature at twice the block size``.
 
 from __future__ import annotations
 
+from collections import deque
 from string import ascii_letters, digits
 
 import numpy as np
@@ -22,8 +23,9 @@ MIN_BLOCK = 3
 # The block size is chosen for between half this many triggers and this many.
 PIECES = 64
 
-# A repetitive stretch can trigger at every period, so a trigger ends a piece only if the one before it lies at least
-# the block size divided by this far back. That bounds a signature, and leaves room in it for the rest of the text.
+# A recurring window can trigger very often, so triggers closer than the block size divided by this compete, each
+# ranked by the hash of that much text before it. That bounds a signature, and unlike spacing cuts from the last one,
+# it lets no edit shift the cuts far from it. Where the text itself repeats, the ranks tie and no piece ends.
 _DENSEST = 8
 
 _LETTERS = np.frombuffer(f"{ascii_letters}{digits}+/".encode(), np.uint8)
@@ -42,10 +44,14 @@ def piecewise_hash(text: str) -> str:
     np.cumsum((points + 1) * np.full(len(points), _BASE_INVERSE, np.uint32).cumprod(dtype=np.uint32), out=prefix[1:])
     rolling = _scrambled((prefix[WINDOW:] - prefix[:-WINDOW]) * powers[WINDOW:])
 
+    def hashed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _scrambled((prefix[ends] - prefix[starts]) * powers[ends])
+
     def signature(block: int) -> str:
-        triggers = np.flatnonzero(rolling[:-1] % block == block - 1) + WINDOW
-        cuts = np.concatenate(([0], triggers[np.diff(triggers, prepend=0) >= block // _DENSEST], [len(points)]))
-        pieces = _scrambled((prefix[cuts[1:]] - prefix[cuts[:-1]]) * powers[cuts[1:]])
+        triggers, reach = np.flatnonzero(rolling[:-1] % block == block - 1) + WINDOW, block // _DENSEST
+        ranks = hashed(np.maximum(triggers - reach, 0), triggers)
+        cuts = np.array([0, *_winners(triggers.tolist(), ranks.tolist(), reach), len(points)])
+        pieces = hashed(cuts[:-1], cuts[1:])
         return _LETTERS[pieces % len(_LETTERS)].tobytes().decode() if text else ""
 
     block = MIN_BLOCK
@@ -57,6 +63,23 @@ def piecewise_hash(text: str) -> str:
     return f"{block}:{fine}:{coarse}"
 
 
+def _winners(triggers: list[int], ranks: list[int], reach: int) -> list[int]:
+    """The triggers that outrank all others less than ``reach`` away, and lie at least that far into the text."""
+    winners, rivals = [], deque()
+    for trigger, rank in zip(triggers, ranks, strict=True):
+        while rivals and trigger - rivals[0][0] >= reach:
+            rivals.popleft()
+        wins = trigger >= reach and (not rivals or rank > rivals[0][1])
+        while rivals and rank >= rivals[-1][1]:
+            beaten, _ = rivals.pop()
+            if winners and winners[-1] == beaten:
+                winners.pop()
+        rivals.append((trigger, rank))
+        if wins:
+            winners.append(trigger)
+    return winners
+
+
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
     """Spread the high bits of polynomial hashes over the low ones, which would see only the text's low bits."""
     hashes = (hashes ^ hashes >> 16) * np.uint32(0x85EBCA6B)

@@ -21,7 +21,10 @@ def plain_hash(text):
 
 def plain_signature(text, block):
     ends = [end for end in range(7, len(text)) if plain_hash(text[end - 7 : end]) % block == block - 1]
-    cuts = [0, *(end for before, end in zip([0, *ends], ends) if end - before >= block // 8), len(text)]
+    reach = block // 8
+    rank = {end: plain_hash(text[max(end - reach, 0) : end]) for end in ends}
+    beaten = {end for end in ends for other in ends if 0 < abs(end - other) < reach and rank[other] >= rank[end]}
+    cuts = [0, *(end for end in ends if end >= reach and end not in beaten), len(text)]
     return "".join(LETTERS[plain_hash(text[start:end]) % 64] for start, end in zip(cuts, cuts[1:]) if end > start)
 
 
@@ -51,6 +54,16 @@ def test_an_opening_that_triggers_at_every_period_does_not_hide_the_rest(spark):
     assert other_body < 0.2 and other_opening > 0.9
 
 
+def test_different_lines_that_share_a_triggering_window_are_still_cut_into_pieces(spark):
+    # The log lines are made up for the test.
+    unit = next(unit for unit in map("{:06} ".format, range(10**6)) if plain_hash(unit) % 3072 == 3071)
+    lines = [f"{unit}{prose(number, 30):72.72}\n" for number in range(1250)]
+    text = "".join(lines)
+    assert 16 <= len(piecewise_hash(text).split(":")[1]) <= 512
+    edits = [f"{text[:50_000]}#{text[50_001:]}", "".join(lines[1:]), "".join([*lines[:9], lines[-1], *lines[9:]])]
+    assert all(0.9 < value < 1 for value in likenesses(spark, [(text, edited) for edited in edits]))
+
+
 def test_likeness_falls_with_the_share_that_is_edited(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     half = len(text) // 2
