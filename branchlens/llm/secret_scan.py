@@ -32,29 +32,36 @@ BASE_KINDS = {
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet of secrets, and the bits per character from which ``window`` of its characters look random."""
+    """An alphabet of secrets, and the bits per character from which ``window`` of its characters look random.
+
+    With ``shortest``, runs from that length that do not fill a window are measured whole. Their threshold is lower by
+    as much as their highest possible entropy is, log2(window / length).
+    """
 
     name: str
     alphabet: str
     window: int
     min_entropy: float
+    shortest: int | None = None
 
     def __post_init__(self) -> None:
         if not 2 <= self.window <= 127 or len(set(self.alphabet)) != len(self.alphabet) or not self.alphabet:
             raise ValueError(f"Class {self.name} needs a window of 2 to 127 and an alphabet without repeats.")
+        if self.shortest is not None and not 2 <= self.shortest <= self.window:
+            raise ValueError(f"Class {self.name} needs a shortest run of 2 to {self.window} characters.")
 
     @property
     def candidates(self) -> str:
-        """A pattern for whole runs of the alphabet that fill a window."""
+        """A pattern for whole runs of the alphabet that are long enough to measure."""
         member = f"[{re.escape(self.alphabet)}]"
-        return f"(?<!{member}){member}{{{self.window},}}"
+        return f"(?<!{member}){member}{{{self.shortest or self.window},}}"
 
 
 # Each threshold lies about two standard deviations below the entropy of a random window of its class.
 CHARACTER_CLASSES = (
     CharacterClass("hex", hexdigits, window=24, min_entropy=3.1),
     CharacterClass("base32", ascii_uppercase + digits, window=20, min_entropy=3.5),
-    CharacterClass("base64", ascii_letters + digits + "+/_-", window=24, min_entropy=4.0),
+    CharacterClass("base64", ascii_letters + digits + "+/_-", window=24, min_entropy=4.0, shortest=20),
 )
 
 # Candidates that look random and are harmless. An entry need only match part of one.
@@ -85,7 +92,8 @@ def find_secrets(
     for group in classes:
         candidates = f"filter({_matches(group.candidates)}, hit -> {unexplained})"
         measured = _spans(f"entropy_{group.name}", len(findings), candidates, peak_entropy("hit.value", group))
-        findings.append(f"filter({measured}, span -> span.entropy >= {literal(group.min_entropy)})")
+        shortfall = f"log2({group.window} / least(span.end - span.start, {group.window}))"
+        findings.append(f"filter({measured}, span -> span.entropy >= {literal(group.min_entropy)} - {shortfall})")
     in_order = f"sort_array(concat({', '.join(findings)}))"
     fields = "'kind', span.kind, 'start', span.start, 'end', span.end, 'entropy', span.entropy"
     return docs.withColumn("spans", F.expr(f"transform({in_order}, span -> named_struct({fields}))"))
@@ -97,6 +105,7 @@ def peak_entropy(candidate: str, group: CharacterClass) -> str:
     A window of w characters has the entropy log2(w) - mass / w, where mass is the sum of n * log2(n) over its counts.
     As the window slides, each *event* adds one character or takes one out, which changes one count and one term of the
     mass. The counts are the code points of a string, where one can be replaced far faster than in an array.
+    A candidate that does not fill a window is measured whole.
     """
     window = group.window
     terms = f"array({', '.join(literal(count * log2(max(count, 1))) for count in range(window + 1))})"
@@ -114,7 +123,8 @@ def peak_entropy(candidate: str, group: CharacterClass) -> str:
                 'mass', seen.mass + {terms}[{changed}] - {terms}[{count}],
                 'lowest', IF(event < 0, least(seen.lowest, seen.mass), seen.lowest)),
             seen -> least(seen.lowest, seen.mass))"""
-    return f"round({literal(log2(window))} - {least_mass} / {window}, 6)"
+    width = f"least(length({candidate}), {window})"
+    return f"round(log2({width}) - {least_mass} / {width}, 6)"
 
 
 def _matches(pattern: str) -> str:

@@ -62,6 +62,21 @@ def test_nearly_all_random_keys_of_each_class_are_found(spark):
     assert len(hits) == 3 and min(hits.values()) >= 97
 
 
+def test_nearly_all_mixed_case_keys_of_20_to_32_characters_are_found(spark):
+    draw, lengths = random.Random(6), range(20, 33)
+    keys = ["".join(draw.choices(CHARACTER_CLASSES[-1].alphabet, k=length)) for length in lengths for _ in range(300)]
+    scanned = zip(keys, scan(spark, [f"use {key}== here" for key in keys]))
+    hits = [(key, span) for key, spans in scanned for span in spans if span["kind"] == "entropy_base64"]
+    per_length = Counter(len(key) for key, _ in hits)
+    assert min(per_length[length] for length in lengths) >= 0.93 * 300
+    assert all(span["entropy"] == pytest.approx(entropy(key), abs=1e-6) for key, span in hits if len(key) <= 24)
+
+
+def test_short_runs_that_are_not_random_are_left_alone(spark):
+    harmless = ["QuickBrownFoxJumpsOver", "internationalisation", "aB3" * 7, "src/main/java/Widget"]
+    assert scan(spark, harmless) == [[]] * len(harmless)
+
+
 def test_a_key_is_found_inside_padding_that_would_dilute_its_entropy(spark):
     padded = "x" * 300 + RANDOM_KEY + "x" * 300
     assert entropy(padded) < 1
