@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.operators.bloom import bloom_filtered
 from branchlens.sources.scratch import stage
 from branchlens.sources.sizes import is_small
 from branchlens.sources.tables import DealerTables
@@ -43,12 +44,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(_broadcast_if_small(summary.withColumnsRenamed(aliases)), condition, how).drop(*aliases.values())
 
 
-def sifted(rows: DataFrame, subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that agree in ``keys`` with some subject. While the subjects are few, no row is shuffled for this."""
+def sifted(rows: DataFrame, subjects: DataFrame, keys: Sequence[str], exact: bool = True) -> DataFrame:
+    """The rows that agree in ``keys`` with some subject.
+
+    While the subjects are few, they are broadcast and no row is shuffled. Beyond that, a Bloom filter of bounded size
+    goes first, so that the rows shuffled follow the subjects and not the table. A caller that can bear all the rows of
+    some other keys too may do without an ``exact`` result, and so without any shuffle.
+    """
     wanted = subjects.selectExpr(*keys).dropna()
-    if is_small(wanted):
-        return join_lookup(rows, wanted, list(keys), "left_semi").selectExpr(*rows.columns)
-    return join_summary(rows, stage(wanted.distinct(), "subjects"), keys, "left_semi")
+    if not is_small(wanted):
+        wanted = stage(wanted.distinct(), "subjects")
+        if not is_small(wanted):
+            likely = bloom_filtered(rows, wanted)
+            return join_summary(likely, wanted, keys, "left_semi") if exact else likely
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi").selectExpr(*rows.columns)
 
 
 def narrowed_to(tables: DealerTables, selection: DataFrame, **keys: str) -> DealerTables:
