@@ -25,7 +25,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``labels`` of a folder, which marks some documents as ``toxic`` (1) or not (0)."""
+    """The table ``labels`` of a folder, which gives some documents' ``quality`` and ``toxic`` as 1 or 0."""
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
@@ -74,17 +74,35 @@ def text_runs(batches: Iterable[pa.RecordBatch], run_bytes: int, column: str = "
             yield batch.slice(start, size)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts one after the other, and the offsets at which each text's words begin and end."""
+    parts = pc.ascii_split_whitespace(texts.fill_null(""))
+    is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
+    counts = np.bincount(pc.list_parent_indices(parts).filter(is_word).to_numpy(), minlength=len(texts))
+    return parts.flatten().filter(is_word), np.append(0, counts.cumsum())
+
+
 def with_computed(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str, run_bytes: int
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    added: str,
+    run_bytes: int,
+    consume: bool = False,
 ) -> DataFrame:
-    """``rows`` with the columns ``added``, which ``compute`` makes from one run of ``column`` at a time."""
+    """``rows`` with the columns ``added``, which ``compute`` makes from one run of ``column`` at a time.
+
+    With ``consume``, that column is dropped, which saves sending it back to Spark.
+    """
     fields = StructType.fromDDL(added)
     rows = rows.select(*columns_except(rows, *fields.names))
     # Columns go through Arrow by number, since it cannot be handed every name.
     place, numbered = rows.columns.index(column), rows.toDF(*map(str, range(len(rows.columns))))
+    kept = {str(at): name for at, name in enumerate(rows.columns) if at != place or not consume}
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches, run_bytes, str(place)):
-            yield pa.record_batch([*run.columns, *compute(run[place])], [*run.schema.names, *fields.names])
+            yield pa.record_batch([*map(run.column, kept), *compute(run[place])], [*kept, *fields.names])
 
-    return numbered.mapInArrow(extend, StructType([*numbered.schema, *fields])).toDF(*rows.columns, *fields.names)
+    schema = StructType([*(numbered.schema[number] for number in kept), *fields])
+    return numbered.mapInArrow(extend, schema).toDF(*kept.values(), *fields.names)

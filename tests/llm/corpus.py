@@ -42,11 +42,17 @@ def texts_in(folder):
     return {key: text or "" for key, text in zip(docs["doc_id"], docs["text"], strict=True)}
 
 
+def corpus_tables(folder):
+    """An in-process DuckDB connection with a folder's documents and labels."""
+    connection = duckdb.connect()
+    for name in ("documents", "labels"):
+        connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+    return connection
+
+
 def stated(sql, folder):
     """The rows by id that a statement gives over a folder's documents."""
-    connection = duckdb.connect()
-    connection.register("documents", pq.read_table(f"{folder}/documents.parquet"))
-    return {row["doc_id"]: row for row in connection.sql(sql).to_arrow_table().to_pylist()}
+    return {row["doc_id"]: row for row in corpus_tables(folder).sql(sql).to_arrow_table().to_pylist()}
 
 
 def found(text, spans):
