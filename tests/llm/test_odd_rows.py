@@ -9,10 +9,13 @@ import corpus_pipeline
 from branchlens.llm import (
     byte_pairs,
     exact_copies,
+    filter_audit,
     fingerprints,
+    jaccard_join,
     language_model,
     mixing,
     near_copies,
+    periodic_runs,
     personal_data,
     secret_scan,
     sharding,
@@ -39,7 +42,8 @@ EVERY_ID = Counter(key for key, _, _ in ROWS)
 
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING = """row row_key size taken fingerprint component content record bucket shard slot spans score ids decoded
-    count hit hits span walk slice block toxic _salt _best _metadata dotted.name back`tick""".split()
+    count hit hits span walk slice block toxic part A good node digest locator runs collapsed _salt _best _metadata
+    dotted.name back`tick""".split()
 
 
 def coded(spark, docs, folder):
@@ -47,6 +51,11 @@ def coded(spark, docs, folder):
     return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
 
 
+def audited(spark, docs, folder):
+    verdicts = filter_audit.judge_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return filter_audit.audit_filters(verdicts, "AE", ["toxic"])
+
+
 def plain(operator):
     return lambda spark, docs, folder: operator(docs)
 
@@ -62,8 +71,10 @@ OPERATORS = {
     "backoff": plain(language_model.score_documents),
     "scores": lambda spark, docs, folder: toxicity.score_toxicity(docs, toxicity.fit_on_training_fold(spark, folder)),
     "shards": lambda spark, docs, folder: sharding.write_shards(docs, scratch_folder(spark, "shards"), 3),
+    "jaccard": plain(jaccard_join.jaccard_classes),
+    "runs": plain(periodic_runs.with_periodic_runs),
 }
-STEPS = OPERATORS | dict(corpus_pipeline.STAGES)
+STEPS = OPERATORS | {"audit": audited} | dict(corpus_pipeline.STAGES)
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +85,7 @@ def results(spark, tmp_path_factory):
     odd.write.parquet(f"{folder}/odd")
     odd.limit(0).write.parquet(f"{folder}/empty")
     odd.write.parquet(f"{folder}/documents.parquet")
-    odd.selectExpr("doc_id", "int(doc_id = 2) AS toxic").write.parquet(f"{folder}/labels.parquet")
+    odd.selectExpr("doc_id", "1 AS quality", "int(doc_id = 2) AS toxic").write.parquet(f"{folder}/labels.parquet")
 
     def run(case):
         name, table = case
@@ -111,6 +122,18 @@ def test_copies_go_and_null_texts_count_as_empty(results):
     assert Counter(column(results, "simhash_near_dedup", "doc_id")) == {1: 1, 4: 2, None: 1, -(2**63): 1}
 
 
+def test_the_audit_accounts_for_every_row_of_every_part(results):
+    steps = [row for row in results("audit")[1] if row["filter_order"] == ["E", "A"]]
+    assert sorted((row["part"], row["step"], row["kept"], row["removed"], row["toxic_lost"]) for row in steps) == [
+        ("", 1, 2, 1, 0),
+        ("", 2, 0, 2, 0),
+        ("a", 1, 2, 1, 1),
+        ("a", 2, 1, 1, 0),
+        ("b", 1, 3, 0, 0),
+        ("b", 2, 0, 3, 0),
+    ]
+
+
 def test_the_mix_holds_as_many_words_as_the_corpus(results):
     mixed = column(results, "source_mixing", "text")
     assert sum(len(words_of(text)) for text in mixed) == sum(len(words_of(text)) for _, text, _ in ROWS)
@@ -121,5 +144,7 @@ def test_texts_are_read_to_their_end(results):
     assert any("[EMAIL]" in text[-40:] for text in column(results, "sanitise", "text") if text)
     assert [span["end"] for spans in column(results, "secrets", "spans") for span in spans] == [len(LONG)]
     assert max(column(results, "backoff", "n_words")) == max(column(results, "mix_plan", "size")) == 200_002
+    assert max(column(results, "jaccard", "n_shingles")) > 199_000
+    assert LONG in column(results, "runs", "collapsed")
     assert all(row["decoded"].decode() == (row["text"] or "") for row in results("coded")[1])
     assert all(column(results, "byte_bpe", "round_trip"))
