@@ -12,6 +12,7 @@ from branchlens.functions.sql import literal
 from branchlens.functions.trading import CHANNEL, NEWEST_PROFILE
 from branchlens.functions.values import as_code
 from branchlens.operators.joins import join_lookup
+from branchlens.operators.skew import join_dimensions
 from branchlens.sources.tables import DealerTables
 
 # For each code list: the column that it explains and the name that its label gets.
@@ -135,7 +136,7 @@ def describe_trades(trades: DataFrame, tables: DealerTables, as_of: datetime) ->
     """Add client, rep, plan, fund and trade-type detail, dropping trades for which any of them is unknown."""
     investors, plans, labels = tables["investors"], tables["plans"], tables["code_labels"]
     clients = with_rep(client_profiles(investors, labels, as_of, "rep_code"), tables["reps"])
-    described = join_lookup(trades.selectExpr("*", f"{CHANNEL} AS channel"), clients, "client_id")
-    described = join_lookup(described, plan_profiles(plans, labels, known_types_only=True), "plan_id")
+    dimensions = {"client_id": clients, "plan_id": plan_profiles(plans, labels, known_types_only=True)}
+    described = join_dimensions(trades.selectExpr("*", f"{CHANNEL} AS channel"), dimensions, "trade_id")
     described = join_lookup(described, fund_profiles(tables["fund_variants"], labels), "variant_id")
     return with_label(described, labels, "TRADE", how="inner")
