@@ -17,6 +17,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def full_name(self, path: str) -> str:
+        """The path as Spark's listings spell it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder, sorted; none if it does not exist."""
         path = self._path(folder)
@@ -49,3 +53,7 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that this application made within its temporary one, ahead of the rest."""
+        self._fs.delete(self._path(folder), True)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from branchlens.sources.files import FileSystem
 # This application's own folder within each shared folder that it has used.
 _own_folders: dict[tuple[str, str], str] = {}
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -30,7 +35,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     key = spark.sparkContext.applicationId, parent
     if key not in _own_folders:
         _own_folders[key] = FileSystem(spark, parent).make_temporary_folder(parent)
-    return f"{_own_folders[key]}/{label}-{uuid4().hex[:12]}"
+    folder = f"{_own_folders[key]}/{label}-{uuid4().hex[:12]}"
+    _short_lived.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_released(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block once it ends, so that a loop needs no more."""
+    folders: list[str] = []
+    outside = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outside)
+        for folder in folders:
+            FileSystem(spark, folder).remove_own_folder(folder)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

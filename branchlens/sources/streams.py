@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from branchlens.sources.files import FileSystem
 from branchlens.sources.saved import SavedTable
+from branchlens.sources.scratch import scratch_released
 
 # The id of the empty batch that creates a job's tables when nothing has arrived yet.
 BEFORE_FIRST_BATCH = -1
@@ -33,9 +34,14 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None)
 def run_batches(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every: str | None = None
 ) -> None:
-    """Hand each batch of new or updated rows to ``apply``, with its id."""
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(apply), folder, every)
+    """Hand each batch of new or updated rows to ``apply``, with its id. What that stages lasts only for the batch."""
     spark = stream.sparkSession
+
+    def apply_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_released(spark):
+            apply(batch, batch_id)
+
+    run_stream(stream.writeStream.outputMode("update").foreachBatch(apply_and_release), folder, every)
     if not FileSystem(spark, folder).names(f"{folder}/checkpoint/commits"):
         apply(spark.createDataFrame([], stream.schema).limit(0), BEFORE_FIRST_BATCH)
 
