@@ -12,12 +12,14 @@ Tables that are not named here are the same in both layouts. Column names are th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import exprs, literal
 from branchlens.sources import schemas
+from branchlens.sources.footers import EVERY_FOLDER
 from branchlens.sources.tables import DealerTables
 
 # For each code list: its table and key.
@@ -39,16 +41,30 @@ _PLAN_LISTS = {
     "loans": ("loans", "plan_id"),
 }
 
+# The columns that are read from any of the tables.
+_USED_COLUMNS = {"profile_id"}.union(*schemas.TABLES.values(), *schemas.PLAN_LISTS.values())
+
 
 class NormalizedTables(DealerTables):
-    """Presents operational tables, in files or in a catalog, as the twelve that the jobs read."""
+    """Presents operational tables, in files or in a catalog, as the twelve that the jobs read.
+
+    Their columns are cast to the declared types, but all the files of a table must agree in the columns that are read.
+    """
 
     def __init__(self, operational: DealerTables) -> None:
         super().__init__(operational.spark, operational.location, operational.file_format)
-        self._read = operational.as_stored
+        self._operational = operational
+
+    def raw(self, table: str, folders: str = EVERY_FOLDER) -> DataFrame:
+        rows = self.as_stored(table) if folders == EVERY_FOLDER else self._read(table, folders)
+        return schemas.cast_to_declared(rows, table)
 
-    def raw(self, table: str) -> DataFrame:
-        return schemas.cast_to_declared(self.as_stored(table), table)
+    def check(self, table: str, declared: Mapping[str, str] | None = None, folders: str = EVERY_FOLDER) -> None:
+        schemas.check_schema(self.as_stored(table), table, declared)
+
+    def folders(self, table: str) -> DataFrame | None:
+        """The two order stores need not be in the same folders, so they count as having none."""
+        return None if table == "order_reviews" else self._operational.folders(table)
 
     def as_stored(self, table: str) -> DataFrame:
         match table:
@@ -67,6 +83,12 @@ class NormalizedTables(DealerTables):
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         raise ValueError("Operational tables are updated in place and cannot be followed as a stream.")
 
+    def _read(self, table: str, folders: str = EVERY_FOLDER) -> DataFrame:
+        rows = self._operational.as_stored(table)
+        used = {name.lower(): kind for name, kind in rows.dtypes if name.lower() in _USED_COLUMNS}
+        self._operational.check(table, used, folders)
+        return rows.where(folders)
+
     def _with_list(self, plans: DataFrame, column: str) -> DataFrame:
         table, key = _PLAN_LISTS[column]
         entries = f"collect_list(struct({', '.join(schemas.PLAN_LISTS[column])})) AS {column}"

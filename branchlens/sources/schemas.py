@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from branchlens.functions.values import as_code
@@ -176,6 +178,14 @@ TABLES: dict[str, dict[str, str]] = {
     "code_labels": {"code_set": CODE, "code": CODE, "label": TEXT, "mnemonic": CODE},
 }
 
+# The date by which each table of events is usually read.
+DATED_BY = {
+    "trades": "trade_date",
+    "order_reviews": "order_entry_date",
+    "audit_log": "changed_at",
+    "plan_balances": "balance_date",
+}
+
 
 def spark_types(table: str) -> dict[str, str]:
     """The Spark type of each column of a table."""
@@ -200,13 +210,13 @@ def normalize_codes(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def check_schema(rows: DataFrame, table: str) -> None:
-    """Raise ``SchemaMismatch`` unless every declared column is there with its type. Extra columns are allowed."""
-    found = dict(rows.dtypes)
-    faults = [
-        f"{name} is {found.get(name, 'missing')}, expected {kind}"
-        for name, kind in spark_types(table).items()
-        if found.get(name) != kind
-    ]
-    if faults:
+def schema_faults(found: Mapping[str, str], declared: Mapping[str, str]) -> list[str]:
+    """What is wrong with each declared column that is not found with its type. Extra columns are allowed."""
+    wrong = {name: kind for name, kind in declared.items() if found.get(name) != kind}
+    return [f"{name} is {found.get(name, 'missing')}, expected {kind}" for name, kind in wrong.items()]
+
+
+def check_schema(rows: DataFrame, table: str, declared: Mapping[str, str] | None = None) -> None:
+    """Raise ``SchemaMismatch`` unless every declared column is there with its type."""
+    if faults := schema_faults({name.lower(): kind for name, kind in rows.dtypes}, declared or spark_types(table)):
         raise SchemaMismatch(f"Table {table} does not fit its declared schema: {'; '.join(faults)}")

@@ -2,95 +2,172 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from copy import copy
+from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from branchlens.functions.sql import literal
+from branchlens.period import Period
 from branchlens.sources import schemas
 from branchlens.sources.files import FileSystem
+from branchlens.sources.folders import DateFolders
+from branchlens.sources.footers import EVERY_FOLDER, check_files, list_files
 from branchlens.sources.sizes import stored_bytes
 from branchlens.sources.streams import file_stream
 
 # Formats whose files declare no types that could be checked.
 _TEXT_FORMATS = ("csv", "json")
 
-# The paths of the tables that were found in order, each with its size at the time.
-_checked_sizes: dict[str, int] = {}
+# The checks that have passed: a table's path, its size at the time, the folders and the declared columns.
+_passed_checks: set[tuple[str, int, str, str]] = set()
 
 
 class DealerTables:
     """The tables in one folder, each a file or folder named ``<table>.<file_format>``.
 
-    ``tables["trades"]`` reads a table with its declared schema and with its codes in one spelling. Opening one that
-    lacks a column or has it in another type raises ``SchemaMismatch``, since that column would read as nulls.
+    ``tables["trades"]`` reads a table with its declared schema and with its codes in one spelling. Opening one of which
+    any file lacks a column or has it in another type raises ``SchemaMismatch``, since that column would read as nulls.
+    A table's files are those that it had when it was first opened.
     """
 
     def __init__(self, spark: SparkSession, location: str | PathLike, file_format: str = "parquet") -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.file_format = file_format
-        self._opened: dict[str, DataFrame] = {}
+        self._stand_ins: dict[str, DataFrame] = {}
+        self._listed: dict[str, DataFrame] = {}
+        self._opened: dict[tuple[str, str], DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = schemas.normalize_codes(self.raw(table), table)
-        return self._opened[table]
+        return self._stand_ins[table] if table in self._stand_ins else self._in_folders(table, EVERY_FOLDER)
+
+    def during(self, table: str, period: Period, column: str | None = None) -> DataFrame:
+        """The rows of a period, by the table's usual date unless ``column`` names another.
+
+        If the table is kept in folders by that date, the files of other periods are neither checked nor read.
+        """
+        column = column or schemas.DATED_BY[table]
+        folders = self._date_folders(table, column)
+        rows = self._in_folders(table, folders.overlapping(period)) if folders else self[table]
+        return rows.where(period.contains(column))
+
+    def newest_first(self, table: str, before: date = date.max) -> Iterator[DataFrame]:
+        """The table in pieces, at least one, that each hold later dates than the next.
+
+        The pieces are its date folders that begin ``before`` a day. Without such folders, the whole table is one.
+        """
+        folders, days = self._date_folders(table, schemas.DATED_BY[table]), []
+        if folders:
+            dated = self.folders(table).where(folders.holds_dates)
+            days = [day for (day,) in dated.selectExpr(folders.first_day).distinct().collect()]
+        if None in days or not any(day < before for day in days):
+            yield self[table]
+            return
+        for day in sorted((day for day in days if day < before), reverse=True):
+            yield self._in_folders(table, f"{folders.first_day} = {literal(day)}")
+
+    def by_order(self) -> list[tuple[DealerTables, bool]]:
+        """These tables in shares that each hold whole orders, and whether a share has them in the same buckets."""
+        return [(self, False)]
 
     def replacing(self, **frames: DataFrame) -> DealerTables:
         """These tables, with the given frames standing in for those of their names."""
         tables = copy(self)
-        tables._opened = self._opened | frames
+        tables._stand_ins = self._stand_ins | frames
         return tables
 
-    def raw(self, table: str) -> DataFrame:
-        """A table with every value exactly as stored."""
-        path = self._path(table)
-        rows = self.spark.read.load(path, self.file_format, schemas.ddl(table))
-        size = stored_bytes(rows)
-        if size and size != _checked_sizes.get(path) and self.file_format not in _TEXT_FORMATS:
-            self.check(table)
-            _checked_sizes[path] = size
-        return rows
+    def reopened(self) -> DealerTables:
+        """These tables with the files that they have now."""
+        tables = copy(self)
+        tables._listed, tables._opened = {}, {}
+        return tables
+
+    def raw(self, table: str, folders: str = EVERY_FOLDER) -> DataFrame:
+        """A table with every value exactly as stored, or those of its ``folders`` that meet a condition."""
+        self.check(table, folders=folders)
+        rows, declared = self._list(table), list(schemas.TABLES[table])
+        return rows if rows.columns == declared else rows.where(folders).select(*declared)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         return schemas.normalize_codes(self._raw_stream(table, file_stream(self.spark, files_per_batch)), table)
 
-    def check(self, table: str) -> None:
-        """Compare the stored schema with the declared one, under which a lost column would read as nulls."""
-        schemas.check_schema(self.as_stored(table), table)
+    def check(self, table: str, declared: Mapping[str, str] | None = None, folders: str = EVERY_FOLDER) -> None:
+        """Compare every file with the declared schema, unless that was done and the table's size is still the same."""
+        rows = self.as_stored(table) if declared else self._list(table)
+        declared, size = declared or schemas.spark_types(table), stored_bytes(rows)
+        case = self.path(table), size, folders, str(declared)
+        if size and case not in _passed_checks and self.file_format not in _TEXT_FORMATS:
+            check_files(self.spark, self.path(table), self.file_format, declared, folders)
+            _passed_checks.add(case)
 
     def as_stored(self, table: str) -> DataFrame:
         """A table with whatever columns it has."""
-        return self.spark.read.load(self._path(table), self.file_format)
+        return self.spark.read.load(self.path(table), self.file_format)
+
+    def folders(self, table: str) -> DataFrame | None:
+        """The values of a table's ``label=value`` folders, found without opening a file; None if it has none."""
+        if self._list(table).columns == list(schemas.TABLES[table]):
+            return None
+        return list_files(self.spark, self.path(table)).drop("file")
+
+    def path(self, table: str) -> str:
+        return f"{self.location}/{table}.{self.file_format}"
+
+    def _list(self, table: str) -> DataFrame:
+        if table not in self._listed:
+            self._listed[table] = self.spark.read.load(self.path(table), self.file_format, schemas.ddl(table))
+        return self._listed[table]
+
+    def _in_folders(self, table: str, folders: str) -> DataFrame:
+        if (table, folders) not in self._opened:
+            self._opened[table, folders] = schemas.normalize_codes(self.raw(table, folders), table)
+        return self._opened[table, folders]
+
+    def _date_folders(self, table: str, column: str) -> DateFolders | None:
+        folders = None if table in self._stand_ins else self.folders(table)
+        return None if folders is None else DateFolders.among(folders.columns, column)
 
     def _raw_stream(self, table: str, reader: DataStreamReader) -> DataFrame:
-        path, schema = self._path(table), self.raw(table).schema
+        current, path = self.reopened(), self.path(table)
+        current.check(table)
         if FileSystem(self.spark, path).is_file(path):
             # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self.location}/{{{table}}}.{self.file_format}"
-        return reader.load(path, self.file_format, schema)
-
-    def _path(self, table: str) -> str:
-        return f"{self.location}/{table}.{self.file_format}"
+        return reader.load(path, self.file_format, current._list(table).schema)
 
 
 class CatalogTables(DealerTables):
-    """The same tables in a database of one of the session's catalogs, cast to the declared types."""
+    """The same tables in a database of one of the session's catalogs, cast to the declared types.
+
+    The catalog answers for its tables' files. Its partition columns serve as folder labels.
+    """
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         super().__init__(spark, database)
 
-    def raw(self, table: str) -> DataFrame:
-        return schemas.cast_to_declared(self.as_stored(table), table)
+    def raw(self, table: str, folders: str = EVERY_FOLDER) -> DataFrame:
+        return schemas.cast_to_declared(self.as_stored(table).where(folders), table)
+
+    def check(self, table: str, declared: Mapping[str, str] | None = None, folders: str = EVERY_FOLDER) -> None:
+        schemas.check_schema(self.as_stored(table), table, declared)
 
     def as_stored(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.location}.{table}")
+        return self.spark.table(self.path(table))
+
+    def folders(self, table: str) -> DataFrame | None:
+        labels = [column.name for column in self.spark.catalog.listColumns(self.path(table)) if column.isPartition]
+        return self.as_stored(table).select(*labels) if labels else None
+
+    def path(self, table: str) -> str:
+        return f"{self.location}.{table}"
 
     def _raw_stream(self, table: str, reader: DataStreamReader) -> DataFrame:
-        return schemas.cast_to_declared(reader.table(f"{self.location}.{table}"), table)
+        return schemas.cast_to_declared(reader.table(self.path(table)), table)
 
 
 Source = str | PathLike | DealerTables

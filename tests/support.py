@@ -2,8 +2,9 @@
 
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -35,15 +36,20 @@ def _arrow_type(column, kind):
     return _ARROW_TYPES[kind]
 
 
-def deliver(folder, table, records):
-    """Add one more file to a source table. Columns that a record lacks are null."""
+def arrow_table(table, records):
+    """Records with a source table's declared schema. Columns that a record lacks are null."""
     types = schemas.spark_types(table)
     assert all(record.keys() <= types.keys() for record in records)
+    schema = pa.schema({column: _arrow_type(column, kind) for column, kind in types.items()})
+    return pa.Table.from_pylist(records, schema)
+
+
+def deliver(folder, table, records):
+    """Add one more file to a source table."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema({column: _arrow_type(column, kind) for column, kind in types.items()})
     # A running stream must not see the file before it is whole.
-    pq.write_table(pa.Table.from_pylist(records, schema), target / "_arriving")
+    pq.write_table(arrow_table(table, records), target / "_arriving")
     (target / "_arriving").rename(target / f"{len(list(target.glob('*.parquet'))):03d}.parquet")
 
 
@@ -79,6 +85,13 @@ def records(result):
     return result.toArrow().to_pylist()
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def by(key, result):
     """A result's rows by the value of a unique column."""
     rows = records(result)
