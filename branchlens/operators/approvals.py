@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from branchlens import codes
 from branchlens.functions.sql import exprs, first_that_applies
 from branchlens.functions.trading import order_source
-from branchlens.operators.joins import join_lookup, join_summary
+from branchlens.operators.joins import join_in_buckets, join_lookup, join_summary
 from branchlens.sources.tables import DealerTables
 
 BRANCH_MANAGER, HEAD_OFFICE, NO_MATCH = "BRANCH_MANAGER", "HEAD_OFFICE", "NO_MATCH"
@@ -36,14 +36,14 @@ def approver_authority(tables: DealerTables) -> DataFrame:
     return approvers.agg(*exprs(GRANTED_REPS))
 
 
-def branch_approved(trades: DataFrame, orders: DataFrame, authority: DataFrame, rep_specific: bool = True) -> DataFrame:
-    """Keep the trades whose order, as their group sees it, had a first-tier review by someone with authority.
+def branch_approved(reviewed: DataFrame, authority: DataFrame, rep_specific: bool = True) -> DataFrame:
+    """Keep those of the ``reviewed_trades`` whose reviewer had the authority.
 
     The grant must be at the order's own branch and, if grants are ``rep_specific``, cover the trade's rep. The decision
     is not tested: a rejected order that was traded all the same is as much worth a look as an accepted one.
     """
     return (
-        join_lookup(reviewed_trades(trades, orders.where("tier1_primary = 1")), authority, _APPROVER)
+        join_lookup(reviewed, authority, _APPROVER)
         .where(_entitled(rep_specific))
         .selectExpr(
             "*",
@@ -55,7 +55,7 @@ def branch_approved(trades: DataFrame, orders: DataFrame, authority: DataFrame,
     )
 
 
-def reviewed_trades(trades: DataFrame, orders: DataFrame) -> DataFrame:
+def reviewed_trades(trades: DataFrame, orders: DataFrame, in_buckets: bool = False) -> DataFrame:
     """Keep the trades whose order, as their group sees it, had a first-tier review by anyone, and add that review."""
     reviewed = orders.where("tier1_user_id IS NOT NULL").selectExpr(
         "order_id",
@@ -75,7 +75,8 @@ def reviewed_trades(trades: DataFrame, orders: DataFrame) -> DataFrame:
         "tier2_action",
         "tier2_date",
     )
-    return join_summary(trades.where("order_id IS NOT NULL"), reviewed, ["order_id", "group_code"])
+    join = join_in_buckets if in_buckets else join_summary
+    return join(trades.where("order_id IS NOT NULL"), reviewed, ["order_id", "group_code"])
 
 
 def with_approval_labels(reviewed: DataFrame, tables: DealerTables, rep_specific: bool = True) -> DataFrame:

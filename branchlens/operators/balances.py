@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from branchlens.functions.sql import literal
 from branchlens.operators.ranking import best_per_group
+from branchlens.sources.tables import DealerTables
 
 # A plan may be reported twice for one date; the higher values win, so that replays pick the same row.
 _NEWEST_FIRST = [
@@ -20,9 +21,16 @@ def latest_date(balances: DataFrame) -> date | None:
     return balances.selectExpr("max(balance_date)").first()[0]
 
 
-def latest_delivery(balances: DataFrame) -> DataFrame:
-    """The rows at the newest date of all. The date is fetched first so that, as a literal, it prunes the scan."""
-    return balances.where(f"balance_date = {literal(latest_date(balances))}")
+def latest_delivery(tables: DealerTables, before: date = date.max) -> DataFrame:
+    """The balances at the newest date of all, or the newest ``before`` a day.
+
+    The date is fetched first so that, as a literal, it prunes the scan. Older date folders are not opened even for
+    that.
+    """
+    for balances in tables.newest_first("plan_balances", before):
+        if day := latest_date(balances.where(f"balance_date < {literal(before)}") if before < date.max else balances):
+            break
+    return balances.where(f"balance_date = {literal(day)}")
 
 
 def latest_per_plan(balances: DataFrame) -> DataFrame:

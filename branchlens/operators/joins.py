@@ -44,6 +44,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(_broadcast_if_small(summary.withColumnsRenamed(aliases)), condition, how).drop(*aliases.values())
 
 
+def join_in_buckets(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two tables that have the same buckets by the first of the ``keys``.
+
+    Spark uses buckets only if they cover all the keys that it sees, so the other keys are compared as ranges.
+    """
+    (bucketed, *rest), aliases = keys, {key: f"_other_{key}" for key in keys}
+    tests = f"{bucketed} = {aliases[bucketed]}", *(f"{key} BETWEEN {aliases[key]} AND {aliases[key]}" for key in rest)
+    return rows.join(others.withColumnsRenamed(aliases), F.expr(" AND ".join(tests))).drop(*aliases.values())
+
+
 def sifted(rows: DataFrame, subjects: DataFrame, keys: Sequence[str], exact: bool = True) -> DataFrame:
     """The rows that agree in ``keys`` with some subject.
 

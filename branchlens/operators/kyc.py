@@ -53,6 +53,11 @@ def eligible_changes(audit_log: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def changes_during(tables: DealerTables, period: Period) -> DataFrame:
+    """The eligible changes of a period in the dealer's audit log."""
+    return eligible_changes(tables.during("audit_log", period), period)
+
+
 def change_events(changes: DataFrame) -> DataFrame:
     """Collapse field rows into events, each dated by its earliest row."""
     return changes.groupBy(*EVENT_KEYS).agg(*exprs("min(changed_at) AS event_time"))
@@ -74,8 +79,8 @@ def audited_clients(investors: DataFrame, as_of: datetime) -> DataFrame:
 def events_and_clients(tables: DealerTables, scope: Scope, period: Period) -> tuple[DataFrame, DataFrame]:
     """The period's events and the scope's clients, to be joined. Audit rows are narrowed before they are grouped."""
     clients = scope.restrict(audited_clients(tables["investors"], period.end))
-    log = scope.narrow(tables, clients, audit_log="client_id")["audit_log"]
-    return change_events(eligible_changes(log, period)), clients
+    tables = scope.narrow(tables.replacing(audit_log=changes_during(tables, period)), clients, audit_log="client_id")
+    return change_events(tables["audit_log"]), clients
 
 
 def with_rep_by_id(rows: DataFrame, reps: DataFrame) -> DataFrame:

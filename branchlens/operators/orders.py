@@ -8,6 +8,7 @@ from branchlens.operators.joins import sifted
 from branchlens.operators.ranking import best_per_group
 from branchlens.operators.scope import Scope
 from branchlens.period import Period
+from branchlens.sources.tables import DealerTables
 
 # The archive is definitive and overrules even a newer current version. Within a store, later wins.
 VERSION_KEY = ("archived", "snapshot_id", "order_entry_date", "review_id")
@@ -24,15 +25,17 @@ def entered_in(reviews: DataFrame, period: Period) -> DataFrame:
     return reviews.where(period.contains("order_entry_date"))
 
 
-def standing_orders_in_scope(reviews: DataFrame, scope: Scope, period: Period) -> DataFrame:
+def standing_orders_in_scope(tables: DealerTables, scope: Scope, period: Period) -> DataFrame:
     """Pick first, filter afterwards: an order whose top version lies outside the review is left out.
 
-    Only an order with some version inside the review can be kept, so the history of the others is never ranked.
+    Only an order with some version inside the review can be kept, so the history of nearly all others is never ranked.
+    The filter drops the few that slip through, which spares the orders a shuffle of their own for the sifting.
     """
-    relevant = sifted(reviews, scope.restrict_by_code(entered_in(reviews, period)), ["order_id"])
+    inside = scope.restrict_by_code(tables.during("order_reviews", period))
+    relevant = sifted(tables["order_reviews"], inside, ["order_id"], exact=False)
     return scope.restrict_by_code(entered_in(standing_orders(relevant), period))
 
 
-def top_versions_in_scope(reviews: DataFrame, scope: Scope, period: Period) -> DataFrame:
+def top_versions_in_scope(tables: DealerTables, scope: Scope, period: Period) -> DataFrame:
     """Filter first, pick afterwards: each group sees the top version among those entered there in the period."""
-    return standing_orders(scope.restrict_by_code(entered_in(reviews, period)), "group_code")
+    return standing_orders(scope.restrict_by_code(tables.during("order_reviews", period)), "group_code")

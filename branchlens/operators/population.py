@@ -14,16 +14,18 @@ from branchlens.operators.joins import join_lookup
 from branchlens.operators.profiles import rated_funds, with_label, with_rep, without_advisor_owned
 from branchlens.operators.ranking import best_per_group
 from branchlens.operators.scope import Scope
+from branchlens.operators.skew import join_dimensions
 from branchlens.period import Period
 from branchlens.policies import SamplingPolicy
 from branchlens.sources.tables import DealerTables
 
 IS_CASH = f"fund_type = {literal(codes.CASH_FUND_TYPE)}"
+IS_PRICED = "net_amount IS NOT NULL"
 
 
 def trades_of_year(tables: DealerTables, as_of: datetime) -> DataFrame:
     """All trades dated from 1 January up to ``as_of``, whatever their code or branch."""
-    return tables["trades"].where(Period.year_to_date(as_of).contains("trade_date"))
+    return tables.during("trades", Period.year_to_date(as_of))
 
 
 def new_plans(plans: DataFrame, period: Period) -> DataFrame:
@@ -36,9 +38,9 @@ def opening_trades(trades: DataFrame) -> DataFrame:
     return best_per_group(trades, ["plan_id"], ["trade_date", "trade_id"])
 
 
-def booked_in_period(trades: DataFrame, period: Period, date_basis: str = "trade_date") -> DataFrame:
-    """Trades of the period that have a net amount; one without has not been priced."""
-    return trades.where(f"{period.contains(date_basis)} AND net_amount IS NOT NULL")
+def booked_in_period(tables: DealerTables, period: Period, date_basis: str = "trade_date") -> DataFrame:
+    """The priced trades of the period."""
+    return tables.during("trades", period, date_basis).where(IS_PRICED)
 
 
 def client_facts(investors: DataFrame, as_of: datetime) -> DataFrame:
@@ -51,14 +53,17 @@ def plan_facts(plans: DataFrame) -> DataFrame:
     return plans.selectExpr("plan_id", "plan_code", "plan_setup", f"{NEWEST_PROFILE}.horizon_code AS horizon_code")
 
 
-def reportable_trades(tables: DealerTables, scope: Scope, period: Period, policy: SamplingPolicy) -> DataFrame:
-    """The priced trades of the scope and period whose client, rep, plan, fund and codes are all known.
+def reportable_trades(
+    tables: DealerTables, scope: Scope, period: Period, policy: SamplingPolicy, among: DataFrame | None = None
+) -> DataFrame:
+    """The priced trades of the scope and period, or ``among`` them, whose client, rep, plan, fund and codes are known.
 
     Plans and clients come last, since at scale they call for a shuffle of whatever trades are still there. Names
     and profiles are left for the few trades that end up in a sample.
     """
-    trades = scope.restrict(booked_in_period(tables["trades"], period, policy.date_basis))
-    tables = scope.narrow(tables, trades, investors="client_id", plans="plan_id")
+    booked = scope.restrict(booked_in_period(tables, period, policy.date_basis))
+    trades = booked if among is None else among
+    tables = scope.narrow(tables, booked, investors="client_id", plans="plan_id")
     labels, investors, reps = tables["code_labels"], tables["investors"], tables["reps"]
     admitted_funds = "fund_type IS NOT NULL" if policy.admit_cash_in_new_plans else f"NOT {IS_CASH}"
     funds = rated_funds(tables["fund_variants"].where(admitted_funds), labels)
@@ -69,8 +74,8 @@ def reportable_trades(tables: DealerTables, scope: Scope, period: Period, policy
         investors = without_advisor_owned(investors, reps)
     clients = with_rep(client_facts(investors, period.end), reps)
     plans = plan_facts(with_label(tables["plans"], labels, "PLAN", how="left_semi"))
-    trades = join_lookup(trades.selectExpr("*", f"{CHANNEL} AS channel"), plans, "plan_id")
-    return join_lookup(trades, clients, "client_id")
+    trades = trades.selectExpr("*", f"{CHANNEL} AS channel")
+    return join_dimensions(trades, {"plan_id": plans, "client_id": clients}, "trade_id", like=booked)
 
 
 def review_population(reportable: DataFrame, period: Period, policy: SamplingPolicy) -> DataFrame:

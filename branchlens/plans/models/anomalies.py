@@ -56,7 +56,7 @@ def trade_anomaly_ranking(
     ``usual_amount`` is the client's typical trade size and ``main_reason`` names what adds most to the ``score``.
     """
     review = TradeReview.open(spark, source, as_of=as_of, policy=policy)
-    recent = review.tables["trades"].where(Period.rolling_year(as_of).contains("trade_date"))
+    recent = review.tables.during("trades", Period.rolling_year(as_of))
     funds = review.tables["fund_variants"].selectExpr("variant_id", "risk_code")
     trades = join_lookup(recent, funds, "variant_id", "left").selectExpr(
         "*", *(f"{measure} AS this_{name}" for name, measure in _MEASURES.items())

@@ -92,7 +92,7 @@ def approx_active_clients(
 def approx_amount_quantiles(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Estimate twelve months' trade-size percentiles per trade code and fund risk, to calibrate the thresholds."""
     tables = open_tables(spark, source)
-    trades = tables["trades"].where(Period.rolling_year(as_of).contains("trade_date"))
+    trades = tables.during("trades", Period.rolling_year(as_of))
     funds = tables["fund_variants"].where("risk_code IS NOT NULL")
     quantiles = f"percentile_approx(gross_amount, array(0.5D, 0.9D, 0.99D), {_RANK_ACCURACY})"
     return (

@@ -47,7 +47,7 @@ def kyc_change_authority(spark: SparkSession, source: Source, *, as_of: datetime
     """
     tables = open_tables(spark, source)
     edits = (
-        kyc.eligible_changes(tables["audit_log"], Period.year_to_date(as_of))
+        kyc.changes_during(tables, Period.year_to_date(as_of))
         .groupBy(*kyc.EVENT_KEYS, "user_id")
         .agg(*exprs("min(changed_at) AS edited_at"))
         .selectExpr("*", f"min(edited_at) OVER (PARTITION BY {', '.join(kyc.EVENT_KEYS)}) AS event_time")

@@ -23,7 +23,7 @@ LISTED_CODES = (*codes.PURCHASE, *codes.REDEMPTION, *codes.SWITCH)
 
 def build_blotter(tables: DealerTables, scope: Scope, period: Period) -> DataFrame:
     """The blotter with all its report columns."""
-    listed = booked_in_period(tables["trades"], period).where(one_of("trade_code", LISTED_CODES))
+    listed = booked_in_period(tables, period).where(one_of("trade_code", LISTED_CODES))
     funds = tables["fund_variants"].where(f"NOT {IS_CASH}")
     trades = join_lookup(scope.restrict(listed), funds, "variant_id", "left_semi")
     tables = scope.narrow(tables, trades, investors="client_id", plans="plan_id")

@@ -58,7 +58,7 @@ def sampled_client_files(
 
 def _items_of(clients: DataFrame, tables: DealerTables, year: Period) -> DataFrame:
     """The clients' trades and audit events of the year, and the branch reviews of those trades' orders."""
-    trades = sifted(tables["trades"].where(year.contains("trade_date")), clients, ["client_id"])
+    trades = sifted(tables.during("trades", year), clients, ["client_id"])
     trades = with_label(trades, tables["code_labels"], "TRADE").selectExpr(
         "client_id",
         "order_id",
@@ -81,7 +81,7 @@ def _items_of(clients: DataFrame, tables: DealerTables, year: Period) -> DataFra
     )
     first_field = "concat_ws(' ', 'Change of', min(table_name || '.' || field_name))"
     changes = (
-        sifted(tables["audit_log"].where(year.contains("changed_at")), clients, ["client_id"])
+        sifted(tables.during("audit_log", year), clients, ["client_id"])
         .groupBy(*exprs("client_id", "event_id AS item_id"))
         .agg(*exprs("'CHANGE' AS item_type", "min(changed_at) AS item_time", f"{first_field} AS summary"))
     )

@@ -32,7 +32,7 @@ def build_kyc_sample(tables: DealerTables, scope: Scope, period: Period, policy:
     events = join_lookup(*kyc.events_and_clients(tables, scope, period), "client_id")
     picks = stage(kyc.pick_latest_events(events, policy).selectExpr(*_DRAWN), "kyc-picks")
     # The picks sift the log during its second scan, so its long values are never shuffled in bulk.
-    changes = kyc.eligible_changes(tables["audit_log"], period)
+    changes = kyc.changes_during(tables, period)
     changes = stage(join_lookup(changes, picks, "event_id", "left_semi"), "picked-changes")
     tables = narrowed_to(tables, changes, investors="client_id", plans="plan_id")
     labelled = kyc.with_change_type(picks, tables["plans"]).selectExpr(

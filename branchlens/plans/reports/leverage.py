@@ -33,7 +33,7 @@ def build_leveraged_plans(tables: DealerTables, scope: Scope, period: Period) ->
         "last_name AS rep_last_name",
     )
     heading = branch_heading(tables["branches"])
-    rows = scope.restrict(latest_delivery(tables["plan_balances"])).join(plans, "plan_id")
+    rows = scope.restrict(latest_delivery(tables)).join(plans, "plan_id")
     rows = join_lookup(rows.join(clients, "client_id", "left"), reps, "rep_id", "left")
     return (
         join_lookup(rows, heading, "branch_code")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
-from typing import Unpack
+from typing import Any, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import literal
-from branchlens.operators.approvals import reviewed_trades, with_approval_labels
+from branchlens.operators.approvals import with_approval_labels
 from branchlens.operators.joins import join_lookup, narrowed_to
 from branchlens.operators.profiles import describe_trades
 from branchlens.operators.rules import meets_any, rule_attribute
@@ -115,7 +116,7 @@ def approval_source_sample(
     All trades share the gates and quotas whoever reviewed them, so only the picks need labels.
     """
     review = TradeReview.open(spark, source, **request)
-    reviewed = reviewed_trades(review.population().where(meets_any(review.policy.rules)), review.orders())
+    reviewed = review.reviewed().where(meets_any(review.policy.rules))
     sample = with_approval_labels(review.picks(reviewed), review.tables, review.policy.rep_specific_grants).selectExpr(
         "group_code",
         "branch_code",
@@ -137,7 +138,9 @@ def approval_source_sample(
     return issue_sample(sample, "approval_source_sample", output, review)
 
 
-def issue_sample(rows: DataFrame, name: str, output: str | None, review: TradeReview) -> DataFrame:
+def issue_sample(
+    rows: DataFrame, name: str, output: str | None, review: TradeReview, order: Sequence[str] = ORDER, **notes: Any
+) -> DataFrame:
     """Save a review's picks or queues in order, with its policy, and read them back.
 
     Each layout and kind of scope has a table of its own, so that they never mix. The usual ones go without a suffix.
@@ -146,4 +149,4 @@ def issue_sample(rows: DataFrame, name: str, output: str | None, review: TradeRe
     name += "" if layout == "current" else f"_{layout}"
     if override != ("Y" if layout == "flat" else "N"):
         name += "_individual" if override == "Y" else "_group"
-    return issue_report(rows, name, output, review.scope, review.period, ORDER, policy=asdict(review.policy))
+    return issue_report(rows, name, output, review.scope, review.period, order, policy=asdict(review.policy), **notes)

@@ -9,9 +9,10 @@ from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.operators.approvals import approver_authority, branch_approved
+from branchlens.operators.approvals import approver_authority, branch_approved, reviewed_trades
+from branchlens.operators.joins import union_all
 from branchlens.operators.orders import standing_orders_in_scope, top_versions_in_scope
-from branchlens.operators.population import reportable_trades, review_population
+from branchlens.operators.population import booked_in_period, reportable_trades, review_population
 from branchlens.operators.rules import meets_any
 from branchlens.operators.sampling import draw_sample, find_candidates, queue_heads
 from branchlens.operators.scope import Branches, Scope, resolve_scope
@@ -99,25 +100,40 @@ class TradeReview:
         policy = replace(self.policy, **settings)
         return replace(self, policy=policy, period=policy.period(self.period.end))
 
-    def population(self) -> DataFrame:
-        """The trades that the review covers."""
-        reportable = reportable_trades(self.tables, self.scope, self.period, self.policy)
+    def population(self, among: DataFrame | None = None) -> DataFrame:
+        """The trades that the review covers, out of all that its branches booked or from ``among`` those."""
+        reportable = reportable_trades(self.tables, self.scope, self.period, self.policy, among)
         return review_population(reportable, self.period, self.policy)
 
     def orders(self) -> DataFrame:
         """The version of each order by which each group judges its trades."""
-        return _ORDER_VERSIONS[self.policy.approval](self.tables["order_reviews"], self.scope, self.period)
+        return _ORDER_VERSIONS[self.policy.approval](self.tables, self.scope, self.period)
+
+    def reviewed(self) -> DataFrame:
+        """The population's trades whose order had a first-tier review, with that review.
+
+        Trades that lie in the same buckets as their orders meet them first, before another join shuffles them.
+        Otherwise the orders come last, when the fewest trades are left.
+        """
+        shares = self.tables.by_order()
+        if not any(in_buckets for _, in_buckets in shares):
+            return reviewed_trades(self.population(), self.orders())
+        met = []
+        for tables, in_buckets in shares:
+            booked = self.scope.restrict(booked_in_period(tables, self.period, self.policy.date_basis))
+            met.append(reviewed_trades(booked, replace(self, tables=tables).orders(), in_buckets))
+        return self.population(among=union_all(*met))
 
     def approved(self, population: DataFrame | None = None) -> DataFrame:
         """The population's trades that pass the policy's approval check, with the evidence."""
-        trades = self.population() if population is None else population
         if self.policy.approval == "none":
-            return trades
-        return branch_approved(trades, self.orders(), approver_authority(self.tables), self.policy.rep_specific_grants)
+            return self.population() if population is None else population
+        reviewed = self.reviewed() if population is None else reviewed_trades(population, self.orders())
+        return branch_approved(reviewed, approver_authority(self.tables), self.policy.rep_specific_grants)
 
     def contenders(self) -> DataFrame:
-        """The approved trades that meet some rule. The others are spared the join to their order."""
-        return self.approved(self.population().where(meets_any(self.policy.rules)))
+        """The approved trades that meet some rule. Spark drops the others as soon as it has the facts to tell."""
+        return self.approved().where(meets_any(self.policy.rules))
 
     def candidates(self) -> DataFrame:
         """Each approved trade once per sample type for which it qualifies."""

@@ -19,7 +19,7 @@ _CLIENT = ("branch_id", "rep_id", "rep_code", "rep_name", "client_name")
 
 
 def _changes_of_year(tables: DealerTables, as_of: datetime) -> DataFrame:
-    return kyc.eligible_changes(tables["audit_log"], Period.year_to_date(as_of))
+    return kyc.changes_during(tables, Period.year_to_date(as_of))
 
 
 def kyc_field_changes(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -49,7 +49,7 @@ def advisor_owned_trading(spark: SparkSession, source: Source, *, as_of: datetim
 def leverage_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Set each active leveraged plan's open loans against its latest market value, and flag those under water."""
     tables = open_tables(spark, source)
-    by_plan = latest_delivery(tables["plan_balances"]).groupBy("plan_id")
+    by_plan = latest_delivery(tables).groupBy("plan_id")
     values = by_plan.agg(*exprs("max(balance_date) AS balance_date", "max(market_value) AS market_value"))
     running = f"filter(loans, loan -> ({day_of('loan.loan_stop')} > balance_date) IS NOT FALSE).loan_amount"
     total = "aggregate(amounts, 0D, (total, amount) -> total + coalesce(amount, 0D))"
@@ -70,9 +70,8 @@ def senior_account_drain(
 ) -> DataFrame:
     """Find seniors who have redeemed at least ``share`` of what they held at the last balance before this year."""
     tables = open_tables(spark, source)
-    last_year = tables["plan_balances"].where(f"balance_date < {literal(date(as_of.year, 1, 1))}")
     held = (
-        latest_delivery(last_year)
+        latest_delivery(tables, before=date(as_of.year, 1, 1))
         .groupBy("client_id", "plan_id")
         .agg(*exprs("max(market_value) AS market_value"))
         .groupBy("client_id")

@@ -12,7 +12,7 @@ from branchlens.functions.trading import IS_PURCHASE, IS_REDEMPTION
 from branchlens.functions.values import day_of, in_cents, money_sum
 from branchlens.operators.history import after_change, latest_per_day
 from branchlens.operators.joins import join_lookup
-from branchlens.operators.kyc import eligible_changes
+from branchlens.operators.kyc import changes_during
 from branchlens.operators.population import trades_of_year
 from branchlens.operators.ranking import OrderedGroups
 from branchlens.period import DEFAULT_AS_OF, Period
@@ -32,15 +32,12 @@ def split_purchases(
     There is one row for each day of the year that closes such a run; runs may overlap.
     """
     year = Period.year_to_date(as_of)
-    small = all_of(
-        IS_PURCHASE,
-        f"client_id IS NOT NULL AND gross_amount > 0 AND gross_amount < {literal(threshold)}",
-        Period(year.start - timedelta(days=days - 1), year.end).contains("trade_date"),
-    )
+    small = all_of(IS_PURCHASE, f"client_id IS NOT NULL AND gross_amount > 0 AND gross_amount < {literal(threshold)}")
     # The window walks a client's daily totals, of which there are at most a year's worth.
     run = f"OVER (PARTITION BY client_id ORDER BY unix_date(end_day) RANGE {days - 1} PRECEDING)"
     return (
-        open_tables(spark, source)["trades"]
+        open_tables(spark, source)
+        .during("trades", Period(year.start - timedelta(days=days - 1), year.end))
         .where(small)
         .groupBy("client_id", *exprs(f"{day_of('trade_date')} AS end_day"))
         .agg(*exprs("count(*) AS purchases", f"{money_sum('gross_amount')} AS gross"))
@@ -63,9 +60,9 @@ def redeem_and_rebuy(
     """
     year = Period.year_to_date(as_of)
     charged = all_of(IS_REDEMPTION, "deferred_charge > 0", year.contains("trade_date"))
-    bought = all_of(IS_PURCHASE, Period(year.start, year.end + timedelta(days=days)).contains("trade_date"))
     columns = ("trade_id", "plan_id", "trade_date", "gross_amount", "deferred_charge")
-    trades = open_tables(spark, source)["trades"].where(f"plan_id IS NOT NULL AND ({charged} OR {bought})")
+    trades = open_tables(spark, source).during("trades", Period(year.start, year.end + timedelta(days=days)))
+    trades = trades.where(f"plan_id IS NOT NULL AND ({charged} OR {IS_PURCHASE})")
     timeline = OrderedGroups(
         trades.selectExpr(*columns, f"{IS_PURCHASE} AS purchase"),
         keys=["plan_id"],
@@ -127,4 +124,4 @@ def _changes_within_reach(tables: DealerTables, as_of: datetime, days: int) -> D
     """KYC changes from ``days`` before the year began to the end of its last day of trading."""
     end_of_day = datetime.combine(as_of.date(), time()) + timedelta(days=1)
     reach = Period(Period.year_to_date(as_of).start - timedelta(days=days), end_of_day)
-    return eligible_changes(tables["audit_log"], reach)
+    return changes_during(tables, reach)

@@ -28,7 +28,7 @@ def large_trades(
 ) -> DataFrame:
     """List twelve months of large purchases and redemptions for clients outside the excluded jurisdictions."""
     tables, period = open_tables(spark, source), Period.rolling_year(as_of)
-    large = tables["trades"].where(f"{period.contains('trade_date')} AND gross_amount >= {literal(threshold)}")
+    large = tables.during("trades", period).where(f"gross_amount >= {literal(threshold)}")
     kinds = tables["code_labels"].where(one_of("mnemonic", codes.BUY_AND_SELL_MNEMONICS))
     excluded = one_of("jurisdiction", [code.strip(" ").upper() for code in excluded_jurisdictions])
     clients = tables["investors"].selectExpr("client_id", "trim(jurisdiction) AS jurisdiction")

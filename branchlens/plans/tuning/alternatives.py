@@ -128,7 +128,7 @@ def new_plan_cash_trades(spark: SparkSession, source: Source, *, as_of: datetime
     """
     tables, period = open_tables(spark, source), Period.year_to_date(as_of)
     funds = tables["fund_variants"].where("fund_type IS NOT NULL").selectExpr("variant_id", "fund_type")
-    trades = join_lookup(booked_in_period(tables["trades"], period), funds, "variant_id")
+    trades = join_lookup(booked_in_period(tables, period), funds, "variant_id")
     openers = opening_trades(trades).selectExpr("plan_id", "trade_id AS opening_trade_id")
     plans = openers.join(new_plans(tables["plans"], period), "plan_id")
     return join_summary(trades.where(IS_CASH), plans, ["plan_id"]).selectExpr(

@@ -124,7 +124,7 @@ def senior_cohort_mismatch(spark: SparkSession, source: Source, *, as_of: dateti
     senior_in_trades = f"calendar_age >= {codes.SENIOR_AGE}"
     clients = ages.where(f"({senior_in_trades}) <> (exact_age >= {codes.SENIOR_AGE})")
     trading = trades_of_year(tables, as_of).groupBy("client_id").agg(*exprs("count(*) AS trades"))
-    changes = tables["audit_log"].where(Period.year_to_date(as_of).contains("changed_at"))
+    changes = tables.during("audit_log", Period.year_to_date(as_of))
     editing = changes.groupBy("client_id").agg(*exprs("count(DISTINCT event_id) AS events"))
     return (
         clients.join(trading, "client_id", "left")

@@ -39,7 +39,7 @@ def population_funnel(
     """
     review = TradeReview.open(spark, source, None, override, as_of, policy)
     tables = review.tables
-    booked = tables["trades"].where(review.period.contains(review.policy.date_basis))
+    booked = tables.during("trades", review.period, review.policy.date_basis)
     by_client = booked.groupBy("branch_id", "client_id").agg(*exprs("count(*) AS trades"))
     by_client = stage(by_client, "trades-per-client")
     in_scope = arms_length = review.scope.restrict(by_client)

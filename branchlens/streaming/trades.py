@@ -10,7 +10,7 @@ from branchlens.functions.sql import exprs, filled, one_of
 from branchlens.functions.trading import CHANNEL, IS_DIRECT
 from branchlens.functions.values import day_of, money_total
 from branchlens.operators.joins import join_lookup
-from branchlens.operators.population import booked_in_period, client_facts, plan_facts
+from branchlens.operators.population import IS_PRICED, client_facts, plan_facts
 from branchlens.operators.profiles import with_rep
 from branchlens.operators.ranking import best_per_group
 from branchlens.operators.rules import first_rule_met
@@ -73,7 +73,8 @@ def stream_direct_sample(
     tables, policy = open_tables(spark, source), SamplingPolicy.load()
     clients = tables["investors"].where("rep_code IS NOT NULL").selectExpr("client_id", "rep_code")
     candidates = (
-        booked_in_period(tables.stream("trades", files_per_batch), policy.period(as_of))
+        tables.stream("trades", files_per_batch)
+        .where(f"{policy.period(as_of).contains('trade_date')} AND {IS_PRICED}")
         .selectExpr("*", f"{CHANNEL} AS channel")
         .selectExpr("*", f"{first_rule_met(policy.rules_of('DIRECT'))} AS rule_id")
         .where(filled("branch_id", "rule_id"))
