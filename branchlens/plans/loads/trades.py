@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import exprs, filled, first_that_applies, literal
-from branchlens.functions.values import in_cents, money_sum, month_of
+from branchlens.functions.values import money_total, month_of
+from branchlens.operators.changes import changed_months, in_months, month_digests
 from branchlens.operators.joins import join_lookup, union_all
 from branchlens.operators.ranking import best_per_group
 from branchlens.period import DEFAULT_AS_OF, add_months
@@ -15,7 +16,7 @@ from branchlens.sources.extracts import UNREADABLE_LINE, follow_extracts
 from branchlens.sources.saved import SavedTable, Split
 from branchlens.sources.schemas import TABLES
 from branchlens.sources.scratch import output_folder, stage
-from branchlens.sources.streams import BEFORE_FIRST_BATCH, has_batch, run_batches
+from branchlens.sources.streams import run_batches
 from branchlens.sources.tables import DealerTables, Source, open_tables
 
 # Why a trade is rejected when the row that it points to is missing, in the order of checking.
@@ -76,40 +77,43 @@ def load_trade_extracts(
     return everything.selectExpr(*TABLES["trades"], "reject_reason")
 
 
+def month_totals(trades: DataFrame) -> DataFrame:
+    """The number and gross amount of the trades of each month and branch."""
+    placed = trades.where(filled("trade_date", "branch_id"))
+    by_month = placed.groupBy(*exprs(f"{month_of('trade_date')} AS trade_month", "branch_id"))
+    return by_month.agg(*exprs("count(*) AS trade_count", f"{money_total('gross_amount')} AS gross_total"))
+
+
 def trade_month_refresh(
     spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Refresh the saved monthly trade totals per branch with the trade files delivered since the last run.
+    """Refresh the saved monthly trade totals per branch, rewriting only the months whose trades have changed.
 
-    A new table first takes what was entered over a month before ``as_of``. Each increment then rewrites only the
-    trade months that it touches, late bookings included, and counts in ``added_count``. A checkpoint tells which files
-    are new, so entry times may be tied, null or out of order. The delivery reached is saved in the same step as the
-    totals, so a restart cannot count it twice.
+    A digest of each month's trades is saved in the same step as its totals. A month whose digest differs is totalled
+    afresh, so the result equals a rebuild after a restart too, and whether the source was appended to, rewritten or
+    corrected. A trade that is sent twice counts once. A new table first takes what was entered over a month before
+    ``as_of``, and ``added_count`` is how many more trades there are now.
     """
     table = SavedTable(spark, f"{output_folder(spark, output)}/trade_month_totals", Split("month", "trade_month"))
-    is_recent = f"(entry_date >= {literal(add_months(as_of, -1))}) IS TRUE"
-
-    def add(trades: DataFrame, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
-        if batch_id <= 0:
-            history, trades = trades.where(f"NOT {is_recent}"), trades.where(is_recent)
-            table.replace(_month_totals(history, "0L AS added_count"), batch_id=BEFORE_FIRST_BATCH)
-        increment = stage(_month_totals(trades, "count(*) AS added_count"), "increment")
-        table.merge(increment, _add_totals, batch_id=batch_id)
-
-    arriving = open_tables(spark, source).stream("trades").where(filled("trade_date", "branch_id"))
-    run_batches(arriving.selectExpr("trade_date", "branch_id", "entry_date", "gross_amount"), table.location, add)
-    return table.read().selectExpr(
-        "trade_month", "branch_id", "trade_count", "added_count", f"coalesce({in_cents('gross')}, 0D) AS gross_total"
-    )
-
-
-def _month_totals(trades: DataFrame, added_count: str) -> DataFrame:
-    by_month = trades.groupBy(*exprs(f"{month_of('trade_date')} AS trade_month", "branch_id"))
-    return by_month.agg(*exprs("count(*) AS trade_count", f"{money_sum('gross_amount')} AS gross", added_count))
-
-
-def _add_totals(totals: DataFrame) -> DataFrame:
-    sums = (f"sum({column}) AS {column}" for column in ("trade_count", "gross", "added_count"))
-    return totals.groupBy("trade_month", "branch_id").agg(*exprs(*sums))
+    trades = open_tables(spark, source).reopened()["trades"].where(filled("trade_date", "branch_id"))
+    trades = trades.selectExpr("trade_id", "trade_date", "branch_id", "entry_date", "gross_amount")
+    if "digests" not in table.notes:
+        _refresh_totals(table, trades.where(f"(entry_date >= {literal(add_months(as_of, -1))}) IS NOT TRUE"))
+    _refresh_totals(table, trades)
+    added = "greatest(trade_count - first_count, 0) AS added_count"
+    return table.read().selectExpr("trade_month", "branch_id", "trade_count", added, "gross_total")
+
+
+def _refresh_totals(table: SavedTable, trades: DataFrame) -> None:
+    """Total the months that differ from the table's digests. ``first_count`` stays as at the first load."""
+    digests, months = month_digests(trades, "trade_date"), None
+    if "digests" in table.notes and not (months := changed_months(table.notes["digests"], digests)):
+        return
+    changed = trades.where(in_months("trade_date", months)) if months else trades
+    totals = month_totals(changed.where("trade_id IS NOT NULL").distinct().union(changed.where("trade_id IS NULL")))
+    if months:
+        firsts = table.read(months).select("trade_month", "branch_id", "first_count")
+        totals = join_lookup(totals, firsts, ["trade_month", "branch_id"], "left").fillna({"first_count": 0})
+    else:
+        totals = totals.selectExpr("*", "trade_count AS first_count")
+    table.replace(totals, months, digests=digests, entered_until=trades.selectExpr("max(entry_date)").first()[0])
