@@ -18,6 +18,7 @@ from branchlens.policies import SamplingPolicy
 GATE_KEYS = ("group_code", "sample_type")
 QUEUE_KEYS = ("rep_code", *GATE_KEYS)
 QUEUE_ORDER = ("rule_rank", "rule_subrank", "gross_amount DESC", "trade_id")
+DRAW_ORDER = ("draw", "trade_id")
 
 _EARLIEST_FIRST = ("trade_date", "trade_id")
 
@@ -58,14 +59,19 @@ def opening_candidates(trades: DataFrame, policy: SamplingPolicy) -> DataFrame:
 
 
 def queue_heads(trades: DataFrame, policy: SamplingPolicy, order: Sequence[str] = QUEUE_ORDER) -> DataFrame:
-    """Enough of the candidates to draw the sample in the given order. The tails of the queues are never shuffled.
+    """Enough of the candidates to draw the sample in the given order. The tails of the queues are never shuffled."""
+    return leading_matches(best_matches(trades, policy), policy, order)
+
+
+def leading_matches(matches: DataFrame, policy: SamplingPolicy, order: Sequence[str] = QUEUE_ORDER) -> DataFrame:
+    """The ``queue_heads`` among trades that have been given their best rules.
 
     One ranking settles both kinds of contest: a plan keeps its earliest trade, and a rep their leading ones.
     """
     opening = is_opening(policy)
     order = [*(f"IF({opening}, {column}, NULL)" for column in _EARLIEST_FIRST), *order]
     keys = [_contest(policy), *GATE_KEYS]
-    placed = top_per_group(best_matches(trades, policy), keys, order, _queue_depth(policy), "_contest_place")
+    placed = top_per_group(matches, keys, order, _queue_depth(policy), "_contest_place")
     return placed.where(f"_contest_place = 1 OR NOT {opening}").drop("_contest_place")
 
 
@@ -95,11 +101,14 @@ def draw_sample(candidates: DataFrame, policy: SamplingPolicy, order: Sequence[s
     )
 
 
+def with_draw(trades: DataFrame, seed: int) -> DataFrame:
+    """Add a random ``draw``. It hashes the seed and trade id, so retries cannot change it."""
+    return trades.selectExpr("*", f"md5(concat({literal(f'{seed}:')}, trade_id)) AS draw")
+
+
 def draw_seeded_sample(trades: DataFrame, policy: SamplingPolicy, seed: int) -> DataFrame:
-    """A random sample of the same size. Each ``draw`` hashes the seed and trade id, so retries cannot change it."""
-    drawn = trades.selectExpr("*", f"md5(concat({literal(f'{seed}:')}, trade_id)) AS draw")
-    order = ["draw", "trade_id"]
-    return draw_sample(queue_heads(drawn, policy, order), policy, order)
+    """A random sample of the same size as the ranked one."""
+    return draw_sample(queue_heads(with_draw(trades, seed), policy, DRAW_ORDER), policy, DRAW_ORDER)
 
 
 def number_queues(candidates: DataFrame, policy: SamplingPolicy) -> DataFrame:

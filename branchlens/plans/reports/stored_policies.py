@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.functions.sql import literal
+from branchlens.operators.joins import union_all
+from branchlens.operators.rule_index import RuleIndex
+from branchlens.operators.sampling import draw_sample, leading_matches
 from branchlens.period import DEFAULT_AS_OF
 from branchlens.plans.reports.trade_samples import ORDER
 from branchlens.plans.review import TradeReview
+from branchlens.policies import SamplingPolicy
 from branchlens.policies.tables import read_policies
 from branchlens.sources.saved import SavedTable, Split
-from branchlens.sources.scratch import output_folder
-from branchlens.sources.tables import Source, open_tables
+from branchlens.sources.scratch import output_folder, stage
+from branchlens.sources.tables import DealerTables, Source, open_tables
 
 _PICK = "sample_type trade_id group_code rep_code rule_id rule_rank rule_subrank gross_amount sample_sequence".split()
 
 
+def draw_for_policies(tables: DealerTables, policies: Mapping[str, SamplingPolicy], as_of: datetime) -> DataFrame:
+    """Every group's picks under each named ``policy``, with one review for all the policies of the same coverage."""
+    alike, samples = defaultdict(dict), []
+    for name, policy in policies.items():
+        alike[policy.coverage][name] = policy
+    for index in map(RuleIndex, alike.values()):
+        approved = TradeReview.open(tables.spark, tables, as_of=as_of, policy=index.merged).approved()
+        heads = leading_matches(index.best_matches(index.contenders(approved)), index.merged)
+        samples.append(index.per_policy(draw_sample(heads, index.merged)).select("policy", *_PICK))
+    return union_all(*samples)
+
+
 def stored_policy_samples(
     spark: SparkSession,
     source: Source,
@@ -29,13 +47,14 @@ def stored_policy_samples(
 ) -> DataFrame:
     """Draw the trade sample of every policy in the folder ``policy_tables``, so that rules change without new code.
 
-    A faulty policy stops the job before anything is written. Each sample is saved apart, with its policy.
+    Policies that review the same trades share one pass over them. A faulty policy stops the job before anything is
+    written. Each sample is saved apart, with its policy.
     """
     tables, policies = open_tables(spark, source), read_policies(spark, policy_tables)
+    picks = stage(draw_for_policies(tables, policies, as_of), "policy-picks")
     location = f"{output_folder(spark, output)}/policy_samples"
     table = SavedTable(spark, location, Split("drawn_under", "policy"), ["group_code", *ORDER])
     for name, policy in policies.items():
-        review = TradeReview.open(spark, tables, as_of=as_of, policy=policy)
-        picks = review.picks().selectExpr(f"{literal(name)} AS policy", *_PICK)
-        table.replace(picks, [name], policy=asdict(policy), period_from=review.period.start, period_to=as_of)
+        notes = {"policy": asdict(policy), "period_from": policy.period(as_of).start, "period_to": as_of}
+        table.replace(picks.where(f"policy = {literal(name)}"), [name], **notes)
     return table.read(policies)

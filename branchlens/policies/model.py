@@ -5,7 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
 from importlib import resources
 from os import PathLike
@@ -13,7 +13,7 @@ from pathlib import Path
 from typing import Any
 
 from branchlens import codes
-from branchlens.functions.sql import all_of, literal, one_of
+from branchlens.functions.sql import Scalar, all_of, literal, one_of
 from branchlens.period import Period
 
 # Code lists that a policy file may name instead of spelling them out.
@@ -64,26 +64,33 @@ class Rule:
         """Sort key: lowest rank first, then lowest subrank (none before any), then lowest id."""
         return self.rank, float("-inf") if self.subrank is None else self.subrank, self.id
 
+    @property
+    def allowed(self) -> dict[str, tuple[Scalar, ...]]:
+        """The values of which a trade must have one, for each column that the rule tests so."""
+        lists = {"trade_code": self.trade_codes, "risk_code": self.risk_codes, "plan_code": self.plan_codes}
+        single = {"channel": self.channel, "trade_watch": self.trade_watch, "horizon_code": self.horizon_code}
+        lists |= {column: (value,) for column, value in single.items() if value is not None}
+        lists["new_plan"] = (True,) if self.opens_plan else ()
+        return {column: values for column, values in lists.items() if values}
+
+    @property
+    def minimums(self) -> dict[str, float]:
+        """The least value that a trade must have, for each column that the rule tests so."""
+        bounds = {"gross_amount": self.min_amount, "age": self.min_age}
+        return {column: least for column, least in bounds.items() if least is not None}
+
     @property
     def tests(self) -> list[str]:
         """The SQL tests that a trade must all pass."""
-        lists = {"trade_code": self.trade_codes, "risk_code": self.risk_codes, "plan_code": self.plan_codes}
-        bounds = {
-            "channel =": self.channel,
-            "trade_watch =": self.trade_watch,
-            "horizon_code =": self.horizon_code,
-            "gross_amount >=": self.min_amount,
-            "age >=": self.min_age,
-        }
         return [
-            *(one_of(column, values) for column, values in lists.items() if values),
-            *(f"{comparison} {literal(value)}" for comparison, value in bounds.items() if value is not None),
+            *(one_of(column, values) for column, values in self.allowed.items()),
+            *(f"{column} >= {literal(least)}" for column, least in self.minimums.items()),
         ]
 
     @property
     def condition(self) -> str:
         """The rule as SQL on one trade. Which trade of a new plan opens it is settled across rows later."""
-        return "new_plan" if self.opens_plan else all_of(*self.tests)
+        return all_of(*self.tests)
 
 
 @dataclass(frozen=True)
@@ -127,7 +134,7 @@ class SamplingPolicy:
                 raise PolicyError(f"Rule id {rule.id} is used more than once.")
             if rule.sample_type not in self.quotas:
                 raise PolicyError(f"Rule {rule.id} is of type {rule.sample_type}, which has no quota.")
-            if rule.opens_plan and (rule.tests or len(self.rules_of(rule.sample_type)) > 1):
+            if rule.opens_plan and (len(rule.tests) > 1 or len(self.rules_of(rule.sample_type)) > 1):
                 raise PolicyError(f"Rule {rule.id} picks opening trades; it takes no tests and a type of its own.")
 
     @classmethod
@@ -154,6 +161,12 @@ class SamplingPolicy:
     def period(self, as_of: datetime) -> Period:
         return _WINDOWS[self.window](as_of)
 
+    @property
+    def coverage(self) -> tuple:
+        """The settings that decide which trades are reviewed, as against how they are picked and shown."""
+        picking = ("rules", "quotas", "layout", "what_if_percents")
+        return tuple(getattr(self, setting.name) for setting in fields(self) if setting.name not in picking)
+
     def only(self, sample_type: str) -> SamplingPolicy:
         """This policy with one of its sample types. Types do not affect each other's picks."""
         if not self.rules_of(sample_type):
