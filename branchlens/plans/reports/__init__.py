@@ -7,6 +7,7 @@ from branchlens.plans.reports.kyc_samples import kyc_change_sample, kyc_change_s
 from branchlens.plans.reports.leverage import leveraged_plans
 from branchlens.plans.reports.pack import review_pack_export
 from branchlens.plans.reports.requests import check_review_requests, serve_review_requests
+from branchlens.plans.reports.sized_samples import confidence_sized_sample
 from branchlens.plans.reports.stored_policies import stored_policy_samples
 from branchlens.plans.reports.trade_samples import (
     approval_source_sample,
@@ -20,6 +21,7 @@ __all__ = [
     "approval_source_sample",
     "approver_directory",
     "check_review_requests",
+    "confidence_sized_sample",
     "kyc_change_sample",
     "kyc_change_sample_individual",
     "leveraged_plans",
