@@ -8,6 +8,9 @@ REDEMPTION = (7111, 7211, 7312, 7313, 7314, 7315)
 SWITCH = (2260, 4511, 4611, 6511, 6611)
 SWITCH_IN = (4611, 4711, 4910, 4911)
 
+# Trade codes that bring money into a plan from outside it. Redemptions take it out.
+INFLOW = (2111, 2211, 4711, 4910, 4911)
+
 # Mnemonics of purchases, redemptions and their reversals.
 BUY_AND_SELL_MNEMONICS = ("PUR", "PURR", "RED", "REDR")
 

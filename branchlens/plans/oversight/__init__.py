@@ -6,6 +6,7 @@ from branchlens.plans.oversight.activity import (
     approx_dominant_clients,
     branch_activity_rollup,
 )
+from branchlens.plans.oversight.backlog import review_backlog_history
 from branchlens.plans.oversight.workload import escalation_report, reviewer_workload
 
 __all__ = [
@@ -14,5 +15,6 @@ __all__ = [
     "approx_dominant_clients",
     "branch_activity_rollup",
     "escalation_report",
+    "review_backlog_history",
     "reviewer_workload",
 ]
