@@ -11,14 +11,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.catalog import JOBS
+from branchlens.operators.changes import AmbiguousKey
 from branchlens.operators.scope import RequestError
 from branchlens.plans.review import Request
 from branchlens.policies import PolicyError
 from branchlens.session import build_session
+from branchlens.sources.buckets import BucketedTables
 from branchlens.sources.exports import FORMATS, export_result
 from branchlens.sources.normalized import NormalizedTables
 from branchlens.sources.saved import SavedTable
-from branchlens.sources.schemas import SchemaMismatch
+from branchlens.sources.schemas import TABLES, SchemaMismatch
 from branchlens.sources.tables import CatalogTables, DealerTables
 
 
@@ -30,8 +32,11 @@ def _moment(text: str) -> datetime:
 _JOB_OPTIONS = {
     "as_of": {"type": _moment, "help": "end of the review period, excluded: an ISO time or 'now'"},
     "branches": {"nargs": "+", "metavar": "CODE", "help": "branch codes; all branches if left out"},
+    "buckets": {"type": int, "help": "number of buckets; one for each shuffle partition if left out"},
+    "confidence": {"type": float, "help": "how sure the sample is to hold a faulty trade, such as 0.95"},
     "date_basis": {"help": "trade_date, settlement_date or entry_date"},
     "days": {"type": int, "help": "length of the window in days"},
+    "deliveries": {"help": "folder of files to audit instead of the table's own"},
     "every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
     "excluded_jurisdictions": {"nargs": "*", "metavar": "CODE"},
     "extracts": {"help": "folder in which the CSV extracts arrive"},
@@ -54,8 +59,10 @@ _JOB_OPTIONS = {
     "rerun": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE"},
     "sample_type": {"help": "the sample type whose thresholds are scaled"},
     "seed": {"type": int, "help": "seed of the draw"},
-    "share": {"type": float, "help": "the fraction from which a client is listed"},
+    "share": {"type": float, "help": "the fraction from which a client or key is listed"},
+    "table": {"choices": list(TABLES), "metavar": "TABLE", "help": "the source table; trades if left out"},
     "threshold": {"type": float, "help": "the amount from which trades are listed"},
+    "tolerable_rate": {"type": float, "help": "the share of faulty trades that must not go unnoticed, such as 0.05"},
 }
 
 
@@ -76,8 +83,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         tables = CatalogTables(spark, arguments.source)
     else:
         tables = DealerTables(spark, arguments.source, arguments.source_format)
+    if arguments.normalized:
+        tables = NormalizedTables(tables)
+    if arguments.order_buckets:
+        tables = BucketedTables(tables, arguments.order_buckets)
     options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
-    return JOBS[arguments.job](spark, NormalizedTables(tables) if arguments.normalized else tables, **options)
+    return JOBS[arguments.job](spark, tables, **options)
 
 
 def _read_saved(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -103,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="folder of the tables, or a catalog database")
         command.add_argument("--source-format", default="parquet", help="a file format, or 'catalog'")
         command.add_argument("--normalized", action="store_true", help="the tables have the operational layout")
+        command.add_argument("--order-buckets", metavar="FOLDER", help="read trades and orders from these buckets")
         for keyword, required in _keywords(job).items():
             flag = f"--{keyword.replace('_', '-')}"
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_JOB_OPTIONS[keyword])
@@ -119,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     try:
         result = arguments.run(build_session(arguments.cores), arguments)
-    except (RequestError, PolicyError, SchemaMismatch, FileNotFoundError) as error:
+    except (RequestError, PolicyError, SchemaMismatch, AmbiguousKey, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     if arguments.export:

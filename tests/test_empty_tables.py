@@ -10,11 +10,16 @@ NAMES = [
     "approx_active_clients",
     "audit_lake_load",
     "branch_ancestry",
+    "capture_trade_changes",
+    "confidence_sized_sample",
     "escalation_model",
+    "heavy_trade_keys",
     "kyc_field_history",
     "latest_balance_upsert",
     "linked_client_groups",
+    "monthly_source_copy",
     "order_archive_merge",
+    "order_bucket_load",
     "rep_peer_groups",
     "review_pack_export",
     "reviewer_workload",
