@@ -22,15 +22,15 @@ _WORDS = 8
 _KEYS_PER_BLOCK, _KEYS_IN_FULL_BLOCK = 32, 192
 
 
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, most_blocks: int = MOST_BLOCKS) -> DataFrame:
-    """The rows that agree with a row of ``wanted`` in all its columns, and a few others. No row is shuffled.
+def bloom_split(rows: DataFrame, wanted: DataFrame, most_blocks: int = MOST_BLOCKS) -> tuple[DataFrame, DataFrame]:
+    """The rows that probably agree with a row of ``wanted`` in all its columns, and those that surely do not.
 
-    ``wanted`` holds distinct keys and is read twice, so stage it. Rows with equal keys stay or go together. If the keys
-    are too many for the largest filter to hold much back, all rows stay.
+    No row is shuffled. ``wanted`` holds distinct keys and is read twice, so stage it. Rows with equal keys stay
+    together. If the keys are too many for the largest filter to rule out much, no row is ruled out.
     """
     count = wanted.count()
     if count > most_blocks * _KEYS_IN_FULL_BLOCK:
-        return rows
+        return rows, rows.limit(0)
     blocks = min(max(ceil(count / _KEYS_PER_BLOCK), 1), most_blocks)
     # Equal numbers of different types hash differently.
     common_types = wanted.unionByName(rows.select(*wanted.columns)).dtypes
@@ -41,4 +41,5 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame, most_blocks: int = MOST_B
     words = exprs(*(f"bit_or({bit}) AS {word}" for word, bit in bits.items()))
     table = wanted.groupBy(*exprs(f"{block} AS _block")).agg(*words)
     passes = all_of(f"{block} = _block", *(f"({word} & {bit}) <> 0" for word, bit in bits.items()))
-    return rows.join(F.broadcast(table), F.expr(passes), "left_semi")
+    likely, ruled_out = (rows.join(F.broadcast(table), F.expr(passes), how) for how in ("left_semi", "left_anti"))
+    return likely, ruled_out

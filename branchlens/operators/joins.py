@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.operators.bloom import bloom_filtered
+from branchlens.operators.bloom import bloom_split
 from branchlens.sources.scratch import stage
 from branchlens.sources.sizes import is_small
 from branchlens.sources.tables import DealerTables
@@ -65,7 +65,7 @@ def sifted(rows: DataFrame, subjects: DataFrame, keys: Sequence[str], exact: boo
     if not is_small(wanted):
         wanted = stage(wanted.distinct(), "subjects")
         if not is_small(wanted):
-            likely = bloom_filtered(rows, wanted)
+            likely, _ = bloom_split(rows, wanted)
             return join_summary(likely, wanted, keys, "left_semi") if exact else likely
     return rows.join(F.broadcast(wanted), list(keys), "left_semi").selectExpr(*rows.columns)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from branchlens import DealerTables, SavedTable, cli
-from branchlens.operators.bloom import bloom_filtered
+from branchlens.operators.bloom import bloom_split
 from branchlens.operators.joins import sifted
 from branchlens.operators.skew import heavy_keys, join_apart
 from branchlens.plans.loads.layouts import bucket_by_order
@@ -41,8 +41,9 @@ def rows_shuffled(result, column):
 @pytest.mark.parametrize(("most_blocks", "strays"), [(1000, range(400)), (40, range(10_000, 100_000)), (20, [195_000])])
 def test_a_bloom_filter_loses_no_key_however_full_it_is(spark, most_blocks, strays):
     rows, wanted = spark.range(200_000), spark.range(5000).selectExpr("int(id * 40) AS id")
-    passed = bag(bloom_filtered(rows, wanted, most_blocks).selectExpr("id % 40 = 0"))
+    passed, ruled_out = (bag(some.selectExpr("id % 40 = 0")) for some in bloom_split(rows, wanted, most_blocks))
     assert passed[True,] == 5000 and passed[False,] in strays
+    assert passed.total() + ruled_out.total() == 200_000
 
 
 def test_sifting_by_many_keys_is_exact(spark):
