@@ -68,13 +68,22 @@ def duck(folder):
     return connection
 
 
-def bag(result):
-    """A Spark or DuckDB result as a multiset of tuples, with doubles cut to twelve digits."""
-    table = result.to_arrow_table() if isinstance(result, duckdb.DuckDBPyRelation) else result.toArrow()
+def bag(result, *names):
+    """A Spark, DuckDB or Arrow result, or its named columns, as a multiset of tuples. Doubles keep twelve digits."""
+    if not isinstance(result, pa.Table):
+        result = result.to_arrow_table() if isinstance(result, duckdb.DuckDBPyRelation) else result.toArrow()
+    table = result.select(names) if names else result
     columns = [[float(f"{v:.12g}") if isinstance(v, float) else v for v in c.to_pylist()] for c in table.columns]
     return Counter(zip(*columns, strict=True))
 
 
+def rows_of(result, *names):
+    """The same as a set, for a result in which no row may come twice."""
+    rows = bag(result, *names)
+    assert rows.total() == len(rows)
+    return set(rows)
+
+
 def assert_same(result, expected):
     assert result.columns == expected.columns
     got, wanted = bag(result), bag(expected)
