@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spill(rows: DataFrame, label: str) -> DataFrame:
+def spill(rows: DataFrame, label: str, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Stage bulky rows in the shared folder, tightly compressed, and read on from there.
 
-    The shuffle files behind them are released as soon as the table is written. Spark would otherwise keep them
-    until its next garbage collection, and a job of several passes would need disk for all passes at once.
+    The shuffle files behind them are released as soon as the table is written. Spark would otherwise keep them until
+    its next garbage collection, and a job of several passes would need disk for all passes at once. That is a setting
+    of the session, so the table is written in a clone of it, which leaves the caller's other queries alone. The clone
+    takes any further ``settings`` too.
     """
     spark = rows.sparkSession
-    folder, was_off = scratch_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES) == "false"
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(folder, compression="zstd")
-    finally:
-        if was_off:
-            spark.conf.set(_RELEASE_SHUFFLES, "false")
+    folder, clone = scratch_folder(spark, label), spark._jsparkSession.cloneSession()
+    for name, value in {_RELEASE_SHUFFLES: "true", **(settings or {})}.items():
+        clone.conf().set(name, value)
+    in_clone = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(clone, rows._jdf.logicalPlan())
+    DataFrame(in_clone, spark).write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
