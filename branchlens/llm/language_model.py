@@ -1,19 +1,16 @@
 """Stupid-backoff scores, after Brants et al., "Large Language Models in Machine Translation" (2007).
 
-For each order, the texts are exploded into n-grams, these are counted into a table that is partitioned by their hash,
-and the table is joined back to them. The counts then give each word's score, which is summed per document.
+For each order, the texts are exploded into n-grams, these are summed into a count table that is partitioned by their
+hash, and Spark joins that table back to them. The counts give each word's score, which is summed per document.
 
-One row per n-gram would cost many times the corpus in shuffles, so the tables are held in columns:
-
-- a *block* is a few megabytes of documents, as indexes into the hashes of its distinct words;
-- a *cell* holds a block's distinct n-grams in one partition, with their counts in that block.
-
-An n-gram therefore travels once per block, however frequent it is. N-grams are known by 64-bit hashes.
+Texts are taken a *block* of a few megabytes at a time, and give one row per distinct n-gram. An n-gram therefore has
+one row per block however frequent it is, and no key of the join is hot. A block's n-grams cross the shuffle as one list
+per partition, and are exploded after it. N-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from math import log10
 
 import numpy as np
@@ -23,193 +20,221 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from branchlens.llm.documents import id_and_text, read_documents, text_runs
+from branchlens.functions.sql import exprs
+from branchlens.llm.documents import id_and_text, read_documents, split_words, text_runs
 from branchlens.llm.shuffles import shuffle_partitions, spill
 from branchlens.operators.joins import union_all
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BLOCK_BYTES = 4 << 20
 
 _BLOCKS = "doc_ids array<long>, lengths array<long>, vocabulary binary, words binary, n_words long"
-_CELLS = "partition long, block long, ngrams binary, counts binary"
-_SCORES = "doc_id long, n_words long, n_unknown long, n_backoffs long, log10_score double"
+_LISTS = "partition int, block long, first int, ngrams array<long>, counts array<int>"
+_SCORES = "doc_id long, n_words long, n_unknown long, n_backoffs long, word_scores array<double>"
+
+# Both sides of the join lie in the same partitions already, and a task gathers one row for each block.
+_JOIN_SETTINGS = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
 
 
 class Block:
-    """The words of one row of the blocks table."""
+    """The words of one row of the blocks table, whose n-grams go to that many ``partitions``."""
 
-    def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
-        self.doc_ids = row["doc_ids"][0].values
+    def __init__(self, row: pa.RecordBatch | pa.Table, partitions: int) -> None:
+        self.number, self.doc_ids, self.partitions = row["block"][0], row["doc_ids"][0].values, partitions
         self.lengths = row["lengths"][0].values.to_numpy()
-        self.hashes = _unpacked(row["vocabulary"], np.uint64)[_unpacked(row["words"], np.int32)]
-        self.owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
-
-    def ends(self, size: int) -> np.ndarray:
-        """Which words have enough words before them, in their own document, to end an n-gram of this size."""
-        ends = np.zeros(len(self.owners), bool)
-        later = self.owners[size - 1 :]
-        ends[size - 1 :] = later == self.owners[: len(later)]
-        return ends
-
-    def ngrams(self, size: int) -> np.ndarray:
-        """The hash of the n-gram that ends at each of those words."""
-        hashes = self.hashes
+        vocabulary, planes = (np.frombuffer(row[name][0].as_buffer(), np.uint8) for name in ("vocabulary", "words"))
+        self.hashes = vocabulary.view(np.uint64)[np.column_stack(planes.reshape(4, -1)).view(np.int32).ravel()]
+        self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+    def lists(self, size: int) -> pa.RecordBatch:
+        """The distinct n-grams by partition, with their counts. They are numbered on from each list's ``first``."""
+        _, names, distinct = self._ngrams(size)
+        homes, order = self._by_partition(distinct)
+        firsts = np.flatnonzero(np.diff(homes, prepend=-1)).astype(np.int32)
+        offsets = np.append(firsts, len(order))
+        return pa.record_batch(
+            {
+                "partition": homes[firsts],
+                "block": pa.repeat(self.number, len(firsts)),
+                "first": firsts,
+                "ngrams": pa.ListArray.from_arrays(offsets, distinct[order]),
+                "counts": pa.ListArray.from_arrays(offsets, np.bincount(names)[order].astype(np.int32)),
+            }
+        )
+
+    def counts(self, size: int, joined: pa.Table, leave_out: bool) -> np.ndarray:
+        """At each word, the model's count of the n-gram that it ends, given what was ``joined`` from elsewhere.
+
+        If the model counted this block too, the word's own document is left out.
+        """
+        places, names, distinct = self._ngrams(size)
+        found = joined.filter(pc.equal(joined["size"], size))
+        firsts = found["first"].to_numpy().repeat(pc.list_value_length(found["entries"]).to_numpy())
+        numbers = firsts + pc.list_flatten(found["entries"]).to_numpy()
+        totals, counts = np.bincount(names) * leave_out, np.zeros_like(self.owners)
+        totals[self._by_partition(distinct)[1][numbers]] += pc.list_flatten(found["elsewhere"]).to_numpy()
+        counts[places] = totals[names]
+        if leave_out:
+            in_document = pa.array(self.owners[places] << 32 | names).dictionary_encode().indices.to_numpy()
+            counts[places] -= np.bincount(in_document)[in_document]
+        return counts
+
+    def _ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words end an n-gram within their document, which distinct n-gram each ends, and the hashes of those."""
+        later, hashes = self.owners[size - 1 :], self.hashes
+        places = np.flatnonzero(later == self.owners[: len(later)]) + size - 1
         for _ in range(size - 1):
             hashes = np.roll(hashes, 1) * _MULTIPLIER + self.hashes
-        return hashes[self.ends(size)]
+        ngrams = pa.array(hashes[places].view(np.int64)).dictionary_encode()
+        return places, ngrams.indices.to_numpy(), ngrams.dictionary.to_numpy()
 
-    def per_document(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, values, len(self.lengths))
+    def _by_partition(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams' partitions in ascending order, and that order. Small numbers sort in linear time."""
+        homes = (ngrams % self.partitions).astype(np.int32)
+        order = np.argsort(homes.astype(np.min_scalar_type(self.partitions)), kind="stable")
+        return homes[order], order
 
 
-def _packed(values: np.ndarray, bounds: Sequence[int]) -> pa.Array:
-    """One binary value for each stretch of ``values`` between two ``bounds``.
-
-    It holds all their first bytes, then all second bytes and so on, so that small or sorted numbers compress well.
-    """
-    offsets = pa.py_buffer(np.asarray(bounds, np.int32))
-    planes = (pa.py_buffer(plane.copy()) for plane in values.view(np.uint8).reshape(-1, values.itemsize).T)
-    columns = (pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, plane]) for plane in planes)
-    return pc.binary_join_element_wise(*columns, b"")
-
-
-def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The numbers of all packed values, one after the other."""
-    content, width = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.uint8), np.dtype(dtype).itemsize
-    sizes = pc.binary_length(column).to_numpy().astype(np.int64) // width
-    strides = np.repeat(sizes, sizes)
-    places = np.arange(len(strides)) + np.repeat((sizes.cumsum() - sizes) * (width - 1), sizes)
-    return np.column_stack([content[places + plane * strides] for plane in range(width)]).view(dtype).ravel()
-
-
-def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The documents as staged, numbered blocks, and how many words they hold."""
+def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """The documents as staged, numbered blocks, in which words are indexes into the hashes of the distinct ones."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches, block_bytes):
-            parts = pc.ascii_split_whitespace(pc.ascii_lower(run["text"]))
-            is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
-            words = parts.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
-            lengths = np.bincount(pc.list_parent_indices(parts).filter(is_word).to_numpy(), minlength=len(run))
+            words, offsets = split_words(pc.ascii_lower(run["text"]))
+            words = words.cast(pa.binary()).dictionary_encode()
             vocabulary = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(run)], run["doc_id"]),
-                    "lengths": [lengths],
-                    "vocabulary": _packed(vocabulary, [0, len(vocabulary)]),
-                    "words": _packed(words.indices.to_numpy(), [0, len(words)]),
+                    "lengths": [np.diff(offsets)],
+                    "vocabulary": [vocabulary.tobytes()],
+                    # All first bytes come first, then all second ones and so on, which compresses far better.
+                    "words": [words.indices.to_numpy().view(np.uint8).reshape(-1, 4).T.tobytes()],
                     "n_words": [len(words)],
                 }
             )
 
     blocks = docs.select(*id_and_text()).mapInArrow(split, _BLOCKS)
-    blocks = spill(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
+    return spill(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
-def _cells(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
-    """Explode blocks into n-grams. Partitions are ranges of the hash, so a block's cells in order are sorted by it."""
+def _exploded(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
+    """One row per block and distinct ``ngram`` of a size, with its ``count`` there, in the partition of its hash."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            ngrams, counts = np.unique(Block(row).ngrams(size), return_counts=True)
-            homes = ((ngrams >> 32) * partitions >> 32).astype(np.int64)
-            starts = np.flatnonzero(np.diff(homes, prepend=-1))
-            bounds = np.append(starts, len(ngrams))
-            yield pa.record_batch(
-                {
-                    "partition": homes[starts],
-                    "block": pa.repeat(row["block"][0], len(starts)),
-                    "ngrams": _packed(ngrams, bounds),
-                    "counts": _packed(counts.astype(np.int32), bounds),
-                }
-            )
+    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (Block(batch.slice(at, 1), partitions).lists(size) for at in range(len(batch)))
 
-    return blocks.mapInArrow(explode, _CELLS)
+    lists = blocks.mapInArrow(list_ngrams, _LISTS).repartitionById(partitions, "partition")
+    rows = lists.selectExpr("*", "posexplode(ngrams) AS (entry, ngram)")
+    return rows.selectExpr("partition", "ngram", "block", "first", "entry", "counts[entry] AS count")
 
 
-def _count_and_join(cells: pa.Table) -> pa.Table:
-    """Sum one partition of the count table from the cells with ``counts``, and join it to those with a ``block``."""
-    ngrams, sizes = _unpacked(cells["ngrams"], np.uint64), pc.binary_length(cells["ngrams"]).to_numpy() // 8
-    counted, asking = (cells[column].is_valid().to_numpy() for column in ("counts", "block"))
-    partial = pa.table({"ngram": ngrams[counted.repeat(sizes)], "n": _unpacked(cells["counts"].drop_null(), np.int32)})
-    table = partial.group_by("ngram", use_threads=False).aggregate([("n", "sum")])
-    totals = table["n_sum"].take(pc.index_in(ngrams[asking.repeat(sizes)], table["ngram"])).fill_null(0).to_numpy()
-    packed = _packed(totals, np.append(0, sizes[asking].cumsum()))
-    return cells.select(["partition", "block"]).filter(asking).append_column("totals", packed)
+def _count_table(ngrams: DataFrame) -> DataFrame:
+    """Each n-gram's ``total``, and in how many ``lists`` it is."""
+    return ngrams.groupBy("partition", "ngram").agg(*exprs("sum(count) AS total", "count(block, first) AS lists"))
 
 
-def _score_block(block: Block, found: pa.Table, order: int, backoff: float, words: int, leave_out: bool) -> pa.Table:
-    """Sum each document's word scores, given the corpus counts of its block's distinct n-grams."""
+def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    """The model of a corpus: the ``total`` count of every ``ngram`` of each ``size`` up to ``order``. None is pruned.
 
-    def counts_at_words(size: int) -> np.ndarray:
-        totals = _unpacked(found.filter(pc.equal(found["size"], size)).sort_by("partition")["totals"], np.int64)
-        ends, counts = block.ends(size), np.zeros(len(block.owners), np.int64)
-        ngrams = np.unique_inverse(block.ngrams(size)).inverse_indices
-        counts[ends] = totals[ngrams]
-        if leave_out:
-            _, own, repeats = np.unique(block.owners[ends].astype(np.int64) << 32 | ngrams, False, True, True)
-            counts[ends] -= repeats[own]
-        return counts
+    Save it like any table, and pass it to ``score_documents`` as ``counts``. Repeated rows each count.
+    """
+    blocks, partitions = _blocks(corpus, block_bytes), shuffle_partitions(corpus)
+    tables = {size: _count_table(_exploded(blocks, size, partitions)) for size in range(1, order + 1)}
+    return union_all(*(table.selectExpr(f"{size} AS size", "ngram", "total") for size, table in tables.items()))
 
-    counts = counts_at_words(1)
+
+def _join_counts(blocks: DataFrame, size: int, counts: DataFrame | None, partitions: int) -> DataFrame:
+    """Join exploded n-grams to the count table of their size, and gather each list's counts from elsewhere.
+
+    Without ``counts``, the table is summed from these very rows. It reads all their columns, so both sides share one
+    shuffle. An n-gram in a single list needs no entry then, since each block knows its own counts.
+    """
+    ngrams = _exploded(blocks, size, partitions)
+    if counts is None:
+        table, elsewhere = _count_table(ngrams).where("lists > 1").hint("shuffle_hash"), "total - count"
+    else:
+        home = f"int(pmod(ngram, {partitions})) AS partition"
+        table, elsewhere = counts.where(f"size = {size}").selectExpr(home, "ngram", "total"), "total"
+    found = ngrams.join(table, ["partition", "ngram"]).where(f"{elsewhere} > 0").groupBy("partition", "block", "first")
+    gathered = f"{size} AS size", "collect_list(entry) AS entries", f"collect_list({elsewhere}) AS elsewhere"
+    return found.agg(*exprs(*gathered))
+
+
+def _score_block(block: Block, joined: pa.Table, order: int, backoff: float, words: int, leave_out: bool) -> pa.Table:
+    counts = block.counts(1, joined, leave_out)
     unknown = counts == 0
     shares = np.maximum(counts, 1) / np.maximum(words - leave_out * block.lengths, 1)[block.owners]
-    backoffs = unknown.astype(np.int32)
+    offsets, known = np.append(0, block.lengths.cumsum()), 1 - unknown
     for size in range(2, order + 1):
-        contexts, counts = np.roll(counts, 1), counts_at_words(size)
+        contexts, counts = np.roll(counts, 1), block.counts(size, joined, leave_out)
         np.divide(counts, contexts, out=shares, where=counts > 0)
-        backoffs = np.where(counts > 0, 0, backoffs + block.ends(size))
+        known += counts > 0
+    backoffs = np.minimum(np.arange(len(counts)) - offsets[block.owners] + 1, order) - known
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "n_words": block.lengths,
-            "n_unknown": block.per_document(unknown).astype(np.int64),
-            "n_backoffs": block.per_document(backoffs).astype(np.int64),
-            "log10_score": block.per_document(np.log10(shares) + backoffs * log10(backoff)).astype(np.float64),
+            "n_unknown": np.bincount(block.owners, unknown, len(block.lengths)).astype(np.int64),
+            "n_backoffs": np.bincount(block.owners, backoffs, len(block.lengths)).astype(np.int64),
+            "word_scores": pa.ListArray.from_arrays(offsets, np.log10(shares) + backoffs * log10(backoff)),
         }
     )
 
 
-def score_documents(
+def score_words(
     docs: DataFrame,
-    corpus: DataFrame | None = None,
+    counts: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = 4 << 20,
-    partition_words: int = 1 << 19,
+    block_bytes: int = _BLOCK_BYTES,
+    partition_words: int = 1 << 23,
 ) -> DataFrame:
-    """Each row's stupid-backoff score under the n-gram counts of ``corpus``, or else of all the *other* rows.
+    """Each word's stupid-backoff score under saved ``counts``, or else under the counts of all the *other* rows.
 
     Words are divided by ASCII white space and have A-Z in lower case. A word scores the count of the longest known
     n-gram that it ends, over the count of that n-gram's context, times ``backoff`` for each longer one that is unknown.
-    An unknown word counts as seen once, after one more backoff. No n-gram is pruned.
+    An unknown word counts as seen once, after one more backoff.
 
-    Columns: ``doc_id``, ``n_words``, ``n_unknown``, ``n_backoffs``, ``log10_score`` (the sum over the words) and
-    ``perplexity``, which is lower for more typical text. A text without words scores 0 and has a null perplexity.
-    Repeated rows are different documents, so copies support each other. The two sizes bound what a task holds, beside
-    its longest text, and have no effect on the result.
+    Columns: ``doc_id``, ``n_words``, ``n_unknown``, ``n_backoffs`` and the base-10 logarithms ``word_scores``. A null
+    text has no words. Repeated rows are different documents, so copies support each other. The two sizes bound what a
+    task holds, beside its longest text, and have no effect on the result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff factor above 0 and at most 1.")
-    leave_out = corpus is None
-    blocks, scored_words = _blocks(docs, block_bytes)
-    counted, words = (blocks, scored_words) if leave_out else _blocks(corpus, block_bytes)
-    partitions = max(4 * shuffle_partitions(docs), max(words, scored_words) // partition_words)
-
-    def counts_of(size: int) -> DataFrame:
-        cells = _cells(blocks, size, partitions)
-        if not leave_out:
-            cells = union_all(cells.drop("counts"), _cells(counted, size, partitions).drop("block"))
-        joined = cells.groupBy("partition").applyInArrow(_count_and_join, "partition long, block long, totals binary")
-        return spill(joined.withColumn("size", F.lit(size)), "counts")
+    blocks, leave_out = _blocks(docs, block_bytes), counts is None
+    scored_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    words = scored_words if leave_out else counts.where("size = 1").agg(F.sum("total")).first()[0] or 0
+    partitions = max(shuffle_partitions(docs), scored_words // partition_words)
 
     def score(row: pa.Table, found: pa.Table) -> pa.Table:
-        return _score_block(Block(row), found, order, backoff, words, leave_out)
+        return _score_block(Block(row, partitions), found, order, backoff, words, leave_out)
 
     # One order at a time, largest first, so that only one order's n-grams are ever on disk.
-    found = union_all(*(counts_of(size) for size in range(order, 0, -1)))
-    scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, _SCORES)
-    return scores.selectExpr("*", "power(10, try_divide(-log10_score, n_words)) AS perplexity")
+    joins = (_join_counts(blocks, size, counts, partitions) for size in range(order, 0, -1))
+    joined = union_all(*(spill(found, "joined", _JOIN_SETTINGS) for found in joins))
+    return blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)
+
+
+def score_documents(
+    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, counts: DataFrame | None = None, **settings: float
+) -> DataFrame:
+    """The sums of ``score_words``, under the model of a ``corpus``, under saved ``counts`` or under the other rows.
+
+    In place of the word scores come their sum ``log10_score`` and the ``perplexity``, which is lower for more typical
+    text. A text without words scores 0 and has a null perplexity.
+    """
+    if corpus is not None and counts is not None:
+        raise ValueError("Give a corpus or its counts, not both.")
+    if corpus is not None:
+        counts = spill(count_ngrams(corpus, order), "counts")
+    total = "aggregate(word_scores, 0D, (total, score) -> total + score) AS log10_score"
+    summed = score_words(docs, counts, order, **settings).selectExpr("* EXCEPT (word_scores)", total)
+    return summed.selectExpr("*", "power(10, try_divide(-log10_score, n_words)) AS perplexity")
 
 
 def backoff_report(spark: SparkSession, source: str) -> DataFrame:

@@ -1,13 +1,15 @@
 import random
+import re
 from collections import Counter
 from math import log10
 
 import pytest
 
-from branchlens.llm.language_model import backoff_report, score_documents
+from branchlens.llm import language_model
+from branchlens.llm.language_model import backoff_report, count_ngrams, score_documents, score_words
 from branchlens.statements import statement
 from tests.llm.corpus import frame, lowered, stated, words_of
-from tests.support import by
+from tests.support import bag, by, plan_of
 
 
 def plain_score(text, corpus, order):
@@ -54,6 +56,26 @@ def test_a_score_worked_by_hand(spark):
     assert list(row) == pytest.approx([0, 5, 1, 4, log10(chance), chance ** (-1 / 5)])
 
 
+def test_a_model_is_a_table_that_can_be_saved_and_used_again(spark, output):
+    count_ngrams(frame(spark, ["a b c", "a b d c a"])).write.parquet(output, partitionBy="size")
+    counts = spark.read.parquet(output)
+    assert bag(counts.select("size", "total")) == {(1, 3): 1, (1, 2): 2, (1, 1): 1, (2, 2): 1, (2, 1): 4, (3, 1): 4}
+    (row,) = score_words(frame(spark, ["a b c a x"]), counts).collect()
+    assert row.word_scores == pytest.approx([log10(score) for score in (3 / 8, 2 / 3, 1 / 2, 0.4 / 2, 0.4**3 / 8)])
+
+
+def test_a_hot_ngram_meets_its_count_once_per_block_and_in_the_only_shuffle(spark):
+    session = spark.newSession()
+    for name, value in language_model._JOIN_SETTINGS.items():
+        session.conf.set(name, value)
+    blocks = language_model._blocks(frame(session, ["hot " * 5000] * 4), block_bytes=100)
+    joined = language_model._join_counts(blocks, 2, None, partitions=3)
+    assert [row.elsewhere for row in joined.collect()] == [[3 * 4999]] * 4
+    final_plan = plan_of(joined).partition("Initial Plan")[0]
+    steps = re.findall(r"[-)] (\w*Exchange|\w+Join) ", final_plan)
+    assert steps == ["ShuffledHashJoin", "Exchange", "ReusedExchange"]
+
+
 def test_the_report_equals_its_statement(spark, sample_tables):
     expected = stated(statement("backoff_report"), sample_tables)
     assert by("doc_id", backoff_report(spark, sample_tables)) == {k: pytest.approx(row) for k, row in expected.items()}
