@@ -1,25 +1,35 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
 Following Wang and Manning, "Baselines and Bigrams" (2012), each n-gram's feature is scaled by its naive Bayes
-log-count ratio, and a logistic regression is fitted on top. The feature is 1 + floor(log2(occurrences)). It is not
-divided by length, so one abusive line counts as much at the end of a long text as it does alone.
+log-count ratio, and a logistic regression is fitted on top. The features are the counts of each word's n-grams, hashed
+into a fixed number of buckets.
+
+The classifier judges *windows* of up to a few lines, and a text scores as the worst of all its windows. No amount of
+clean text around an abusive passage can therefore lower its score. Labels tell only that a text has such a passage, so
+training takes each example's worst window, fits, and then adds the windows that the fitted model finds worst.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from branchlens.functions.sql import exprs
-from branchlens.llm.documents import id_and_text, read_documents, read_labels, text_runs, with_computed
+from branchlens.llm.documents import id_and_text, read_documents, read_labels, split_words, text_runs
+from branchlens.operators.joins import union_all
 from branchlens.sources.scratch import stage
 
 THRESHOLD = 0.7
@@ -28,117 +38,148 @@ THRESHOLD = 0.7
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 3 = 1, FALSE)"
 
 NGRAM_SIZES = range(3, 7)
+BUCKET_BITS = 22
+WINDOW_WORDS = 96
+
+# The G statistic from which a bucket's tie to the label is taken as real: p < 0.01. Below it, the ratio counts as 0.
+_SIGNIFICANT = 6.63
 
-# The G statistic from which an n-gram's tie to the label is taken as real: p < 0.001.
-_SIGNIFICANT = 10.83
+# The steps of each fit. The first only has to find better windows; rare n-grams make the last slow to settle.
+_STEPS = (30, 150)
+_EXAMPLES_PER_TASK = 5000
 
-_RUN_BYTES, _STRETCH = 1 << 17, 1 << 18
+_RUN_BYTES, _WORDS_AT_ONCE = 1 << 21, 1 << 13
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SIEVE_BITS = 20
 
-# ASCII white space and punctuation all read as a space, and every character beyond ASCII as itself.
-_IS_SEPARATOR = np.array([not chr(point).isalnum() for point in range(128)] + [False])
+# Weights are summed as whole multiples of this, so that a window scores the same wherever it stands.
+_WEIGHT_UNIT = 2.0**-24
 
+# ASCII white space and punctuation divide words, and every character beyond ASCII is a letter.
+_SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
-def _ngrams(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the texts' lower-case n-grams and the index of each one's text, by size and a stretch at a time."""
-    padded = [f" {(text or '').lower()} " for text in texts]
-    joined, ends = "".join(padded), np.cumsum([len(text) for text in padded])
-    for start in range(0, len(joined), _STRETCH):
-        points = np.frombuffer(joined[start : start + _STRETCH + NGRAM_SIZES[-1]].encode("utf-32-le"), np.uint32)
-        points = np.where(_IS_SEPARATOR.take(points, mode="clip"), ord(" "), points).astype(np.uint64)
-        owners = np.arange(len(texts), dtype=np.int32).repeat(np.diff((ends - start).clip(0, len(points)), prepend=0))
-        hashes = np.zeros(len(points) + 1, np.uint64)
-        for size in range(1, NGRAM_SIZES.stop):
-            hashes = (hashes[:-1] + points[size - 1 :]) * _MULTIPLIER
-            if size in NGRAM_SIZES:
-                # An n-gram lies in one text, and belongs to the stretch in which it starts.
-                wanted = owners[: len(hashes)] == owners[size - 1 :]
-                wanted[_STRETCH:] = False
-                yield hashes[wanted].view(np.int64), owners[size - 1 :][wanted]
+# Longer words, as in scripts without spaces, count as several. The pieces overlap, so that no n-gram is lost.
+_LONGEST_WORD, _OVERLAP = 64, NGRAM_SIZES[-1] - 1
 
 
-def _distinct_ngrams(text: str) -> np.ndarray:
-    by_stretch = [np.unique_counts(hashes).values for hashes, _ in _ngrams([text])]
-    return np.unique_counts(np.concatenate(by_stretch)).values
+def _words(texts: Sequence[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The lower-case words of all texts, and the offsets at which each text's words begin and end."""
+    spaced = pa.array([(text or "").lower().encode().translate(_SPACED) for text in texts], pa.string())
+    words, offsets = split_words(spaced)
+    if (pc.binary_length(words).to_numpy() > _LONGEST_WORD).any():
+        piece = f"([^ ]{{{_LONGEST_WORD - _OVERLAP}}})([^ ]{{{_OVERLAP}}})([^ ])"
+        words, offsets = split_words(pc.replace_substring_regex(spaced, piece, r"\1\2 \2\3"))
+    return words.dictionary_encode(), offsets
 
 
-def _held(texts: Sequence[str | None], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of a text and of one of the sorted ``features`` in it, in order, once for each doubling of its count."""
-    sieve = np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[features >> 64 - _SIEVE_BITS] = True
-    pairs = []
-    for hashes, owners in _ngrams(texts):
-        likely = np.flatnonzero(sieve[hashes >> 64 - _SIEVE_BITS])
-        found = np.searchsorted(features, hashes[likely]).clip(max=len(features) - 1)
-        pairs.append((owners[likely].astype(np.int64) << 32 | found)[features[found] == hashes[likely]])
-    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    return np.divmod(np.repeat(distinct, 1 + np.log2(counts).astype(np.int64)), 1 << 32)
+def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of a word and the bucket of an n-gram, for all n-grams of each word with a space on either side."""
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        joined = f" {' '.join(words.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False))} "
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        owners, hashes = first - 1 + (points == ord(" ")).cumsum(), np.zeros(len(points) + 1, np.uint64)
+        for size in range(1, NGRAM_SIZES.stop):
+            hashes = (hashes[:-1] + points[size - 1 :]) * _MULTIPLIER
+            if size in NGRAM_SIZES:
+                starts = np.flatnonzero(owners[: len(hashes)] == owners[size - 2 : -1])
+                yield owners[starts], (hashes[starts] >> 64 - BUCKET_BITS).view(np.int64)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted n-gram hashes, what each adds to the log-odds of a text that holds it, and the log-odds without any."""
+    """The buckets that have a weight, what each n-gram in them adds to a window's log-odds, and those without any."""
 
-    features: np.ndarray
+    buckets: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def scores(self, texts: Sequence[str | None]) -> np.ndarray:
-        owners, found = _held(texts, self.features)
-        log_odds = self.intercept + np.bincount(owners, self.weights[found], len(texts))
+        log_odds = self.intercept + np.array([weight for weight, _ in self.worst_windows(texts)])
         return np.exp(-np.logaddexp(0, -log_odds))
 
-
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: int = 20_000, max_features: int = 20_000, penalty: float = 0.003
-) -> ToxicityModel:
+    def worst_windows(self, texts: Sequence[str | None]) -> Iterator[tuple[float, pa.DictionaryArray]]:
+        """The weight and the words of each text's heaviest stretch of up to ``WINDOW_WORDS``, which may be empty."""
+        words, offsets = _words(texts)
+        by_word = np.zeros(len(words.dictionary), np.int64)
+        for owners, features in self.features(words.dictionary):
+            np.add.at(by_word, owners, np.rint(self.weights[features] / _WEIGHT_UNIT).astype(np.int64))
+        in_order = by_word[words.indices.to_numpy()]
+        for first, last in pairwise(offsets.tolist()):
+            sums = np.concatenate([np.zeros(WINDOW_WORDS + 1, np.int64), in_order[first:last]]).cumsum()
+            reach = sliding_window_view(sums, WINDOW_WORDS + 1)
+            end = int((reach[:, -1] - reach.min(axis=1)).argmax())
+            length = int(reach[end, ::-1].argmin())
+            yield (reach[end, -1] - reach[end].min()) * _WEIGHT_UNIT, words.slice(first + end - length, length)
+
+    def features(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The number of a word and a place in ``buckets``, for each n-gram that has a weight."""
+        for owners, buckets in _ngrams(words):
+            weighted = np.flatnonzero(self._has_weight[buckets >> 3] >> (buckets & 7) & 1)
+            yield owners[weighted], self.buckets.searchsorted(buckets[weighted])
+
+    @cached_property
+    def _has_weight(self) -> np.ndarray:
+        return np.packbits(np.bincount(self.buckets, minlength=1 << BUCKET_BITS), bitorder="little")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 20_000, penalty: float = 0.003) -> ToxicityModel:
     """Fit a model to the texts that ``labels`` (``doc_id``, ``toxic``) marks with 1 or 0.
 
-    It learns from at most ``per_class`` labelled ids of each class, chosen by hash, and the classes weigh the same.
-    That bound lets the labels be broadcast, so no text is shuffled. Null ids and labels are ignored, and an id with
-    conflicting labels is toxic. Of the n-grams that are significantly tied to the label, the ``max_features`` strongest
-    are used. If there are none, as when a class has no example, every text scores 0.5.
+    It learns from at most ``per_class`` labelled ids of each class, chosen by hash, and weighs the classes so that even
+    evidence scores ``THRESHOLD``. That bound lets the labels be broadcast, so no text is shuffled. Null ids and labels
+    are ignored, and an id with conflicting labels is toxic. Every bucket that is significantly tied to the label gets a
+    weight. If there is none, as when a class has no example, every text scores 0.5.
     """
     marked = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(*exprs("max(toxic) AS toxic"))
     drawn = [marked.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1)]
     labelled = docs.select(*id_and_text()).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     examples = stage(labelled.selectExpr("make_valid_utf8(text) AS text", "int(toxic) AS toxic"), "examples")
     clean, toxic = examples.agg(*exprs("count_if(toxic = 0)", "count_if(toxic = 1)")).first()
-    telling = _telling_ngrams(examples, clean, toxic, max_features) if clean and toxic else []
-    if not telling:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
-    features, ratios = map(np.array, zip(*sorted(telling), strict=True))
-
-    def list_features(texts: pa.Array) -> list[pa.Array]:
-        owners, found = _held(texts.to_pylist(), features)
-        offsets = np.searchsorted(owners, range(len(texts) + 1))
-        return [pa.ListArray.from_arrays(offsets, pa.array(found).cast("string"))]
-
-    listed = with_computed(examples, "text", list_features, "held array<string>", _RUN_BYTES)
-    rows = stage(listed.selectExpr("held", "toxic", f"IF(toxic = 1, {clean}D / {toxic}, 1D) AS weight"), "features")
-    names = [str(index) for index in range(len(features))]
-    rows = CountVectorizerModel.from_vocabulary(names, "held", "counts").transform(rows)
-    rows = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="counts", outputCol="features").transform(rows)
+    buckets, ratios = log_count_ratios(examples, clean, toxic)
+    model, windows = ToxicityModel(buckets, ratios, 0.0), []
+    weight = f"IF(toxic = 1, {THRESHOLD}D / {toxic}, (1 - {THRESHOLD}D) / {clean}) * {clean + toxic} AS weight"
     # Standardising the features would undo their scaling.
     regression = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=penalty, standardization=False)
-    fitted = regression.setMaxIter(40).setTol(1e-4).fit(rows)
-    return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    for steps in _STEPS if len(buckets) else ():
+        windows.append(stage(_window_features(examples, model, ratios), "windows"))
+        rows = union_all(*windows).selectExpr("*", weight).coalesce(1 + (clean + toxic) // _EXAMPLES_PER_TASK)
+        fitted = regression.setMaxIter(steps).setTol(1e-5).fit(rows)
+        model = ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    return model
+
+
+def _window_features(examples: DataFrame, model: ToxicityModel, ratios: np.ndarray) -> DataFrame:
+    """Each example's label, and the scaled counts in the window that ``model`` finds worst."""
+    vectors = VectorUDT()
+
+    def scaled_counts(window: pa.DictionaryArray) -> tuple:
+        held = [features for _, features in model.features(window.dictionary_decode())]
+        features, counts = np.unique_counts(np.concatenate([np.zeros(0, np.int64), *held]))
+        return vectors.serialize(SparseVector(len(ratios), features, counts * ratios[features]))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches, _RUN_BYTES):
+            features = [scaled_counts(window) for _, window in model.worst_windows(run["text"].to_pylist())]
+            yield pa.record_batch({"toxic": run["toxic"], "features": pa.array(features, to_arrow_type(vectors))})
+
+    return examples.mapInArrow(describe, StructType().add("toxic", "integer").add("features", vectors))
 
 
-def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int) -> list[tuple[int, float]]:
-    """Hash and log-count ratio of the n-grams with the highest G statistic."""
+def log_count_ratios(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted buckets that are tied to the label, and the log of how much likelier a toxic text is to hold each."""
+    if not clean or not toxic:
+        return np.zeros(0, np.int64), np.zeros(0)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text_runs(batches, 16 * _RUN_BYTES):
-            held = {0: [], 1: []}
+        holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        for run in text_runs(batches, _RUN_BYTES):
             for text, label in zip(*run.to_pydict().values(), strict=True):
-                held[label].append(_distinct_ngrams(text))
-            for label in filter(held.get, held):
-                hashes, texts = np.unique(np.concatenate(held[label]), return_counts=True)
-                yield pa.record_batch([hashes, texts * (1 - label), texts * label], ["hash", "clean", "toxic"])
+                if held := [buckets for _, buckets in _ngrams(_words([text])[0].dictionary)]:
+                    # A bucket that is named several times still goes up by one.
+                    holders[label, np.concatenate(held)] += 1
+        seen = np.flatnonzero(holders.any(axis=0))
+        yield pa.record_batch([seen, holders[0, seen], holders[1, seen]], ["bucket", "clean", "toxic"])
 
-    counts = examples.mapInArrow(tally, "hash long, clean long, toxic long").groupBy("hash")
+    counts = examples.mapInArrow(tally, "bucket long, clean int, toxic int").groupBy("bucket")
     counts = counts.agg(*exprs("sum(clean) AS clean", "sum(toxic) AS toxic"))
     share = f"(clean + toxic) / {clean + toxic}"
     cells = {"clean": f"{clean} * {share}", "toxic": f"{toxic} * {share}"}
@@ -147,15 +188,16 @@ def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int) ->
     # One made-up text, divided between the classes as the examples are, keeps the ratio finite.
     unseen = f"1D / {clean + toxic}"
     ratio = f"ln((toxic / {toxic} + {unseen}) / (clean / {clean} + {unseen}))"
-    rated = counts.selectExpr("hash", f"{ratio} AS ratio", f"{statistic} AS statistic")
-    strongest = rated.where(f"statistic >= {_SIGNIFICANT}").orderBy(F.desc("statistic"), "hash").limit(limit)
-    return [(row.hash, row.ratio) for row in strongest.collect()]
+    rated = counts.where(f"{statistic} >= {_SIGNIFICANT}").selectExpr("bucket", f"{ratio} AS ratio")
+    table = rated.toArrow().sort_by("bucket")
+    return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1, which replaces a column of that name.
 
-    It depends on the text alone. A null or empty text scores like any other that holds no telling n-gram.
+    It depends on the text alone, and more words can only raise it. A null or empty text scores like any other that
+    holds no telling n-gram.
     """
     return docs.withColumn("score", _score(model))
 

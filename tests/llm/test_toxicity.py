@@ -1,12 +1,16 @@
 import random
+import re
+from collections import Counter
+from functools import reduce
+from math import exp, log
 from zlib import crc32
 
 import pytest
 
 from branchlens.llm import toxicity
 from branchlens.llm.documents import read_labels
-from branchlens.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, toxicity_report
-from tests.llm.corpus import frame, prose
+from branchlens.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, log_count_ratios, toxicity_report
+from tests.llm.corpus import frame, prose, texts_in
 from tests.support import bag, by
 
 # These insults are made up for the tests.
@@ -49,9 +53,46 @@ def test_a_score_does_not_depend_on_neighbouring_texts(model):
     assert list(model.scores(texts)) == [model.scores([text])[0] for text in texts]
 
 
+def plain_ngrams(text):
+    """The buckets of each word's n-grams."""
+
+    def bucket(ngram):
+        return reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64, ngram, 0) >> 42
+
+    words = [f" {word} " for word in re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())]
+    return [[bucket(word[at : at + n]) for n in range(3, 7) for at in range(len(word) - n + 1)] for word in words]
+
+
+def test_ratios_equal_counting_the_texts_that_hold_each_bucket(spark):
+    holders, sizes, expected = [Counter(), Counter()], (300, 100), {}
+    for key, text in enumerate(TEXTS):
+        holders[key % 4 == 0].update(set().union(*plain_ngrams(text)))
+    for bucket, both in (holders[0] + holders[1]).items():
+        cells = [(held[bucket], size * both / 400) for held, size in zip(holders, sizes)]
+        cells += [(size - seen, size - due) for (seen, due), size in zip(cells, sizes)]
+        if sum(2 * seen * log(seen / due) for seen, due in cells if seen) >= 6.63:
+            expected[bucket] = log((holders[1][bucket] / 100 + 1 / 400) / (holders[0][bucket] / 300 + 1 / 400))
+    examples = frame(spark, TEXTS).selectExpr("text", "int(doc_id % 4 = 0) AS toxic")
+    assert dict(zip(*log_count_ratios(examples, *sizes))) == pytest.approx(expected) and len(expected) > 50
+
+
+def test_scores_equal_weighing_every_window(model):
+    texts = [None, "a", "ZORK-wit, Vrönk!", *(abusive(key, 150) for key in range(8)), prose(9, 100)]
+    weights, expected = dict(zip(model.buckets, model.weights)), []
+    for text in texts:
+        words = [sum(weights.get(bucket, 0) for bucket in word) for word in plain_ngrams(text)]
+        worst = max(sum(words[start : start + length]) for start in range(len(words) + 1) for length in range(97))
+        expected.append(1 / (1 + exp(-model.intercept - worst)))
+    assert list(model.scores(texts)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_abuse_is_found_anywhere_in_a_text_without_spaces(model):
+    assert min(model.scores(["的" * length + "zorkwitblaxhead" + "的" * 5000 for length in range(70)])) >= THRESHOLD
+
+
 def test_a_score_does_not_depend_on_where_a_long_text_is_cut_into_stretches(model, monkeypatch):
     whole = model.scores(TEXTS[:9])
-    monkeypatch.setattr(toxicity, "_STRETCH", 7)
+    monkeypatch.setattr(toxicity, "_WORDS_AT_ONCE", 7)
     assert list(model.scores(TEXTS[:9])) == list(whole)
 
 
@@ -79,3 +120,13 @@ def test_held_out_accuracy(spark, data_folder):
     outcomes = bag(held_out.select("toxic", "predicted"))
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) >= 0.9
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) >= 0.9
+
+
+def test_sixty_clean_documents_neither_hide_a_toxic_one_nor_add_up_to_one(spark, data_folder):
+    folder, draw = str(data_folder / "sf0.1"), random.Random(1)
+    model, texts = toxicity.fit_on_training_fold(spark, folder), texts_in(folder)
+    held_out = by("doc_id", read_labels(spark, folder).where(toxicity.HELD_OUT))
+    flagged = dict(zip(held_out, model.scores([texts[key] for key in held_out]) >= THRESHOLD))
+    clean, toxic = ([texts[key] for key in held_out if held_out[key]["toxic"] == flagged[key] == is_] for is_ in (0, 1))
+    padding = ["\n".join(draw.sample(clean, 60)) for _ in range(30)]
+    assert max(model.scores(padding)) < THRESHOLD <= min(model.scores(list(map("\n".join, zip(padding, toxic)))))
