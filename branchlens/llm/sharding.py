@@ -70,7 +70,10 @@ def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id")
 
 
 def read_shards(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """The rows of a sharded folder with their ``shard`` and ``slot``: their position in its files, gapless from 0."""
+    """The rows of a sharded folder with their ``shard`` and ``slot``: their position in its files, gapless from 0.
+
+    An empty table leaves no file to learn its columns from, so reading it back needs its ``schema``, with ``shard``.
+    """
     stored = spark.read.load(folder, "parquet", schema)
     origin = stored.metadataColumn("_metadata")
     rows = stored.select(

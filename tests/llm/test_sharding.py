@@ -45,6 +45,11 @@ def test_a_slot_is_the_position_in_the_files_of_a_shard(spark, output):
         assert [(rows[key]["shard"], rows[key]["slot"]) for key in stored] == [(shard, n) for n in range(len(stored))]
 
 
+def test_an_empty_table_is_read_back_with_its_schema(spark, output):
+    written = write_shards(frame(spark, []), output, 2)
+    assert read_shards(spark, output, written.drop("slot").schema).collect() == []
+
+
 def test_the_report_describes_every_document(spark, sample_tables):
     rows, texts = by("doc_id", shard_report(spark, sample_tables)), texts_in(sample_tables)
     expected = {key: (len(text.encode()) + 8, crc32(text.encode()), "key") for key, text in texts.items()}
