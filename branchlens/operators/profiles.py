@@ -64,7 +64,11 @@ def client_reps(tables: DealerTables, how: str = "inner") -> DataFrame:
 
 def client_profiles(investors: DataFrame, labels: DataFrame, as_of: datetime, *extra: str) -> DataFrame:
     """Each client's name, age and KYC answers, and any ``extra`` expressions. The tax id stops here."""
-    return with_label(with_label(investors, labels, "INCOME"), labels, "WORTH").selectExpr(
+    return _with_bands_spelled_out(_client_details(investors, as_of, *extra), labels)
+
+
+def _client_details(investors: DataFrame, as_of: datetime, *extra: str) -> DataFrame:
+    return investors.selectExpr(
         "client_id",
         f"{people.CLIENT_NAME} AS client_name",
         "client_status",
@@ -74,13 +78,20 @@ def client_profiles(investors: DataFrame, labels: DataFrame, as_of: datetime, *e
         "jurisdiction",
         f"{people.KNOWN_BIRTH_DATE} AS birth_date",
         f"{people.calendar_age(as_of)} AS age",
-        "income",
-        "net_worth",
+        "income_code",
+        "net_worth_code",
         f"{people.KNOWLEDGE_LABEL} AS knowledge",
         *extra,
     )
 
 
+def _with_bands_spelled_out(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Put the labels of income and net worth in the places of their codes."""
+    names = dict([_CODE_SETS["INCOME"], _CODE_SETS["WORTH"]])
+    labelled = with_label(with_label(rows, labels, "INCOME"), labels, "WORTH")
+    return labelled.selectExpr(*(names.get(column, column) for column in rows.columns))
+
+
 def mix_columns(mix: str, names: dict[str, str]) -> list[str]:
     """One percentage column per code of a plan's mix; a code listed twice gives its higher percentage."""
     return [
@@ -133,10 +144,16 @@ def fund_profiles(variants: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def describe_trades(trades: DataFrame, tables: DealerTables, as_of: datetime) -> DataFrame:
-    """Add client, rep, plan, fund and trade-type detail, dropping trades for which any of them is unknown."""
-    investors, plans, labels = tables["investors"], tables["plans"], tables["code_labels"]
-    clients = with_rep(client_profiles(investors, labels, as_of, "rep_code"), tables["reps"])
-    dimensions = {"client_id": clients, "plan_id": plan_profiles(plans, labels, known_types_only=True)}
+    """Add client, rep, plan, fund and trade-type detail, dropping trades for which any of them is unknown.
+
+    The client's labels and rep come after both joins that may shuffle, so that their text is not carried through one.
+    """
+    labels = tables["code_labels"]
+    dimensions = {
+        "client_id": _client_details(tables["investors"], as_of, "rep_code"),
+        "plan_id": plan_profiles(tables["plans"], labels, known_types_only=True),
+    }
     described = join_dimensions(trades.selectExpr("*", f"{CHANNEL} AS channel"), dimensions, "trade_id")
+    described = with_rep(_with_bands_spelled_out(described, labels), tables["reps"])
     described = join_lookup(described, fund_profiles(tables["fund_variants"], labels), "variant_id")
     return with_label(described, labels, "TRADE", how="inner")
