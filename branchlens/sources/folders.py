@@ -3,7 +3,7 @@
 A folder's label tells which date its rows share and how much of it: ``trade_year``, ``trade_month`` or ``trade_day``
 for ``trade_date``, and likewise for the other dates. Its value is either whole, as in ``trade_month=2026-03`` and
 ``trade_month=2026-03-01``, or continues those of the folders around it, as in ``trade_year=2026/trade_month=3``.
-``balance_date`` may also be a label itself. A row is trusted to lie in the folder of its date.
+A date column may also be a label itself. A row is trusted to lie in the folder of its date.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ STEMS = {
     "balance_date": "balance",
 }
 
-# The ways to write a whole year, month and day.
-_SPELLINGS = {"year": r"^\d{4}(-0?1-0?1)?$", "month": r"^\d{4}-\d\d?(-0?1)?$", "day": r"^\d{4}-\d\d?-\d\d?$"}
+# The ways to write a whole year, month and day. A day may be followed by a time.
+_SPELLINGS = {"year": r"^\d{4}(-0?1-0?1)?$", "month": r"^\d{4}-\d\d?(-0?1)?$", "day": r"^\d{4}-\d\d?-\d\d?(?= |$)"}
 
 
 @dataclass(frozen=True)

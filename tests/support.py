@@ -101,6 +101,18 @@ def plan_of(result):
     return text.getvalue()
 
 
+def rows_shuffled(result, column):
+    """Compute a result, and count the rows that went through its shuffles with the given column."""
+    result.collect()
+    total, steps = 0, [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "Exchange" and column in step.schema().fieldNames():
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def by(key, result):
     """A result's rows by the value of a unique column."""
     rows = records(result)

@@ -14,7 +14,7 @@ from branchlens.plans.quality import heavy_trade_keys
 from branchlens.plans.reports.blotter import build_blotter
 from branchlens.plans.review import PICK_COLUMNS, TradeReview
 from branchlens.sources.buckets import BucketedTables
-from tests.support import assert_same, bag, deliver, plan_of, stopped_before_publishing
+from tests.support import assert_same, bag, deliver, plan_of, rows_shuffled, stopped_before_publishing
 
 
 def session_with(spark, broadcast_limit, partitions=8):
@@ -26,18 +26,6 @@ def session_with(spark, broadcast_limit, partitions=8):
     return session
 
 
-def rows_shuffled(result, column):
-    """Compute a result, and count the rows that went through its shuffles with the given column."""
-    result.collect()
-    total, steps = 0, [result._jdf.queryExecution().executedPlan()]
-    while steps:
-        step = steps.pop()
-        steps += map(step.children().apply, range(step.children().size()))
-        if step.nodeName() == "Exchange" and column in step.schema().fieldNames():
-            total += step.metrics().apply("shuffleRecordsWritten").value()
-    return total
-
-
 @pytest.mark.parametrize(("most_blocks", "strays"), [(1000, range(400)), (40, range(10_000, 100_000)), (20, [195_000])])
 def test_a_bloom_filter_loses_no_key_however_full_it_is(spark, most_blocks, strays):
     rows, wanted = spark.range(200_000), spark.range(5000).selectExpr("int(id * 40) AS id")
