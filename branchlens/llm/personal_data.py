@@ -8,13 +8,16 @@ is not enough if another word, such as a rare surname, points to it as surely. T
 This is the share of the entity's information that the term gives away, 1 if it never occurs without it. Probabilities
 are shares of documents, and a term occurs *with* an entity if one text holds both, however far apart. A term at or
 above the threshold is replaced by a broader one, or removed if that still discloses too much.
+
+A pair comes into question because some text holds both, so that text is no evidence for it. The estimate of
+p(entity | term) leaves it out, and a word that is seen only once discloses nothing.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from itertools import compress
@@ -26,12 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
-from xxhash import xxh64_intdigest
 
 from branchlens.functions.sql import exprs, literal
 from branchlens.llm.documents import TEXT, read_documents, row_key, rows_for, text_runs, with_computed, with_text
-from branchlens.llm.shuffles import join_salted, spill
+from branchlens.llm.shuffles import join_salted, shuffle_partitions, spill
 from branchlens.llm.spans import span_digest
+from branchlens.operators.joins import union_all
 from branchlens.sources.scratch import stage
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -46,33 +49,35 @@ _DIGIT = re.compile(r"[0-9]")
 _TERM = re.compile(r"\w+")
 
 _STEM_LETTERS = 3
-_RUN_BYTES = 1 << 20
+_RUN_BYTES = 1 << 21
 _TERMS_IN_MEMORY = 1 << 19
 
-# A Bloom filter of 64-bit cells: the low 24 bits of a form's hash choose four bits, and the others choose the cell.
+# A text with more entities than this is a *listing*, such as a staff directory. The number has no effect on any result.
+_LISTING = 16
+
+# A Bloom filter of 64-bit cells: the low 24 bits of a form's key choose four bits, and the others choose the cell.
 _FILTER_SHIFTS = (0, 6, 12, 18)
 _CELL_SHIFT = 24
 _MOST_CELLS = 1 << 22
-_SPARK_HASH_SEED = 42
 
-_CONTENTS = "entities array<binary>, forms array<string>"
+_CONTENTS = "entities array<binary>, forms array<long>"
 _FINDINGS = """
     mentions array<struct<start: int, kind: int, end: int>>,
-    candidates array<struct<term: string, broader: string>>,
-    places array<struct<term: string, start: int, end: int>>"""
+    candidates array<struct<term: long, broader: long, replacement: string>>,
+    places array<struct<term: long, start: int, end: int>>"""
 
 
 @dataclass(frozen=True)
 class PrivacyPolicy:
     """What to protect, and how strictly.
 
-    A term is sanitised from a disclosure of ``threshold``, if it occurs with the entity in at least
-    ``min_documents`` documents. ``protected`` holds lower-case words, such as diagnoses, that are entities too.
+    A term is sanitised from a disclosure of ``threshold``, once ``discount`` of the documents that it shares with the
+    entity are left out. ``protected`` holds lower-case words, such as diagnoses, that are entities too.
     ``taxonomy`` maps lower-case terms to broader ones; that of any other term is its first three letters and a star.
     """
 
     threshold: float = 0.95
-    min_documents: int = 1
+    discount: int = 1
     protected: frozenset[str] = frozenset()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
@@ -111,6 +116,12 @@ def _forms(text: str, policy: PrivacyPolicy) -> set[str]:
     return terms.union(map(policy.broader, terms))
 
 
+def _keys(forms: Iterable[str], secret: bytes) -> np.ndarray:
+    """The keyed hashes by which alone the tables know the forms."""
+    digests = [blake2b(secret + form.encode(), digest_size=8).digest() for form in forms]
+    return np.frombuffer(b"".join(digests), np.int64)
+
+
 def _mentions(text: str, policy: PrivacyPolicy) -> Iterator[tuple[str, re.Match, str]]:
     yield from base_mentions(text)
     if policy.protected:
@@ -119,15 +130,15 @@ def _mentions(text: str, policy: PrivacyPolicy) -> Iterator[tuple[str, re.Match,
                 yield "protected", match, term
 
 
-def _contents(text: str, policy: PrivacyPolicy, secret: bytes) -> tuple[list, list]:
+def _contents(text: str, policy: PrivacyPolicy, secret: bytes) -> tuple[list, np.ndarray]:
     """A text's distinct entities and, if it has any, its distinct forms."""
     values = {f"{kind}:{value}" for kind, _, value in _mentions(text, policy)}
     entities = [blake2b(value.encode(), digest_size=12, key=secret).digest() for value in values]
-    return entities, list(_forms(text, policy)) if entities else []
+    return entities, _keys(_forms(text, policy) if entities else (), secret)
 
 
-def _findings(text: str, suspects: set[str], policy: PrivacyPolicy) -> tuple[list, list, list]:
-    """A text's mentions of entities, its ``suspects`` with their broader terms, and where those stand unmasked."""
+def _findings(text: str, suspects: set[str], policy: PrivacyPolicy, secret: bytes) -> tuple[list, list, list]:
+    """A text's mentions of entities, the ``suspects`` outside them with their broader terms, and where those stand."""
     mentions = [(match.start(), KINDS.index(kind), match.end()) for kind, match, _ in _mentions(text, policy)]
     if not suspects:
         return mentions, [], []
@@ -136,7 +147,10 @@ def _findings(text: str, suspects: set[str], policy: PrivacyPolicy) -> tuple[lis
     unmasked = np.ones(len(places), bool)
     for start, _, end in mentions:
         unmasked[starts.searchsorted(start) : ends.searchsorted(end, "right")] = False
-    return mentions, [(term, policy.broader(term)) for term in suspects], list(compress(places, unmasked))
+    places = list(compress(places, unmasked))
+    keys = {term: _keys([term, policy.broader(term)], secret).tolist() for term in {place[0] for place in places}}
+    candidates = [(*keys[term], policy.broader(term)) for term in keys]
+    return mentions, candidates, [(keys[term][0], start, end) for term, start, end in places]
 
 
 def _scanned(texts: DataFrame, scan: Callable[[list[str]], list[tuple]], columns: str) -> DataFrame:
@@ -146,18 +160,18 @@ def _scanned(texts: DataFrame, scan: Callable[[list[str]], list[tuple]], columns
     def compute(run: pa.Array) -> list[pa.Array]:
         return pa.array(scan(run.to_pylist()), layout).flatten()
 
-    scanned = with_computed(texts, "text", compute, columns, _RUN_BYTES).drop("text")
+    scanned = with_computed(texts, "text", compute, columns, _RUN_BYTES, consume=True)
     return scanned.withColumn("row", F.monotonically_increasing_id())
 
 
-def _documents_per_form(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+def _documents_per_form(texts: DataFrame, policy: PrivacyPolicy, secret: bytes) -> DataFrame:
     """In how many documents each *form* occurs: each term, and each broader term by any term under it."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
 
         def drain() -> pa.RecordBatch:
-            columns = {"form": pa.array(counts.keys(), pa.string()), "count": pa.array(counts.values(), pa.int64())}
+            columns = {"form": _keys(counts, secret), "count": pa.array(counts.values(), pa.int64())}
             counts.clear()
             return pa.record_batch(columns)
 
@@ -168,51 +182,67 @@ def _documents_per_form(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
                 yield drain()
         yield drain()
 
-    counted = texts.select("text").mapInArrow(tally, "form string, count long")
-    return counted.groupBy("form").agg(*exprs("sum(count) AS with_form"))
+    counted = texts.select("text").mapInArrow(tally, "form long, count long")
+    return counted.groupBy("form").agg(*exprs("sum(count) AS with_form")).where(f"with_form > {policy.discount}")
 
 
 def _entity_groups(contents: DataFrame) -> DataFrame:
-    """Each ``row`` with each ``entity_group`` that it mentions, and the number of documents that do.
+    """Each ``row`` with the groups of its entities, each known by a digest of some of their documents.
 
-    Entities that the very same documents mention score alike with every term, so they are scored once, as a group.
-    A long list of addresses thus costs no more than a single one.
+    In an ordinary text, a ``group`` holds the entities that the very same documents mention. In a listing it holds all
+    that are in the same ``listings``, wherever else they are, so a directory costs no more than a single address. Each
+    group comes with the fewest and the most documents that one of its entities is in.
     """
-    mentioned = contents.selectExpr("row", "explode(entities) AS entity")
-    digest = "struct(bit_xor(xxhash64(0, row)) AS high, bit_xor(xxhash64(1, row)) AS low)"
-    groups = mentioned.groupBy("entity").agg(*exprs("count(*) AS with_entity", f"{digest} AS entity_group"))
-    return join_salted(mentioned, groups, "entity", salt_by="row").drop("entity").distinct()
+    texts = contents.selectExpr("*", f"size(entities) > {_LISTING} AS listing")
+    mentioned = texts.selectExpr("row", "pieces", "listing", "explode(entities) AS entity")
+    digest = "struct(bit_xor(xxhash64(0, row)) {0} AS high, bit_xor(xxhash64(1, row)) {0} AS low)".format
+    digests = f"{digest('')} AS documents", f"{digest('FILTER (WHERE listing)')} AS listings"
+    entities = mentioned.groupBy("entity").agg(*exprs("count(*) AS with_entity", *digests))
+    described = join_salted(mentioned, entities, "entity", salt_by="row")
+    groups = described.groupBy(*exprs("row", "pieces", "IF(listing, listings, documents) AS group", "listings"))
+    return groups.agg(*exprs("min(with_entity) AS with_entity", "max(with_entity) AS most"))
 
 
 def _disclosing(contents: DataFrame, forms: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """Each ``form`` that discloses some entity, given the distinct ``entities`` and ``forms`` of each ``row``."""
+    """Each ``form`` that discloses some entity, given the distinct ``entities`` and ``forms`` of each ``row``.
+
+    A pair's count is that in ordinary texts plus that of the entity's group in the listings. Of the entities that meet
+    a form in listings alone, it tells most about the rarest, so that one stands for its group.
+    """
     information = f"ln({contents.count()}D / with_entity)"
 
     def discloses(together: str) -> str:
-        disclosure = f"try_divide(ln({together} / with_form) + {information}, {information})"
-        return f"{together} >= {policy.min_documents} AND {disclosure} >= {literal(float(policy.threshold))}"
-
-    held = join_salted(contents.selectExpr("row", "explode(forms) AS form"), forms, "form", salt_by="row")
-    pairs = spill(held, "held").join(_entity_groups(contents), "row")
+        chance = f"({together} - {policy.discount}) / (with_form - {policy.discount})"
+        return f"try_divide(ln({chance}) + {information}, {information}) >= {literal(float(policy.threshold))}"
+
+    # The forms of a text with many entities meet them in many tasks.
+    pieces = f"least(1 + size(entities) DIV {_LISTING}, {shuffle_partitions(contents)}) AS pieces"
+    contents = contents.selectExpr("*", pieces)
+    held = join_salted(contents.selectExpr("row", "pieces", "explode(forms) AS form"), forms, "form", salt_by="row")
+    held = spill(held.selectExpr("row", "int(pmod(form, pieces)) AS piece", "form", "with_form"), "held")
+    groups = _entity_groups(contents).selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
     # A pair shares at most the documents of its rarer half. If even that would not disclose, it needs no counting.
-    pairs = pairs.where(discloses("least(with_entity, with_form)"))
-    pairs = pairs.groupBy("entity_group", "with_entity", "form", "with_form").agg(*exprs("count(*) AS together"))
-    return pairs.where(discloses("together")).select("form").distinct()
+    pairs = held.join(groups, ["row", "piece"]).where(discloses("least(most, with_form)"))
+    pairs = spill(pairs.groupBy("group", "listings", "with_entity", "form", "with_form").count(), "pairs")
+    listed = pairs.where("group = listings").selectExpr("listings", "form", "count AS in_listings")
+    in_both = pairs.where("group <> listings AND listings.high IS NOT NULL").join(listed, ["listings", "form"])
+    telling = pairs.where(discloses("count")), in_both.where(discloses("count + in_listings"))
+    return union_all(*telling).select("form").distinct()
 
 
 def _bloom_filter(forms: DataFrame) -> np.ndarray:
     """A filter that every ``form`` passes. The fuller it is, the more other terms pass too, which costs only time."""
     cells = np.zeros(min(forms.count() // 2 + 1, _MOST_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(form), {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    cell = f"shiftrightunsigned(xxhash64(form), {_CELL_SHIFT}) % {len(cells)} AS cell"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(form, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    cell = f"shiftrightunsigned(form, {_CELL_SHIFT}) % {len(cells)} AS cell"
     filled = forms.groupBy(F.expr(cell)).agg(*exprs(f"bit_or({bits}) AS bits")).toArrow()
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return cells.view(np.uint64)
 
 
-def _passing(terms: set[str], cells: np.ndarray) -> set[str]:
+def _passing(terms: set[str], cells: np.ndarray, secret: bytes) -> set[str]:
     """Those of ``terms`` that pass the filter ``cells``."""
-    hashes = np.fromiter((xxh64_intdigest(term.encode(), _SPARK_HASH_SEED) for term in terms), np.uint64, len(terms))
+    hashes = _keys(terms, secret).view(np.uint64)
     bits = np.bitwise_or.reduce([np.uint64(1) << (hashes >> shift & 63) for shift in _FILTER_SHIFTS])
     return set(compress(terms, cells[(hashes >> _CELL_SHIFT) % len(cells)] & bits == bits))
 
@@ -226,24 +256,24 @@ def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy())
     each count as a document.
     """
     texts = docs.select(row_key(docs), "doc_id", F.expr(f"make_valid_utf8({TEXT})").alias("text"))
-    # Staged tables know an entity only by a keyed hash, and the key ends with this call.
+    # Staged tables know entities and terms only by keyed hashes, and the key ends with this call.
     secret = token_bytes(16)
     contents = _scanned(texts.select("text"), lambda run: [_contents(text, policy, secret) for text in run], _CONTENTS)
-    forms = spill(_documents_per_form(texts, policy), "forms")
+    forms = spill(_documents_per_form(texts, policy, secret), "forms")
     disclosing = spill(_disclosing(spill(contents, "contents"), forms, policy), "disclosing")
     # The filter only keeps harmless terms out of the shuffle; the join below decides on those that pass.
     cells = _bloom_filter(disclosing)
 
     def locate(run: list[str]) -> list[tuple]:
         terms = list(map(_terms, run))
-        suspects = _passing(set().union(*terms), cells)
-        return [_findings(text, own & suspects, policy) for text, own in zip(run, terms, strict=True)]
+        suspects = _passing(set().union(*terms), cells, secret)
+        return [_findings(text, own & suspects, policy, secret) for text, own in zip(run, terms, strict=True)]
 
     found = stage(_scanned(texts, locate, _FINDINGS), "findings")
     candidates = found.selectExpr("row", "inline(candidates)").selectExpr("*", "explode(array(term, broader)) AS form")
-    verdicts = join_salted(candidates, disclosing, "form", salt_by="row").groupBy("row", "term", "broader")
+    verdicts = join_salted(candidates, disclosing, "form", salt_by="row").groupBy("row", "term", "replacement")
     verdicts = verdicts.agg(*exprs("any(form = term) AS sanitise", "any(form = broader) AS remove")).where("sanitise")
-    span = f"struct(start, {KINDS.index('term')} AS kind, end, IF(remove, '', broader) AS replacement)"
+    span = f"struct(start, {KINDS.index('term')} AS kind, end, IF(remove, '', replacement) AS replacement)"
     places = found.selectExpr("row", "inline(places)").join(verdicts, ["row", "term"])
     terms = places.groupBy("row").agg(*exprs(f"collect_list({span}) AS terms"))
 

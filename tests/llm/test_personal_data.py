@@ -1,9 +1,11 @@
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 from math import log
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,7 +67,7 @@ def test_a_telling_term_is_generalised_and_one_whose_broader_term_also_tells_is_
         "The marble is in the market.",
         None,
     ]
-    policy = PrivacyPolicy(taxonomy={"zurich": "[city]", "geneva": "[city]"})
+    policy = PrivacyPolicy(discount=0, taxonomy={"zurich": "[city]", "geneva": "[city]"})
     rows = by("doc_id", sanitise(frame(as_if_large, texts), policy))
     expected = ["Write to mar* or  at [EMAIL] in [city]. mar* is in.", *texts[1:]]
     assert [rows[key]["text"] for key in range(4)] == expected
@@ -81,12 +83,12 @@ def test_terms_are_those_whose_disclosure_reaches_the_threshold(as_if_large):
     draw, protected = random.Random(3), {"asthma", "gout"}
     words = [f"w{number}" for number in range(40)] + sorted(protected)
     corpus = [draw.choices(words, k=draw.randint(1, 8)) for _ in range(150)]
-    policy = PrivacyPolicy(threshold=0.1, min_documents=2, protected=frozenset(protected))
+    policy = PrivacyPolicy(threshold=0.1, protected=frozenset(protected))
 
     def discloses(term, entity):
         together = sum(term in doc and entity in doc for doc in corpus)
         chance, with_term = sum(entity in doc for doc in corpus) / len(corpus), sum(term in doc for doc in corpus)
-        return together >= 2 and log(together / with_term / chance) / -log(chance) >= 0.1
+        return together >= 2 and log((together - 1) / (with_term - 1) / chance) / -log(chance) >= 0.1
 
     rows = by("doc_id", find_personal_data(frame(as_if_large, [" ".join(doc) for doc in corpus]), policy))
     assert any(span["kind"] == "term" for row in rows.values() for span in row["spans"])
@@ -102,6 +104,45 @@ def terms_found(spark, texts):
     return [[word for kind, word in listed if kind == "term"] for listed in spans]
 
 
+@pytest.mark.parametrize("listing", [1, 16])
+def test_the_usual_policy_equals_counting_every_pair(as_if_large, monkeypatch, listing):
+    monkeypatch.setattr("branchlens.llm.personal_data._LISTING", listing)
+    draw, corpus = random.Random(4), []
+    for _ in range(300):
+        people = draw.sample(range(80), draw.choices([0, 1, 2, 30], [20, 20, 4, 1])[0])
+        names = {f"name{person}" for person in people if draw.random() < 0.8} | {f"name{draw.randrange(150)}"}
+        corpus.append(({f"+155501000{person:02}" for person in people}, names))
+
+    def discloses(name):
+        beside = [phones for phones, names in corpus if name in names]
+        together = Counter(phone for phones in beside for phone in phones)
+        counts = [(n, sum(phone in phones for phones, _ in corpus) / 300) for phone, n in together.items()]
+        return any(n > 1 and log((n - 1) / (len(beside) - 1) / chance) / -log(chance) >= 0.95 for n, chance in counts)
+
+    telling = set(filter(discloses, (f"name{person}" for person in range(150))))
+    texts = [", ".join([*phones, *sorted(names)]) for phones, names in corpus]
+    assert terms_found(as_if_large, texts) == [sorted(names & telling) for _, names in corpus]
+    assert 0 < len(telling) < 80
+
+
+def test_a_directory_gives_away_its_planted_names_and_no_word_that_is_seen_once(spark):
+    people = range(20_000)
+    letters = [f"Dear name{person}, about oddity{person}: write to box{person}@example.org" for person in people]
+    directory = " ".join(f"name{person} box{person}@example.org" for person in people)
+    names = [f"name{person}" for person in people]
+    assert terms_found(spark, [*letters, directory, f"Re {directory}"]) == [*([name] for name in names), names, names]
+
+
+def test_no_staged_table_holds_a_number_or_a_name(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    texts = ["Quillon pays with 4111111111111111, call +15550100000"] * 2 + ["pays with call"] * 9
+    assert terms_found(session, texts)[0] == ["Quillon"]
+    staged = str([pq.read_table(file).to_pylist() for file in tmp_path.rglob("*.parquet")])
+    assert "with_form" in staged and not re.search("(?i)quillon|4111111111111111|15550100000", staged)
+
+
 def test_a_term_counts_with_an_entity_however_far_apart_they_stand(as_if_large):
     body = "thank you for the letter " * 20
     letters = [f"Quillon Ybarra {body} qy@example.org", f"Quillon {body} Ybarra qy@example.org"] * 5
