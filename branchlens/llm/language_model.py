@@ -31,37 +31,44 @@ _BLOCK_BYTES = 4 << 20
 _BLOCKS = "doc_ids array<long>, lengths array<long>, vocabulary binary, words binary, n_words long"
 _LISTS = "partition int, block long, first int, ngrams array<long>, counts array<int>"
 _SCORES = "doc_id long, n_words long, n_unknown long, n_backoffs long, word_scores array<double>"
+_FOUND = "block long, numbers binary, elsewhere binary"
 
-# Both sides of the join lie in the same partitions already, and a task gathers one row for each block.
-_JOIN_SETTINGS = {
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-}
+# Both sides of the join lie in the same partitions already, although those go by only one of its keys.
+_JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """All the numbers' first bytes, then all their second ones and so on, so that small numbers compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(value: pa.BinaryScalar, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return planes.T.copy().view(dtype).ravel()
 
 
 class Block:
-    """The words of one row of the blocks table, whose n-grams go to that many ``partitions``."""
+    """The words of one row of the blocks table, whose n-grams go to ``partitions`` equal ranges of the hash."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table, partitions: int) -> None:
         self.number, self.doc_ids, self.partitions = row["block"][0], row["doc_ids"][0].values, partitions
         self.lengths = row["lengths"][0].values.to_numpy()
-        vocabulary, planes = (np.frombuffer(row[name][0].as_buffer(), np.uint8) for name in ("vocabulary", "words"))
-        self.hashes = vocabulary.view(np.uint64)[np.column_stack(planes.reshape(4, -1)).view(np.int32).ravel()]
+        self.hashes = np.frombuffer(row["vocabulary"][0].as_buffer(), np.uint64)[_unpacked(row["words"][0], np.int32)]
         self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
 
     def lists(self, size: int) -> pa.RecordBatch:
         """The distinct n-grams by partition, with their counts. They are numbered on from each list's ``first``."""
-        _, names, distinct = self._ngrams(size)
-        homes, order = self._by_partition(distinct)
+        ngrams, counts = np.unique_counts(self._ngrams(size)[1])
+        homes = ((ngrams >> 32) * self.partitions >> 32).astype(np.int32)
         firsts = np.flatnonzero(np.diff(homes, prepend=-1)).astype(np.int32)
-        offsets = np.append(firsts, len(order))
+        offsets = np.append(firsts, len(ngrams))
         return pa.record_batch(
             {
                 "partition": homes[firsts],
                 "block": pa.repeat(self.number, len(firsts)),
                 "first": firsts,
-                "ngrams": pa.ListArray.from_arrays(offsets, distinct[order]),
-                "counts": pa.ListArray.from_arrays(offsets, np.bincount(names)[order].astype(np.int32)),
+                "ngrams": pa.ListArray.from_arrays(offsets, ngrams.view(np.int64)),
+                "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
             }
         )
 
@@ -70,32 +77,26 @@ class Block:
 
         If the model counted this block too, the word's own document is left out.
         """
-        places, names, distinct = self._ngrams(size)
-        found = joined.filter(pc.equal(joined["size"], size))
-        firsts = found["first"].to_numpy().repeat(pc.list_value_length(found["entries"]).to_numpy())
-        numbers = firsts + pc.list_flatten(found["entries"]).to_numpy()
-        totals, counts = np.bincount(names) * leave_out, np.zeros_like(self.owners)
-        totals[self._by_partition(distinct)[1][numbers]] += pc.list_flatten(found["elsewhere"]).to_numpy()
-        counts[places] = totals[names]
+        places, hashes = self._ngrams(size)
+        numbers, found = np.unique_inverse(hashes).inverse_indices, joined.filter(pc.equal(joined["size"], size))
+        totals, counts = np.bincount(numbers) * leave_out, np.zeros_like(self.owners)
+        for steps, elsewhere in zip(found["numbers"], found["elsewhere"], strict=True):
+            totals[_unpacked(steps, np.int32).cumsum()] += _unpacked(elsewhere, np.int64)
+        counts[places] = totals[numbers]
         if leave_out:
-            in_document = pa.array(self.owners[places] << 32 | names).dictionary_encode().indices.to_numpy()
-            counts[places] -= np.bincount(in_document)[in_document]
+            by_ngram = np.sort(numbers << 32 | places)
+            places = by_ngram & 0xFFFFFFFF
+            own = np.diff(np.flatnonzero(np.diff(by_ngram - places + self.owners[places], prepend=-1, append=-1)))
+            counts[places] -= own.repeat(own)
         return counts
 
-    def _ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which words end an n-gram within their document, which distinct n-gram each ends, and the hashes of those."""
+    def _ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the words that end an n-gram within their document, and the hashes of those n-grams."""
         later, hashes = self.owners[size - 1 :], self.hashes
         places = np.flatnonzero(later == self.owners[: len(later)]) + size - 1
         for _ in range(size - 1):
             hashes = np.roll(hashes, 1) * _MULTIPLIER + self.hashes
-        ngrams = pa.array(hashes[places].view(np.int64)).dictionary_encode()
-        return places, ngrams.indices.to_numpy(), ngrams.dictionary.to_numpy()
-
-    def _by_partition(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams' partitions in ascending order, and that order. Small numbers sort in linear time."""
-        homes = (ngrams % self.partitions).astype(np.int32)
-        order = np.argsort(homes.astype(np.min_scalar_type(self.partitions)), kind="stable")
-        return homes[order], order
+        return places, hashes[places]
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -111,8 +112,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                     "doc_ids": pa.ListArray.from_arrays([0, len(run)], run["doc_id"]),
                     "lengths": [np.diff(offsets)],
                     "vocabulary": [vocabulary.tobytes()],
-                    # All first bytes come first, then all second ones and so on, which compresses far better.
-                    "words": [words.indices.to_numpy().view(np.uint8).reshape(-1, 4).T.tobytes()],
+                    "words": [_packed(words.indices.to_numpy())],
                     "n_words": [len(words)],
                 }
             )
@@ -149,7 +149,7 @@ def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = _BLOCK_BY
 
 
 def _join_counts(blocks: DataFrame, size: int, counts: DataFrame | None, partitions: int) -> DataFrame:
-    """Join exploded n-grams to the count table of their size, and gather each list's counts from elsewhere.
+    """Join exploded n-grams to the count table of their size, to learn how often each occurs ``elsewhere``.
 
     Without ``counts``, the table is summed from these very rows. It reads all their columns, so both sides share one
     shuffle. An n-gram in a single list needs no entry then, since each block knows its own counts.
@@ -158,11 +158,25 @@ def _join_counts(blocks: DataFrame, size: int, counts: DataFrame | None, partiti
     if counts is None:
         table, elsewhere = _count_table(ngrams).where("lists > 1").hint("shuffle_hash"), "total - count"
     else:
-        home = f"int(pmod(ngram, {partitions})) AS partition"
+        home = f"int(((ngram >>> 32) * {partitions}) >> 32) AS partition"
         table, elsewhere = counts.where(f"size = {size}").selectExpr(home, "ngram", "total"), "total"
-    found = ngrams.join(table, ["partition", "ngram"]).where(f"{elsewhere} > 0").groupBy("partition", "block", "first")
-    gathered = f"{size} AS size", "collect_list(entry) AS entries", f"collect_list({elsewhere}) AS elsewhere"
-    return found.agg(*exprs(*gathered))
+    joined = ngrams.join(table, ["partition", "ngram"])
+    return joined.selectExpr("block", "first + entry AS number", f"{elsewhere} AS elsewhere")
+
+
+def _pack_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack joined rows for the way back to their blocks, each number as the step from the one before."""
+    for batch in batches:
+        order = np.argsort(batch["block"].to_numpy(), kind="stable")
+        blocks, numbers, elsewhere = (column.to_numpy()[order] for column in batch.columns)
+        firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        yield pa.record_batch(
+            {
+                "block": blocks[firsts],
+                "numbers": [_packed(np.diff(part, prepend=np.int32(0))) for part in np.split(numbers, firsts[1:])],
+                "elsewhere": list(map(_packed, np.split(elsewhere, firsts[1:]))),
+            }
+        )
 
 
 def _score_block(block: Block, joined: pa.Table, order: int, backoff: float, words: int, leave_out: bool) -> pa.Table:
@@ -211,12 +225,15 @@ def score_words(
     words = scored_words if leave_out else counts.where("size = 1").agg(F.sum("total")).first()[0] or 0
     partitions = max(shuffle_partitions(docs), scored_words // partition_words)
 
+    def found_at(size: int) -> DataFrame:
+        found = _join_counts(blocks, size, counts, partitions).mapInArrow(_pack_by_block, _FOUND)
+        return spill(found.withColumn("size", F.lit(size)), "found", _JOIN_SETTINGS)
+
     def score(row: pa.Table, found: pa.Table) -> pa.Table:
         return _score_block(Block(row, partitions), found, order, backoff, words, leave_out)
 
     # One order at a time, largest first, so that only one order's n-grams are ever on disk.
-    joins = (_join_counts(blocks, size, counts, partitions) for size in range(order, 0, -1))
-    joined = union_all(*(spill(found, "joined", _JOIN_SETTINGS) for found in joins))
+    joined = union_all(*map(found_at, range(order, 0, -1)))
     return blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)
 
 

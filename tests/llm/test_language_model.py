@@ -70,7 +70,7 @@ def test_a_hot_ngram_meets_its_count_once_per_block_and_in_the_only_shuffle(spar
         session.conf.set(name, value)
     blocks = language_model._blocks(frame(session, ["hot " * 5000] * 4), block_bytes=100)
     joined = language_model._join_counts(blocks, 2, None, partitions=3)
-    assert [row.elsewhere for row in joined.collect()] == [[3 * 4999]] * 4
+    assert [row.elsewhere for row in joined.collect()] == [3 * 4999] * 4
     final_plan = plan_of(joined).partition("Initial Plan")[0]
     steps = re.findall(r"[-)] (\w*Exchange|\w+Join) ", final_plan)
     assert steps == ["ShuffledHashJoin", "Exchange", "ReusedExchange"]
