@@ -1,8 +1,9 @@
 """Joins in which a few keys hold much of the larger table, as a nominee client and their plans do.
 
 Adaptive execution splits such a key only if it is switched on, and only for some shapes of plan. Here the heavy keys
-are found beforehand, in one scan of the key columns with a sketch of fixed size. Their rows are then dealt apart over
-as many tasks as each needs, and only their own rows of the other table are repeated for that.
+are found beforehand, from the key columns alone. Their rows are then dealt apart over as many tasks as each needs, and
+only their own rows of the other table are repeated for that. Which keys count as heavy decides where rows meet, never
+which.
 """
 
 from __future__ import annotations
@@ -12,32 +13,39 @@ from math import ceil, log2
 
 from pyspark.sql import DataFrame
 
-from branchlens.functions.sql import Scalar, exprs, first_that_applies, one_of
+from branchlens.functions.sql import Scalar, exprs, first_that_applies, literal, one_of
 from branchlens.operators.joins import join_lookup
 from branchlens.sources.sizes import is_small
 
 # No piece of a key is left with more than a task's even share of the rows, divided by this.
 _PIECES_PER_TASK = 4
 
-# A sketch tracks this many keys for each that can be heavy. Spark allows it a million, which bounds the share.
-_TRACKED_PER_HEAVY_KEY = 40
+# A key of just the share in question is expected this often in the sample, so its estimate is off by a few percent.
+_SIGHTINGS = 1000
+
+# Lighter keys are never singled out, so that no more than about 20,000 are written into a plan.
 LEAST_SHARE = 0.00005
 
 
+def count_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each non-null ``key_value`` of each ``key_column``. The columns must have one type."""
+    columns = ", ".join(f"{literal(key)}, {key}" for key in keys)
+    values = rows.selectExpr(f"stack({len(keys)}, {columns}) AS (key_column, key_value)").dropna()
+    return values.groupBy(*values.columns).agg(*exprs("count(*) AS row_count"))
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> dict[str, dict[Scalar, float]]:
     """For each key column, the values that hold over ``share`` of the rows, each with its estimated share.
 
-    None is missed. The sketch errs by less than a tenth of ``share``, so a value slightly below it may be listed too.
-    Hardly more than ``1 / share`` values per column reach the driver. Null is not a value.
+    Like the bounds of a range shuffle, they come from a sample, so the work does not grow with the number of keys. The
+    cut is five standard errors below ``share``: none is missed, and one slightly below it may be listed too.
     """
-    if not LEAST_SHARE <= share <= 1:
-        raise ValueError(f"The share must lie between {LEAST_SHARE} and 1.")
-    sketches = (f"approx_top_k({key}, {ceil(2 / share)}, {ceil(_TRACKED_PER_HEAVY_KEY / share)})" for key in keys)
-    total, *tops = rows.agg(*exprs("count(*)", *sketches)).first()
-    return {
-        key: {value: count / total for value, count in top if value is not None and count > 0.9 * share * total}
-        for key, top in zip(keys, tops, strict=True)
-    }
+    total, share, found = rows.count(), max(share, LEAST_SHARE), {key: {} for key in keys}
+    if size := min(total, _SIGHTINGS / share):
+        counts = count_per_key(rows.sample(size / total, seed=0), keys)
+        for key, value, count in counts.where(f"row_count > {0.84 * share * size}D").collect():
+            found[key][value] = count / size
+    return found
 
 
 def join_apart(rows: DataFrame, lookup: DataFrame, key: str, pieces: Mapping[Scalar, int], row_id: str) -> DataFrame:
@@ -61,8 +69,7 @@ def join_dimensions(
     """
     weighed = rows if like is None else like
     shuffled = [key for key, dimension in dimensions.items() if not is_small(dimension)]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(1 / (_PIECES_PER_TASK * tasks), LEAST_SHARE)
+    piece = 1 / (_PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     heavy = heavy_keys(weighed, shuffled, piece) if shuffled and not is_small(weighed) else {}
     for key, dimension in dimensions.items():
         # Powers of two keep the expression that tells the keys apart short.

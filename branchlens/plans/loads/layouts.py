@@ -11,7 +11,7 @@ from branchlens.functions.sql import exprs, literal
 from branchlens.functions.values import month_of
 from branchlens.operators.balances import latest_delivery
 from branchlens.operators.joins import union_all
-from branchlens.operators.skew import LEAST_SHARE, heavy_keys
+from branchlens.operators.skew import heavy_keys
 from branchlens.period import DEFAULT_AS_OF, Period
 from branchlens.plans.parallel import run_side_by_side
 from branchlens.plans.review import Request
@@ -61,7 +61,7 @@ def bucket_by_order(tables: DealerTables, folder: str, buckets: int | None = Non
     An order that would fill half a bucket of either table by itself is kept apart.
     """
     buckets = buckets or int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-    share = max(1 / (2 * buckets), LEAST_SHARE)
+    share = 1 / (2 * buckets)
     heavy = {order for table in BY_ORDER for order in heavy_keys(tables[table], ["order_id"], share)["order_id"]}
     save_by_order(tables, folder, buckets, heavy)
     return BucketedTables(tables, folder)

@@ -6,11 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchlens.functions.sql import exprs, filled, first_that_applies, inline_table, literal, one_of
+from branchlens.functions.sql import exprs, filled, first_that_applies, inline_table, literal
 from branchlens.operators.joins import join_summary, union_all
 from branchlens.operators.population import trades_of_year
 from branchlens.operators.scope import with_parent
-from branchlens.operators.skew import heavy_keys
+from branchlens.operators.skew import count_per_key
 from branchlens.period import DEFAULT_AS_OF
 from branchlens.plans.parallel import run_side_by_side
 from branchlens.sources.saved import SavedTable
@@ -117,17 +117,8 @@ def duplicate_trades(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def heavy_trade_keys(spark: SparkSession, source: Source, *, share: float = 0.01) -> DataFrame:
-    """List the clients, plans, orders and branches with more than ``share`` of all trades, which can slow a job down.
-
-    A sketch names the few keys in question and a second scan counts only those, exactly.
-    """
+    """List the clients, plans, orders and branches with over ``share`` of all trades, which can slow a job down."""
     trades = open_tables(spark, source)["trades"]
-    suspects = heavy_keys(trades, ["client_id", "plan_id", "order_id", "branch_id"], share)
-    keys = ", ".join(f"{literal(key)}, IF({one_of(key, values)}, {key}, NULL)" for key, values in suspects.items())
-    return (
-        trades.selectExpr(f"stack({len(suspects)}, {keys}) AS (key_column, key_value)")
-        .where("key_value IS NOT NULL")
-        .groupBy("key_column", "key_value")
-        .agg(*exprs("count(*) AS trade_count", f"count(*) / {trades.count()} AS trade_share"))
-        .where(f"trade_share > {literal(float(share))}")
-    )
+    counts = count_per_key(trades, ["client_id", "plan_id", "order_id", "branch_id"])
+    figures = "row_count AS trade_count", f"row_count / {trades.count()} AS trade_share"
+    return counts.selectExpr("key_column", "key_value", *figures).where(f"trade_share > {literal(float(share))}")

@@ -51,10 +51,11 @@ def test_without_broadcasts_the_rows_shuffled_follow_the_size_of_the_branch(spar
         assert 0 < clients.count() <= rows_shuffled(clients, "last_name") < clients.count() + 50 < 5000
 
 
-def test_the_sketch_misses_no_heavy_key_and_lists_no_light_one(spark):
+@pytest.mark.parametrize("count", [9000, 900_000])
+def test_no_heavy_key_is_missed_and_no_light_one_listed(spark, count):
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 90 = 1 THEN -2 WHEN id % 150 = 2 THEN -3 WHEN id % 2 = 0 THEN id END"
-    found = heavy_keys(spark.range(0, 90_000, numPartitions=8).selectExpr(f"{key} AS key", "id"), ["key", "id"], 0.01)
-    assert found == {"key": pytest.approx({-1: 1 / 3, -2: 1 / 90}, abs=0.001), "id": {}}
+    found = heavy_keys(spark.range(0, count, numPartitions=8).selectExpr(f"{key} AS key", "id"), ["key", "id"], 0.01)
+    assert found == {"key": pytest.approx({-1: 1 / 3, -2: 1 / 90}, rel=0.1), "id": {}}
 
 
 def test_dealing_keys_apart_gives_the_rows_of_a_plain_join(spark):
