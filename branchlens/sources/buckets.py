@@ -89,6 +89,9 @@ class BucketedTables(DealerTables):
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         return self._others.stream(table, files_per_batch)
 
+    def check_arrivals(self) -> None:
+        self._others.check_arrivals()
+
     def _placed(self, table: str, placement: str) -> DataFrame:
         path, name = f"{self._files}/{table}/{placement}", _catalog_name(table, self._notes["load"])
         if placement == APART:

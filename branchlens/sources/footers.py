@@ -128,7 +128,7 @@ def check_files(
     """
     files = list_files(spark, path).where(folders)
     stored = {name: kind for name, kind in declared.items() if name not in map(str.lower, files.columns[1:])}
-    first = [file for (file,) in files.select("file").coalesce(1).take(_FEW_FILES + 1)]
+    first = [file for (file,) in files.select("file").take(_FEW_FILES + 1)]
     if len(first) <= _FEW_FILES:
         layouts = _opened(spark, [(file, file, 1) for file in first], file_format)
     else:

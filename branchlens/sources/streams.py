@@ -32,12 +32,21 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None)
 
 
 def run_batches(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    check: Callable[[], None] | None = None,
 ) -> None:
-    """Hand each batch of new or updated rows to ``apply``, with its id. What that stages lasts only for the batch."""
+    """Hand each batch of new or updated rows to ``apply``, with its id. What that stages lasts only for the batch.
+
+    ``check`` comes before each batch, and stops the stream by raising.
+    """
     spark = stream.sparkSession
 
     def apply_and_release(batch: DataFrame, batch_id: int) -> None:
+        if check:
+            check()
         with scratch_released(spark):
             apply(batch, batch_id)
 
@@ -59,6 +68,7 @@ def merge_stream(
     combine: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame],
     every: str | None = None,
+    check: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Merge ``prepare`` of every batch into a saved table, and return the table."""
 
@@ -66,5 +76,5 @@ def merge_stream(
         if not has_batch(table, batch_id):
             table.merge(prepare(batch), combine, batch_id=batch_id)
 
-    run_batches(stream, table.location, merge, every)
+    run_batches(stream, table.location, merge, every, check)
     return table.read()

@@ -39,6 +39,7 @@ class DealerTables:
         self.location = str(location).rstrip("/")
         self.file_format = file_format
         self._stand_ins: dict[str, DataFrame] = {}
+        self._followed: set[str] = set()
         self._listed: dict[str, DataFrame] = {}
         self._opened: dict[tuple[str, str], DataFrame] = {}
 
@@ -105,6 +106,11 @@ class DealerTables:
             check_files(self.spark, self.path(table), self.file_format, declared, folders)
             _passed_checks.add(case)
 
+    def check_arrivals(self) -> None:
+        """Check the tables that are followed as streams again, with the files that they have now."""
+        for table in self._followed:
+            self.reopened().check(table)
+
     def as_stored(self, table: str) -> DataFrame:
         """A table with whatever columns it has."""
         return self.spark.read.load(self.path(table), self.file_format)
@@ -135,6 +141,7 @@ class DealerTables:
     def _raw_stream(self, table: str, reader: DataStreamReader) -> DataFrame:
         current, path = self.reopened(), self.path(table)
         current.check(table)
+        self._followed.add(table)
         if FileSystem(self.spark, path).is_file(path):
             # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self.location}/{{{table}}}.{self.file_format}"

@@ -46,6 +46,7 @@ def stream_kyc_latest_change(
         combine=lambda rows: best_per_group(rows, ["rep_id", "cohort"], _LATEST_FIRST),
         prepare=latest_per_client,
         every=every,
+        check=tables.check_arrivals,
     )
 
 
@@ -64,7 +65,7 @@ def stream_kyc_edit_sessions(
     to, and each batch regroups its clients' edits from the first session that it can touch. Both tables are split by
     month, so earlier months are not read, and only the sessions that change are written.
     """
-    folder, gap = output_folder(spark, output), timedelta(minutes=minutes)
+    tables, folder, gap = open_tables(spark, source), output_folder(spark, output), timedelta(minutes=minutes)
     edits = SavedTable(spark, f"{folder}/kyc_edits", Split.by_month("changed_at"))
     sessions = SavedTable(spark, f"{folder}/kyc_edit_sessions", Split.by_month("session_end"))
 
@@ -79,8 +80,9 @@ def stream_kyc_edit_sessions(
             reach = reach.union(touched.selectExpr("client_id", "session_start"))
             revise(sessions, touched, edit_sessions(_from_then_on(edits, "changed_at", reach), gap), batch_id=batch_id)
 
-    log = open_tables(spark, source).stream("audit_log", files_per_batch).where(filled("client_id", "changed_at"))
-    run_batches(log.selectExpr("client_id", "changed_at", "event_id", "table_name"), sessions.location, regroup, every)
+    log = tables.stream("audit_log", files_per_batch).where(filled("client_id", "changed_at"))
+    log = log.selectExpr("client_id", "changed_at", "event_id", "table_name")
+    run_batches(log, sessions.location, regroup, every, tables.check_arrivals)
     return sessions.read()
 
 

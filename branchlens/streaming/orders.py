@@ -35,7 +35,7 @@ def stream_order_state(
     A version replaces the saved one only if it ranks higher, and a batch writes only the orders that it changes. Rows
     without an order id go to a quarantine.
     """
-    folder = output_folder(spark, output)
+    tables, folder = open_tables(spark, source), output_folder(spark, output)
     states = SavedTable(spark, f"{folder}/order_states", _BY_ORDER)
     quarantine = SavedTable(spark, f"{folder}/order_states_quarantine")
 
@@ -45,8 +45,7 @@ def stream_order_state(
         if not has_batch(states, batch_id):
             fold_in(states, reviews.where("order_id IS NOT NULL"), ["order_id"], standing_orders, batch_id=batch_id)
 
-    arriving = open_tables(spark, source).stream("order_reviews", files_per_batch)
-    versions = arriving.selectExpr(
+    versions = tables.stream("order_reviews", files_per_batch).selectExpr(
         "order_id",
         "archived",
         "snapshot_id",
@@ -57,7 +56,7 @@ def stream_order_state(
         "tier2_user_id",
         f"{_REVIEW_STATUS} AS review_status",
     )
-    run_batches(versions, states.location, upsert, every)
+    run_batches(versions, states.location, upsert, every, tables.check_arrivals)
     return states.read()
 
 
@@ -104,7 +103,7 @@ def stream_overdue_reviews(
         if not has_batch(overdue, batch_id):
             fold_in(overdue, arrivals, ["order_id"], still_overdue, batch_id=batch_id)
 
-    run_batches(union_all(trades, reviews), overdue.location, reconcile, every)
+    run_batches(union_all(trades, reviews), overdue.location, reconcile, every, tables.check_arrivals)
     return overdue.read().where(f"due_at < {literal(as_of)}")
 
 

@@ -86,6 +86,7 @@ def stream_direct_sample(
         combine=lambda rows: _best_and_count(rows, "rep_code"),
         prepare=lambda batch: _best_and_count(batch, "client_id").join(clients, "client_id").drop("client_id"),
         every=every,
+        check=tables.check_arrivals,
     )
     in_branch = "sum(candidates) OVER (PARTITION BY branch_id) AS branch_candidates"
     counted = picks.selectExpr("branch_id", "rep_code", in_branch, *_PICK)
@@ -109,9 +110,9 @@ def stream_branch_daily_totals(
 ) -> DataFrame:
     """Keep daily trade totals per branch current, correcting earlier days as late entries arrive."""
     table = SavedTable(spark, f"{output_folder(spark, output)}/branch_daily_totals", Split.by_month("trade_day"))
+    tables = open_tables(spark, source)
     totals = (
-        open_tables(spark, source)
-        .stream("trades", files_per_batch)
+        tables.stream("trades", files_per_batch)
         .where(filled("branch_id", "trade_date"))
         .groupBy("branch_id", *exprs(f"{day_of('trade_date')} AS trade_day"))
         .agg(
@@ -133,7 +134,7 @@ def stream_branch_daily_totals(
         finally:
             updated.unpersist()
 
-    run_batches(totals, table.location, upsert, every)
+    run_batches(totals, table.location, upsert, every, tables.check_arrivals)
     return table.read()
 
 

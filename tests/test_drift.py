@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from time import sleep
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,8 @@ from branchlens.plans.reports import trade_sample
 from branchlens.sources import footers
 from branchlens.sources.normalized import NormalizedTables
 from branchlens.sources.schemas import SchemaMismatch
-from tests.support import bag, by, deliver
+from branchlens.streaming import stream_order_state
+from tests.support import arrow_table, bag, by, deliver, started
 
 USERS = pa.table({"user_id": [1, 2, 3], "user_name": ["Ann", "", None], "branch_id": pa.nulls(3, pa.int64())})
 
@@ -49,6 +51,23 @@ def test_drift_in_the_last_file_stops_a_review_before_it_writes(spark, dealer, o
     assert not Path(output).exists()
 
 
+def test_a_drifted_file_that_arrives_while_a_stream_runs_stops_it_before_its_batch(spark, dealer, tmp_path, output):
+    deliver(tmp_path, "order_reviews", [dealer.order(1)])
+    session, states = spark.newSession(), f"{output}/order_states"
+    with started(lambda every: stream_order_state(session, tmp_path, output=output, every=every), ["1 second"]) as runs:
+        (run,) = runs.values()
+        try:
+            while not SavedTable(spark, states).exists and not run.done():
+                sleep(0.2)
+            put(tmp_path / "arriving", arrow_table("order_reviews", [dealer.order(2)]).drop_columns("tier1_user_id"))
+            (tmp_path / "arriving").rename(tmp_path / "order_reviews.parquet/late.parquet")
+            assert "late.parquet: tier1_user_id is missing" in str(run.exception(timeout=120))
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert list(bag(SavedTable(spark, states).read(), "order_id")) == [(1,)]
+
+
 def test_many_files_are_read_in_tasks_and_only_one_of_each_layout_again(spark, tmp_path, monkeypatch):
     opened, read_files = [], footers.read_files
     monkeypatch.setattr(footers, "read_files", lambda *given: opened.extend(given[1]) or read_files(*given))
