@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from branchlens.functions.sql import exprs
+from branchlens.operators.bloom import bloom_split
 from branchlens.operators.ranking import best_per_group
+from branchlens.sources.scratch import stage
 
 TEXT = "coalesce(text, '')"
 
@@ -55,6 +58,19 @@ def rows_for(docs: DataFrame, choices: DataFrame) -> DataFrame:
     return choices.join(best_per_group(keyed, ["row_key"], ["row_key"]), "row_key")
 
 
+def rows_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``row_key`` that is ``kept`` in ``verdicts``, which has a row for each of theirs.
+
+    A Bloom filter picks out the rows that may have to go or that are repeated. The others are never shuffled.
+    """
+    keys = verdicts.groupBy("row_key").agg(*exprs("any(kept) AS stays", "count(*) > 1 AS repeated"))
+    contested = stage(keys.where("repeated OR NOT stays"), "contested")
+    keyed = docs.select(row_key(docs), F.struct(*columns_except(docs)).alias("row"))
+    suspects, others = bloom_split(keyed, contested.select("row_key"))
+    cleared = best_per_group(suspects, ["row_key"], ["row_key"]).join(contested.where("NOT stays"), "row_key", "anti")
+    return others.unionByName(cleared).select("row.*")
+
+
 def with_text(rows: DataFrame, text: Column, where: Column) -> DataFrame:
     """The columns of the struct ``row``, with ``text`` as the text ``where`` it applies. Any ``n_chars`` follows it."""
     changed, fields = F.col("row").withField("text", text), rows.schema["row"].dataType

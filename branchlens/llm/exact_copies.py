@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from branchlens.functions.sql import exprs, literal
-from branchlens.llm.documents import TEXT, read_documents, row_key, rows_for, text_runs
+from branchlens.llm.documents import TEXT, read_documents, row_key, rows_kept, text_runs
 from branchlens.llm.shuffles import shuffle_partitions, spill
 from branchlens.operators.joins import join_lookup
 from branchlens.sources.scratch import stage
@@ -183,7 +183,7 @@ def _as_batches(rows: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 def drop_exact_copies(docs: DataFrame, table_bytes: int = 32 << 20) -> DataFrame:
     """The rows of ``docs`` that ``group_exact_copies`` keeps, unchanged."""
-    return rows_for(docs, group_exact_copies(docs, table_bytes).where("kept").select("row_key")).select("row.*")
+    return rows_kept(docs, group_exact_copies(docs, table_bytes))
 
 
 def exact_copy_report(spark: SparkSession, source: str) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from branchlens.functions.sql import exprs
-from branchlens.llm.documents import TEXT, read_documents, row_key, rows_for
+from branchlens.llm.documents import TEXT, read_documents, row_key, rows_kept
 from branchlens.llm.shuffles import join_salted
 from branchlens.operators.graph import connected_components
-from branchlens.operators.joins import join_lookup, union_all
+from branchlens.operators.joins import join_lookup, join_summary, union_all
 from branchlens.operators.ranking import best_per_group
 from branchlens.sources.scratch import stage
 
@@ -112,9 +112,10 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One unchanged row of each component of ``group_near_copies``: that with the smallest id, then row key."""
-    groups = group_near_copies(docs, shingle_words, max_distance)
-    kept = best_per_group(groups, ["component"], ["doc_id NULLS LAST", "row_key"])
-    return rows_for(docs, kept.select("row_key")).select("row.*")
+    groups = stage(group_near_copies(docs, shingle_words, max_distance), "groups")
+    firsts = best_per_group(groups, ["component"], ["doc_id NULLS LAST", "row_key"]).selectExpr("row_key", "1 AS first")
+    verdicts = join_summary(groups, firsts, ["row_key"], "left").selectExpr("row_key", "first IS NOT NULL AS kept")
+    return rows_kept(docs, verdicts)
 
 
 def near_copy_report(spark: SparkSession, source: str) -> DataFrame:
