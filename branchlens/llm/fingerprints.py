@@ -1,33 +1,31 @@
 """Document fingerprints by context-triggered piecewise hashing.
 
-The method is that of Kornblum, "Identifying almost identical files using context triggered piecewise hashing" (2006).
-A hash rolls over the last few characters, and a piece ends wherever it takes a certain value modulo the block size.
-Each piece becomes one letter of a signature, so an edit changes only the letters of the pieces that it touches.
+The method is that of Kornblum, "Identifying almost identical files using context triggered piecewise hashing" (2006). A
+hash rolls over the last few characters, and a piece ends wherever it takes a certain value modulo the block size. Each
+piece becomes one letter of a signature, so an edit changes only the letters of the pieces that it touches. A piece that
+recurs is spelled only where it first stands, so a text that repeats itself is cut more finely instead of filling its
+signature with one word.
 
-A fingerprint reads ``block size:signature:signature at twice the block size``.
+A fingerprint reads ``block size:signature:signature at twice the block size:digest of the whole text``.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
 WINDOW = 7
 MIN_BLOCK = 3
 
-# The block size is chosen for between half this many triggers and this many.
+# The block size is first chosen for between half this many pieces and this many. It is then halved while the text has
+# under a quarter as many different ones, or doubled while it has over their square, as when each line holds a trigger.
 PIECES = 64
 
-# A recurring window can trigger very often, so triggers closer than the block size divided by this compete, each
-# ranked by the hash of that much text before it. That bounds a signature, and unlike spacing cuts from the last one,
-# it lets no edit shift the cuts far from it. Where the text itself repeats, the ranks tie and no piece ends.
-_DENSEST = 8
-
 _LETTERS = np.frombuffer(f"{ascii_letters}{digits}+/".encode(), np.uint8)
 
 # Windows and pieces are hashed as polynomials in this base, modulo 2**32.
@@ -44,40 +42,21 @@ def piecewise_hash(text: str) -> str:
     np.cumsum((points + 1) * np.full(len(points), _BASE_INVERSE, np.uint32).cumprod(dtype=np.uint32), out=prefix[1:])
     rolling = _scrambled((prefix[WINDOW:] - prefix[:-WINDOW]) * powers[WINDOW:])
 
-    def hashed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _scrambled((prefix[ends] - prefix[starts]) * powers[ends])
-
     def signature(block: int) -> str:
-        triggers, reach = np.flatnonzero(rolling[:-1] % block == block - 1) + WINDOW, block // _DENSEST
-        ranks = hashed(np.maximum(triggers - reach, 0), triggers)
-        cuts = np.array([0, *_winners(triggers.tolist(), ranks.tolist(), reach), len(points)])
-        pieces = hashed(cuts[:-1], cuts[1:])
-        return _LETTERS[pieces % len(_LETTERS)].tobytes().decode() if text else ""
+        cuts = np.concatenate([[0], np.flatnonzero(rolling[:-1] % block == block - 1) + WINDOW, [len(points)]])
+        pieces = _scrambled(np.diff(prefix[cuts]) * powers[cuts[1:]])
+        different = np.array(list(dict.fromkeys(pieces.tolist())))
+        return _LETTERS[different % len(_LETTERS)].tobytes().decode() if text else ""
 
     block = MIN_BLOCK
     while block * PIECES < len(points):
         block *= 2
     fine, coarse = signature(block), signature(2 * block)
-    while block > MIN_BLOCK and len(fine) < PIECES // 4 and len(finer := signature(block // 2)) <= _DENSEST * PIECES:
-        block, fine, coarse = block // 2, finer, fine
-    return f"{block}:{fine}:{coarse}"
-
-
-def _winners(triggers: list[int], ranks: list[int], reach: int) -> list[int]:
-    """The triggers that outrank all others less than ``reach`` away, and lie at least that far into the text."""
-    winners, rivals = [], deque()
-    for trigger, rank in zip(triggers, ranks, strict=True):
-        while rivals and trigger - rivals[0][0] >= reach:
-            rivals.popleft()
-        wins = trigger >= reach and (not rivals or rank > rivals[0][1])
-        while rivals and rank >= rivals[-1][1]:
-            beaten, _ = rivals.pop()
-            if winners and winners[-1] == beaten:
-                winners.pop()
-        rivals.append((trigger, rank))
-        if wins:
-            winners.append(trigger)
-    return winners
+    while block > MIN_BLOCK and len(fine) < PIECES // 4:
+        block, fine, coarse = block // 2, signature(block // 2), fine
+    while len(fine) > PIECES**2:
+        block, fine, coarse = 2 * block, coarse, signature(4 * block)
+    return f"{block}:{fine}:{coarse}:{xxh3_64_hexdigest(points)}"
 
 
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
@@ -87,7 +66,7 @@ def _scrambled(hashes: np.ndarray) -> np.ndarray:
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of each text. Equal texts have equal ones, and a null or empty text has ``3::``."""
+    """The fingerprint of each text. Equal texts have equal ones, and a null text has that of the empty one."""
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -102,14 +81,15 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """How alike two fingerprints are: 1 less the edit distance of their signatures, as a share of the longer.
+    """How alike two fingerprints are, from the edit distance of their signatures. Only equal texts reach 1.
 
-    They are compared at the smallest block size that both have. Without one, the texts differ too much in length and
-    the likeness is 0. Equal fingerprints give 1, even of empty texts, and a null fingerprint gives null.
+    Signatures are compared at the smallest block size that both have. Without one, the texts differ too much in length
+    and the likeness is 0. Equal fingerprints give 1, even of empty texts, and a null fingerprint gives null.
     """
     (block, fine, coarse), (other_block, other_fine, other_coarse) = _parts(one), _parts(other)
     return (
-        F.when(block == other_block, _similarity(fine, other_fine))
+        F.when(one == other, 1.0)
+        .when(block == other_block, _similarity(fine, other_fine))
         .when(block == 2 * other_block, _similarity(fine, other_coarse))
         .when(2 * block == other_block, _similarity(coarse, other_fine))
         .when(block != other_block, 0.0)
@@ -122,4 +102,6 @@ def _parts(fingerprints: Column) -> tuple[Column, Column, Column]:
 
 
 def _similarity(one: Column, other: Column) -> Column:
-    return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
+    """The share of the longer signature that needs no edit. One letter is not counted, since it may agree by chance."""
+    longer = F.greatest(F.length(one), F.length(other), F.lit(1))
+    return F.greatest(longer - F.levenshtein(one, other) - 1, F.lit(0)) / longer

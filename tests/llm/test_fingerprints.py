@@ -1,4 +1,5 @@
 import re
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -21,11 +22,23 @@ def plain_hash(text):
 
 def plain_signature(text, block):
     ends = [end for end in range(7, len(text)) if plain_hash(text[end - 7 : end]) % block == block - 1]
-    reach = block // 8
-    rank = {end: plain_hash(text[max(end - reach, 0) : end]) for end in ends}
-    beaten = {end for end in ends for other in ends if 0 < abs(end - other) < reach and rank[other] >= rank[end]}
-    cuts = [0, *(end for end in ends if end >= reach and end not in beaten), len(text)]
-    return "".join(LETTERS[plain_hash(text[start:end]) % 64] for start, end in zip(cuts, cuts[1:]) if end > start)
+    pieces = [plain_hash(text[start:end]) for start, end in zip([0, *ends], [*ends, len(text)]) if end > start]
+    return "".join(LETTERS[piece % 64] for at, piece in enumerate(pieces) if piece not in pieces[:at])
+
+
+def plain_likeness(text, other):
+    signatures = []
+    for block, fine, coarse, _ in (piecewise_hash(side).split(":") for side in (text, other)):
+        signatures.append({int(block): fine, 2 * int(block): coarse})
+    if text == other or not (common := signatures[0].keys() & signatures[1].keys()):
+        return float(text == other)
+    one, two = (by_block[min(common)] for by_block in signatures)
+    costs = list(range(len(two) + 1))
+    for letter in one:
+        previous, costs = costs, [costs[0] + 1]
+        for at, counterpart in enumerate(two):
+            costs.append(min(previous[at] + (letter != counterpart), previous[at + 1] + 1, costs[at] + 1))
+    return max(1 - (costs[-1] + 1) / max(len(one), len(two)), 0)
 
 
 def likenesses(spark, pairs):
@@ -36,7 +49,7 @@ def likenesses(spark, pairs):
 @given(st.text(max_size=400) | st.builds(prose, st.integers(), st.integers(0, 300)))
 @settings(deadline=None, database=None)
 def test_signatures_equal_hashing_every_window_and_piece_afresh(text):
-    block, fine, coarse = piecewise_hash(text).split(":")
+    block, fine, coarse, _ = piecewise_hash(text).split(":")
     assert (fine, coarse) == (plain_signature(text, int(block)), plain_signature(text, 2 * int(block)))
 
 
@@ -44,7 +57,7 @@ def test_signatures_equal_hashing_every_window_and_piece_afresh(text):
 def test_a_long_repetitive_text_has_a_short_fingerprint_that_sees_its_end(unit):
     text = unit * 50_000
     prints = {piecewise_hash(text + ending) for ending in ("", "x", "y", "z")}
-    assert len(prints) > 1 and all(re.fullmatch(r"\d+:.{1,256}:.{1,256}", value) for value in prints)
+    assert len(prints) == 4 and all(re.fullmatch(r"\d+:.{1,256}:.{1,256}:.{16}", value) for value in prints)
 
 
 def test_an_opening_that_triggers_at_every_period_does_not_hide_the_rest(spark):
@@ -59,25 +72,35 @@ def test_different_lines_that_share_a_triggering_window_are_still_cut_into_piece
     unit = next(unit for unit in map("{:06} ".format, range(10**6)) if plain_hash(unit) % 3072 == 3071)
     lines = [f"{unit}{prose(number, 30):72.72}\n" for number in range(1250)]
     text = "".join(lines)
-    assert 16 <= len(piecewise_hash(text).split(":")[1]) <= 512
+    assert len(piecewise_hash(text).split(":")[1]) >= len(lines)
+    assert len(piecewise_hash("".join(f"{unit}{number:12}\n" for number in range(5000))).split(":")[1]) <= 64**2
     edits = [f"{text[:50_000]}#{text[50_001:]}", "".join(lines[1:]), "".join([*lines[:9], lines[-1], *lines[9:]])]
     assert all(0.9 < value < 1 for value in likenesses(spark, [(text, edited) for edited in edits]))
 
 
+def test_unrelated_texts_are_not_alike_because_they_are_repetitive_or_short(spark):
+    repeated = [f"{prose(seed, 10)}\n" * 1000 for seed in range(60)]
+    for texts, most in ((repeated, 0.4), (list(map(str, range(100))), 0)):
+        prints = spark.createDataFrame(list(combinations(map(piecewise_hash, texts), 2)))
+        assert prints.select(F.max(likeness(*prints))).first()[0] <= most
+    assert likenesses(spark, [(repeated[0], repeated[0][: len(repeated[0]) // 2])])[0] > 0.8
+
+
 def test_likeness_falls_with_the_share_that_is_edited(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     half = len(text) // 2
     edits = [text, f"A new opening. {text}", text[:half] + other[half:], other, text[: len(text) // 10]]
     same, shifted, halved, unrelated, much_shorter = likenesses(spark, [(text, edited) for edited in edits])
+    assert [shifted, halved, unrelated] == pytest.approx([plain_likeness(text, edited) for edited in edits[1:4]])
     assert (same, much_shorter) == (1, 0)
     assert shifted > 0.9 and 0.3 < halved < 0.7 and unrelated < 0.2
 
 
 def test_fingerprints_are_compared_at_the_block_size_that_both_have(spark):
-    pairs = [("6:abcd:xy", "6:abce:zz"), ("6:abcd:xy", "12:xz:q"), ("12:xy:q", "6:abcd:xy"), ("3:ab:a", "12:ab:a")]
+    pairs = [("6:abcd:xy", "6:abce:zz"), ("6:ab:wxyz", "12:xz:q"), ("12:xy:q", "6:abcd:xy"), ("3:ab:a", "12:ab:a")]
     prints = spark.createDataFrame([*pairs, ("3::", "3:a:a"), (None, "3::")], "one string, other string")
     values = prints.select(likeness(F.col("one"), F.col("other"))).collect()
-    assert [value for (value,) in values] == [0.75, 0.5, 1, 0, 0, None]
+    assert [value for (value,) in values] == [0.5, 0.25, 0.5, 0, 0, None]
 
 
 def test_null_and_empty_texts_are_alike(spark):
