@@ -1,8 +1,8 @@
 """Finding secrets by their form and by their entropy, in one projection of Spark's own functions.
 
 Three base patterns catch secrets that announce themselves. Beyond them, every long run of one character class is a
-candidate. A window slides over it, and the run is a secret if some window is too random for its class and no entry of
-the allow-list explains it.
+candidate. A window slides over it, and the run is a secret if some window is too random for its class and lies outside
+what the allow-list explains.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from string import ascii_letters, ascii_uppercase, digits, hexdigits
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.functions.sql import all_of, literal
+from branchlens.functions.sql import literal
 from branchlens.llm.documents import TEXT, read_documents
 from branchlens.llm.spans import span_digest
 
@@ -64,16 +64,19 @@ CHARACTER_CLASSES = (
     CharacterClass("base64", ascii_letters + digits + "+/_-", window=24, min_entropy=4.0, shortest=20),
 )
 
-# Candidates that look random and are harmless. An entry need only match part of one.
+# What looks random and is harmless. An entry explains its match, widened to the next of "/", "_" and "-" on each side.
 ALLOW_LIST = (
     r"^[0-9]+$",  # numbers
     r"^[A-Z_/-]+$",  # words in capitals
     r"^(?:[A-Z]?[a-z]{2,}+|[0-9]*+[_/-]++)++[0-9]*+$",  # words, identifiers and paths
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
-    r"^sha(?:1|256|384|512)-",  # integrity digests
+    r"^sha(?:1|256|384|512)-.*",  # integrity digests
     r"(?i)example|placeholder|changeme|abcdefgh|01234567",  # stand-ins and spelled-out alphabets
 )
 
+# A part of a candidate, with its separators, in which a match has been replaced by a line break.
+_EXPLAINED_PART = r"(?:^|[/_-]|\G)[^/_\n-]*+\n[^/_-]*+[/_-]?"
+
 
 def find_secrets(
     docs: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
@@ -81,19 +84,25 @@ def find_secrets(
     """``docs`` with ``spans``: each secret's ``kind``, ``start``, ``end`` and, if found by it, peak ``entropy``.
 
     Spans are sorted by start, then by kind: the base kinds, then ``entropy_<class>`` in the order of ``classes``. Those
-    of different kinds may overlap. ``allow_list`` holds Java patterns and never suppresses a base kind. A null or
-    empty text has no spans. Each row is scanned alone, so nulls and repeats in other columns do not matter, and a
-    column named ``spans`` is replaced.
+    of different kinds may overlap. ``allow_list`` holds Java patterns and never suppresses a base kind. A key beside
+    what it explains, as in ``/v1/example/KEY``, is measured as if it stood alone. A null or empty text has no spans.
+    Each row is scanned alone, so nulls and repeats in other columns do not matter, and a column named ``spans`` is
+    replaced.
     """
     findings = []
     for kind, (pattern, valid) in BASE_KINDS.items():
         findings.append(_spans(kind, len(findings), f"filter({_matches(pattern)}, hit -> {valid})", "double(NULL)"))
-    unexplained = all_of(*(f"NOT hit.value RLIKE {literal(entry)}" for entry in allow_list))
+    unexplained = "hit.value"
+    if allow_list:
+        marked = f"regexp_replace(hit.value, {literal('|'.join(f'(?:{entry})' for entry in allow_list))}, char(10))"
+        unexplained = f"regexp_replace({marked}, {literal(_EXPLAINED_PART)}, char(10))"
     for group in classes:
-        candidates = f"filter({_matches(group.candidates)}, hit -> {unexplained})"
-        measured = _spans(f"entropy_{group.name}", len(findings), candidates, peak_entropy("hit.value", group))
-        shortfall = f"log2({group.window} / least(span.end - span.start, {group.window}))"
-        findings.append(f"filter({measured}, span -> span.entropy >= {literal(group.min_entropy)} - {shortfall})")
+        least = f"{literal(group.min_entropy)} - log2({group.window} / least(length(rest), {group.window}))"
+        if_random = _given("peak", peak_entropy("rest", group), f"IF(peak >= {least}, peak, NULL)")
+        rests = f"regexp_extract_all({unexplained}, {literal(group.candidates)}, 0)"
+        entropy = f"array_max(transform({rests}, rest -> {if_random}))"
+        measured = _spans(f"entropy_{group.name}", len(findings), _matches(group.candidates), entropy)
+        findings.append(f"filter({measured}, span -> span.entropy IS NOT NULL)")
     in_order = f"sort_array(concat({', '.join(findings)}))"
     fields = "'kind', span.kind, 'start', span.start, 'end', span.end, 'entropy', span.entropy"
     return docs.withColumn("spans", F.expr(f"transform({in_order}, span -> named_struct({fields}))"))

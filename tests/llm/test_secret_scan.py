@@ -99,6 +99,15 @@ def test_the_allow_list_suppresses_entropy_findings_but_no_base_ones(spark):
     assert found(text, *scan(spark, [text], allow_list=["^q7Z"])) == [("assign", text)]
 
 
+def test_a_key_beside_an_allow_listed_word_is_found_whenever_it_is_found_alone(spark):
+    draw = random.Random(8)
+    keys = ["".join(draw.choices(CHARACTER_CLASSES[-1].alphabet, k=draw.randint(20, 40))) for _ in range(100)]
+    settings = ["{}", "/v1/example/{}", "acct-0123456789-{}", "{}_changeme", "my-examples/placeholder/{}/example"]
+    scanned = scan(spark, [setting.format(key) for setting in settings for key in keys])
+    peaks = [[span["entropy"] for span in spans if span["kind"] == "entropy_base64"] for spans in scanned]
+    assert peaks == peaks[:100] * len(settings) and sum(map(len, peaks[:100])) >= 95
+
+
 def test_the_report_is_one_pass_without_python(spark, sample_tables, capsys):
     report = secret_report(spark, sample_tables)
     rows = by("doc_id", report)
