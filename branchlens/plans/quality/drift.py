@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,14 +74,14 @@ def _finding(layout: Layout, column: str, declared: Mapping[str, str]) -> str:
 
 def _with_all_counts(footers: DataFrame, layouts: Sequence[Layout], file_format: str) -> DataFrame:
     """Count the rows and nulls of the files whose footers did not tell. No other file's rows are read."""
-    stored_as, uncounted = {layout.name: layout.schema for layout in layouts if layout.schema is not None}, {}
-    # Spark's reader takes the names from the driver, where its listing of the folder has them anyway.
+    stored_as, uncounted = {layout.name: layout.schema for layout in layouts}, defaultdict(list)
+    # Spark's reader takes these names as a list, which is no longer than its own listing of the folder.
     for layout, file in footers.where("null_counts IS NULL").select("layout", "file").collect():
-        if layout in stored_as:
-            uncounted.setdefault(stored_as[layout].json(), (stored_as[layout], []))[1].append(file)
+        if stored_as[layout]:
+            uncounted[stored_as[layout]].append(file)
     if not uncounted:
         return footers
-    scans = (read_files(footers.sparkSession, files, file_format, schema) for schema, files in uncounted.values())
+    scans = (read_files(footers.sparkSession, files, file_format, schema) for schema, files in uncounted.items())
     return footers.join(union_all(*map(_counts_per_file, scans)), "file", "left").selectExpr(
         "file",
         "layout",
