@@ -8,6 +8,7 @@ that a heap of their pairs gives. Nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
@@ -31,6 +32,19 @@ _RUN_BYTES = 1 << 20
 # A task remembers this many merged pre-tokens of up to this many bytes.
 _REMEMBERED, _REMEMBERED_BYTES = 1 << 19, 32
 
+# The letters and numbers that Unicode added after version 16.0, to which the rank files' own library keeps.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER = "".join(re.sub(r"\w+", lambda point: chr(int(point[0], 16)), _NEWER_CODE_POINTS).split())
+
+# One comparison passes over all that comes before the first of them.
+_NEWER_CHARACTER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
+_UNASSIGNED = "\uffff"
+
 Ranks = dict[bytes, int]
 
 
@@ -119,8 +133,15 @@ class Encoder:
         self._packed_ids = pa.array([pack("<i", rank) for rank in ranks.values()], pa.binary()).take(in_slot_order)
         self._merged: dict[bytes, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text. Characters that are newer than the vocabulary's Unicode count as unassigned."""
+        masked, newer = _NEWER_CHARACTER.subn(_UNASSIGNED, text)
+        if not newer:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        split = [self._pattern.findall(text) for text in texts]
+        split = list(map(self.split, texts))
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
         packed = self._resolve(pieces.dictionary).take(pieces.indices)
         offsets, content = _joined(packed, np.cumsum([0, *map(len, split)]))
@@ -201,9 +222,7 @@ def encode_and_decode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTER
 
 def token_report(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded bytes."""
-    ranks = read_ranks(rank_file)
-    encoded = encode(read_documents(spark, source).select(*id_and_text()), ranks)
-    return decode(encoded.select("doc_id", "ids"), ranks).selectExpr(
+    return encode_and_decode(read_documents(spark, source).select(*id_and_text()), read_ranks(rank_file)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

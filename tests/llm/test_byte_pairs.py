@@ -12,7 +12,7 @@ from tests.llm.corpus import texts_in
 from tests.support import by
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-TEXTS = st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("a's 1\n\t\x1c\x85\xa0é!")
+TEXTS = st.text(st.characters(exclude_categories=["Cs"])) | st.text("a's 1\n\t\x1c\x85\xa0é!")
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,14 @@ def test_ids_equal_those_of_tiktoken(encoder, expected_ids, texts):
     assert encoder.encode(texts).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(encoder):
+    every = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        theirs = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+        assert set(Encoder(BYTES, kind).split(every)) == set(theirs.decode(theirs.encode_ordinary(every)))
+    assert encoder.encode(["a\u0558's"]).to_pylist() == [[64, 145, 246, 6, 82]]
+
+
 def test_very_long_pre_tokens(encoder, expected_ids):
     texts = ["a" * 20_001, " " * 20_000 + "x", "".join(random.Random(1).choices("etaoinü", k=20_000))]
     assert encoder.encode(texts).to_pylist() == list(map(expected_ids, texts))
