@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from branchlens.functions.sql import exprs, literal
 from branchlens.llm.documents import WORD, id_and_text, read_documents, read_labels
 from branchlens.llm.posting_lists import difference, union
+from branchlens.llm.shuffles import shuffle_partitions
 from branchlens.operators.joins import join_summary
 from branchlens.sources.scratch import stage
 
@@ -68,7 +69,8 @@ def posting_lists(
     columns = {"failing": lists[: len(filters)], "marked": lists[len(filters) :]}
     gathered = (f"CAST(array({', '.join(some)}) AS ARRAY<ARRAY<LONG>>) AS {name}" for name, some in columns.items())
     ranges = numbered.groupBy(*exprs("part", f"id DIV {range_rows} AS id_range"))
-    return ranges.agg(*exprs("count(*) AS total", *gathered))
+    # Going by their few bytes, Spark would leave the lists of millions of rows to one task.
+    return ranges.agg(*exprs("count(*) AS total", *gathered)).repartition(shuffle_partitions(verdicts))
 
 
 def _left_after_each_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,10 +72,11 @@ def test_every_step_equals_a_replay_of_the_filters(as_if_large, filters, range_r
     assert bag(steps) == replayed(rows, filters)
 
 
-def test_a_hot_part_is_kept_as_many_short_sorted_lists(spark):
+def test_a_hot_part_is_kept_as_short_sorted_lists_in_all_tasks(spark):
     verdicts = spark.range(0, 5000, numPartitions=2).selectExpr("'hot' AS part", "id % 5 > 0 AS fails")
-    lists = [row["failing"][0] for row in records(posting_lists(verdicts, ["fails"], range_rows=64))]
-    assert sum(map(len, lists)) == 4000
+    rows = records(posting_lists(verdicts, ["fails"], range_rows=64).selectExpr("*", "spark_partition_id() AS task"))
+    lists = [row["failing"][0] for row in rows]
+    assert sum(map(len, lists)) == 4000 and len({row["task"] for row in rows}) == 8
     assert all(len(ids) <= 64 and ids == sorted(set(ids)) for ids in lists)
 
 
