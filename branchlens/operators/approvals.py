@@ -8,6 +8,7 @@ from branchlens import codes
 from branchlens.functions.sql import exprs, first_that_applies
 from branchlens.functions.trading import order_source
 from branchlens.operators.joins import join_in_buckets, join_lookup, join_summary
+from branchlens.operators.skew import join_apart, pieces_needed
 from branchlens.sources.tables import DealerTables
 
 BRANCH_MANAGER, HEAD_OFFICE, NO_MATCH = "BRANCH_MANAGER", "HEAD_OFFICE", "NO_MATCH"
@@ -55,8 +56,14 @@ def branch_approved(reviewed: DataFrame, authority: DataFrame, rep_specific: boo
     )
 
 
-def reviewed_trades(trades: DataFrame, orders: DataFrame, in_buckets: bool = False) -> DataFrame:
-    """Keep the trades whose order, as their group sees it, had a first-tier review by anyone, and add that review."""
+def reviewed_trades(
+    trades: DataFrame, orders: DataFrame, in_buckets: bool = False, like: DataFrame | None = None
+) -> DataFrame:
+    """Keep the trades whose order, as their group sees it, had a first-tier review by anyone, and add that review.
+
+    Unless the two meet ``in_buckets``, the many legs of a bulk order are dealt over several tasks. The orders are
+    weighed in ``trades``, or in a frame ``like`` them that is cheaper to compute.
+    """
     reviewed = orders.where("tier1_user_id IS NOT NULL").selectExpr(
         "order_id",
         "group_code",
@@ -75,8 +82,12 @@ def reviewed_trades(trades: DataFrame, orders: DataFrame, in_buckets: bool = Fal
         "tier2_action",
         "tier2_date",
     )
-    join = join_in_buckets if in_buckets else join_summary
-    return join(trades.where("order_id IS NOT NULL"), reviewed, ["order_id", "group_code"])
+    legs, keys = trades.where("order_id IS NOT NULL"), ["order_id", "group_code"]
+    if in_buckets:
+        return join_in_buckets(legs, reviewed, keys)
+    if pieces := pieces_needed(trades if like is None else like, {"order_id": reviewed})["order_id"]:
+        return join_apart(legs, reviewed, "order_id", pieces, "trade_id", also_on=["group_code"])
+    return join_summary(legs, reviewed, keys)
 
 
 def with_approval_labels(reviewed: DataFrame, tables: DealerTables, rep_specific: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from branchlens.functions.values import day_of, has_text
 from branchlens.operators.joins import join_lookup, join_measured
 from branchlens.operators.ranking import OrderedGroups, top_per_group
 from branchlens.operators.scope import Scope
+from branchlens.operators.skew import join_dimensions
 from branchlens.period import Period
 from branchlens.policies import KycPolicy
 from branchlens.sources.scratch import stage
@@ -83,6 +84,17 @@ def events_and_clients(tables: DealerTables, scope: Scope, period: Period) -> tu
     return change_events(tables["audit_log"]), clients
 
 
+def client_events(tables: DealerTables, scope: Scope, period: Period) -> DataFrame:
+    """The period's events, each with its client of the scope. No task gets all those of a much edited client."""
+    events, clients = events_and_clients(tables, scope, period)
+    return with_clients(events, clients, like=changes_during(tables, period))
+
+
+def with_clients(changes: DataFrame, clients: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Join events or field rows to their clients, who are weighed in them or in a cheaper frame ``like`` them."""
+    return join_dimensions(changes, {"client_id": clients}, ", ".join(EVENT_KEYS), like)
+
+
 def with_rep_by_id(rows: DataFrame, reps: DataFrame) -> DataFrame:
     """Add the rep's code and name where known. KYC reports go by the client's ``rep_id``, trade reports by code."""
     return join_lookup(rows, reps.selectExpr("rep_id", "rep_code", f"{people.REP_NAME} AS rep_name"), "rep_id", "left")

@@ -48,15 +48,32 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> dict[str,
     return found
 
 
-def join_apart(rows: DataFrame, lookup: DataFrame, key: str, pieces: Mapping[Scalar, int], row_id: str) -> DataFrame:
+def pieces_needed(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> dict[str, dict[Scalar, int]]:
+    """For the key of each lookup, the heavy values in ``rows`` and the number of pieces that each must be dealt into.
+
+    Nothing is weighed for a lookup small enough to be broadcast, or for rows too few to overload any task.
+    """
+    shuffled = [key for key, lookup in lookups.items() if not is_small(lookup)]
+    piece = 1 / (_PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    heavy = heavy_keys(rows, shuffled, piece) if shuffled and not is_small(rows) else {}
+    # Powers of two keep the expression that tells the keys apart short.
+    return {
+        key: {value: 1 << ceil(log2(share / piece)) for value, share in heavy.get(key, {}).items() if share > piece}
+        for key in lookups
+    }
+
+
+def join_apart(
+    rows: DataFrame, lookup: DataFrame, key: str, pieces: Mapping[Scalar, int], row_id: str, also_on: Sequence[str] = ()
+) -> DataFrame:
     """An inner join in which the rows of each key in ``pieces`` are dealt by ``row_id`` into that many pieces."""
     if not pieces:
-        return join_lookup(rows, lookup, key)
+        return join_lookup(rows, lookup, [key, *also_on])
     alike = {count: [value for value in pieces if pieces[value] == count] for count in sorted({*pieces.values()})}
     count = first_that_applies({count: one_of(key, values) for count, values in alike.items()}, otherwise=1)
     dealt = rows.selectExpr("*", f"int(pmod(xxhash64({row_id}), {count})) AS _piece")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _piece")
-    return dealt.join(repeated, [key, "_piece"]).drop("_piece")
+    return dealt.join(repeated, [key, *also_on, "_piece"]).drop("_piece")
 
 
 def join_dimensions(
@@ -64,15 +81,9 @@ def join_dimensions(
 ) -> DataFrame:
     """Join ``rows`` to each dimension on its key, in the given order, so that no task gets all of a heavy key.
 
-    The keys are weighed in ``rows``, or in a frame ``like`` them that is cheaper to compute. That is skipped for a
-    dimension small enough to be broadcast, and for rows too few to overload any task.
+    The keys are weighed in ``rows``, or in a frame ``like`` them that is cheaper to compute.
     """
-    weighed = rows if like is None else like
-    shuffled = [key for key, dimension in dimensions.items() if not is_small(dimension)]
-    piece = 1 / (_PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    heavy = heavy_keys(weighed, shuffled, piece) if shuffled and not is_small(weighed) else {}
+    pieces = pieces_needed(rows if like is None else like, dimensions)
     for key, dimension in dimensions.items():
-        # Powers of two keep the expression that tells the keys apart short.
-        pieces = {value: 1 << ceil(log2(share / piece)) for value, share in heavy.get(key, {}).items() if share > piece}
-        rows = join_apart(rows, dimension, key, pieces, row_id)
+        rows = join_apart(rows, dimension, key, pieces[key], row_id)
     return rows

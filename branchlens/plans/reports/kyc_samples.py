@@ -29,7 +29,7 @@ def _clients(tables: DealerTables, scope: Scope, period: Period) -> DataFrame:
 
 def build_kyc_sample(tables: DealerTables, scope: Scope, period: Period, policy: KycPolicy) -> DataFrame:
     """The picked events, each with every eligible row that its group logged under the same event id."""
-    events = join_lookup(*kyc.events_and_clients(tables, scope, period), "client_id")
+    events = kyc.client_events(tables, scope, period)
     picks = stage(kyc.pick_latest_events(events, policy).selectExpr(*_DRAWN), "kyc-picks")
     # The picks sift the log during its second scan, so its long values are never shuffled in bulk.
     changes = kyc.changes_during(tables, period)

@@ -100,6 +100,10 @@ class TradeReview:
         policy = replace(self.policy, **settings)
         return replace(self, policy=policy, period=policy.period(self.period.end))
 
+    def booked(self) -> DataFrame:
+        """The priced trades that the review's branches booked in the period, before any join to a large table."""
+        return self.scope.restrict(booked_in_period(self.tables, self.period, self.policy.date_basis))
+
     def population(self, among: DataFrame | None = None) -> DataFrame:
         """The trades that the review covers, out of all that its branches booked or from ``among`` those."""
         reportable = reportable_trades(self.tables, self.scope, self.period, self.policy, among)
@@ -109,26 +113,27 @@ class TradeReview:
         """The version of each order by which each group judges its trades."""
         return _ORDER_VERSIONS[self.policy.approval](self.tables, self.scope, self.period)
 
-    def reviewed(self) -> DataFrame:
+    def reviewed(self, population: DataFrame | None = None) -> DataFrame:
         """The population's trades whose order had a first-tier review, with that review.
 
         Trades that lie in the same buckets as their orders meet them first, before another join shuffles them.
-        Otherwise the orders come last, when the fewest trades are left.
+        Otherwise, and for a ``population`` that is given, the orders come last, when the fewest trades are left.
         """
         shares = self.tables.by_order()
-        if not any(in_buckets for _, in_buckets in shares):
-            return reviewed_trades(self.population(), self.orders())
+        if population is not None or not any(in_buckets for _, in_buckets in shares):
+            trades = self.population() if population is None else population
+            return reviewed_trades(trades, self.orders(), like=self.booked())
         met = []
         for tables, in_buckets in shares:
-            booked = self.scope.restrict(booked_in_period(tables, self.period, self.policy.date_basis))
-            met.append(reviewed_trades(booked, replace(self, tables=tables).orders(), in_buckets))
+            share = replace(self, tables=tables)
+            met.append(reviewed_trades(share.booked(), share.orders(), in_buckets))
         return self.population(among=union_all(*met))
 
     def approved(self, population: DataFrame | None = None) -> DataFrame:
         """The population's trades that pass the policy's approval check, with the evidence."""
         if self.policy.approval == "none":
             return self.population() if population is None else population
-        reviewed = self.reviewed() if population is None else reviewed_trades(population, self.orders())
+        reviewed = self.reviewed(population)
         return branch_approved(reviewed, approver_authority(self.tables), self.policy.rep_specific_grants)
 
     def contenders(self) -> DataFrame:

@@ -25,15 +25,15 @@ def _changes_of_year(tables: DealerTables, as_of: datetime) -> DataFrame:
 def kyc_field_changes(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every audit row of the year that counts as a KYC change, with the client, rep and branch it counts under."""
     tables = open_tables(spark, source)
-    changes = _changes_of_year(tables, as_of).join(kyc.audited_clients(tables["investors"], as_of), "client_id")
+    changes = kyc.with_clients(_changes_of_year(tables, as_of), kyc.audited_clients(tables["investors"], as_of))
     return kyc.with_rep_by_id(changes, tables["reps"]).selectExpr(*TABLES["audit_log"], *_CLIENT, "age")
 
 
 def kyc_change_events(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Collapse the year's field-level audit rows into events: a new client, a new plan or a KYC update."""
     tables = open_tables(spark, source)
-    events = kyc.change_events(_changes_of_year(tables, as_of))
-    events = events.join(kyc.audited_clients(tables["investors"], as_of), "client_id")
+    changes = _changes_of_year(tables, as_of)
+    events = kyc.with_clients(kyc.change_events(changes), kyc.audited_clients(tables["investors"], as_of), like=changes)
     described = kyc.with_rep_by_id(kyc.with_change_type(events, tables["plans"]), tables["reps"])
     return described.selectExpr(*kyc.EVENT_KEYS, *_CLIENT, "event_time", "age", "change_type")
 
@@ -82,7 +82,6 @@ def kyc_eligible_population(
     """
     tables = open_tables(spark, source)
     scope = resolve_scope(tables["branches"], branches, override)
-    events, clients = kyc.events_and_clients(tables, scope, Period.year_to_date(as_of))
-    events = events.join(clients, "client_id")
+    events = kyc.client_events(tables, scope, Period.year_to_date(as_of))
     columns = ("group_code", "branch_id", "rep_id", f"{kyc.COHORT} AS cohort", *kyc.EVENT_KEYS, "event_time")
     return kyc.number_event_queues(events.selectExpr(*columns), KycPolicy.load(policy))

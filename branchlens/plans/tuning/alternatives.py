@@ -82,10 +82,9 @@ def kyc_sample_group_gate(
     """Pick each rep's latest KYC change, with no age cohorts and the gate counted over the whole branch group."""
     tables = open_tables(spark, source)
     scope = resolve_scope(tables["branches"], branches)
-    events, clients = kyc.events_and_clients(tables, scope, Period.year_to_date(as_of))
     event = f"struct(event_time, {', '.join(kyc.EVENT_KEYS)}, branch_id, client_setup)"
     latest = (
-        events.join(clients, "client_id")
+        kyc.client_events(tables, scope, Period.year_to_date(as_of))
         .groupBy("group_code", "rep_id")
         .agg(*exprs("count(*) AS events", f"max({event}) AS latest"))
         .selectExpr("group_code", "rep_id", "sum(events) OVER (PARTITION BY group_code) AS group_events", "latest.*")

@@ -8,6 +8,7 @@ import pytest
 from branchlens import DealerTables, SavedTable, cli
 from branchlens.operators.bloom import bloom_split
 from branchlens.operators.joins import sifted
+from branchlens.operators.kyc import client_events
 from branchlens.operators.skew import heavy_keys, join_apart
 from branchlens.plans.loads.layouts import bucket_by_order
 from branchlens.plans.quality import heavy_trade_keys
@@ -74,6 +75,33 @@ def test_without_adaptive_execution_no_task_gets_all_the_trades_of_the_nominee(s
         assert sum(theirs) > 2 * per_task.total() / 32 > 2 * max(theirs)
 
 
+def fullest_task(rows, condition):
+    return max(bag(rows.selectExpr("spark_partition_id()", f"{condition} AS heavy").where("heavy")).values())
+
+
+@pytest.mark.parametrize("policy", ["current", "approved"])
+def test_without_adaptive_execution_no_task_gets_all_the_legs_of_a_bulk_order(spark, dealer, policy):
+    client, elsewhere = dealer.client(dealer.branch()), dealer.client(dealer.branch())
+    bulk, *others = (dealer.trade(client)["trade_id"] for _ in range(800))
+    legs = [dealer.trade(client, order_id=bulk, versions=())["trade_id"] for _ in range(400)]
+    dealer.trade(elsewhere, order_id=bulk, versions=())
+    dealer.trade(client, order_id=None, versions=())
+    reviewed = TradeReview.open(session_with(spark, "-1"), dealer.write(), policy=policy).reviewed()
+    assert sorted(key for (key,) in bag(reviewed, "trade_id").elements()) == [bulk, *others, *legs]
+    assert fullest_task(reviewed, f"order_id = {bulk}") < len(legs) / 2
+
+
+def test_without_adaptive_execution_no_task_gets_all_the_events_of_a_much_edited_client(spark, dealer):
+    branch = dealer.branch()
+    nominee = dealer.client(branch)
+    logged = [dealer.change(nominee if number % 3 == 0 else dealer.client(branch)) for number in range(1200)]
+    dealer.change({"client_id": None})
+    review = TradeReview.open(session_with(spark, "-1"), dealer.write())
+    events = client_events(review.tables, review.scope, review.period)
+    assert sorted(bag(events, "event_id", "client_id").elements()) == [(r["event_id"], r["client_id"]) for r in logged]
+    assert fullest_task(events, f"client_id = {nominee['client_id']}") < 200
+
+
 def test_heavy_keys_are_listed_with_their_exact_counts(spark, tmp_path):
     deliver(tmp_path, "trades", [{"client_id": max(key, 25), "plan_id": max(key, 24)} for key in range(100)])
     assert list(bag(heavy_trade_keys(spark, tmp_path, share=0.25))) == [("client_id", 25, 26, 0.26)]
