@@ -14,6 +14,9 @@ from branchlens.sources.scratch import scratch_released
 # The id of the empty batch that creates a job's tables when nothing has arrived yet.
 BEFORE_FIRST_BATCH = -1
 
+# A part that this many batches have appended to is rewritten as one folder, together with the next batch.
+_MOST_APPENDS = 32
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those dated a week before the newest it has seen."""
@@ -78,3 +81,24 @@ def merge_stream(
 
     run_batches(stream, table.location, merge, every, check)
     return table.read()
+
+
+def append_stream(
+    stream: DataFrame,
+    table: SavedTable,
+    prepare: Callable[[DataFrame], DataFrame],
+    every: str | None = None,
+    check: Callable[[], None] | None = None,
+) -> DataFrame:
+    """Append ``prepare`` of every batch to a saved table, and return the table."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            return
+        if scattered := [part for part in table.parts if len(table.folders([part])) >= _MOST_APPENDS]:
+            table.replace(prepare(batch).unionByName(table.read(scattered)), scattered, batch_id=batch_id)
+        else:
+            table.append(prepare(batch), batch_id=batch_id)
+
+    run_batches(stream, table.location, append, every, check)
+    return table.read()

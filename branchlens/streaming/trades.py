@@ -19,7 +19,7 @@ from branchlens.plans.review import Policy
 from branchlens.policies import SamplingPolicy
 from branchlens.sources.saved import SavedTable, Split
 from branchlens.sources.scratch import output_folder
-from branchlens.sources.streams import has_batch, merge_stream, run_batches, run_stream
+from branchlens.sources.streams import append_stream, has_batch, merge_stream, run_batches
 from branchlens.sources.tables import Source, open_tables
 
 _PICK = ("trade_id", "rule_id", "gross_amount")
@@ -37,7 +37,8 @@ def stream_supervision_alerts(
 ) -> DataFrame:
     """Raise an alert for each arriving trade under the best supervision rule that it meets.
 
-    No period, scope or approval applies. An unknown client, plan or fund fails only the rules that test it.
+    No period, scope or approval applies. An unknown client, plan or fund fails only the rules that test it. The alerts
+    are saved by the month of their trade.
     """
     tables, folder = open_tables(spark, source), f"{output_folder(spark, output)}/supervision_alerts"
     rules = SamplingPolicy.load(policy).only("SUPERVISION").rules
@@ -46,15 +47,19 @@ def stream_supervision_alerts(
     plan_codes = one_of("plan_code", [code for rule in rules for code in rule.plan_codes])
     horizons = one_of("horizon_code", [rule.horizon_code for rule in rules if rule.horizon_code is not None])
     plans = plan_facts(tables["plans"]).where(f"{plan_codes} OR {horizons}")
-    trades = tables.stream("trades", files_per_batch).selectExpr("*", f"{CHANNEL} AS channel")
-    trades = with_rep(trades.join(plans, "plan_id", "left").join(clients, "client_id", "left"), tables["reps"], "left")
-    trades = join_lookup(trades, tables["fund_variants"].selectExpr("variant_id", "risk_code"), "variant_id", "left")
-    rule = first_rule_met(rules)
-    alerts = trades.selectExpr(
-        "trade_id", f"{rule} AS rule_id", "branch_id", "client_id", "rep_code", "trade_date", "gross_amount"
-    ).where("rule_id IS NOT NULL")
-    run_stream(alerts.writeStream.format("parquet").option("path", f"{folder}/alerts"), folder, every)
-    return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")
+    funds = tables["fund_variants"].selectExpr("variant_id", "risk_code")
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        trades = batch.selectExpr("*", f"{CHANNEL} AS channel")
+        trades = join_lookup(join_lookup(trades, plans, "plan_id", "left"), clients, "client_id", "left")
+        trades = join_lookup(with_rep(trades, tables["reps"], "left"), funds, "variant_id", "left")
+        rule = first_rule_met(rules)
+        return trades.selectExpr(
+            "trade_id", f"{rule} AS rule_id", "branch_id", "client_id", "rep_code", "trade_date", "gross_amount"
+        ).where("rule_id IS NOT NULL")
+
+    table = SavedTable(spark, folder, Split.by_month("trade_date"))
+    return append_stream(tables.stream("trades", files_per_batch), table, alerts, every, tables.check_arrivals)
 
 
 def stream_direct_sample(
