@@ -15,7 +15,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from hashlib import sha256
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -128,9 +128,19 @@ def check_files(
     """
     files = list_files(spark, path).where(folders)
     stored = {name: kind for name, kind in declared.items() if name not in map(str.lower, files.columns[1:])}
+    check_listing(files, path, file_format, stored)
+
+
+def files_behind(rows: DataFrame) -> DataFrame:
+    """Each ``file`` that Spark has listed for a catalog table's rows, wherever the table's partitions lie."""
+    return rows.sparkSession.createDataFrame(pa.table({"file": pa.array(map(unquote, rows.inputFiles()), pa.string())}))
+
+
+def check_listing(files: DataFrame, table: str, file_format: str, stored: Mapping[str, str]) -> None:
+    """Raise ``SchemaMismatch`` unless each listed ``file`` of a table holds every ``stored`` column in its type."""
     first = [file for (file,) in files.select("file").take(_FEW_FILES + 1)]
     if len(first) <= _FEW_FILES:
-        layouts = _opened(spark, [(file, file, 1) for file in first], file_format)
+        layouts = _opened(files.sparkSession, [(file, file, 1) for file in first], file_format)
     else:
         layouts = layouts_of(read_footers(files), file_format)
 
@@ -140,4 +150,4 @@ def check_files(
             others = f" and {layout.files - 1} more" if layout.files > 1 else ""
             faults.append(f"{layout.example}{others}: {'; '.join(found)}")
     if faults:
-        raise SchemaMismatch("\n  ".join([f"{path} does not fit its declared schema.", *faults[:_FAULTS_SHOWN]]))
+        raise SchemaMismatch("\n  ".join([f"{table} does not fit its declared schema.", *faults[:_FAULTS_SHOWN]]))

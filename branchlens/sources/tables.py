@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from copy import copy
 from datetime import date
 from os import PathLike
@@ -15,13 +15,16 @@ from branchlens.period import Period
 from branchlens.sources import schemas
 from branchlens.sources.files import FileSystem
 from branchlens.sources.folders import DateFolders
-from branchlens.sources.footers import EVERY_FOLDER, check_files, list_files
+from branchlens.sources.footers import EVERY_FOLDER, check_files, check_listing, files_behind, list_files
 from branchlens.sources.sizes import stored_bytes
 from branchlens.sources.streams import file_stream
 
 # Formats whose files declare no types that could be checked.
 _TEXT_FORMATS = ("csv", "json")
 
+# Formats in which a catalog table is just its files, whose agreement with it nothing enforces.
+_PLAIN_FORMATS = ("parquet", "orc")
+
 # The checks that have passed: a table's path, its size at the time, the folders and the declared columns.
 _passed_checks: set[tuple[str, int, str, str]] = set()
 
@@ -151,29 +154,50 @@ class DealerTables:
 class CatalogTables(DealerTables):
     """The same tables in a database of one of the session's catalogs, cast to the declared types.
 
-    The catalog answers for its tables' files. Its partition columns serve as folder labels.
+    Partition columns serve as folder labels. Each file of a plain Parquet or ORC table must hold the columns that are
+    read, in the catalog's types. Views and tables of any other kind answer for their own files.
     """
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         super().__init__(spark, database)
 
     def raw(self, table: str, folders: str = EVERY_FOLDER) -> DataFrame:
+        self._check_files(table, schemas.TABLES[table], folders)
         return schemas.cast_to_declared(self.as_stored(table).where(folders), table)
 
     def check(self, table: str, declared: Mapping[str, str] | None = None, folders: str = EVERY_FOLDER) -> None:
         schemas.check_schema(self.as_stored(table), table, declared)
+        self._check_files(table, declared or schemas.TABLES[table], folders)
+
+    def check_arrivals(self) -> None:
+        for table in self._followed:
+            self.spark.catalog.refreshTable(self.path(table))
+            self._check_files(table, schemas.TABLES[table], EVERY_FOLDER)
 
     def as_stored(self, table: str) -> DataFrame:
         return self.spark.table(self.path(table))
 
     def folders(self, table: str) -> DataFrame | None:
-        labels = [column.name for column in self.spark.catalog.listColumns(self.path(table)) if column.isPartition]
+        labels = self._partition_columns(table)
         return self.as_stored(table).select(*labels) if labels else None
 
     def path(self, table: str) -> str:
         return f"{self.location}.{table}"
 
+    def _partition_columns(self, table: str) -> list[str]:
+        return [column.name for column in self.spark.catalog.listColumns(self.path(table)) if column.isPartition]
+
+    def _check_files(self, table: str, columns: Collection[str], folders: str) -> None:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.path(table)}").collect()
+        file_format = {name: value for name, value, _ in details}.get("Provider", "").lower()
+        if file_format in _PLAIN_FORMATS:
+            rows, in_files = self.as_stored(table), {*columns} - {*map(str.lower, self._partition_columns(table))}
+            stored = {name.lower(): kind for name, kind in rows.dtypes if name.lower() in in_files}
+            check_listing(files_behind(rows.where(folders)), self.path(table), file_format, stored)
+
     def _raw_stream(self, table: str, reader: DataStreamReader) -> DataFrame:
+        self._followed.add(table)
+        self.check_arrivals()
         return schemas.cast_to_declared(reader.table(self.path(table)), table)
 
 

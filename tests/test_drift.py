@@ -3,19 +3,22 @@
 from datetime import date
 from pathlib import Path
 from time import sleep
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from branchlens import DealerTables, SavedTable
+from branchlens.period import Period
 from branchlens.plans.quality import audit_deliveries
 from branchlens.plans.reports import trade_sample
 from branchlens.sources import footers
 from branchlens.sources.normalized import NormalizedTables
-from branchlens.sources.schemas import SchemaMismatch
-from branchlens.streaming import stream_order_state
-from tests.support import arrow_table, bag, by, deliver, started
+from branchlens.sources.schemas import SchemaMismatch, ddl
+from branchlens.sources.tables import CatalogTables
+from branchlens.streaming import stream_order_state, stream_supervision_alerts
+from tests.support import arrow_table, at, bag, by, deliver, started
 
 USERS = pa.table({"user_id": [1, 2, 3], "user_name": ["Ann", "", None], "branch_id": pa.nulls(3, pa.int64())})
 
@@ -158,3 +161,67 @@ def test_a_null_list_is_told_from_an_empty_one_and_a_folder_can_stand_for_a_colu
 
 def test_a_folder_without_files_has_no_deliveries(spark, tmp_path):
     assert audit_deliveries(spark, tmp_path, deliveries=tmp_path).count() == 0
+
+
+@pytest.fixture
+def database(spark):
+    name = f"dealer_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
+@pytest.mark.parametrize("files", [0, 2, 30])
+def test_a_file_that_departs_from_its_catalog_table_is_named(spark, tmp_path, database, files):
+    columns = "user_id bigint, user_name varchar(40), branch_id bigint, added_later int"
+    for number in range(files):
+        put(tmp_path / f"a [b] 5%+{number}.parquet")
+    spark.sql(f"CREATE TABLE {database}.staff_users ({columns}) USING parquet LOCATION '{tmp_path}'")
+    assert CatalogTables(spark, database)["staff_users"].count() == 3 * files
+
+    put(tmp_path / "late.parquet", USERS.drop_columns("user_name"))
+    spark.catalog.refreshTable(f"{database}.staff_users")
+    with pytest.raises(SchemaMismatch, match="late.parquet: user_name is missing, expected string$"):
+        CatalogTables(spark, database)["staff_users"]
+
+
+def test_catalog_partitions_are_checked_wherever_they_lie_and_only_if_read(spark, tmp_path, database):
+    table, trades = f"{database}.trades", arrow_table("trades", [{"trade_id": 1, "trade_date": at("2026-05-05")}])
+    put(tmp_path / "recent/000.parquet", trades)
+    put(tmp_path / "cold/old.parquet", trades.slice(0, 0).drop_columns("wire_number"))
+    spark.sql(f"CREATE TABLE {table} ({ddl('trades')}, trade_month string) USING parquet PARTITIONED BY (trade_month)")
+    for month, folder in (("2026-05", "recent"), ("2024-05", "cold")):
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (trade_month = '{month}') LOCATION '{tmp_path / folder}'")
+
+    assert CatalogTables(spark, database).during("trades", Period.year_to_date(at("2026-10-01"))).count() == 1
+    with pytest.raises(SchemaMismatch, match="old.parquet: wire_number is missing"):
+        CatalogTables(spark, database).during("trades", Period.year_to_date(at("2024-10-01")))
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_drifted_file_stops_the_alerts_and_is_taken_up_once_mended(spark, dealer, output, database, in_catalog):
+    client = dealer.client(dealer.branch())
+    first, source = dealer.trade(client, gross_amount=20_000.0), dealer.write()
+    second, late = dealer.trade(client, gross_amount=30_000.0), Path(source, "trades.parquet/late.parquet")
+    session, saved = spark.newSession(), f"{output}/supervision_alerts"
+    for table in ("trades", "investors", "plans", "reps", "fund_variants"):
+        session.catalog.createTable(f"{database}.{table}", f"{source}/{table}.parquet", "parquet")
+
+    def alerts(every=None):
+        tables = CatalogTables(session, database) if in_catalog else source
+        return stream_supervision_alerts(session, tables, output=output, every=every)
+
+    with started(alerts, ["1 second"]) as runs:
+        (run,) = runs.values()
+        try:
+            while not SavedTable(spark, saved).exists and not run.done():
+                sleep(0.2)
+            put(Path(source, "arriving"), arrow_table("trades", [second]).drop_columns("gross_amount"))
+            Path(source, "arriving").rename(late)
+            assert "late.parquet: gross_amount is missing" in str(run.exception(timeout=120))
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert list(bag(SavedTable(spark, saved).read(), "trade_id")) == [(first["trade_id"],)]
+
+    put(late, arrow_table("trades", [second]))
+    assert sorted(bag(alerts(), "trade_id").elements()) == [(first["trade_id"],), (second["trade_id"],)]
