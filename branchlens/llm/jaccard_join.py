@@ -6,7 +6,9 @@ Similarity Joins with Bitwise Operations" (2020), and sorted arrays are intersec
 
 Size alone would leave a fixed share of all pairs to test. So the sets are first divided into *neighbourhoods* that no
 link can cross, by the pigeonhole keys of ``Threshold.slice_keys``, and each is tiled by itself. Most sets prove to have
-no neighbour, and their shingles are never shuffled. No step loses a link, and no pair ever becomes a row.
+no neighbour, and their shingles are never shuffled. In a neighbourhood of many near copies, the triangle inequality
+proves that those close to its consensus, its *core*, all link, so their tiles need not meet each other. No step loses a
+link, and no pair ever becomes a row.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ from xxhash import xxh3_128_digest
 
 from branchlens.functions.sql import exprs
 from branchlens.llm.documents import id_and_text, read_documents, with_computed
-from branchlens.llm.shingle_sets import Threshold, bitmaps, departures, distances, shingle_sets
+from branchlens.llm.shingle_sets import Threshold, bitmaps, consensus, departures, distances, shingle_sets
 from branchlens.llm.shuffles import join_salted, spill
 from branchlens.operators.graph import connected_components
 from branchlens.operators.joins import join_lookup, join_summary, sifted
-from branchlens.operators.ranking import OrderedGroups, best_per_group
+from branchlens.operators.ranking import OrderedGroups, best_per_group, top_per_group
 from branchlens.sources.scratch import stage
 
 _RUN_BYTES = 1 << 20
@@ -33,6 +35,9 @@ _RUN_BYTES = 1 << 20
 # A tile holds at most this many shingles, unless a single set has more.
 _TILE_SHINGLES = 1 << 20
 
+# This many sets of a neighbourhood vote on its consensus, which decides how much work is saved and never a link.
+_VOTERS = 9
+
 _SKETCH = "n_shingles long, digest binary, slices array<struct<band: long, keys: array<long>, spare: int>>"
 _LINKS = "node long, link long, partners long"
 
@@ -67,20 +72,50 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return tied.union(tied.selectExpr("neighbourhood AS node", "neighbourhood").distinct())
 
 
-def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:
-    """Cut each size band of each neighbourhood into tiles, from its smallest sets to its largest."""
-    placed = OrderedGroups(members, ["neighbourhood", "band"], ["n_shingles", "node"]).numbered("place")
+def _core_links(members: DataFrame, shingled: DataFrame, threshold: Threshold, tile_sets: int) -> DataFrame:
+    """The links within the core of each neighbourhood that has over ``tile_sets`` sets, as ``_compare`` gives them.
+
+    The distance allowed between two sets is the sum of a share of each one's size. Two sets that are each within their
+    own share of the consensus are therefore within that sum of each other.
+    """
+
+    def vote(voters: pa.Table) -> pa.Table:
+        sets = [shingles.values.to_numpy() for shingles in voters["shingles"]]
+        usual = pa.array([consensus(sets)], pa.list_(pa.int64()))
+        return pa.table({"neighbourhood": voters["neighbourhood"][:1], "usual": usual})
+
+    crowds = stage(members.groupBy("neighbourhood").count().where(f"count > {tile_sets}"), "crowds")
+    if crowds.isEmpty():
+        return members.selectExpr("node", "node AS link", "copies AS partners").limit(0)
+    crowded = sifted(members.select("digest", "neighbourhood", "node", "copies"), crowds, ["neighbourhood"])
+    filled = spill(join_lookup(shingled, crowded, "digest"), "crowded")
+    voters = top_per_group(filled, ["neighbourhood"], ["digest"], _VOTERS, "place").select("neighbourhood", "shingles")
+    centres = voters.groupBy("neighbourhood").applyInArrow(vote, "neighbourhood long, usual array<long>")
+    distance = "bigint(size(shingles)) + size(usual) - 2L * size(array_intersect(shingles, usual))"
+    close = f"({distance}) * {100 + threshold.percent} <= bigint(size(shingles)) * {100 - threshold.percent}"
+    measured = join_salted(filled, stage(centres, "centres"), "neighbourhood", salt_by="node")
+    core = spill(measured.where(close).select("neighbourhood", "node", "copies"), "core")
+    totals = core.groupBy("neighbourhood").agg(*exprs("min(node) AS link", "sum(copies) AS documents"))
+    linked = join_salted(core, totals, "neighbourhood", salt_by="node")
+    return stage(linked.selectExpr("node", "link", "documents - copies AS partners"), "core-links")
+
+
+def _tiles(members: DataFrame, core: DataFrame, tile_sets: int) -> DataFrame:
+    """Cut each size band of each neighbourhood into tiles, from its smallest sets to its largest, its core apart."""
+    marked = join_lookup(members, core, "node", "left").selectExpr(*members.columns, "link IS NOT NULL AS in_core")
+    placed = OrderedGroups(marked, ["neighbourhood", "in_core", "band"], ["n_shingles", "node"]).numbered("place")
     number = f"(place - 1) DIV greatest(least({_TILE_SHINGLES} DIV band, {tile_sets}), 1) AS number"
-    tile = f"struct(neighbourhood, band, {number}) AS tile"
-    return stage(placed.selectExpr(tile, "node", "digest", "locator", "n_shingles", "copies"), "tiles")
+    tile = f"struct(neighbourhood, in_core, band, {number}) AS tile"
+    return stage(placed.selectExpr(tile, "node", "digest", "n_shingles", "copies"), "tiles")
 
 
 def _meetings(tiles: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each ``tile`` with each pair ``(low, high)`` of tiles that it is part of and whose sizes allow a link."""
+    """Each ``tile`` with each pair ``(low, high)`` of tiles that it is part of and that may hold a further link."""
     spans = tiles.groupBy("tile").agg(*exprs("min(n_shingles) AS smallest", "max(n_shingles) AS largest"))
-    low = spans.selectExpr("tile.neighbourhood", "tile AS low", "largest")
-    high = spans.selectExpr("tile.neighbourhood", "tile AS high", "smallest")
-    pairs = low.join(high, "neighbourhood").where(f"low <= high AND 100 * largest >= {threshold.percent} * smallest")
+    low = spans.where("NOT tile.in_core").selectExpr("tile.neighbourhood", "tile AS low", "smallest", "largest")
+    high = spans.selectExpr("tile.neighbourhood", "tile AS high", "smallest AS high_from", "largest AS high_to")
+    sizes_fit = f"100 * largest >= {threshold.percent} * high_from AND 100 * high_to >= {threshold.percent} * smallest"
+    pairs = low.join(high, "neighbourhood").where(f"low <= high AND {sizes_fit}")
     return pairs.selectExpr("low", "high", "explode(IF(low = high, array(low), array(low, high))) AS tile")
 
 
@@ -131,9 +166,9 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     A text that is null or has no words links with nothing, and texts of any length are taken whole. Repeated rows each
     have their row and link with each other, while a shared id links nothing. Other columns are ignored.
 
-    Equal sets are compared once, however many rows have them. Different sets that are all near each other must each be
-    tested against the rest for their counts, which tasks do for at most twice ``tile_sets`` of them at a time. That
-    setting has no effect on the result.
+    Equal sets are compared once, however many rows have them, and so is each close variant of a much copied text. The
+    looser variants must each be tested against the rest for their counts, which tasks do for at most twice
+    ``tile_sets`` sets at a time. That setting has no effect on the result.
     """
     if shingle_words < 1 or tile_sets < 1:
         raise ValueError("A shingle needs at least one word, and a tile at least one set.")
@@ -145,11 +180,14 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sets = spill(rows.join(firsts.drop("digest"), "node"), "sets")
 
     described = sets.selectExpr("node", "digest", "locator", "n_shingles", "copies", "slices[0].band AS band")
-    tiles = _tiles(stage(described.join(_neighbourhoods(sets), "node"), "neighbours"), tile_sets)
-    filled = tiles.join(_shingles_of(texts, tiles, shingle_words), "digest").join(_meetings(tiles, threshold), "tile")
+    members = stage(described.join(_neighbourhoods(sets), "node"), "neighbours")
+    shingled = spill(_shingles_of(texts, members, shingle_words), "shingles")
+    core = _core_links(members, shingled, threshold, tile_sets)
+    tiles = _tiles(members, core, tile_sets)
+    filled = tiles.join(shingled, "digest").join(_meetings(tiles, threshold), "tile")
     meetings = filled.selectExpr("low", "high", "node", "copies", "shingles", "tile <> low AS is_high")
     compared = meetings.groupBy("low", "high").applyInArrow(lambda meeting: _compare(meeting, threshold), _LINKS)
-    classes = _classes(sets, spill(compared, "links"))
+    classes = _classes(sets, spill(compared, "links").unionByName(core))
     return join_salted(rows.drop("slices"), classes, "digest", salt_by="node", how="left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )

@@ -97,8 +97,13 @@ def distances(one: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
     return len(one) + sizes - 2 * np.diff(shared.searchsorted(sizes.cumsum()), prepend=0)
 
 
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets hold."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def departures(sets: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Where each set departs from what most of them hold. Distances stay the same, and near copies become short."""
-    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-    usual = shingles[2 * holders > len(sets)]
+    usual = consensus(sets)
     return [np.setxor1d(one, usual, assume_unique=True) for one in sets]

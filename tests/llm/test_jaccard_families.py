@@ -1,0 +1,39 @@
+"""Large families of near copies in the Jaccard join. All words are made up for the tests."""
+
+import random
+
+from branchlens.llm import jaccard_join
+from branchlens.llm.jaccard_join import jaccard_classes
+from tests.llm.corpus import frame
+from tests.support import bag
+
+
+def variant(draw, length, edits):
+    words = [f"w{place}" for place in range(length)]
+    for place in draw.sample(range(length), edits):
+        words[place] = f"x{draw.getrandbits(40)}"
+    return " ".join(words)
+
+
+def test_the_tiles_of_close_variants_meet_only_the_looser_ones(spark, monkeypatch):
+    met, meetings = [], jaccard_join._meetings
+    monkeypatch.setattr(jaccard_join, "_meetings", lambda *given: met.append(meetings(*given)) or met[-1])
+    draw = random.Random(1)
+    texts = [variant(draw, 200, 1) for _ in range(6000)] + [variant(draw, 212, 0)]
+    classes = jaccard_classes(frame(spark, texts), shingle_words=3, percent=90, tile_sets=100)
+    assert bag(classes, "component_id", "n_links") == {(0, 6000): 6001}
+    assert met[0].select("low", "high").distinct().count() == 6000 // 100 + 1
+
+
+def test_close_and_loose_variants_with_copies_link_as_by_brute_force(spark):
+    draw = random.Random(2)
+    texts = [variant(draw, draw.randint(112, 128), draw.randint(0, 3)) for _ in range(240)]
+    texts += texts[:40]
+    sets = [set(zip(words, words[1:], words[2:])) for words in map(str.split, texts)]
+    near = [[at for at, other in enumerate(sets) if 10 * len(one & other) >= 9 * len(one | other)] for one in sets]
+    lowest = list(range(len(sets)))
+    while lowest != (lower := [min(lowest[at] for at in partners) for partners in near]):
+        lowest = lower
+
+    classes = jaccard_classes(frame(spark, texts), shingle_words=3, percent=90, tile_sets=16)
+    assert bag(classes) == {(at, len(sets[at]), lowest[at], len(near[at]) - 1): 1 for at in range(len(sets))}

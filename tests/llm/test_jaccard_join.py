@@ -92,7 +92,7 @@ def test_a_chain_at_exactly_the_threshold_worked_by_hand(spark):
 
 def test_copies_and_texts_that_only_quote_one_passage_are_not_compared(spark, monkeypatch):
     tiled, tiles = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets, size: tiled.append(sets.count()) or tiles(sets, size))
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda sets, *rest: tiled.append(sets.count()) or tiles(sets, *rest))
     quoting = [f"{prose(0, 150)} {prose(seed, 150)}" for seed in range(1, 1001)]
     classes = jaccard_classes(frame(spark, [*quoting, *[quoting[0]] * 999, f"{quoting[0]} again"]), 3, 90)
     assert bag(classes.selectExpr("component_id = 0", "n_links")) == {(True, 1000): 1001, (False, 0): 999}
