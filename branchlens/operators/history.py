@@ -38,15 +38,19 @@ def latest_per_day(changes: DataFrame, key: str) -> DataFrame:
 def after_change(trades: DataFrame, daily_changes: DataFrame, key: str, days: int) -> DataFrame:
     """Keep the trades whose ``key`` had a change on their day or up to ``days`` before, and add the latest one.
 
-    Each row of ``latest_per_day`` is spread over the days on which it is the latest change, so a trade meets one
-    row in an equi-join.
+    Time is cut into slots as long as a change can count, so each row of ``latest_per_day`` enters the join at most
+    twice and a trade is compared with at most ``days + 1`` of them. Spark decides on a broadcast by the size of the
+    changes before they are repeated, so with a row for each of their days it would broadcast far more than it meant to.
     """
+    width = days + 1
     superseded = f"lead(change_day) OVER (PARTITION BY {key} ORDER BY change_day)"
     spans = daily_changes.selectExpr("*", f"least(change_day + {days}, {superseded} - 1) AS last_day")
-    in_force = spans.selectExpr("*", "explode(sequence(change_day, last_day, 1)) AS day")
+    in_force = spans.selectExpr("*", f"explode(sequence(change_day DIV {width}, last_day DIV {width}, 1)) AS slot")
     return (
         trades.selectExpr("*", f"unix_date({day_of('trade_date')}) AS day")
-        .join(in_force, [key, "day"])
+        .selectExpr("*", f"day DIV {width} AS slot")
+        .join(in_force, [key, "slot"])
+        .where("day BETWEEN change_day AND last_day")
         .selectExpr(*trades.columns, "event_id", "changed_at", "day - change_day AS days_before")
     )
 
